@@ -5,7 +5,11 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "troubled_text",
+}
 _END_MARK = uuid.uuid4().hex
 
 
@@ -16,13 +20,12 @@ def parse_member(text: Column, member: str) -> Column:
     ahead of a random end mark, which the parser reaches only past exactly one well-formed value.
     """
     enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"end_mark":"{_END_MARK}"}}]}}'))
-    layout = f"items array<struct<`{member}`: variant, end_mark: string>>"
-    return F.from_json(enclosed, layout, _STRICT)["items"]
+    return _parse(enclosed, member, "variant")
 
 
 def is_object(parsed: Column) -> Column:
     """Whether the text was one well-formed JSON object; never null."""
-    return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)["end_mark"].eqNullSafe(_END_MARK)
+    return _item(parsed, 0).isNotNull() & _item(parsed, 1)["end_mark"].eqNullSafe(_END_MARK)
 
 
 def numeric_member(parsed: Column, member: str) -> Column:
@@ -30,6 +33,17 @@ def numeric_member(parsed: Column, member: str) -> Column:
 
     A quoted number is no number. If the name repeats, the last one counts.
     """
-    value = F.get(parsed, 0)[member]
+    value, troubled = _item(parsed, 0)[member], parsed["troubled_text"]
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_object(parsed) & is_number, value.cast("string"))
+    # A variant cannot hold an object with repeated names, and an earlier value would show instead.
+    is_last = troubled.isNull() | ~_item(_parse(troubled, member, "string"), 0)[member].contains("{")
+    return F.when(is_object(parsed) & is_number & is_last, value.cast("string"))
+
+
+def _parse(enclosed: Column, member: str, member_type: str) -> Column:
+    item = f"struct<`{member}`: {member_type}, end_mark: string>"
+    return F.from_json(enclosed, f"items array<{item}>, troubled_text string", _OPTIONS)
+
+
+def _item(parsed: Column, index: int) -> Column:
+    return F.get(parsed["items"], index)

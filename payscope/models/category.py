@@ -1,4 +1,8 @@
-"""A post's job category from its title alone."""
+"""A post's job category from its title alone.
+
+Naive Bayes on the title's words and on how they begin and end, which also places misspelt and
+unseen titles. Training and scoring work on the different titles, not on every row.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -7,20 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.text import as_written, cleaned
-from payscope.loads.cleaning import clean_columns, titled
+from payscope.loads.cleaning import clean_text, titled
 from payscope.models.learning import title_words, token_encoder
+from payscope.operators.frames import join_on
 from payscope.sources.scratch import materialize
 
 MAX_FEATURES = 20_000
+
+# The model tells this many of the commonest categories apart; rarer ones are stray text.
 MAX_CATEGORIES = 100
 
+_MIN_EXAMPLES_PER_FEATURE = 2
+_WORD_END_LENGTH = 4
+
 
 def train_category_model(raw: DataFrame) -> PipelineModel | None:
+    """Learn from the raw rows that have a title and a category; None if there are none."""
+    counted = titled(raw).groupBy("job_title", "job_category").agg(F.count("*").alias("weight"))
     pairs = materialize(
-        clean_columns(titled(raw), "job_title", "job_category")
-        .groupBy("job_title", "job_category")
-        .agg(F.count("*").alias("weight"))
-        .where(F.col("job_category").isNotNull())
+        clean_text(counted.where(as_written(F.col("job_category")).isNotNull())).select(
+            _tokens(F.col("job_title")).alias("tokens"), "job_category", "weight"
+        )
     )
     sizes = pairs.groupBy("job_category").agg(F.sum("weight").alias("weight"))
     commonest = sizes.orderBy(F.desc("weight"), "job_category").limit(MAX_CATEGORIES).collect()
@@ -28,19 +39,28 @@ def train_category_model(raw: DataFrame) -> PipelineModel | None:
     if not categories:
         return None
     label = F.array_position(F.lit(categories), F.col("job_category")) - 1
-    examples = pairs.select(_tokens(F.col("job_title")).alias("tokens"), label.alias("label"), "weight").where("label >= 0")
-    encoder = token_encoder(examples, MAX_FEATURES, 2)
+    examples = pairs.withColumn("label", label).where(label >= 0)
+    encoder = token_encoder(examples, MAX_FEATURES, _MIN_EXAMPLES_PER_FEATURE)
     bayes = NaiveBayes(weightCol="weight").fit(encoder.transform(examples))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
     return PipelineModel([encoder, bayes, naming])
 
 
 def predict_categories(raw: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """The raw rows with `predicted_category`, which is null only if there is no model."""
     if model is None:
         return raw.withColumn("predicted_category", F.lit(None).cast("string"))
+    titles = raw.select("job_title").distinct()
     tokens = _tokens(cleaned(as_written(F.col("job_title"))))
-    return model.transform(raw.withColumn("tokens", tokens)).select(*raw.columns, "predicted_category")
+    scored = model.transform(titles.withColumn("tokens", tokens))
+    known = materialize(scored.select("job_title", "predicted_category"))
+    return join_on(raw, known, ["job_title"], "inner")
 
 
 def _tokens(title: Column) -> Column:
-    return title_words(title)
+    def forms(word: Column) -> Column:
+        start = F.concat(F.left(word, F.lit(_WORD_END_LENGTH)), F.lit("-"))
+        end = F.concat(F.lit("-"), F.right(word, F.lit(_WORD_END_LENGTH)))
+        return F.array(word, start, end)
+
+    return F.flatten(F.transform(title_words(title), forms))

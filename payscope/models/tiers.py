@@ -106,4 +106,6 @@ def best_division(points: list[float], weights: list[int], n_parts: int) -> tupl
 
 
 def _centre(cells: list[Row]) -> float:
-    return sum(cell.n * cell.mean for cell in cells) / sum(cell.n for cell in cells)
+    """The mean of the cells' titles, which rounding noise must not push out of their range."""
+    mean = sum(cell.n * cell.mean for cell in cells) / sum(cell.n for cell in cells)
+    return min(max(mean, cells[0].low), cells[-1].high)

@@ -3,6 +3,8 @@ WITH counts AS (
     FROM salary_rows UNPIVOT INCLUDE NULLS (
         raw FOR column_name IN (COLUMNS(* EXCLUDE (row_id, batch_id, received_at, submitted_at))))
     GROUP BY 1, 2
+    UNION ALL
+    SELECT column_name, NULL, 0 FROM (DESCRIBE salary_rows) WHERE column_type = 'VARCHAR'
 )
 SELECT column_name, sum(n)::BIGINT AS n_rows,
        coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS n_missing,

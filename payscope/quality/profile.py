@@ -90,9 +90,11 @@ def profile_table(spark: SparkSession, table: str) -> DataFrame:
             max_length=F.max(F.length(_column(name))) if is_text else F.lit(None).cast("int"),
         )
 
-    columns = enumerate(spark.catalog.listColumns(table), start=1)
-    records = [described(ordinal, column.name, column.dataType) for ordinal, column in columns]
-    return aggregate_to_rows(spark.table(table), records)
+    rows = spark.table(table)
+    listed = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", {"name": table}).collect()
+    columns = enumerate(listed[: len(rows.columns)], start=1)
+    records = [described(ordinal, column.col_name, column.data_type) for ordinal, column in columns]
+    return aggregate_to_rows(rows, records)
 
 
 def _column(name: str) -> Column:

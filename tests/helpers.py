@@ -31,6 +31,14 @@ def input_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def grouped_by(pairs: Iterable[tuple]) -> dict[object, list]:
+    """The values of (key, value) pairs, by key."""
+    groups = {}
+    for key, value in pairs:
+        groups.setdefault(key, []).append(value)
+    return groups
+
+
 def ask_duckdb(sql: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """Run SQL over a data folder's tables, some of which may be replaced."""
     with duckdb.connect() as connection:

@@ -12,6 +12,7 @@ from payscope.loads.resumable import load_new_files
 from payscope.operators.frames import ColumnError
 from payscope.plans import loads, upkeep
 from payscope.plans.sql import statement
+from payscope.quality.profile import profile_table
 from payscope.rates.current import euro_rate
 from payscope.sources.inputs import read_input
 from payscope.sources.warehouse import Warehouse
@@ -116,7 +117,8 @@ def test_rows_that_do_not_fit_the_declared_table_are_set_aside(spark, warehouse)
     offences = [(1, "job_title"), (1, "work_setting"), (2, "salary_in_eur")]
     offences += [(3, "salary_in_usd"), (3, "salary_in_eur")]
     assert_same_rows(warehouse.read("declared_set_aside").select("row_id", "column_name"), offences)
-    assert spark.catalog.listColumns(warehouse.full_name("declared"))[1].dataType == "varchar(255)"
+    columns = profile_table(spark, warehouse.full_name("declared"))
+    assert columns.where("column_name = 'job_title'").first().data_type == "varchar(255)"
 
 
 def test_an_append_happens_once_and_rewrites_nothing(spark, odd_dir, warehouse):
