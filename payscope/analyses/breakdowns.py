@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payscope.analyses.overview import mean_pay
 from payscope.functions.money import to_cents
 from payscope.functions.numbers import floor_divide
-from payscope.operators.percentiles import group_percentiles
+from payscope.operators.group_percentiles import group_percentiles
 
 SEGMENT = ("experience_level", "work_setting")
 CUBE_DIMENSIONS = ("job_category", "company_location", "company_size", "employment_type")

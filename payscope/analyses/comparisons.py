@@ -8,8 +8,8 @@ from payscope.functions.numbers import is_finite
 from payscope.functions.text import cleaned
 from payscope.loads.cleaning import clean_columns, titled
 from payscope.operators.frames import join_on, record, union_all
+from payscope.operators.group_percentiles import group_percentiles
 from payscope.operators.ordered import running_sum, whole_group, with_scans
-from payscope.operators.percentiles import group_percentiles
 from payscope.operators.skew import find_hot_keys
 from payscope.schemas import LEVELS, WORK_SETTINGS
 from payscope.session import run_together

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from payscope.functions.labels import MODE_LABELS, REPORT_LOCALE, label_key, level_rank, look_up, mode_label
+from payscope.functions.labels import (
+    MODE_LABELS,
+    REPORT_LOCALE,
+    label_key,
+    level_rank,
+    look_up,
+    mode_label,
+)
 from payscope.functions.money import quotient_for_rounding, to_cents
 from payscope.operators.frames import literal_rows, repeat_for_each, union_all
 

@@ -28,8 +28,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         for parameter in _options_of(job):
             flag = "--" + parameter.name.replace("_", "-")
-            how = _how_to_parse(parameter.default)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
+            how = {"default": parameter.default, **_how_to_parse(parameter.default)}
+            command.add_argument(flag, help="default: %(default)s", **how)
     return parser
 
 

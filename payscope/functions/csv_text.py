@@ -15,7 +15,9 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf'(?:[^"\r\n]++|{_FIELD}(?:,{_FIELD})*+)(?=\r?\n|\z)'
-_QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"(.*)'
+
+# A quoted field is a row of quoted runs, and where two of them touch they stand for one quote.
+_QUOTED_RUN = r'\G"([^"]*+)"(?=("?+))'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -42,6 +44,5 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    without_quotes = F.regexp_replace(field, _QUOTED_RUN, "$1$2")
+    return F.when(field.startswith('"'), without_quotes).otherwise(field)

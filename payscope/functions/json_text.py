@@ -14,7 +14,7 @@ _END_MARK = uuid.uuid4().hex
 
 
 def parse_member(text: Column, member: str) -> Column:
-    """Parse a JSON text for `is_object` and `numeric_member`; no text makes this fail.
+    """Parse a JSON text for `is_object` and `member_json`; no text makes this fail.
 
     `from_json` ignores whatever follows the first value. The text is therefore put in a list
     ahead of a random end mark, which the parser reaches only past exactly one well-formed value.
@@ -28,16 +28,16 @@ def is_object(parsed: Column) -> Column:
     return _item(parsed, 0).isNotNull() & _item(parsed, 1)["end_mark"].eqNullSafe(_END_MARK)
 
 
-def numeric_member(parsed: Column, member: str) -> Column:
-    """The digits of a top-level member that is a JSON number, else null.
+def member_json(parsed: Column, member: str) -> Column:
+    """A top-level member as JSON text, so that a string keeps its quotes; null if it is absent.
 
-    A quoted number is no number. If the name repeats, the last one counts.
+    If the name repeats, the last one counts. An object that repeats a name reads as null.
     """
-    value, troubled = _item(parsed, 0)[member], parsed["troubled_text"]
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    # A variant cannot hold an object with repeated names, and an earlier value would show instead.
-    is_last = troubled.isNull() | ~_item(_parse(troubled, member, "string"), 0)[member].contains("{")
-    return F.when(is_object(parsed) & is_number & is_last, value.cast("string"))
+    troubled = parsed["troubled_text"]
+    # A variant cannot hold such an object, and an earlier value would show instead.
+    as_text = _item(_parse(troubled, member, "string"), 0)[member]
+    is_last = troubled.isNull() | ~as_text.contains("{")
+    return F.when(is_object(parsed) & is_last, F.to_json(_item(parsed, 0)[member]))
 
 
 def _parse(enclosed: Column, member: str, member_type: str) -> Column:

@@ -1,5 +1,7 @@
 """Missing values and text cleaning."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,9 +31,16 @@ MISSING_TOKENS = (
 # The 29 white space code points, from the tab to the ideographic space.
 WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace())
 
+_VISIBLE_ASCII = string.ascii_letters + string.digits + string.punctuation
+
+
+def is_missing(text: Column) -> Column:
+    """Whether the text is null or a missing-value token; never null."""
+    return text.isNull() | text.isin(*MISSING_TOKENS)
+
 
 def as_written(text: Column) -> Column:
-    """The text unchanged, or null if it is a missing-value token."""
+    """The text unchanged, or null if it is missing."""
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
@@ -51,4 +60,11 @@ def upper_case(text: Column) -> Column:
 
 def cleaned(text: Column) -> Column:
     """The text without outer white space, in lower case. Blank text becomes empty, not null."""
-    return lower_case(F.btrim(text, F.lit(WHITE_SPACE)))
+    # Trimming by a list of characters is slow, and most texts have visible ASCII at both ends.
+    is_trim = text.between("!", "~") & F.lit(_VISIBLE_ASCII).contains(F.substring(text, -1, 1))
+    return lower_case(F.when(is_trim, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE))))
+
+
+def cleaned_field(text: Column) -> Column:
+    """A source field cleaned, or null if it is missing."""
+    return F.when(~is_missing(text), cleaned(text))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.numbers import to_number, to_year
-from payscope.functions.text import as_written, cleaned
+from payscope.functions.text import as_written, cleaned_field, is_missing
 from payscope.operators.fences import Fence
 from payscope.operators.frames import compute_once, lower_case_names, require_columns
 from payscope.rates.current import FALLBACK_RATE, EuroRate
@@ -32,7 +32,7 @@ def missing_as_null(raw: DataFrame, columns: Iterable[str] = SOURCE_FIELDS) -> D
 
 def clean_text(raw: DataFrame, columns: Iterable[str] = DESCRIPTIVE_FIELDS) -> DataFrame:
     """Trim and lower-case the columns; missing values become null."""
-    return raw.withColumns({name: cleaned(as_written(text)) for name, text in _texts(raw, columns)})
+    return compute_once(raw, {name: cleaned_field(text) for name, text in _texts(raw, columns)})
 
 
 def read_numbers(
@@ -57,7 +57,7 @@ def clean_columns(raw: DataFrame, *columns: str) -> DataFrame:
 
 def titled(raw: DataFrame) -> DataFrame:
     """The raw rows whose job title is not missing."""
-    return raw.where(as_written(F.col("job_title")).isNotNull())
+    return raw.where(~is_missing(F.col("job_title")))
 
 
 @dataclass(frozen=True)

@@ -36,9 +36,9 @@ def fit_declared_types(
     written = raw.withColumn("written_usd", F.col("salary_in_usd").cast("string"))
     loaded = main_load(written, "row_id", "written_usd").rows
     dollars = to_decimal(F.col("written_usd"), F.col("salary_in_usd"), USD_TYPE)
-    typed = compute_once(loaded, {"salary_in_usd": dollars} | {c: F.col(c) for c in TEXT_LIMITS})
+    typed = compute_once(loaded, {"salary_in_usd": dollars})
     euros = rate.convert_exactly(F.col("salary_in_usd")).try_cast(EUR_TYPE)
-    typed = typed.withColumn("salary_in_eur", euros)
+    typed = compute_once(typed, {"salary_in_eur": euros})
     offenders = [F.when(F.length(name) > limit, name) for name, limit in TEXT_LIMITS.items()]
     offenders += [F.when(F.isnull(name), name) for name in ("salary_in_usd", "salary_in_eur")]
     fits = F.coalesce(*offenders).isNull()

@@ -28,15 +28,15 @@ class NoAcceptedFile(ValueError):
 
 def run_etl(
     source: CsvSource,
-    responses: DataFrame,
+    responses: DataFrame | None,
     rate_instant: datetime,
     warehouse: Warehouse,
     table: str = SALARY_TABLE,
 ) -> DataFrame:
     """Replace the salary table from CSV files, and return the three analyses of it.
 
-    Euros are at the rate that `responses` give for `rate_instant`. Beside the table, the run
-    replaces these, each named after it:
+    Euros are at the rate that `responses` give for `rate_instant`, or else at the fallback rate.
+    Beside the table, the run replaces these, each named after it:
 
         _rejected_files  files that gave no records, and why
         _source_profile  missing, different and commonest values of the records as read

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.functions.text import as_written
+from payscope.functions.text import is_missing
 from payscope.loads.cleaning import clean_columns, read_numbers, titled
 from payscope.operators.fences import with_group_fence
 from payscope.operators.frames import require_columns
@@ -21,8 +21,8 @@ def judge_batches(raw: DataFrame) -> DataFrame:
     facts = raw.select(
         "batch_id",
         "salary_in_usd",
-        as_written(F.col("job_title")).isNotNull().alias("has_title"),
-        as_written(F.col("experience_level")).isNotNull().alias("has_level"),
+        (~is_missing(F.col("job_title"))).alias("has_title"),
+        (~is_missing(F.col("experience_level"))).alias("has_level"),
     )
     kept = F.col("in_fence") & F.col("has_title")
     return (

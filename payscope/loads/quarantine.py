@@ -1,10 +1,10 @@
 """Keeping the rows that the main load drops, so that every loss can be traced."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.numbers import to_number
-from payscope.functions.text import as_written
+from payscope.functions.text import is_missing
 from payscope.loads.cleaning import main_load
 from payscope.operators.fences import Fence
 from payscope.operators.frames import compute_once
@@ -19,14 +19,13 @@ class RowsUnaccountedFor(RuntimeError):
 def with_drop_reason(raw: DataFrame, fence: Fence) -> DataFrame:
     """The raw rows with their dollar `amount` and the first `reason`, if any, to drop them."""
     amount = F.col("amount")
-    reason = F.when(_is_missing("salary_in_usd"), "salary_missing").when(
-        amount.isNull(), "salary_not_number"
-    )
+    reason = F.when(is_missing(F.col("salary_in_usd")), "salary_missing")
+    reason = reason.when(amount.isNull(), "salary_not_number")
     if fence.exists:
         reason = (
             reason.when(amount < fence.lower_bound, "below_fence")
             .when(amount > fence.upper_bound, "above_fence")
-            .when(_is_missing("job_title"), "title_missing")
+            .when(is_missing(F.col("job_title")), "title_missing")
         )
     else:
         reason = reason.otherwise("no_fence")
@@ -51,7 +50,3 @@ def quarantine_dropped_rows(raw: DataFrame, warehouse: Warehouse, table: str) ->
     if n_loaded + n_dropped != n_read:
         raise RowsUnaccountedFor(f"Read {n_read} rows, loaded {n_loaded} and dropped {n_dropped}")
     return warehouse.read(table)
-
-
-def _is_missing(column: str) -> Column:
-    return as_written(F.col(column)).isNull()

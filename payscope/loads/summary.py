@@ -16,7 +16,8 @@ _KEYS = ("job_title", "experience_level")
 def start_summary(salaries: DataFrame, warehouse: Warehouse, table: str) -> None:
     """Write the summary of the salaries stored so far, unless the table exists."""
     if not warehouse.exists(table):
-        warehouse.replace(table, _summarize(salaries).withColumn("n_added", F.lit(0).cast("bigint")))
+        first = _summarize(salaries).withColumn("n_added", F.lit(0).cast("bigint"))
+        warehouse.replace(table, first)
 
 
 def add_to_summary(new_rows: DataFrame, load_id: str, warehouse: Warehouse, table: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.ml.feature import IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.functions.text import as_written, cleaned
+from payscope.functions.text import cleaned_field, is_missing
 from payscope.loads.cleaning import clean_text, titled
 from payscope.models.learning import title_words, token_encoder
 from payscope.operators.frames import join_on
@@ -29,7 +29,7 @@ def train_category_model(raw: DataFrame) -> PipelineModel | None:
     """Learn from the raw rows that have a title and a category; None if there are none."""
     counted = titled(raw).groupBy("job_title", "job_category").agg(F.count("*").alias("weight"))
     pairs = materialize(
-        clean_text(counted.where(as_written(F.col("job_category")).isNotNull())).select(
+        clean_text(counted.where(~is_missing(F.col("job_category")))).select(
             _tokens(F.col("job_title")).alias("tokens"), "job_category", "weight"
         )
     )
@@ -51,7 +51,7 @@ def predict_categories(raw: DataFrame, model: PipelineModel | None) -> DataFrame
     if model is None:
         return raw.withColumn("predicted_category", F.lit(None).cast("string"))
     titles = raw.select("job_title").distinct()
-    tokens = _tokens(cleaned(as_written(F.col("job_title"))))
+    tokens = _tokens(cleaned_field(F.col("job_title")))
     scored = model.transform(titles.withColumn("tokens", tokens))
     known = materialize(scored.select("job_title", "predicted_category"))
     return join_on(raw, known, ["job_title"], "inner")

@@ -43,8 +43,10 @@ def token_encoder(examples: DataFrame, max_tokens: int, min_weight: float) -> Co
     return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
 
 
-def save_model(model: PipelineModel, warehouse: Warehouse, name: str) -> None:
-    """Save the model in a new folder, and only then point the table `name` to it."""
+def save_model(model: PipelineModel | None, warehouse: Warehouse, name: str) -> None:
+    """Save the model, if there is one, in a new folder and then point the table `name` to it."""
+    if model is None:
+        return
     location = warehouse.folder(f"_models/{name}/{uuid.uuid4().hex}")
     model.write().session(warehouse.spark).save(location)
     warehouse.replace(name, literal_rows(warehouse.spark, [[location]], "location: string"))

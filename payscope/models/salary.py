@@ -1,32 +1,33 @@
 """Expected pay from a post's title, level, work mode, employer and year.
 
 A ridge regression on log pay, so every title word and every other value multiplies the pay by a
-factor of its own. Unseen and missing values leave it as it is.
+factor of its own. Unseen values leave it as it is.
 """
 
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.numbers import is_amount, to_number
-from payscope.functions.text import as_written, cleaned
+from payscope.functions.text import cleaned_field
 from payscope.models.learning import title_words, token_encoder
 from payscope.operators.frames import compute_once
 from payscope.schemas import AMOUNT_FIELDS, SOURCE_FIELDS
+from payscope.sources.scratch import materialize_and_measure
 
 MAX_FEATURES = 500
 MIN_EXAMPLES_PER_FEATURE = 3
 
 # Pay that is off by more than this factor after a first fit, such as monthly or hundredfold
-# amounts, is taken for a reporting error and left out of the second.
+# amounts, is taken for a reporting error and all but ignored in the second.
 ERROR_FACTOR = 3.0
+_ERROR_WEIGHT = 1e-6
 
 _RIDGE = 1e-4
 _MAX_LOG_PAY = 700.0
-_CATEGORICAL_FIELDS = [f for f in SOURCE_FIELDS if f not in ("job_title", *AMOUNT_FIELDS)]
 
 
 def reported_pay() -> Column:
@@ -37,27 +38,19 @@ def reported_pay() -> Column:
 
 def train_salary_model(raw: DataFrame) -> PipelineModel | None:
     """Learn from the raw rows that report their pay; None if there are none."""
-    examples = (
-        compute_once(raw, {"label": F.log(reported_pay())})
-        .where(F.col("label").isNotNull())
-        .select(_tokens(raw).alias("tokens"), "label", F.lit(1).alias("weight"))
-    )
-    if examples.isEmpty():
+    examples, measured = materialize_and_measure(_examples(raw), n=F.count("*"))
+    if not measured["n"]:
         return None
     encoder = token_encoder(examples, MAX_FEATURES, MIN_EXAMPLES_PER_FEATURE)
-    encoded = encoder.transform(examples)
-    regression = LinearRegression(solver="normal", regParam=_RIDGE)
-    first_fit = regression.fit(encoded)
-    credible = (
-        first_fit.transform(encoded)
-        .where(F.abs(F.col("prediction") - F.col("label")) <= math.log(ERROR_FACTOR))
-        .drop("prediction")
-    )
-    return PipelineModel([encoder, first_fit if credible.isEmpty() else regression.fit(credible)])
+    encoded = encoder.transform(examples).drop("tokens").persist()
+    try:
+        return PipelineModel([encoder, _fit_without_errors(encoded)])
+    finally:
+        encoded.unpersist()
 
 
 def predict_salaries(raw: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The raw rows with `predicted_usd`, which is finite and above zero unless there is no model."""
+    """The raw rows with `predicted_usd`: finite and above zero, unless there is no model."""
     if model is None:
         return raw.withColumn("predicted_usd", F.lit(None).cast("double"))
     log_pay = F.greatest(F.least("prediction", F.lit(_MAX_LOG_PAY)), F.lit(-_MAX_LOG_PAY))
@@ -65,12 +58,38 @@ def predict_salaries(raw: DataFrame, model: PipelineModel | None) -> DataFrame:
     return scored.select(*raw.columns, F.exp(log_pay).alias("predicted_usd"))
 
 
-def _tokens(raw: DataFrame) -> Column:
-    """The title's words, and `field=value` for the other inputs that the rows have."""
+def _examples(raw: DataFrame) -> DataFrame:
+    """One weighted example for all rows with the same inputs and pay of the same magnitude.
+
+    Least squares on such means gives the same fit as on the rows themselves.
+    """
+    log_pay = F.col("log_pay")
+    return (
+        compute_once(raw, {"log_pay": F.log(reported_pay())})
+        .where(log_pay.isNotNull())
+        .groupBy("job_title", *_categorical_fields(raw), F.floor(log_pay))
+        .agg(F.avg(log_pay).alias("label"), F.count("*").alias("weight"))
+        .select(_tokens(raw).alias("tokens"), "label", "weight")
+    )
 
-    def text(field: str) -> Column:
-        return cleaned(as_written(F.col(field)))
 
-    fields = [field for field in _CATEGORICAL_FIELDS if field in raw.columns]
-    values = [F.concat_ws("", F.lit(f"{field}="), text(field)) for field in fields]
-    return F.concat(title_words(text("job_title")), F.array(*values))
+def _fit_without_errors(encoded: DataFrame) -> LinearRegressionModel:
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    is_error = F.abs(F.col("prediction") - F.col("label")) > math.log(ERROR_FACTOR)
+    weight = F.col("weight") * F.when(is_error, _ERROR_WEIGHT).otherwise(1)
+    judged = regression.fit(encoded).transform(encoded).withColumn("weight", weight)
+    return regression.fit(judged.drop("prediction"))
+
+
+def _categorical_fields(raw: DataFrame) -> list[str]:
+    other_fields = [field for field in SOURCE_FIELDS if field not in ("job_title", *AMOUNT_FIELDS)]
+    return [field for field in other_fields if field in raw.columns]
+
+
+def _tokens(raw: DataFrame) -> Column:
+    """The title's words, and `field=value` for the other inputs that the rows have."""
+    values = [
+        F.concat_ws("", F.lit(f"{field}="), cleaned_field(F.col(field)))
+        for field in _categorical_fields(raw)
+    ]
+    return F.concat(title_words(cleaned_field(F.col("job_title"))), F.array(*values))

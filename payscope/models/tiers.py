@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from payscope.operators.frames import record
-from payscope.operators.percentiles import group_percentiles
+from payscope.operators.group_percentiles import group_percentiles
 from payscope.sources.scratch import materialize_and_measure
 
 _FIRST_CELLS = 512

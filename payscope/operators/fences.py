@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.numbers import is_finite
-from payscope.operators.percentiles import column_percentiles, with_group_percentiles
+from payscope.operators.group_percentiles import with_group_percentiles
+from payscope.operators.percentiles import column_percentiles
 from payscope.operators.skew import HotKeys
 
 FENCE_PERCENTILES = {"p05": 0.05, "p95": 0.95}
@@ -42,9 +43,7 @@ class Fence:
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Fence":
         """The fence from the exact percentiles of a numeric column."""
-        values = rows.select(F.col(column).cast("double"))
-        found = column_percentiles(values, [column], list(FENCE_PERCENTILES.values()))
-        return cls.around(*found[column])
+        return cls.around(*column_percentiles(rows, column, list(FENCE_PERCENTILES.values())))
 
     @property
     def exists(self) -> bool:

@@ -42,6 +42,13 @@ def record(**fields) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
+def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
+    """Two bigint columns that identify the columns' values with 128 bits, nulls included."""
+    # The hash function passes over nulls, so each value is preceded by whether it is one.
+    parts = [part for name in columns for part in (F.isnull(name), name)]
+    return {f"_fingerprint_{half}": F.xxhash64(F.lit(half), *parts) for half in (1, 2)}
+
+
 def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
     """One result row for each `record` of aggregates, all from a single pass over the rows."""
     return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
@@ -51,13 +58,11 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """`withColumns` for costly expressions that later filters refer to.
 
     Spark pushes a filter below a projection by copying the expression into it, once per
-    reference. It does not push one below a generator, and this one yields one row for each row.
+    reference. It does not copy one that depends on the task, as this ever-true condition does.
+    Filters that should reach the scan must therefore come first.
     """
-    if not columns:
-        return rows
-    packed = rows.withColumn("_computed", F.explode(F.array(record(**columns))))
-    unpacked = {name: F.col("_computed")[name] for name in columns}
-    return packed.withColumns(unpacked).drop("_computed")
+    always = F.spark_partition_id() >= 0
+    return rows.withColumns({name: F.when(always, column) for name, column in columns.items()})
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
@@ -81,6 +86,14 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(renamed, equal, how).drop(*[f"_other_{key}" for key in keys])
 
 
+def time_span(rows: DataFrame, instant: str) -> tuple[Column, Column]:
+    """The earliest and latest value of a timestamp as constants, which a scan can skip files by."""
+    micros = F.unix_micros(instant)
+    ends = rows.agg(F.min(micros), F.max(micros)).first()
+    earliest, latest = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
+    return earliest, latest
+
+
 def repeat_for_each(
     rows: DataFrame, variants: DataFrame, page_rows: int = MAX_LITERAL_ROWS
 ) -> DataFrame:

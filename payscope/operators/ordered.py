@@ -80,6 +80,16 @@ def whole_group(aggregate: Callable[[Column], Column], value: Column) -> Scan:
     )
 
 
+def first_value(value: Column) -> Scan:
+    """The value in the group's first row."""
+    return Scan(
+        within=lambda rows: F.first(value).over(_through_here(rows)),
+        summary=lambda order: F.min(record(order=order, value=value))["value"],
+        carry=lambda first, slices: F.first(first).over(_through_here(slices)),
+        correct=lambda _, overall: overall,
+    )
+
+
 def next_value(value: Column) -> Scan:
     """A non-null value of the group's next row; null in the last row."""
     return Scan(

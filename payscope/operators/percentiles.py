@@ -1,262 +1,102 @@
-"""Exact percentiles, interpolated linearly at position (n - 1) * p, for data of any size.
+"""Exact percentiles of a whole column, interpolated linearly at position (n - 1) * p.
 
-Spark's `percentile` merges all different values of a group in one task. Large groups are instead
-narrowed down: a pass counts values in ordered cells and notes each cell's least and greatest
-value; the cell that holds a wanted rank is split in the next pass, until it holds one value.
-Two or three passes are enough for pay data, and each shuffles only cell counts.
+Spark's `percentile` merges all different values in one task. Here the column is narrowed down
+instead: a pass counts values in ordered cells and notes each cell's least and greatest value, and
+the cell that holds a wanted rank is split in the next pass, until the rank's value is known.
+Two or three passes are enough for pay data, and each shuffles only a bounded number of counts.
 
 Nulls are ignored and infinities count. Values must not be NaN.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.operators.frames import join_on, named, record
-from payscope.operators.skew import HotKeys, find_hot_keys, max_group_rows
-from payscope.sources.scratch import materialize, materialize_and_measure
-
 # First-pass cells are 0.8% wide, so that all doubles together fill at most 182,000 of them.
 _CELLS_PER_LOG_UNIT = 128
 _BEYOND_ANY_LOG = 710.0
 _CELLS_PER_SPLIT = 8192
 
 
-class _Span(NamedTuple):
-    """Values of a column from `low` to `high`, which have `n_below` smaller ones."""
+class _Cell(NamedTuple):
+    """`n_inside` values from `low` to `high`, which have `n_below` smaller ones."""
 
-    column: str
     low: float
     high: float
     n_below: int
     n_inside: int
 
+    def value_at(self, rank: int) -> float | None:
+        """The value at one of the cell's ranks, if that can be told without splitting it."""
+        if rank == self.n_below or self.low == self.high:
+            return self.low
+        return self.high if rank == self.n_below + self.n_inside - 1 else None
 
-def column_percentiles(
-    rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]
-) -> dict[str, list[float | None]]:
-    """The percentiles of whole double columns; None for a column without values."""
-    values = rows.unpivot([], list(columns), "column", "value").where(F.col("value").isNotNull())
-    whole = [_Span(column, -math.inf, math.inf, 0, 0) for column in columns]
-    cells = _split_spans(values, whole)
-    sizes = {column: sum(cell.n_inside for cell in cells[column]) for column in columns}
-    positions = {column: [(n - 1) * p for p in fractions] for column, n in sizes.items() if n}
-    wanted = {
-        (column, to_rank(position))
-        for column in positions
-        for position in positions[column]
-        for to_rank in (math.floor, math.ceil)
-    }
-    found = _values_at_ranks(values, cells, wanted)
 
-    def interpolate(column: str, position: float) -> float:
-        low, high = found[column, math.floor(position)], found[column, math.ceil(position)]
+def column_percentiles(
+    rows: DataFrame, column: str, fractions: Sequence[float]
+) -> list[float | None]:
+    """The percentiles of a numeric column; None if it has no values."""
+    values = rows.select(F.col(column).cast("double").alias("value"))
+    cells = _split(values, [_Cell(-math.inf, math.inf, 0, 0)])
+    n_values = sum(cell.n_inside for cell in cells)
+    if not n_values:
+        return [None] * len(fractions)
+    positions = [(n_values - 1) * fraction for fraction in fractions]
+    ranks = {*map(math.floor, positions), *map(math.ceil, positions)}
+    found = _values_at_ranks(values, cells, ranks)
+
+    def interpolate(position: float) -> float:
+        low, high = found[math.floor(position)], found[math.ceil(position)]
         return low if low == high else low + (high - low) * (position % 1)
 
-    absent = {column: [None] * len(fractions) for column in columns}
-    return absent | {c: [interpolate(c, position) for position in positions[c]] for c in positions}
+    return [interpolate(position) for position in positions]
 
 
-def _values_at_ranks(
-    values: DataFrame, cells: Mapping[str, list[_Span]], wanted: set[tuple[str, int]]
-) -> dict[tuple[str, int], float]:
-    """The value at each (column, rank), splitting cells for as long as a rank is inside one."""
+def _values_at_ranks(values: DataFrame, cells: list[_Cell], ranks: set[int]) -> dict[int, float]:
     found = {}
     while True:
         undecided = set()
-        for column, rank in wanted - found.keys():
-            cell = next(c for c in cells[column] if rank < c.n_below + c.n_inside)
-            if rank == cell.n_below or cell.low == cell.high:
-                found[column, rank] = cell.low
-            elif rank == cell.n_below + cell.n_inside - 1:
-                found[column, rank] = cell.high
-            else:
+        for rank in ranks - found.keys():
+            cell = next(cell for cell in cells if rank < cell.n_below + cell.n_inside)
+            if cell.value_at(rank) is None:
                 undecided.add(cell)
+            else:
+                found[rank] = cell.value_at(rank)
         if not undecided:
             return found
-        cells = _split_spans(values, sorted(undecided))
+        cells = _split(values, sorted(undecided))
 
 
-def _split_spans(values: DataFrame, spans: Sequence[_Span]) -> dict[str, list[_Span]]:
-    """One pass: the non-empty cells of the sorted spans, in order, by column."""
+def _split(values: DataFrame, parents: Sequence[_Cell]) -> list[_Cell]:
+    """One pass: the non-empty parts of the sorted cells, in order."""
     value = F.col("value")
-    choices = []
-    for number, span in enumerate(spans):
-        if math.isinf(span.low):
-            cell = _logarithmic_cell(value)
-        else:
-            cell = _linear_cell(value, F.lit(span.low), F.lit(span.high))
-        inside = (F.col("column") == span.column) & value.between(span.low, span.high)
-        choices.append((F.when(inside, number), F.when(inside, cell)))
-    span_number, cell_number = (F.coalesce(*options) for options in zip(*choices))
+    within = [value.between(parent.low, parent.high) for parent in parents]
+    parent_no = F.coalesce(*[F.when(inside, number) for number, inside in enumerate(within)])
+    part_no = F.coalesce(*[F.when(inside, _part(value, p)) for p, inside in zip(parents, within)])
     counted = (
-        values.where(span_number.isNotNull())
-        .groupBy(span_number, cell_number)
+        values.where(parent_no.isNotNull())
+        .groupBy(parent_no, part_no)
         .agg(F.min(value), F.max(value), F.count("*"))
         .collect()
     )
-    n_below = [span.n_below for span in spans]
-    cells = defaultdict(list)
+    n_below, parts = [parent.n_below for parent in parents], []
     for number, _, low, high, n_inside in sorted(counted):
-        column = spans[number].column
-        cells[column].append(_Span(column, low, high, n_below[number], n_inside))
+        parts.append(_Cell(low, high, n_below[number], n_inside))
         n_below[number] += n_inside
-    return cells
+    return parts
 
 
-def group_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    fractions: Mapping[str, float],
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """One row per group: its keys, `n_values`, `mean`, and each percentile under its name.
+def _part(value: Column, cell: _Cell) -> Column:
+    """Which part of the cell holds the value; its two ends never share one.
 
-    `hot` saves looking for hot groups again; it may be taken on a part of the keys.
+    The range of all doubles has logarithmic parts and one for each infinity. Other cells have
+    parts of equal width.
     """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
-    ordinary_rows, hot_rows = hot.split(rows)
-    in_order, n_values = F.col("in_order"), F.col("n_values")
-    ordinary = (
-        ordinary_rows.groupBy(*keys)
-        .agg(
-            F.count(column).alias("n_values"),
-            F.avg(column).alias("mean"),
-            F.sort_array(F.collect_list(column)).alias("in_order"),
-        )
-        .withColumns({k: sorted_percentile(in_order, n_values, p) for k, p in fractions.items()})
-        .drop("in_order")
-    )
-    if not hot:
-        return ordinary
-    counts = value_counts(hot_rows, keys, column)
-    return ordinary.unionByName(counted_percentiles(counts, keys, fractions))
-
-
-def with_group_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    fractions: Mapping[str, float],
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Every row with its group's `n_values` and percentiles."""
-    hot = find_hot_keys(rows, keys) if hot is None else hot
-    ordinary_rows, hot_rows = hot.split(rows)
-    group = Window.partitionBy(*keys)
-    ordinary = (
-        ordinary_rows.withColumns(
-            {
-                "n_values": F.count(column).over(group),
-                "_found": F.percentile(column, list(fractions.values())).over(group),
-            }
-        )
-        .withColumns({name: F.col("_found")[i] for i, name in enumerate(fractions)})
-        .drop("_found")
-    )
-    if not hot:
-        return ordinary
-    found = counted_percentiles(value_counts(hot_rows, keys, column), keys, fractions)
-    return ordinary.unionByName(join_on(hot_rows, materialize(found.drop("mean")), keys, "left"))
-
-
-def sorted_percentile(
-    in_order: Column, n_values: Column, fraction: float, start: Column | int = 0
-) -> Column:
-    """A percentile of `n_values` entries of a sorted array, beginning at index `start`."""
-    position = (n_values - 1) * fraction
-    low = F.get(in_order, (start + F.floor(position)).cast("int"))
-    high = F.get(in_order, (start + F.ceil(position)).cast("int"))
-    return F.when(n_values > 0, _interpolate(low, high, position))
-
-
-def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """A written table of the keys, each `value` of the column, and its number of rows `n`."""
-    counts = rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("n"))
-    return materialize(counts)
-
-
-def counted_percentiles(
-    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
-) -> DataFrame:
-    """`group_percentiles` from `value_counts`, without bringing any group into one task."""
-    value, n_values = F.col("value"), F.col("n_values")
-    n = F.when(value.isNotNull(), F.col("n")).otherwise(0)
-    totals = counts.groupBy(*keys).agg(
-        F.sum(n).alias("n_values"), F.try_divide(F.sum(value * n), F.sum(n)).alias("mean")
-    )
-    positions = {name: (n_values - 1) * fraction for name, fraction in fractions.items()}
-    ranks = {f"{name}_low": F.floor(position) for name, position in positions.items()}
-    ranks |= {f"{name}_high": F.ceil(position) for name, position in positions.items()}
-    found = _group_values_at_ranks(counts.where(value.isNotNull()), keys, ranks)
-    percentiles = {
-        name: _interpolate(F.col(f"{name}_low"), F.col(f"{name}_high"), position)
-        for name, position in positions.items()
-    }
-    return join_on(totals, found, keys, "left").select(*totals.columns, *named(percentiles))
-
-
-def _group_values_at_ranks(
-    counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]
-) -> DataFrame:
-    """Per group, the value at each named rank; ranks are expressions of `n_values`.
-
-    There may be any number of groups, so the spans being narrowed are kept in a table.
-    """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    limit = max_group_rows(counts.sparkSession)
-    targets = F.array(*[record(target=name, rank=rank) for name, rank in ranks.items()])
-    cells = (
-        _count_cells(counts, keys, _logarithmic_cell(value))
-        .withColumn("n_values", F.sum("n_inside").over(Window.partitionBy(*keys)))
-        .select("*", F.inline(targets))
-    )
-    widest = math.inf
-    while widest > limit:
-        spans, measured = materialize_and_measure(
-            _cells_holding_ranks(cells, keys), widest=F.max("n_different")
-        )
-        widest = measured["widest"] or 0
-        inside = join_on(counts, spans, keys, "inner").where(value.between(low, high))
-        cell = F.when(F.col("n_different") > limit, _linear_cell(value, low, high)).otherwise(value)
-        cells = _count_cells(inside, [*keys, "target", "rank"], cell)
-    return _cells_holding_ranks(cells, keys).groupBy(*keys).pivot("target", list(ranks)).min("low")
-
-
-def _count_cells(counts: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
-    return counts.groupBy(*keys, cell.alias("cell")).agg(
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.sum("n").alias("n_inside"),
-        F.count("*").alias("n_different"),
-    )
-
-
-def _cells_holding_ranks(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each target the cell that holds its rank, with the rank counted from the cell's start."""
-    n_through = F.sum("n_inside").over(Window.partitionBy(*keys, "target").orderBy("cell"))
-    return (
-        cells.withColumn("rank", F.col("rank") - (n_through - F.col("n_inside")))
-        .where((F.col("rank") >= 0) & (F.col("rank") < F.col("n_inside")))
-        .select(*keys, "target", "rank", "low", "high", "n_different")
-    )
-
-
-def _logarithmic_cell(value: Column) -> Column:
-    """Ordered cells that cover all doubles; each infinity has its own."""
-    magnitude = F.least(F.log1p(F.abs(value)), F.lit(_BEYOND_ANY_LOG))
-    return (F.signum(value) * magnitude * _CELLS_PER_LOG_UNIT).cast("bigint")
-
-
-def _linear_cell(value: Column, low: Column, high: Column) -> Column:
-    """Ordered cells of equal width; `low` and `high` never share one."""
-    return F.floor((value - low) / (high - low) * _CELLS_PER_SPLIT)
-
-
-def _interpolate(low: Column, high: Column, position: Column) -> Column:
-    return F.when(low == high, low).otherwise(low + (high - low) * (position % 1))
+    if math.isinf(cell.low):
+        magnitude = F.least(F.log1p(F.abs(value)), F.lit(_BEYOND_ANY_LOG))
+        return (F.signum(value) * magnitude * _CELLS_PER_LOG_UNIT).cast("bigint")
+    return F.floor((value - cell.low) / (cell.high - cell.low) * _CELLS_PER_SPLIT)

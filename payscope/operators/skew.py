@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.payscope.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
+DEFAULT_MAX_GROUP_ROWS = 400_000
 MAX_HOT_KEYS = 50_000
 
 # A group at the limit puts this many rows into the sample, so that one of twice the size is

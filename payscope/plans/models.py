@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.functions.text import as_written, cleaned
+from payscope.functions.text import cleaned_field
 from payscope.loads.cleaning import titled
 from payscope.models import category, effects, salary, tiers
-from payscope.models.learning import is_held_out, save_model
-from payscope.sources.inputs import read_input
+from payscope.models.learning import is_held_out, load_model, save_model
+from payscope.sources.inputs import read_input, read_spread
 from payscope.sources.warehouse import Warehouse
 
 
@@ -22,13 +22,19 @@ def pay_tiers(spark: SparkSession, data_dir: str, n_tiers: int = 5) -> DataFrame
 
 
 def salary_prediction(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, train: bool = True
 ) -> DataFrame:
-    """Learn and save `salary_model`, and estimate the pay of every submission with it."""
-    raw = read_input(spark, data_dir, "salary_rows")
-    model = salary.train_salary_model(raw.where(~is_held_out()))
-    if model:
-        save_model(model, warehouse or Warehouse.trial(spark), "salary_model")
+    """Learn and save `salary_model`, and estimate the pay of every submission with it.
+
+    With `train` off, a later load is scored with the model that was saved last.
+    """
+    warehouse, name = warehouse or Warehouse.trial(spark), "salary_model"
+    raw = read_spread(spark, data_dir, "salary_rows")
+    if train:
+        model = salary.train_salary_model(raw.where(~is_held_out()))
+        save_model(model, warehouse, name)
+    else:
+        model = load_model(warehouse, name)
     return salary.predict_salaries(raw, model).select(
         "row_id",
         is_held_out().alias("held_out"),
@@ -38,16 +44,22 @@ def salary_prediction(
 
 
 def job_category_prediction(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, train: bool = True
 ) -> DataFrame:
-    """Learn and save `category_model`, and give every titled post a category with it."""
+    """Learn and save `category_model`, and give every titled post a category with it.
+
+    With `train` off, a later load is scored with the model that was saved last.
+    """
+    warehouse, name = warehouse or Warehouse.trial(spark), "category_model"
     raw = titled(read_input(spark, data_dir, "salary_rows"))
-    model = category.train_category_model(raw.where(~is_held_out()))
-    if model:
-        save_model(model, warehouse or Warehouse.trial(spark), "category_model")
+    if train:
+        model = category.train_category_model(raw.where(~is_held_out()))
+        save_model(model, warehouse, name)
+    else:
+        model = load_model(warehouse, name)
     return category.predict_categories(raw, model).select(
         "row_id",
         is_held_out().alias("held_out"),
-        cleaned(as_written(F.col("job_category"))).alias("given_category"),
+        cleaned_field(F.col("job_category")).alias("given_category"),
         "predicted_category",
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from payscope.loads.cleaning import clean_columns
 from payscope.plans.defaults import RATE_INSTANT
 from payscope.rates import conversion, current, history, responses
-from payscope.sources.inputs import read_input
+from payscope.sources.inputs import read_input, read_spread
+from payscope.sources.scratch import materialize
 from payscope.sources.warehouse import Warehouse
 
 
@@ -23,7 +24,7 @@ def fx_parse_responses(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Give every call's outcome and rate, and write the usable rates to `exchange_rates`."""
-    calls = responses.distinct_calls(read_input(spark, data_dir, "fx_responses"))
+    calls = materialize(responses.distinct_calls(read_spread(spark, data_dir, "fx_responses")))
     usable = calls.where(F.col("rate").isNotNull()).drop("outcome")
     (warehouse or Warehouse.trial(spark)).replace("exchange_rates", usable)
     return calls
@@ -31,19 +32,19 @@ def fx_parse_responses(
 
 def fx_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless daily rate table per currency, with the day's range and success count."""
-    return history.daily_rates(read_input(spark, data_dir, "fx_responses"))
+    return history.daily_rates(read_spread(spark, data_dir, "fx_responses"))
 
 
 def fx_fallback_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods without a fresh euro rate, and how many salary rows landed in each."""
-    log = read_input(spark, data_dir, "fx_responses")
+    log = read_spread(spark, data_dir, "fx_responses")
     return history.fallback_periods(log, read_input(spark, data_dir, "salary_rows"))
 
 
 def convert_at_submission_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each salary to euros at the rate that was current when it was reported."""
     raw = read_input(spark, data_dir, "salary_rows")
-    rates = responses.usable_rates(read_input(spark, data_dir, "fx_responses"), responses.EURO)
+    rates = responses.usable_rates(read_spread(spark, data_dir, "fx_responses"), responses.EURO)
     salaries = clean_columns(raw, "row_id", "submitted_at", "salary_in_usd")
     converted = conversion.convert_as_of(salaries, "submitted_at", rates)
     return converted.select("row_id", "response_id", "rate", "salary_in_eur")

@@ -1,6 +1,7 @@
 """Jobs that read their inputs as streams.
 
 Each takes in what has arrived since its last run in the same warehouse, then returns its table.
+With `every`, such as `"1 minute"`, it keeps running at that pace until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,90 +16,91 @@ from payscope.streaming.runner import MICRO_BATCH, publish_aggregate
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Append the cleaned, typed records of arriving CSV files to `staged_records`, exactly once."""
     warehouse, table = warehouse or Warehouse.trial(spark), "staged_records"
     files = stream_input(spark, data_dir, "salary_files")
-    return _when_done(ingest.ingest_files(files, warehouse, table), warehouse, table)
+    return _when_done(ingest.ingest_files(files, warehouse, table, every), warehouse, table)
 
 
 def stream_salary_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Load arriving rows into `streamed_salaries`, behind the stored table's outlier fence."""
     warehouse, table = warehouse or Warehouse.trial(spark), "streamed_salaries"
     fence = Fence.of(read_input(spark, data_dir, "stored_salaries"), "salary_in_usd")
     raw = stream_input(spark, data_dir, "salary_rows")
-    return _when_done(ingest.load_rows(raw, fence, warehouse, table), warehouse, table)
+    return _when_done(ingest.load_rows(raw, fence, warehouse, table, every=every), warehouse, table)
 
 
 def stream_drop_resent(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Pass each submission on to `unique_submissions` once, dropping copies sent again."""
     warehouse, table = warehouse or Warehouse.trial(spark), "unique_submissions"
     raw = stream_input(spark, data_dir, "salary_rows")
-    return _when_done(ingest.drop_resent(raw, warehouse, table), warehouse, table)
+    return _when_done(ingest.drop_resent(raw, warehouse, table, every), warehouse, table)
 
 
 def stream_work_mode_stats(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `work_mode_figures` up to date as rows are inserted into the salary table."""
     warehouse, table = warehouse or Warehouse.trial(spark), "work_mode_figures"
     figures = work_setting_figures(stream_input(spark, data_dir, "stored_salaries"))
     leading = ["work_setting", "n_rows"]
     figures = figures.select(*leading, *figures.drop(*leading).columns)
-    return _when_done(publish_aggregate(figures, warehouse, table), warehouse, table)
+    return _when_done(publish_aggregate(figures, warehouse, table, every), warehouse, table)
 
 
 def stream_daily_pay(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `daily_pay` per level by reporting time, with late rows added to their own day."""
     warehouse, table = warehouse or Warehouse.trial(spark), "daily_pay"
     days = aggregates.daily_pay(stream_input(spark, data_dir, "salary_rows"))
-    return _when_done(publish_aggregate(days, warehouse, table), warehouse, table)
+    return _when_done(publish_aggregate(days, warehouse, table, every), warehouse, table)
 
 
 def stream_validation_monitor(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `validation_windows`: broken rules over sliding 24-hour windows of arriving rows."""
     warehouse, table = warehouse or Warehouse.trial(spark), "validation_windows"
     windows = aggregates.validation_windows(stream_input(spark, data_dir, "salary_rows"))
-    return _when_done(publish_aggregate(windows, warehouse, table), warehouse, table)
+    return _when_done(publish_aggregate(windows, warehouse, table, every), warehouse, table)
 
 
 def stream_latest_rates(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `latest_rates`: each currency's last good rate and its current run of failed calls."""
     warehouse, table = warehouse or Warehouse.trial(spark), "latest_rates"
     responses = stream_input(spark, data_dir, "fx_responses")
-    return _when_done(rates.track_latest_rates(responses, warehouse, table), warehouse, table)
+    stream = rates.track_latest_rates(responses, warehouse, table, every)
+    return _when_done(stream, warehouse, table)
 
 
 def stream_rate_conversion(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep `converted_salaries`: each salary in euros at the rate current when it landed."""
     warehouse, table = warehouse or Warehouse.trial(spark), "converted_salaries"
     raw = stream_input(spark, data_dir, "salary_rows")
     responses = stream_input(spark, data_dir, "fx_responses")
-    stream = rates.convert_on_landing(raw, responses, warehouse, table)
+    stream = rates.convert_on_landing(raw, responses, warehouse, table, every)
     return _when_done(stream, warehouse, table).drop("received_at", "salary_in_usd")
 
 
 def stream_corrections_merge(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Apply arriving corrections to `live_salaries`, safe against late and repeated ones."""
     warehouse, table = warehouse or Warehouse.trial(spark), "live_salaries"
     stored = read_input(spark, data_dir, "stored_salaries")
     feed = stream_input(spark, data_dir, "salary_corrections")
-    stream = corrections.apply_corrections(stored, feed, warehouse, table)
+    stream = corrections.apply_corrections(stored, feed, warehouse, table, every=every)
     return _when_done(stream, warehouse, table).drop(corrections.ID_BLOCK)
 
 

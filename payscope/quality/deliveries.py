@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from payscope.functions.numbers import is_amount, is_integer_text, to_number
 from payscope.loads.cleaning import clean_columns, missing_as_null
-from payscope.operators.ordered import running_sum, whole_group, with_scans
-from payscope.operators.percentiles import column_percentiles, group_percentiles
+from payscope.operators.frames import fingerprint, named
+from payscope.operators.group_percentiles import group_percentiles
+from payscope.operators.ordered import first_value, running_sum, with_scans
+from payscope.operators.percentiles import column_percentiles
 from payscope.operators.skew import find_hot_keys
 from payscope.schemas import LOAD_FIELDS, NUMERIC_FIELDS, SOURCE_FIELDS
 from payscope.session import run_together
@@ -66,13 +68,12 @@ def pay_drift(
 ) -> DataFrame:
     """Each batch's median pay against the stored median, and whether it is off by over `factor`."""
     usd, ratio = F.col("salary_in_usd"), F.col("ratio")
-    market = stored.where(usd > 0).select(usd.cast("double"))
     amounts = clean_columns(raw, "batch_id", "salary_in_usd").withColumn(
         "salary_in_usd", F.when(is_amount(usd), usd)
     )
-    stored_median, batches = run_together(
+    (stored_median,), batches = run_together(
         raw.sparkSession,
-        lambda: column_percentiles(market, ["salary_in_usd"], [0.5])["salary_in_usd"][0],
+        lambda: column_percentiles(stored.where(usd > 0), "salary_in_usd", [0.5]),
         lambda: group_percentiles(amounts, ["batch_id"], "salary_in_usd", {"median_usd": 0.5}),
     )
     drifted = (F.col("n_values") >= min_values) & ((ratio < 1 / factor) | (ratio > factor))
@@ -88,22 +89,20 @@ def repeats(raw: DataFrame) -> DataFrame:
 
     Undated rows are never copies, since two people may report the same pay.
     """
-    dated = raw.where(F.col("submitted_at").isNotNull())
     landing = ["received_at", "row_id"]
+    dated = raw.where(F.col("submitted_at").isNotNull())
+    # A fingerprint stands in for the eleven texts, which makes the shuffle a quarter of the size.
+    keys = {**fingerprint(SUBMISSION_FIELDS), "submitted_at": F.col("submitted_at")}
     scanned = with_scans(
-        dated,
-        keys=SUBMISSION_FIELDS,
+        dated.select(*named(keys), *landing, "batch_id"),
+        keys=list(keys),
         order=landing,
         scans={
             "copy_no": running_sum(F.lit(1)),
-            "first": whole_group(F.min, F.struct(*landing, "batch_id")),
+            "first_row_id": first_value(F.col("row_id")),
+            "first_batch_id": first_value(F.col("batch_id")),
         },
         hot=find_hot_keys(dated, ["submitted_at"]),
     )
-    return scanned.where(F.col("copy_no") > 1).select(
-        "row_id",
-        "batch_id",
-        F.col("first.row_id").alias("first_row_id"),
-        F.col("first.batch_id").alias("first_batch_id"),
-        "copy_no",
-    )
+    copies = scanned.where(F.col("copy_no") > 1)
+    return copies.select("row_id", "batch_id", "first_row_id", "first_batch_id", "copy_no")

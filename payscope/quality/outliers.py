@@ -7,7 +7,7 @@ from payscope.functions.numbers import is_amount, is_finite
 from payscope.functions.text import cleaned
 from payscope.loads.cleaning import clean_columns, titled
 from payscope.operators.fences import with_group_fence
-from payscope.operators.percentiles import with_group_percentiles
+from payscope.operators.group_percentiles import with_group_percentiles
 
 PEER_GROUP = ("job_title", "experience_level")
 

@@ -1,15 +1,24 @@
 """First looks at a source or a loaded table, column by column."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions.numbers import is_finite, to_number
-from payscope.functions.text import as_written
-from payscope.operators.frames import aggregate_to_rows, literal_rows, named, record, union_all
+from payscope.functions.text import as_written, is_missing
+from payscope.operators.frames import (
+    aggregate_to_rows,
+    compute_once,
+    literal_rows,
+    named,
+    record,
+    union_all,
+)
 from payscope.operators.percentiles import column_percentiles
 from payscope.schemas import NUMERIC_FIELDS
+from payscope.session import run_together
 
 # A column's values are listed if it has fewer than this many.
 FEW_VALUES = 10
@@ -30,7 +39,9 @@ def profile_text(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("value", as_written(value))
     )
-    zeros = literal_rows(raw.sparkSession, [(c, 0) for c in names], "column_name: string, n: bigint")
+    # A count of zero for every column keeps it in the profile of an empty source.
+    no_rows = [(name, 0) for name in names]
+    zeros = literal_rows(raw.sparkSession, no_rows, "column_name: string, n: bigint")
     top = F.min(F.when(value.isNotNull(), record(rarity=-n, value=value)))
     # This sketch has a fixed size, and holds every value as long as there are few.
     sketch = F.expr(f"approx_top_k(value, {FEW_VALUES}, {4 * FEW_VALUES})")
@@ -51,29 +62,29 @@ def profile_text(raw: DataFrame) -> DataFrame:
 
 def describe_numbers(raw: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """For each column: how many values are unusable, and exact statistics of the finite ones."""
-    numbers = raw.select(*named({name: to_number(F.col(name)) for name in columns}))
-    finite_only = numbers.select(*named({c: F.when(is_finite(F.col(c)), F.col(c)) for c in columns}))
-    quartiles = column_percentiles(finite_only, columns, list(_QUARTILES.values()))
-
-    def described(name: str) -> Column:
-        number = F.col(f"_number_{name}")
-        finite = F.when(is_finite(number), number)
-        n_written = F.count(as_written(F.col(name)))
-        return record(
-            column_name=name,
-            n_missing=F.count("*") - n_written,
-            n_not_number=n_written - F.count(number),
-            n_infinite=F.count(number) - F.count(finite),
-            n_finite=F.count(finite),
-            mean_value=F.avg(finite),
-            stddev_value=F.stddev_samp(finite),
-            min_value=F.min(finite),
-            **{p: F.lit(found).cast("double") for p, found in zip(_QUARTILES, quartiles[name])},
-            max_value=F.max(finite),
-        )
-
-    rows = raw.withColumns({f"_number_{name}": to_number(F.col(name)) for name in columns})
-    return aggregate_to_rows(rows, map(described, columns))
+    described = [partial(_describe_number, raw, name) for name in columns]
+    return union_all(*run_together(raw.sparkSession, *described))
+
+
+def _describe_number(raw: DataFrame, name: str) -> DataFrame:
+    text, number = F.col("text"), F.col("number")
+    texts = raw.select(_column(name).cast("string").alias("text"))
+    rows = compute_once(texts, {"number": to_number(text)})
+    rows = rows.withColumn("finite", F.when(is_finite(number), number))
+    quartiles = column_percentiles(rows, "finite", list(_QUARTILES.values()))
+    figures = {
+        "column_name": F.lit(name),
+        "n_missing": F.count_if(is_missing(text)),
+        "n_not_number": F.count_if(number.isNull() & ~is_missing(text)),
+        "n_infinite": F.count(number) - F.count("finite"),
+        "n_finite": F.count("finite"),
+        "mean_value": F.avg("finite"),
+        "stddev_value": F.stddev_samp("finite"),
+        "min_value": F.min("finite"),
+        **{label: F.lit(value).cast("double") for label, value in zip(_QUARTILES, quartiles)},
+        "max_value": F.max("finite"),
+    }
+    return rows.agg(*named(figures))
 
 
 def profile_table(spark: SparkSession, table: str) -> DataFrame:

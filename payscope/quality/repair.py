@@ -8,9 +8,11 @@ from payscope.functions.numbers import is_amount
 from payscope.functions.text import cleaned
 from payscope.loads.cleaning import clean_columns
 from payscope.operators.frames import join_on, record
-from payscope.operators.percentiles import column_percentiles, group_percentiles
+from payscope.operators.group_percentiles import group_percentiles
+from payscope.operators.percentiles import column_percentiles
 from payscope.operators.skew import find_hot_keys
 from payscope.session import run_together
+from payscope.sources.scratch import materialize_and_measure
 
 # The peer groups that may lend their median, nearest first.
 _DONOR_GROUPS = {"title_level": ["job_title", "experience_level"], "title": ["job_title"]}
@@ -50,12 +52,12 @@ def impute_salaries(raw: DataFrame, min_donors: int = 5) -> DataFrame:
     """
     usd = F.col("salary_in_usd")
     rows = clean_columns(raw, "row_id", "job_title", "experience_level", "salary_in_usd")
+    rows, measured = materialize_and_measure(rows, n_donors=F.count_if(is_amount(usd)))
     donors = rows.where(is_amount(usd))
-    hot_titles, overall, n_donors = run_together(
+    hot_titles, (overall,) = run_together(
         raw.sparkSession,
         lambda: find_hot_keys(donors, ["job_title"]),
-        lambda: column_percentiles(donors, ["salary_in_usd"], [0.5])["salary_in_usd"][0],
-        donors.count,
+        lambda: column_percentiles(donors, "salary_in_usd", [0.5]),
     )
     gaps = rows.where(usd.isNull())
     for basis, keys in _DONOR_GROUPS.items():
@@ -63,6 +65,6 @@ def impute_salaries(raw: DataFrame, min_donors: int = 5) -> DataFrame:
         groups = group_percentiles(donors, keys, "salary_in_usd", {"median": 0.5}, hot_titles)
         large_enough = groups.where(F.col("n_values") >= min_donors).dropna(subset=keys)
         gaps = join_on(gaps, large_enough.select(*keys, offer.alias(basis)), keys, "left")
-    everyone = record(basis="all", n_donors=n_donors, filled_usd=F.lit(overall).cast("double"))
+    everyone = record(basis="all", **measured, filled_usd=F.lit(overall).cast("double"))
     nearest = F.coalesce(*_DONOR_GROUPS, everyone)
     return gaps.select("row_id", nearest.alias("nearest")).select("row_id", "nearest.*")

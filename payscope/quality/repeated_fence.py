@@ -11,9 +11,13 @@ from payscope.functions.numbers import is_finite
 from payscope.loads.cleaning import clean_columns, titled
 from payscope.operators.fences import FENCE_PERCENTILES, fence_bounds
 from payscope.operators.frames import join_on, named, record, union_all
-from payscope.operators.percentiles import counted_percentiles, sorted_percentile, value_counts
+from payscope.operators.group_percentiles import (
+    counted_percentiles,
+    sorted_percentile,
+    value_counts,
+)
 from payscope.operators.skew import find_hot_keys
-from payscope.sources.scratch import materialize, materialize_and_measure
+from payscope.sources.scratch import materialize_and_measure
 
 _KEYS = ["job_title"]
 _BOUNDS = ["lower_bound", "upper_bound"]
@@ -83,36 +87,36 @@ def _settle_sorted(rows: DataFrame) -> DataFrame:
 
 
 def _settle_in_passes(rows: DataFrame) -> DataFrame:
-    """Each pass fences the value counts of the titles that the pass before still changed."""
-    value, n = F.col("value"), F.col("n")
-    inside = value.between(F.col("lower_bound"), F.col("upper_bound"))
-    dropped_some, has_rows = F.col("n_kept") < F.col("n_start"), F.col("n_kept") > 0
-    counts, passes = value_counts(rows, _KEYS, "salary_in_usd"), []
-    while True:
-        fences = counted_percentiles(counts, _KEYS, FENCE_PERCENTILES).select(
-            *_KEYS, *named(fence_bounds(F.col("p05"), F.col("p95")))
+    """Each pass fences what is left of the titles that the pass before still changed."""
+    counts = remaining = value_counts(rows, _KEYS, "salary_in_usd")
+    hot = find_hot_keys(counts, _KEYS)
+    lower, upper, stable = F.col("lower_bound"), F.col("upper_bound"), F.col("stable")
+    least, greatest, value = F.col("least"), F.col("greatest"), F.col("value")
+    fractions = {"least": 0.0, **FENCE_PERCENTILES, "greatest": 1.0}
+    passes, n_unstable = [], None
+    while n_unstable != 0:
+        fences, measured = materialize_and_measure(
+            counted_percentiles(remaining, _KEYS, fractions, hot)
+            .withColumns(fence_bounds(F.col("p05"), F.col("p95")))
+            .withColumn("stable", ((least >= lower) & (greatest <= upper)).eqNullSafe(True)),
+            n_unstable=F.count_if(~stable),
         )
-        fenced = join_on(counts, materialize(fences), _KEYS, "inner")
-        outcomes = fenced.groupBy(*_KEYS, *_BOUNDS).agg(
-            F.sum(n).alias("n_start"),
-            F.sum(F.when(inside, n).otherwise(0)).alias("n_kept"),
-            F.sum(F.when(inside, value * n)).alias("total"),
+        passes.append(fences)
+        n_unstable = measured["n_unstable"]
+        remaining = (
+            join_on(counts, fences.where(~stable), _KEYS, "inner")
+            .where(value.between(least, greatest) & value.between(lower, upper))
+            .select(*counts.columns)
         )
-        unsettled = dropped_some & has_rows
-        outcomes, measured = materialize_and_measure(outcomes, n_unsettled=F.count_if(unsettled))
-        passes.append(outcomes.withColumn("pass_no", F.lit(len(passes))))
-        if not measured["n_unsettled"]:
-            break
-        survivors = fenced.where(inside).join(outcomes.where(unsettled), _KEYS, "left_semi")
-        counts = materialize(survivors.drop(*_BOUNDS))
+    # A title that lost all its salaries has no stable pass.
     return (
         union_all(*passes)
         .groupBy(*_KEYS)
         .agg(
-            F.max("n_start").alias("n_start"),
-            F.count_if(dropped_some).cast("int").alias("n_rounds"),
-            F.min("n_kept").alias("n_kept"),
-            F.max_by(F.try_divide("total", "n_kept"), "pass_no").alias("avg_usd"),
-            *[F.max_by(F.when(has_rows, F.col(name)), "pass_no").alias(name) for name in _BOUNDS],
+            F.max("n_values").alias("n_start"),
+            F.count_if(~stable).cast("int").alias("n_rounds"),
+            F.max(F.when(stable, F.col("n_values")).otherwise(0)).alias("n_kept"),
+            F.max(F.when(stable, F.col("mean"))).alias("avg_usd"),
+            *[F.max(F.when(stable, F.col(name))).alias(name) for name in _BOUNDS],
         )
     )

@@ -42,8 +42,10 @@ class EuroRate:
 FALLBACK_RATE = EuroRate(Decimal(str(FALLBACK_EURO_RATE)))
 
 
-def euro_rate(responses: DataFrame, at: datetime) -> EuroRate:
+def euro_rate(responses: DataFrame | None, at: datetime) -> EuroRate:
     """The euro rate in force at the instant, or the fallback. Ties go to the highest id."""
+    if responses is None:
+        return FALLBACK_RATE
     newest_first = [F.desc("fetched_at"), F.desc("response_id")]
     newest = usable_rates(_fresh(responses, at), EURO).orderBy(*newest_first).first()
     if newest is None:

@@ -69,7 +69,8 @@ def fallback_periods(responses: DataFrame, salary_rows: DataFrame) -> DataFrame:
     days = F.sequence(period_number(start, DAY_MICROS), period_number(end, DAY_MICROS))
     # Outages lie at least an hour apart, so an event meets at most 25 of them on its day.
     periods = materialize(outages(responses, EURO).select(start, end, F.explode(days).alias("day")))
-    calls = responses.where(F.col("currency") == EURO).select("response_id", "fetched_at").distinct()
+    euro_log = responses.where(F.col("currency") == EURO)
+    calls = euro_log.select("response_id", "fetched_at").distinct()
     events = union_all(
         calls.select(F.col("fetched_at").alias("instant"), F.lit(True).alias("is_call")),
         salary_rows.select(F.col("received_at").alias("instant"), F.lit(False).alias("is_call")),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.instants import HOUR_MICROS
-from payscope.functions.json_text import is_object, numeric_member, parse_member
+from payscope.functions.json_text import is_object, member_json, parse_member
 from payscope.functions.numbers import is_finite
 from payscope.operators.frames import compute_once
 
@@ -27,9 +27,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     the rate as it was written, for exact decimal arithmetic.
     """
     status, body, digits = F.col("status"), F.col("body"), F.col("rate_digits")
-    parsed = responses.withColumn("body", F.when(status == _HTTP_OK, parse_member(body, _RATE_MEMBER)))
     read = compute_once(
-        parsed, {"well_formed": is_object(body), "rate_digits": numeric_member(body, _RATE_MEMBER)}
+        responses.withColumn("body", F.when(status == _HTTP_OK, parse_member(body, _RATE_MEMBER))),
+        {"well_formed": is_object(body), "rate_digits": member_json(body, _RATE_MEMBER)},
     )
     rate = digits.try_cast("double")
     outcome = (

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions import csv_text
-from payscope.operators.frames import require_columns, union_all
+from payscope.operators.frames import require_columns, time_span, union_all
 from payscope.sources.csv_blocks import read_in_blocks
 from payscope.sources.inputs import escape_pattern
 
@@ -39,15 +39,15 @@ def open_csv(
     """
     if isinstance(source, DataFrame):
         return parse_texts(_without(source, skip))
-    listing = _without(_list_files(spark, source), skip)
-    paths = listing.where(F.col("length") > 0).select("file_name", "length").collect()
-    small = [escape_pattern(path) for path, length in paths if length <= whole_file_bytes]
-    large = [escape_pattern(path) for path, length in paths if length > whole_file_bytes]
-    texts = listing.where(F.col("length") == 0).select(*FILE_COLUMNS, F.lit("").alias("csv_text"))
-    if small:
-        whole = _binary_files(spark, small).withColumn("csv_text", F.col("content").cast("string"))
-        texts = union_all(texts, whole.select(*texts.columns))
-    chunks = parse_texts(texts)
+    files = _binary_files(spark, str(source))
+    wanted, is_large = _without(files, skip), F.col("length") > whole_file_bytes
+    if skip is not None:
+        # The scan opens no file that this filter rules out, so a later run reads only recent ones.
+        earliest, _ = time_span(wanted, "arrived_at")
+        wanted = wanted.where(F.col("arrived_at") >= earliest)
+    small = wanted.where(~is_large).withColumn("csv_text", F.col("content").cast("string"))
+    chunks = parse_texts(union_all(small, _without(_empty_files(files), skip)))
+    large = [escape_pattern(row[0]) for row in wanted.where(is_large).select("file_name").collect()]
     return union_all(chunks, _parse_large_files(spark, large)) if large else chunks
 
 
@@ -117,13 +117,9 @@ def _binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files with their `length`, including the empty ones that Spark's readers pass over."""
-    filled = _binary_files(spark, str(folder)).select("file_id", "arrived_at", "length")
-    listed = spark.createDataFrame([(uri,) for uri in filled.inputFiles()], "uri string")
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files without a single byte, which Spark lists but gives no row for."""
+    listed = files.sparkSession.createDataFrame(files.inputFiles(), "string").toDF("uri")
     file_name = _plain_path(F.col("uri"))
-    return (
-        listed.select(F.xxhash64(file_name).alias("file_id"), file_name.alias("file_name"))
-        .join(filled, "file_id", "left")
-        .fillna({"length": 0})
-    )
+    every_file = listed.select(F.xxhash64(file_name).alias("file_id"), file_name.alias("file_name"))
+    return _without(every_file, files)

@@ -71,7 +71,7 @@ class Database:
         raise DatabaseLoadError(f"{n_sent} rows were sent for {table}, but {n_stored} arrived")
 
     def read(self, table: str, split_by: str, low: float, high: float) -> DataFrame:
-        """All rows, fetched in parallel by ranges of a numeric column that is mostly low to high."""
+        """All rows, fetched in parallel by ranges of a column that lies mostly from low to high."""
         return (
             self.spark.read.format("jdbc")
             .options(**self._options(table), fetchsize=_ROWS_PER_CALL)
@@ -106,9 +106,14 @@ class Database:
                 connection.createStatement().executeUpdate(statement)
 
     def _options(self, table: str) -> dict:
-        options = {"url": self.url, "dbtable": _plain_name(table), "numPartitions": self.connections}
-        login = {"user": self.user, "password": self.password}
-        return options | {name: value for name, value in login.items() if value}
+        options = {
+            "url": self.url,
+            "dbtable": _plain_name(table),
+            "numPartitions": self.connections,
+            "user": self.user,
+            "password": self.password,
+        }
+        return {name: value for name, value in options.items() if value}
 
     @contextmanager
     def _connection(self) -> Iterator:

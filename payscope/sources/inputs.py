@@ -24,6 +24,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_location(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_input` for costly work on every row: a table too small to keep all cores busy is
+    dealt out to them. Larger tables are not shuffled.
+    """
+    rows, n_cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() < n_cores else rows
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of arriving files, in micro-batches of bounded size."""
     # A file stream takes a folder or a pattern but no single file, so the path is made a pattern.
@@ -38,4 +46,4 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def csv_input(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame | str:
     """The CSV file or folder if one is named, else the data folder's table of file texts."""
-    return csv_path or read_input(spark, data_dir, "salary_files")
+    return csv_path or read_spread(spark, data_dir, "salary_files")

@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from payscope.sources.folders import Folder, NewFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="payscope-"))
         folder = context.getCheckpointDir()
-    path, file_system = _hadoop_path(spark, folder)
-    return file_system.makeQualified(path).toString()
+    return Folder(spark, folder).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,13 +49,6 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
 @cache
 def _scratch_folder(spark: SparkSession) -> str:
     """A new folder for this session's intermediate tables, removed when the application ends."""
-    folder = f"{shared_folder(spark)}/payscope-scratch-{uuid.uuid4().hex}"
-    path, file_system = _hadoop_path(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
-
-
-def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+    folder = NewFolder(spark, shared_folder(spark), prefix="payscope-scratch-")
+    folder.remove_at_exit()
+    return folder.location

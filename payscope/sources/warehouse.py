@@ -1,12 +1,18 @@
-"""Writing catalog tables in ways that are safe to repeat after a stop."""
+"""Writing catalog tables in ways that are safe to repeat after a stop.
+
+Every write goes to a new folder, and the catalog is pointed at that folder once it is complete.
+So a table or partition is never seen half written, new rows may be computed from the old ones,
+and no data file is moved, which on an object store would mean copying it.
+"""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.sources.folders import Folder, NewFolder
 from payscope.sources.scratch import shared_folder
 
 _NOTE_PREFIX = "payscope."
@@ -16,11 +22,16 @@ class SchemaMismatch(ValueError):
     """New rows do not have the columns and types of the table they are meant for."""
 
 
+class ForeignTable(ValueError):
+    """A table cannot be replaced, because dropping it would remove someone else's files."""
+
+
 class Warehouse:
     """One database of Spark's catalog, holding the tables that jobs write.
 
-    Tables are ordinary managed tables that any Spark user can query as `<database>.<table>`.
-    One job at a time may write a given table.
+    Tables are external tables that any Spark user can query as `<database>.<table>`. One job at a
+    time may write a given table. Content that this object wrote is removed when it replaces it;
+    content from earlier runs stays on disk, and `unused_folders` lists it.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -28,6 +39,9 @@ class Warehouse:
         self.database = database
         placed = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{placed}")
+        described = spark.sql(f"DESCRIBE DATABASE {_identifier(database)}").collect()
+        self.location = unquote(dict(described)["Location"])
+        self._own_content: dict[tuple, NewFolder] = {}
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "Warehouse":
@@ -40,9 +54,8 @@ class Warehouse:
         return f"{_identifier(self.database)}.{_identifier(table)}"
 
     def folder(self, name: str) -> str:
-        """A location beside the tables, for stream checkpoints and models."""
-        described = self.spark.sql(f"DESCRIBE DATABASE {_identifier(self.database)}").collect()
-        return f"{dict(described)['Location']}/{name}"
+        """A location within the database, for a table, a stream's checkpoint or a model."""
+        return f"{self.location}/{name}"
 
     def exists(self, table: str) -> bool:
         """Whether the table exists. One that a stopped `replace` left aside is put back first."""
@@ -77,46 +90,48 @@ class Warehouse:
             if key.startswith(_NOTE_PREFIX)
         }
 
-    def create(
+    def unused_folders(self, table: str) -> list[str]:
+        """The table's folders that hold replaced or unfinished content, for a retention job."""
+        files = self.read(table).inputFiles() if self.exists(table) else []
+        in_use = {name for file in files for name in file.split("/")}
+        versions = Folder(self.spark, self.folder(table)).entries()
+        unused = [self.folder(f"{table}/{name}") for name in versions if name not in in_use]
+        return [location for location in unused if Folder(self.spark, location).entries()]
+
+    def create(self, table: str, like: DataFrame, partition_by: str | None = None) -> None:
+        """Create an empty table with the columns of `like`, unless it exists."""
+        if not self.exists(table):
+            folder = NewFolder(self.spark, self.folder(table))
+            self._declare(table, dict(like.dtypes), folder, partition_by)
+
+    def replace(
         self,
         table: str,
-        like: DataFrame,
+        rows: DataFrame,
         *,
         partition_by: str | None = None,
         column_types: Mapping[str, str] | None = None,
         file_format: str = "parquet",
         notes: Mapping[str, str] | None = None,
-    ) -> None:
-        """Create an empty table with the columns of `like`, unless it exists."""
-        if self.exists(table):
-            return
-        types = {**dict(like.dtypes), **(column_types or {})}
-        columns = ", ".join(f"{_identifier(name)} {kind}" for name, kind in types.items())
-        clauses = [f"CREATE TABLE {self.full_name(table)} ({columns}) USING {file_format}"]
-        if partition_by:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
-            clauses.append(f"PARTITIONED BY ({_identifier(partition_by)})")
-        if notes:
-            pairs = (f"{_literal(_NOTE_PREFIX + k)} = {_literal(v)}" for k, v in notes.items())
-            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
-        self.spark.sql(" ".join(clauses))
-
-    def replace(self, table: str, rows: DataFrame, **layout) -> DataFrame:
-        """Make the rows the table's whole content, and return the table.
+    ) -> DataFrame:
+        """Make the rows the table's whole content, together with its notes, and return the table.
 
-        The rows are written under another name and swapped in when complete. So they may be
-        computed from the table itself, and a failed write leaves it as it was. `layout` takes
-        the options of `create`.
+        `column_types` declares narrower types than the rows have, such as `varchar(50)`.
         """
+        existed = self.exists(table)
+        if existed:
+            self._require_external(table)
+        folder = self._write(table, rows, partition_by, file_format)
+        types = {**dict(rows.dtypes), **(column_types or {})}
         incoming, outgoing = f"{table}__new", f"{table}__old"
         self._drop(incoming)
-        self.create(incoming, rows, **layout)
-        self._insert(incoming, rows, layout.get("partition_by"))
-        if self.exists(table):
+        self._declare(incoming, types, folder, partition_by, file_format, notes)
+        if existed:
             self._drop(outgoing)
             self._rename(table, outgoing)
         self._rename(incoming, table)
         self._drop(outgoing)
+        self._supersede(table, None, folder)
         return self.spark.table(self.full_name(table))
 
     def put_partition(self, table: str, rows: DataFrame, column: str, value: str | int) -> None:
@@ -126,48 +141,79 @@ class Warehouse:
         """
         rows = rows.drop(column)
         self._prepare(table, rows.withColumn(column, F.lit(value)), column)
-        target = f"{self.full_name(table)} PARTITION ({_identifier(column)} = {_literal(value)})"
-        statement = f"INSERT OVERWRITE TABLE {target}".replace("{", "{{").replace("}", "}}")
-        rows.sparkSession.sql(statement + " SELECT * FROM {rows}", rows=rows)
-
-    def put_partitions(self, table: str, rows: DataFrame, column: str) -> None:
-        """Overwrite the partitions that occur in the rows, which may depend on the other ones."""
-        self._prepare(table, rows, column)
-        self._insert(table, rows, column)
+        folder = self._write(table, rows)
+        self._point(table, column, {value: folder.location})
+        self._supersede(table, value, folder)
 
-    def revise_partitions(
-        self, table: str, rows: DataFrame, column: str, values: list[int], step: str
+    def put_partitions(
+        self, table: str, rows: DataFrame, column: str, values: Sequence[int]
     ) -> None:
-        """Give some partitions new content that is computed from their old content.
+        """`put_partition` for each of the values, with one pass over rows that have the column.
 
-        The new content is first kept in a side table marked with `step`. Repeating a step that
-        was stopped halfway takes it from there, as the old content may be gone by then.
+        A stop may leave some partitions with their new content and the others with their old.
         """
-        pending = f"{table}__pending"
-        if self.notes(pending).get("step") != step:
-            self.replace(pending, rows, partition_by=column, notes={"step": step})
-        self._insert(table, self.read(pending), column)
-        filled = set(self.partitions(pending))
-        for value in values:
-            if str(value) not in filled:
-                emptied = f"PARTITION ({_identifier(column)} = {_literal(value)})"
-                self.spark.sql(f"ALTER TABLE {self.full_name(table)} DROP IF EXISTS {emptied}")
+        if values:
+            self._prepare(table, rows, column)
+            folder = self._write(table, rows, column)
+            self._point(table, column, {v: f"{folder.location}/{column}={v}" for v in values})
+            for value in values:
+                self._supersede(table, value, folder)
 
     def _prepare(self, table: str, rows: DataFrame, column: str) -> None:
-        """Create the partitioned table, or check that the rows fit the one that exists."""
-        if not self.exists(table):
-            self.create(table, rows, partition_by=column)
-            return
+        """Create the partitioned table if need be, and check that the rows fit it."""
+        self.create(table, rows, partition_by=column)
         expected = self.spark.table(self.full_name(table)).drop(column).dtypes
         offered = rows.drop(column).dtypes
         if offered != expected:
             raise SchemaMismatch(f"Table {table} has columns {expected}, but the rows {offered}")
 
-    def _insert(self, table: str, rows: DataFrame, partition_column: str | None) -> None:
-        if partition_column:
-            rows = rows.select(*rows.drop(partition_column).columns, partition_column)
-        rows.sparkSession.catalog.refreshTable(self.full_name(table))
-        rows.write.insertInto(self.full_name(table), overwrite=True)
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+    ) -> NewFolder:
+        folder = NewFolder(self.spark, self.folder(table))
+        rows.write.save(folder.location, file_format, mode="append", partitionBy=partition_by)
+        return folder
+
+    def _declare(
+        self,
+        table: str,
+        types: Mapping[str, str],
+        folder: Folder,
+        partition_by: str | None,
+        file_format: str = "parquet",
+        notes: Mapping[str, str] | None = None,
+    ) -> None:
+        """Enter the folder in the catalog as a table."""
+        columns = ", ".join(f"{_identifier(name)} {kind}" for name, kind in types.items())
+        clauses = [f"CREATE TABLE {self.full_name(table)} ({columns}) USING {file_format}"]
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({_identifier(partition_by)})")
+        if notes:
+            pairs = (f"{_literal(_NOTE_PREFIX + k)} = {_literal(v)}" for k, v in notes.items())
+            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+        self.spark.sql(" ".join([*clauses, f"LOCATION {_literal(folder.location)}"]))
+        if partition_by and folder.entries():
+            self.spark.catalog.recoverPartitions(self.full_name(table))
+
+    def _point(self, table: str, column: str, locations: Mapping[str | int, str]) -> None:
+        """Enter folders in the catalog as the table's partitions, by their values."""
+        known = set(self.partitions(table))
+        for value, location in locations.items():
+            partition = f"PARTITION ({_identifier(column)} = {_literal(value)})"
+            change = f"{partition} SET" if str(value) in known else f"ADD {partition}"
+            placed = f"LOCATION {_literal(location)}"
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} {change} {placed}")
+
+    def _supersede(self, table: str, partition: str | int | None, folder: NewFolder) -> None:
+        """Note the new folder of a table or partition, and remove an own one that fell idle."""
+        before = self._own_content.get((table, partition))
+        self._own_content[table, partition] = folder
+        if before and before not in list(self._own_content.values()):
+            before.remove()
 
     def _in_catalog(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(table))
@@ -176,9 +222,15 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.full_name(table)} RENAME TO {self.full_name(new_name)}")
 
     def _drop(self, table: str) -> None:
+        """Take an external table out of the catalog, which leaves its files where they are."""
         if self._in_catalog(table):
+            self._require_external(table)
             self.spark.sql(f"DROP TABLE {self.full_name(table)}")
 
+    def _require_external(self, table: str) -> None:
+        if self.spark.catalog.getTable(self.full_name(table)).tableType != "EXTERNAL":
+            raise ForeignTable(f"{self.full_name(table)} is not an external table")
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

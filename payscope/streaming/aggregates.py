@@ -12,7 +12,7 @@ from payscope.schemas import REQUIRED_FIELDS
 
 
 def daily_pay(raw: DataFrame, rate: EuroRate = FALLBACK_RATE) -> DataFrame:
-    """Posts and mean pay per UTC day of reporting and level, and how many landed over a day late."""
+    """Posts and mean pay per UTC day of reporting and level, and how many came over a day late."""
     usd, submitted = F.col("salary_in_usd"), F.col("submitted_at")
     is_late = micros_between(submitted, F.col("received_at")) > DAY_MICROS
     return (

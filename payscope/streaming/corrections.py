@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payscope.loads.corrections import apply_changes, invalid_corrections, latest_changes, valid_changes
+from payscope.loads.corrections import (
+    apply_changes,
+    invalid_corrections,
+    latest_changes,
+    valid_changes,
+)
 from payscope.rates.current import FALLBACK_RATE, EuroRate
 from payscope.session import run_together
 from payscope.sources.warehouse import Warehouse
@@ -15,6 +20,7 @@ from payscope.streaming.runner import MICRO_BATCH, start_stream
 ID_BLOCK = "id_block"
 _BLOCK_BITS = 20
 _MAX_PARTITIONS = 8192
+_MIN_WRITERS = 16
 
 
 def apply_corrections(
@@ -46,7 +52,7 @@ def apply_corrections(
             changes = warehouse.read(log_table).join(arrived.select("id").distinct(), "id", "semi")
             touched = warehouse.read(table).where(F.col(ID_BLOCK).isin(blocks))
             merged = _laid_out(apply_changes(touched, changes, rate))
-            warehouse.revise_partitions(table, merged, ID_BLOCK, blocks, step=str(batch_no))
+            warehouse.put_partitions(table, merged, ID_BLOCK, blocks)
 
     if not warehouse.exists(table):
         warehouse.replace(table, _laid_out(stored), partition_by=ID_BLOCK)
@@ -54,9 +60,11 @@ def apply_corrections(
 
 
 def _with_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(ID_BLOCK, F.pmod(F.shiftright("id", _BLOCK_BITS), F.lit(_MAX_PARTITIONS)))
+    block = F.shiftright("id", _BLOCK_BITS)
+    return rows.withColumn(ID_BLOCK, F.pmod(block, F.lit(_MAX_PARTITIONS)))
 
 
 def _laid_out(salaries: DataFrame) -> DataFrame:
-    """Bring each block's rows together, in several tasks if it is large, to keep files few."""
-    return _with_block(salaries).hint("rebalance", ID_BLOCK)
+    """Give each partition to a few tasks, and to more if it is large, so that files stay few."""
+    dealt = _with_block(salaries).withColumn("writer", F.pmod(F.hash("id"), F.lit(_MIN_WRITERS)))
+    return dealt.hint("rebalance", ID_BLOCK, "writer").drop("writer")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payscope.functions.text import as_written
+from payscope.functions.text import is_missing
 from payscope.loads.cleaning import clean_columns
 from payscope.loads.quarantine import with_drop_reason
 from payscope.operators.fences import Fence
@@ -33,8 +33,8 @@ def ingest_files(
         return clean_columns(extracted, "file_id", "record_no", *LOAD_FIELDS)
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        rejected = rejected_files(parse_texts(batch))
-        _put_batch(warehouse, batch_no, {table: records(batch), f"{table}_rejected_files": rejected})
+        staged, rejected = records(batch), rejected_files(parse_texts(batch))
+        _put_batch(warehouse, batch_no, {table: staged, f"{table}_rejected_files": rejected})
 
     create_batched(warehouse, table, records(files))
     return start_stream(files, write, warehouse, table, every)
@@ -54,9 +54,8 @@ def load_rows(
     """
 
     def judged(batch: DataFrame) -> DataFrame:
-        invalid = F.when(as_written(F.col("experience_level")).isNull(), "level_missing").when(
-            F.col("amount") <= 0, "salary_not_positive"
-        )
+        invalid = F.when(is_missing(F.col("experience_level")), "level_missing")
+        invalid = invalid.when(F.col("amount") <= 0, "salary_not_positive")
         return with_drop_reason(batch, fence).withColumn("reason", F.coalesce("reason", invalid))
 
     def accepted(batch: DataFrame) -> DataFrame:

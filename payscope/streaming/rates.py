@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payscope.functions.instants import plus_micros
 from payscope.loads.cleaning import clean_columns
-from payscope.operators.frames import join_on, union_all
+from payscope.operators.frames import join_on, time_span, union_all
 from payscope.rates.conversion import convert_as_of
 from payscope.rates.responses import EURO, RATE_LIFETIME_MICROS, distinct_calls, usable_rates
 from payscope.sources.warehouse import Warehouse
@@ -16,7 +16,6 @@ from payscope.streaming.runner import (
     before_batch,
     create_batched,
     start_stream,
-    time_span,
 )
 
 _CALL_ORDER = ("fetched_at", "response_id")
@@ -108,7 +107,7 @@ def convert_on_landing(
         written = before_batch(warehouse, table, batch_no)
         stale = [row[0] for row in written.where(in_reach).select(MICRO_BATCH).distinct().collect()]
         rows = written.where(F.col(MICRO_BATCH).isin(stale)).select(*_SALARY_COLUMNS, MICRO_BATCH)
-        warehouse.revise_partitions(table, convert(rows), MICRO_BATCH, stale, step=str(batch_no))
+        warehouse.put_partitions(table, convert(rows), MICRO_BATCH, stale)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         new_rates = batch.where(F.isnull("row_id")).select("response_id", "fetched_at", "rate")

@@ -9,19 +9,17 @@ No job sets a watermark, because none may drop a row for being late.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payscope.operators.frames import join_on
+from payscope.operators.frames import join_on, time_span
+from payscope.operators.skew import shuffle_partitions
 from payscope.session import session_setting
 from payscope.sources.warehouse import Warehouse
 
 MICRO_BATCH = "micro_batch"
 
-# Running aggregates have few groups, and each shuffle partition costs a state store.
-_STATE_PARTITIONS = 2
-
 
 def start_stream(
     stream: DataFrame,
@@ -54,18 +52,16 @@ def publish_aggregate(
         warehouse.replace(table, figures)
 
     warehouse.create(table, aggregate)
-    with session_setting(warehouse.spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+    # Each shuffle partition costs a state store, and streams do not merge small partitions.
+    spark = warehouse.spark
+    n_stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with session_setting(spark, "spark.sql.shuffle.partitions", n_stores):
         return start_stream(aggregate, publish, warehouse, table, every, output_mode="complete")
 
 
 def create_batched(warehouse: Warehouse, table: str, like: DataFrame) -> None:
     """Create a table with a partition for each micro-batch, unless it exists."""
-    warehouse.create(table, in_batch(like, 0), partition_by=MICRO_BATCH)
-
-
-def in_batch(rows: DataFrame, batch_no: int) -> DataFrame:
-    """The rows, marked as belonging to a micro-batch."""
-    return rows.withColumn(MICRO_BATCH, F.lit(batch_no).cast("bigint"))
+    warehouse.create(table, like.withColumn(MICRO_BATCH, F.lit(0)), partition_by=MICRO_BATCH)
 
 
 def before_batch(warehouse: Warehouse, table: str, batch_no: int) -> DataFrame:
@@ -73,14 +69,6 @@ def before_batch(warehouse: Warehouse, table: str, batch_no: int) -> DataFrame:
     return warehouse.read(table).where(F.col(MICRO_BATCH) < batch_no)
 
 
-def time_span(rows: DataFrame, instant: str) -> tuple[Column, Column]:
-    """The earliest and latest value of a timestamp as constants, which a scan can skip files by."""
-    micros = F.unix_micros(instant)
-    ends = rows.agg(F.min(micros), F.max(micros)).first()
-    earliest, latest = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
-    return earliest, latest
-
-
 def append_unseen(
     rows: DataFrame, keys: Sequence[str], warehouse: Warehouse, table: str, batch_no: int
 ) -> None:
@@ -93,4 +81,4 @@ def append_unseen(
         in_span = F.col(keys[0]).between(*time_span(rows, keys[0]))
         seen = before_batch(warehouse, table, batch_no).where(in_span)
         rows = join_on(rows, seen.select(*keys), keys, "left_anti")
-    warehouse.put_partitions(table, in_batch(rows, batch_no), MICRO_BATCH)
+    warehouse.put_partition(table, rows, MICRO_BATCH, batch_no)

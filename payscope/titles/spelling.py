@@ -60,7 +60,8 @@ def _screened(titles: DataFrame) -> DataFrame:
         for shorter in (length - 1, length)
         for side, end in enumerate((F.left, F.right))
     ]
-    owned = titles.where(length >= _LONG_TITLE).select("node", F.explode(F.array(*halves)).alias("half"))
+    half = F.explode(F.array(*halves)).alias("half")
+    owned = titles.where(length >= _LONG_TITLE).select("node", half)
     shared = owned.groupBy("half").count().where(F.col("count") > 1)
     promising = join_on(owned, shared, ["half"], "left_semi")
     long_titles = titles.where(length > _LONG_TITLE).join(promising, "node", "left_semi")

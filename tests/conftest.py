@@ -7,6 +7,7 @@ from payscope.operators.skew import MAX_GROUP_ROWS_SETTING
 from payscope.session import build_session, session_setting
 from payscope.sources.warehouse import Warehouse
 from tests import made_up
+from tests.helpers import GROUP_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Far from UTC and with summer time in March, so that any use of local time shows.
@@ -47,11 +49,10 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(params=GROUP_LIMITS)
 def data_dir(request, spark):
     """The sample tables, then the odd ones with their large groups treated as hot."""
-    limit = 40 if request.param == "odd_dir" else 200_000
-    with session_setting(spark, MAX_GROUP_ROWS_SETTING, limit):
+    with session_setting(spark, MAX_GROUP_ROWS_SETTING, GROUP_LIMITS[request.param]):
         yield request.getfixturevalue(request.param)
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -12,9 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from payscope.plans.catalog import all_jobs
 from payscope.sources.warehouse import Warehouse
 from tests.made_up import LAYOUTS, arrow_table
 
+# The size above which a group counts as hot, by data folder. The odd tables take the hot routes.
+GROUP_LIMITS = {"sample_dir": 200_000, "odd_dir": 40}
+
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows in an input table's layout."""
@@ -52,6 +57,20 @@ def ask_duckdb(sql: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def running_jobs(spark: SparkSession, names: Iterable[str], data_dir: str) -> Iterator[dict]:
+    """The jobs' future results by name. On small inputs several run at once in little more time."""
+
+    def result(name: str) -> pa.Table:
+        return all_jobs()[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {name: pool.submit(result, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def data_files(warehouse: Warehouse, table: str) -> set[str]:
     return set(warehouse.read(table).inputFiles())
 

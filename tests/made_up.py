@@ -35,7 +35,8 @@ _TITLES = ["Data Engineer"] * 9 + [
     *("data analyst", "Data Analyst ", "data analist", "ML Engineer", "c++ dev", "Ingénieur"),
     *('Data "Wrangler"', "engineer\nof data, r&d", "📈" * 255, "x" * 256, " ", " NA ", "NA", None),
 ]
-_LEVELS = ["Senior"] * 4 + ["mid", "Mid ", "entry", "executive", "Junior", " ", "y" * 51, "n/a", None]
+_LEVELS = ["Senior"] * 4 + ["mid", "Mid ", "entry", "executive"]
+_LEVELS += ["Junior", " ", "y" * 51, "n/a", None]
 _SETTINGS = ["In-person"] * 3 + ["Remote", "Remote", "Hybrid", "remote ", "in_person", "", None]
 _ODD_AMOUNTS = [
     *("85,000", "85k", "8.5e4", " 70000.125\t", "90000.", "+61000", "0", "-5000", "9000000"),
@@ -186,11 +187,11 @@ def _fx_responses(rng: random.Random) -> list[dict]:
         answer = {"status": 200, "body": good} if works else {"status": status, "body": body}
         return {"response_id": response_id, "fetched_at": at, "currency": currency, **answer}
 
-    calls = [
-        call(i, currency, minutes(rng.choice([-40, 100, 100]) - 10 * n), rng.random() < 0.6)
-        for i in range(300)
-        for currency, n in [(rng.choice(["EUR"] * 3 + ["GBP"]), rng.choice([0, rng.randrange(500)]))]
-    ]
+    calls = []
+    for i in range(300):
+        currency, n = rng.choice(["EUR"] * 3 + ["GBP"]), rng.choice([0, rng.randrange(500)])
+        at = minutes(rng.choice([-40, 100, 100]) - 10 * n)
+        calls.append(call(i, currency, at, works=rng.random() < 0.6))
     rare = [("CHF", -9000, False), ("CHF", -6000, True), ("CHF", 0, False), ("eur", -60, True)]
     return calls + [call(900 + i, code, minutes(n), ok) for i, (code, n, ok) in enumerate(rare)]
 

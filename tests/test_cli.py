@@ -8,7 +8,8 @@ from tests.made_up import NOON
 
 def test_job_parameters_are_options():
     parse = build_parser().parse_args
-    assert parse(["fx_current_rate", "data", "--rate-instant", "2025-03-31T14:00+02:00"]).rate_instant == NOON
+    in_paris = "2025-03-31T14:00+02:00"
+    assert parse(["fx_current_rate", "data", "--rate-instant", in_paris]).rate_instant == NOON
     assert parse(["coerce_numbers", "data", "--strict-years"]).strict_years is True
     assert parse(["clean_text_columns", "data", "--columns", "a", "b"]).columns == ["a", "b"]
 

@@ -22,7 +22,8 @@ def is_near_rank(estimate: float, in_order: list[float], fraction: float, error:
 def test_the_estimated_fence(spark, data_dir):
     read = [by_hand.number(row["salary_in_usd"]) for row in input_rows(data_dir, "salary_rows")]
     numbers = sorted(usd for usd in read if usd is not None)
-    ((n_numbers, p05, p95, low, high, n_kept),) = estimates.approx_outlier_fence(spark, data_dir).collect()
+    (fence,) = estimates.approx_outlier_fence(spark, data_dir).collect()
+    n_numbers, p05, p95, low, high, n_kept = fence
     assert is_near_rank(p05, numbers, 0.05, 0.001) and is_near_rank(p95, numbers, 0.95, 0.001)
     assert (low, high) == (p05 - 1.5 * (p95 - p05), p95 + 1.5 * (p95 - p05))
     assert (n_numbers, n_kept) == (len(numbers), sum(low <= usd <= high for usd in numbers))
@@ -55,7 +56,8 @@ def test_estimated_distinct_values(spark, data_dir, warehouse):
 
 
 def test_frequent_titles(spark, data_dir):
-    counts = Counter(by_hand.cleaned(row["job_title"]) for row in input_rows(data_dir, "salary_rows"))
+    raw = input_rows(data_dir, "salary_rows")
+    counts = Counter(by_hand.cleaned(row["job_title"]) for row in raw)
     del counts[None]
     n = counts.total()
     found = estimates.approx_frequent_titles(spark, data_dir).collect()
@@ -67,5 +69,6 @@ def test_frequent_titles(spark, data_dir):
 
 def test_a_frequent_title_is_found_among_more_titles_than_the_sketch_holds(spark):
     title = F.when(F.col("id") % 100 == 0, "Common").otherwise(F.col("id").cast("string"))
-    ((found, estimate, _),) = frequent_titles(spark.range(300_000).select(title.alias("job_title"))).collect()
+    raw = spark.range(300_000).select(title.alias("job_title"))
+    ((found, estimate, _),) = frequent_titles(raw).collect()
     assert found == "common" and abs(estimate - 3000) <= 600

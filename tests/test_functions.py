@@ -93,7 +93,8 @@ def outcome_by_hand(body: str) -> tuple:
 
 def test_response_bodies_are_read_as_strict_json(spark):
     rng = random.Random(0)
-    names = ['"conversion_rate"'] * 3 + ['"Conversion_Rate"', '"conversion\\u005frate"', '"end_mark"']
+    names = ['"conversion_rate"'] * 3
+    names += ['"Conversion_Rate"', '"conversion\\u005frate"', '"end_mark"']
     values = [
         *("0.93", "1", "-2.5E-1", "1e400", "9" * 45, "0." + "3" * 45, '"0.93"', "null", "true"),
         *("NaN", "01", "+1", "1.", "'a'", "[1]", '{"conversion_rate":2}', '{"a":1,"a":2}', '"\\q"'),

@@ -3,9 +3,21 @@
 import pyarrow as pa
 import pytest
 
-from payscope.plans.catalog import all_jobs
+from payscope.operators.skew import MAX_GROUP_ROWS_SETTING
 from payscope.plans.sql import stated_jobs, statement
-from tests.helpers import ask_duckdb, assert_same_rows
+from payscope.session import session_setting
+from tests.helpers import GROUP_LIMITS, ask_duckdb, assert_same_rows, running_jobs
+
+
+@pytest.fixture(scope="module", params=GROUP_LIMITS)
+def run(request, spark):
+    """A data folder, and the jobs' results on it."""
+    data_dir = request.getfixturevalue(request.param)
+    with (
+        session_setting(spark, MAX_GROUP_ROWS_SETTING, GROUP_LIMITS[request.param]),
+        running_jobs(spark, stated_jobs(), data_dir) as results,
+    ):
+        yield data_dir, results
 
 
 def columns_of(table: pa.Table) -> list[tuple]:
@@ -13,9 +25,10 @@ def columns_of(table: pa.Table) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_its_statement(spark, data_dir, name):
+def test_job_matches_its_statement(run, name):
+    data_dir, results = run
     expected = ask_duckdb(statement(name), data_dir)
-    actual = all_jobs()[name](spark, data_dir).toArrow()
+    actual = results[name].result()
     assert columns_of(actual) == columns_of(expected)
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)

@@ -98,7 +98,8 @@ def test_the_main_load_needs_its_four_columns_spelled_exactly(spark, odd_dir, wa
 
 
 def test_the_wide_load_skips_the_rules_of_absent_columns(spark):
-    raw = spark.createDataFrame([(" Dev", 100, "2023.5")], ["Job_Title", "SALARY_IN_USD", "work_year"])
+    names = ["Job_Title", "SALARY_IN_USD", "work_year"]
+    raw = spark.createDataFrame([(" Dev", 100, "2023.5")], names)
     assert_same_rows(replace.wide_load(raw), [(None, "dev", 100.0, 94.0)])
     with pytest.raises(SparkRuntimeException, match="not a whole number"):
         replace.wide_load(raw, strict_years=True).collect()
@@ -149,7 +150,8 @@ def ledger_by_hand(delivered: list[dict]) -> list[tuple]:
             pay = [(title, usd) for title, usd in pay if usd is not None]
             low, high = by_hand.fence([usd for _, usd in pay])
             kept = [usd * 0.94 for title, usd in pay if title is not None and low <= usd <= high]
-            ledger.append((file["file_id"], "loaded", None, len(records), len(kept), sum(kept, 0.0)))
+            totals = (len(records), len(kept), sum(kept, 0.0))
+            ledger.append((file["file_id"], "loaded", None, *totals))
     return ledger
 
 
@@ -195,7 +197,8 @@ def test_a_year_is_reloaded_without_touching_the_others(spark, data_dir, warehou
         reloaded=ask_duckdb(load, data_dir, salary_rows=arrow_table("salary_rows", of_year)),
     )
     assert_same_rows(upkeep.work_year_reload(spark, data_dir, warehouse), expected)
-    others = {file for file in data_files(warehouse, "yearly_salaries") if "=2025/" not in file}
+    others = {file for file in data_files(warehouse, "yearly_salaries") if "partition=" in file}
+    assert others
     assert_same_rows(upkeep.work_year_reload(spark, data_dir, warehouse), expected)
     assert others <= data_files(warehouse, "yearly_salaries")
 

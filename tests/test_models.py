@@ -37,7 +37,8 @@ def test_factor_effects_are_the_least_squares_solution(spark, data_dir):
         if row["experience_level"] in LEVELS and row["work_setting"] in WORK_SETTINGS
     ]
     uses = grouped_by(((f, row[f]), i) for i, row in enumerate(rows) for f in FACTORS)
-    free = [t for t in uses if t not in [("experience_level", "entry"), ("work_setting", "In-person")]]
+    baselines = [("experience_level", "entry"), ("work_setting", "In-person")]
+    free = [term for term in uses if term not in baselines]
     design = np.zeros((len(rows), len(free)))
     for column, term in enumerate(free):
         design[uses[term], column] = 1
@@ -48,11 +49,16 @@ def test_factor_effects_are_the_least_squares_solution(spark, data_dir):
 
 
 def test_effects_that_the_data_leave_open_still_fit(spark):
-    posts = [("a", "mid", "Remote", 100), ("a", "senior", "Remote", 150), ("b", "mid", "Hybrid", 70)]
+    posts = [
+        ("a", "mid", "Remote", 100),
+        ("a", "senior", "Remote", 150),
+        ("b", "mid", "Hybrid", 70),
+    ]
     stored = [dict(zip(FACTORS, post), salary_in_eur=Decimal(post[3])) for post in posts * 3]
     effects = factor_effects(frame(spark, "stored_salaries", stored)).collect()
     effect = {row.factor_value: row.effect for row in effects}
-    assert [effect[a] * effect[b] * effect[c] for a, b, c, _ in posts] == pytest.approx([100, 150, 70])
+    fitted = [effect[title] * effect[level] * effect[setting] for title, level, setting, _ in posts]
+    assert fitted == pytest.approx([100, 150, 70])
 
 
 def test_the_best_division_is_the_best_of_all():
@@ -100,7 +106,8 @@ def test_predicted_pay_beats_the_median_and_the_saved_model_agrees(spark, sample
     paid = grouped_by((row.held_out, row) for row in found if row.actual_usd)
     typical = statistics.median(row.actual_usd for row in paid[False])
     error = statistics.median(abs(math.log(r.predicted_usd / r.actual_usd)) for r in paid[True])
-    assert error < 0.5 * statistics.median(abs(math.log(typical / r.actual_usd)) for r in paid[True])
+    plain_error = statistics.median(abs(math.log(typical / r.actual_usd)) for r in paid[True])
+    assert error < 0.5 * plain_error
     raw = read_input(spark, sample_dir, "salary_rows").drop("salary", "salary_in_usd")
     again = predict_salaries(raw, load_model(warehouse, "salary_model"))
     assert_same_rows(again.select("row_id", "predicted_usd"), [(r[0], r[3]) for r in found])
@@ -118,7 +125,8 @@ def test_categories_are_learned_and_the_saved_model_agrees(spark, sample_dir, wa
         assert statistics.fmean(r.given_category == r.predicted_category for r in rows) > least
     model = load_model(warehouse, "category_model")
     again = predict_categories(read_input(spark, sample_dir, "salary_rows"), model)
-    assert {(r[0], r[3]) for r in found} <= set(again.select("row_id", "predicted_category").collect())
+    predicted_again = set(again.select("row_id", "predicted_category").collect())
+    assert {(row.row_id, row.predicted_category) for row in found} <= predicted_again
 
 
 @pytest.mark.parametrize("job", [models.salary_prediction, models.job_category_prediction])
@@ -127,11 +135,20 @@ def test_held_out_answers_influence_no_prediction(spark, odd_tables, odd_dir, tm
     if job is models.job_category_prediction:
         answers = {"job_category": "Other"}
     altered = [r | answers if r["row_id"] % 5 == 0 else r for r in odd_tables["salary_rows"]]
-    before, after = job(spark, odd_dir), job(spark, write_tables(tmp_path, {"salary_rows": altered}))
+    before = job(spark, odd_dir)
+    after = job(spark, write_tables(tmp_path, {"salary_rows": altered}))
     assert before.where(F.isnull(before.columns[-1])).isEmpty()
     assert_same_rows(*(rows.select("row_id", rows.columns[-1]) for rows in (before, after)))
 
 
+@pytest.mark.parametrize("job", [models.salary_prediction, models.job_category_prediction])
+def test_a_later_load_is_scored_without_training(spark, odd_dir, warehouse, tmp_path, job):
+    later_dir = write_tables(tmp_path, {"salary_rows": [{"row_id": 1, "job_title": "ML Engineer"}]})
+    assert job(spark, later_dir, warehouse).first()[-1] is None
+    job(spark, odd_dir, warehouse)
+    assert job(spark, later_dir, warehouse, train=False).first()[-1] is not None
+
+
 def test_one_example_is_enough_to_learn_from(spark):
     example = {"job_title": " ", "job_category": "Only", "salary_in_usd": "500"}
     raw, unseen = (frame(spark, "salary_rows", [row]) for row in (example, {"job_title": "new"}))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from payscope.operators.components import connected_components
 from payscope.operators.fences import Fence, with_group_fence
-from payscope.operators.frames import ColumnError, lower_case_names, repeat_for_each
+from payscope.operators.frames import ColumnError, fingerprint, lower_case_names, repeat_for_each
+from payscope.operators.group_percentiles import group_percentiles
 from payscope.operators.ordered import (
+    first_value,
     next_value,
     running_max,
     running_sum,
@@ -19,7 +21,7 @@ from payscope.operators.ordered import (
     with_scans,
     with_serial_numbers,
 )
-from payscope.operators.percentiles import column_percentiles, group_percentiles
+from payscope.operators.percentiles import column_percentiles
 from payscope.operators.skew import HotKeys, find_hot_keys
 from payscope.session import session_setting
 from tests import by_hand
@@ -48,14 +50,11 @@ def grouped(spark, series: dict):
     return spark.createDataFrame(pa.table({"key": keys, "amount": pa.array(values, pa.float64())}))
 
 
-def test_column_percentiles_are_exact(spark):
-    series = awkward_series()
-    padded = {k: pa.array(v + [None] * (1000 - len(v)), pa.float64()) for k, v in series.items()}
-    rows = spark.createDataFrame(pa.table(padded))
-    assert column_percentiles(rows, list(series), list(FRACTIONS.values())) == {
-        name: [by_hand.percentile(values, p) for p in FRACTIONS.values()]
-        for name, values in series.items()
-    }
+@pytest.mark.parametrize("name", awkward_series())
+def test_column_percentiles_are_exact(spark, name):
+    values, fractions = awkward_series()[name], list(FRACTIONS.values())
+    found = column_percentiles(grouped(spark, {name: values}), "amount", fractions)
+    assert found == [by_hand.percentile(values, fraction) for fraction in fractions]
 
 
 def test_group_percentiles_are_exact(spark, either_route):
@@ -125,6 +124,7 @@ def test_scans_equal_plain_windows(spark, either_route, keys):
         "greatest": running_max(F.col("rare")),
         "least": whole_group(F.min, F.col("rare")),
         "next": next_value(F.col("id")),
+        "first": first_value(F.col("rare")),
     }
     window = Window.partitionBy(*keys).orderBy("tied", "id")
     expected = rows.select(
@@ -133,6 +133,7 @@ def test_scans_equal_plain_windows(spark, either_route, keys):
         F.max("rare").over(window),
         F.min("rare").over(Window.partitionBy(*keys)),
         F.lead("id").over(window),
+        F.first("rare").over(window),
     )
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         assert_same_rows(with_scans(rows, keys, ["tied", "id"], scans), expected)
@@ -159,6 +160,13 @@ def test_rows_are_repeated_for_any_number_of_variants(spark, n_variants):
     assert_same_rows(repeated, [(i, variant) for i in range(3) for variant in range(n_variants)])
 
 
+def test_fingerprints_tell_nulls_and_field_borders_apart(spark):
+    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
+    rows = spark.createDataFrame(pairs * 2, "left string, right string")
+    prints = rows.withColumns(fingerprint(rows.columns)).drop(*rows.columns)
+    assert prints.distinct().count() == len(pairs)
+
+
 def test_names_that_differ_only_in_case_are_refused(spark):
     assert lower_case_names(spark.range(1).toDF("ID")).columns == ["id"]
     with pytest.raises(ColumnError, match="id"):

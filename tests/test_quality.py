@@ -87,7 +87,8 @@ def test_every_stratum_is_sampled_evenly(spark, data_dir):
     assert drawn.keys() == strata.keys()
     for stratum, ids in strata.items():
         n = min(50, len(ids))
-        assert [row[2:5] for row in drawn[stratum]] == [(i + 1, len(ids), len(ids) / n) for i in range(n)]
+        numbers_and_weights = [(i + 1, len(ids), len(ids) / n) for i in range(n)]
+        assert [row[2:5] for row in drawn[stratum]] == numbers_and_weights
         assert len({row.id for row in drawn[stratum]} & set(ids)) == n
         places += [(ids.index(row.id) + 0.5) / len(ids) for row in drawn[stratum]]
     assert abs(statistics.fmean(places) - 0.5) < 1 / len(places) ** 0.5

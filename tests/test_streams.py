@@ -43,8 +43,8 @@ def run_in_parts(job, parts: list[dict], warehouse: Warehouse, folder, stop: tup
         (streams.stream_daily_pay, ("_rename", "daily_pay__new")),
         (streams.stream_validation_monitor, ("_rename", "validation_windows")),
         (streams.stream_latest_rates, ("replace", "latest_rates")),
-        (streams.stream_rate_conversion, ("partitions", "converted_salaries__pending")),
-        (streams.stream_corrections_merge, ("partitions", "live_salaries__pending")),
+        (streams.stream_rate_conversion, ("put_partitions", "converted_salaries")),
+        (streams.stream_corrections_merge, ("_supersede", "live_salaries")),
     ],
     ids=lambda value: getattr(value, "__name__", "stopped"),
 )
@@ -107,7 +107,7 @@ def test_copies_in_the_sample_are_dropped(spark, sample_dir):
 
 
 def test_copies_are_remembered_across_a_stop(odd_tables, odd_dir, warehouse, tmp_path):
-    parts, stop = deliveries(odd_tables), ("put_partitions", "unique_submissions")
+    parts, stop = deliveries(odd_tables), ("_supersede", "unique_submissions")
     passed_on = run_in_parts(streams.stream_drop_resent, parts, warehouse, tmp_path, stop)
     assert_one_row_per_submission(passed_on, odd_dir)
 

@@ -35,7 +35,8 @@ def groups_by_hand(counts: dict[str, int]) -> list[tuple]:
 
 
 def test_spelling_groups_equal_those_from_all_pairs(spark, data_dir):
-    counts = Counter(by_hand.cleaned(row["job_title"]) for row in input_rows(data_dir, "salary_rows"))
+    raw = input_rows(data_dir, "salary_rows")
+    counts = Counter(by_hand.cleaned(row["job_title"]) for row in raw)
     del counts[None]
     assert_same_rows(titles.title_spelling_groups(spark, data_dir), groups_by_hand(counts))
 
@@ -66,7 +67,11 @@ def test_titles_for_the_same_job_are_merged_and_others_are_not(spark):
             *("engineer, data", "data engneer", "ingénieur données", "inżynier danych"),
             *("inge\N{COMBINING ACUTE ACCENT}nieur de données", "データエンジニア"),
         ],
-        "machine learning engineer": ["ml engineer", "ml eng., search", "machine-learning engineer"],
+        "machine learning engineer": [
+            "ml engineer",
+            "ml eng., search",
+            "machine-learning engineer",
+        ],
         "data analyst": ["аналитик данных", "データ分析担当", "datenanalyst"],
         "senior data engineer": ["sr. data engineer"],
         "analytics engineer": [],

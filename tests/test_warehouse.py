@@ -1,5 +1,6 @@
 """Writes to the catalog and to a database leave whole tables, also after a stop."""
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from payscope.session import session_setting
 from payscope.sources import scratch
 from payscope.sources.database import Database, DatabaseLoadError
-from payscope.sources.warehouse import SchemaMismatch, Warehouse
+from payscope.sources.warehouse import ForeignTable, SchemaMismatch, Warehouse
 from tests.helpers import assert_same_rows, data_files, stopped_at
 
 
@@ -53,12 +54,52 @@ def test_rows_must_match_the_table(spark, warehouse):
         warehouse.put_partition("numbers", spark.range(2).toDF("other"), "part", 2)
 
 
-def test_a_repeated_revision_is_applied_once(spark, warehouse):
-    warehouse.put_partitions("numbers", spark.range(3).withColumn("part", F.col("id")), "part")
-    for _ in range(2):
+def test_a_failed_write_leaves_the_partition_as_it_was(spark, warehouse):
+    warehouse.put_partition("numbers", spark.range(2), "part", 1)
+    broken = spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
+    with pytest.raises(SparkRuntimeException):
+        warehouse.put_partition("numbers", broken, "part", 1)
+    assert warehouse.read("numbers").count() == 2
+
+
+def test_partitions_can_be_revised_from_themselves_also_after_a_stop(spark, warehouse):
+    def revise():
         raised = warehouse.read("numbers").where("part = 1").withColumn("id", F.col("id") + 10)
-        warehouse.revise_partitions("numbers", raised, "part", [1, 2], step="first")
-        assert_same_rows(warehouse.read("numbers"), [(0, 0), (11, 1)])
+        warehouse.put_partitions("numbers", raised, "part", [1, 2])
+
+    warehouse.replace("numbers", spark.range(3).selectExpr("id", "id AS part"), partition_by="part")
+    with stopped_at(Warehouse, "_point", "numbers"):
+        revise()
+    revise()
+    assert_same_rows(warehouse.read("numbers"), [(0, 0), (11, 1)])
+
+
+def test_only_content_of_the_same_run_is_removed(spark, warehouse):
+    def files_of(rows) -> list[Path]:
+        return [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+
+    earlier = files_of(warehouse.replace("numbers", spark.range(1)))
+    next_run = Warehouse(spark, warehouse.database)
+    own = files_of(next_run.replace("numbers", spark.range(2)))
+    assert next_run.replace("numbers", spark.range(3)).count() == 3
+    assert all(file.exists() for file in earlier) and not any(file.exists() for file in own)
+    assert next_run.unused_folders("numbers") == [f"file:{earlier[0].parent}"]
+
+
+def test_a_managed_table_is_never_dropped(spark, warehouse):
+    spark.range(2).write.saveAsTable(warehouse.full_name("numbers"))
+    with pytest.raises(ForeignTable):
+        warehouse.replace("numbers", spark.range(5))
+    assert warehouse.read("numbers").count() == 2
+
+
+def test_a_database_may_lie_in_a_folder_with_an_odd_name(spark, tmp_path):
+    folder = tmp_path / "pay 100% é"
+    warehouse = Warehouse(spark, "oddly_placed", str(folder))
+    warehouse.replace("numbers", spark.range(2).selectExpr("id", "id AS part"), partition_by="part")
+    warehouse.put_partition("numbers", spark.range(3), "part", 1)
+    assert warehouse.read("numbers").count() == 4
+    assert list(tmp_path.iterdir()) == [folder]
 
 
 def test_an_unknown_table_is_an_error(warehouse):
