@@ -1,5 +1,7 @@
 """French text reports of the standard analyses. Anything absent prints as `-`."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from payscope.rates.current import EuroRate
 from payscope.sources.scratch import materialize
 from payscope.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The wording of the report lines.
 TITLE_LINE = "📊 %s: %s€ (Nombre de postes: %s)"
 LEVEL_LINE = "📊 Niveau : %s"
@@ -94,7 +98,8 @@ def write_report(lines: DataFrame, warehouse: Warehouse, table: str) -> DataFram
     lines = materialize(lines)
     order = [name for name in _LINE_ORDER if name in lines.columns]
     in_order = lines.coalesce(1).sortWithinPartitions(*order).select("line")
-    warehouse.replace(table, in_order, file_format="text")
+    written = warehouse.replace(table, in_order, file_format="text")
+    logger.info("Wrote %s to %s", table, ", ".join(written.inputFiles()))
     return lines
 
 

@@ -5,19 +5,20 @@ closing quote and may hold commas, line breaks and doubled quotes; any other quo
 backslashes are plain text. Spark's CSV reader cannot be used for this: it needs one header for
 all files, does not number records and does not report a file that ends inside quotes.
 
-All quantifiers are possessive, so matching takes linear time and no stack.
+No pattern backtracks, so matching takes linear time and no stack. Runs of characters are atomic
+groups, `(?>x+)`, which Java matches several times faster than the equivalent `x++`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf'(?:[^"\r\n]++|{_FIELD}(?:,{_FIELD})*+)(?=\r?\n|\z)'
+_QUOTED = r'"(?:(?>[^"]+)|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))(?:(?>[^,\r\n]+)|\r(?!\n))*+'
+_RECORD = rf'(?:(?>[^"\r\n]+)|{_FIELD}(?:,{_FIELD})*+)(?=\r?\n|\z)'
 
 # A quoted field is a row of quoted runs, and where two of them touch they stand for one quote.
-_QUOTED_RUN = r'\G"([^"]*+)"(?=("?+))'
+_QUOTED_RUN = r'\G"((?>[^"]*))"(?=("?+))'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -30,14 +31,15 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G(?:\r?\n)*+(?!\z)({_RECORD}|(?s:.++))"), 1)
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether a text that begins at the start of a record ends in an unclosed quoted field."""
-    return ~text.rlike(rf"\A(?:{_RECORD}(?:\r?\n|\z))*+\z")
+def is_cut_off(records: Column) -> Column:
+    """Whether the last of `split_records` ends inside quotes; never null."""
+    last = F.try_element_at(records, F.lit(-1))
+    return last.rlike(rf"\A{_RECORD}\z").eqNullSafe(False)
 
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, still with their quotes."""
-    next_field = F.lit(rf'\G((?:"{_IN_QUOTES}")?+[^,]*+),')
+    next_field = F.lit(rf"\G((?:{_QUOTED})?+(?>[^,]*)),")
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), next_field, 1)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_LITERAL_ROWS = 1_000
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
 
 class ColumnError(ValueError):
@@ -46,7 +47,7 @@ def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
     """Two bigint columns that identify the columns' values with 128 bits, nulls included."""
     # The hash function passes over nulls, so each value is preceded by whether it is one.
     parts = [part for name in columns for part in (F.isnull(name), name)]
-    return {f"_fingerprint_{half}": F.xxhash64(F.lit(half), *parts) for half in (1, 2)}
+    return {half: F.xxhash64(F.lit(half), *parts) for half in FINGERPRINT}
 
 
 def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:

@@ -11,6 +11,7 @@ from payscope.quality import (
     deliveries,
     outliers,
     profile,
+    recovery,
     repair,
     repeated_fence,
     sampling,
@@ -122,6 +123,11 @@ def standardize_levels_and_modes(spark: SparkSession, data_dir: str) -> DataFram
     return repair.standardize(raw, read_input(spark, data_dir, "value_aliases"))
 
 
+def recover_unreadable_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover dollar pay that the load cannot read, from its notation or from the local amount."""
+    return recovery.recover_salaries(read_input(spark, data_dir, "salary_rows"))
+
+
 def impute_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing or unreadable salaries with the median of the nearest peer group."""
     return repair.impute_salaries(read_input(spark, data_dir, "salary_rows"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payscope.analyses.overview import work_setting_figures
 from payscope.operators.fences import Fence
+from payscope.operators.frames import FINGERPRINT
 from payscope.sources.inputs import read_input, stream_input
 from payscope.sources.warehouse import Warehouse
 from payscope.streaming import aggregates, corrections, ingest, rates
@@ -40,7 +41,8 @@ def stream_drop_resent(
     """Pass each submission on to `unique_submissions` once, dropping copies sent again."""
     warehouse, table = warehouse or Warehouse.trial(spark), "unique_submissions"
     raw = stream_input(spark, data_dir, "salary_rows")
-    return _when_done(ingest.drop_resent(raw, warehouse, table, every), warehouse, table)
+    stream = ingest.drop_resent(raw, warehouse, table, every)
+    return _when_done(stream, warehouse, table).drop(*FINGERPRINT)
 
 
 def stream_work_mode_stats(

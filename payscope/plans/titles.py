@@ -20,3 +20,8 @@ def title_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge titles that name the same job across abbreviations, languages and team suffixes."""
     return synonyms.synonym_groups(read_input(spark, data_dir, "salary_rows"))
+
+
+def top_paid_jobs(spark: SparkSession, data_dir: str, min_rows: int = 20) -> DataFrame:
+    """The ten best-paid jobs once their titles are merged, so that no one-off spelling leads."""
+    return synonyms.best_paid_jobs(title_synonym_groups(spark, data_dir), min_rows=min_rows)

@@ -10,6 +10,8 @@ from payscope.operators.fences import with_group_fence
 from payscope.operators.group_percentiles import with_group_percentiles
 
 PEER_GROUP = ("job_title", "experience_level")
+RATE_GROUP = ("salary_currency", "work_year")
+USUAL_RATE = {"usual_rate": 0.5}
 
 
 def peer_outliers(raw: DataFrame) -> DataFrame:
@@ -23,20 +25,23 @@ def peer_outliers(raw: DataFrame) -> DataFrame:
     )
 
 
-def conversion_mismatches(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """The rows whose two amounts imply a rate far from the median of their currency and year."""
-    keys = ["salary_currency", "work_year"]
+def implied_rates(raw: DataFrame) -> DataFrame:
+    """Local amount over dollar amount, for the rows that have both, a currency and a year."""
     local, usd = F.col("salary"), F.col("salary_in_usd")
-    rates = (
-        clean_columns(raw, "row_id", *keys, "salary", "salary_in_usd")
-        .dropna(subset=keys)
+    return (
+        clean_columns(raw, "row_id", *RATE_GROUP, "salary", "salary_in_usd")
+        .dropna(subset=RATE_GROUP)
         .where(is_amount(local) & is_amount(usd))
         .withColumn("salary_currency", cleaned(F.col("salary_currency")))
-        .select("row_id", *keys, (local / usd).alias("implied_rate"))
+        .select("row_id", *RATE_GROUP, (local / usd).alias("implied_rate"))
     )
+
+
+def conversion_mismatches(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """The rows whose two amounts imply a rate far from the median of their currency and year."""
     ratio = F.try_divide("implied_rate", "usual_rate")
     allowed = (round(1 - tolerance, 9), round(1 + tolerance, 9))
     # Rounding is slow, so only ratios that are outside before it are rounded.
     mismatch = F.when(~ratio.between(*allowed), ~F.round(ratio, 9).between(*allowed))
-    compared = with_group_percentiles(rates, keys, "implied_rate", {"usual_rate": 0.5})
+    compared = with_group_percentiles(implied_rates(raw), RATE_GROUP, "implied_rate", USUAL_RATE)
     return compared.where(mismatch).drop("n_values")

@@ -18,9 +18,8 @@ def convert_as_of(salaries: DataFrame, instant: str, euro_rates: DataFrame) -> D
     timeline, where each row picks up the last rate before it. The timeline is cut into periods
     as long as a rate's lifetime, and a rate appears in its own period and the next.
     """
-    fetched_in = _period(F.col("fetched_at"))
     offers = euro_rates.select(
-        F.explode(F.array(fetched_in, fetched_in + 1)).alias("_period"),
+        _periods_served().alias("_period"),
         F.col("fetched_at").alias(instant),
         F.struct("fetched_at", "response_id", "rate").alias("_offer"),
     )
@@ -45,5 +44,16 @@ def convert_as_of(salaries: DataFrame, instant: str, euro_rates: DataFrame) -> D
     )
 
 
+def near_rates(salaries: DataFrame, instant: str, euro_rates: DataFrame) -> DataFrame:
+    """The rows that share a period with one of the rates, which include all that it may convert."""
+    served = euro_rates.select(_periods_served().alias("_period")).distinct()
+    return salaries.join(served, _period(F.col(instant)) == F.col("_period"), "left_semi")
+
+
+def _periods_served() -> Column:
+    fetched_in = _period(F.col("fetched_at"))
+    return F.explode(F.array(fetched_in, fetched_in + 1))
+
+
 def _period(instant: Column) -> Column:
     return period_number(instant, RATE_LIFETIME_MICROS)

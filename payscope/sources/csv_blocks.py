@@ -9,7 +9,7 @@ first record. The few records that cross a border are put together from their fr
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payscope.functions.csv_text import ends_inside_quotes, split_records
+from payscope.functions.csv_text import is_cut_off, split_records
 from payscope.functions.numbers import floor_divide
 from payscope.operators.frames import record
 from payscope.sources.scratch import materialize
@@ -22,11 +22,11 @@ def read_in_blocks(
     spark: SparkSession, paths: list[str], file_id: Column, piece_lines: int = PIECE_LINES
 ) -> DataFrame:
     """`file_id`, `first_record_no` and a non-empty run of `records`, for all readable files."""
-    pieces = materialize(_pieces(spark, paths, file_id, piece_lines))
+    pieces = materialize(_with_findings(_pieces(spark, paths, file_id, piece_lines)))
     placed = pieces.join(materialize(_piece_states(pieces)), _PIECE_KEYS)
     text = F.when(F.col("starts_inside"), _reopened(F.col("text"))).otherwise(F.col("text"))
     placed = placed.withColumn("records", split_records(text))
-    return _whole_records(placed).unionByName(_crossing_records(placed))
+    return _whole_records(placed).unionByName(materialize(_crossing_records(placed)))
 
 
 def _pieces(spark: SparkSession, paths: list[str], file_id: Column, piece_lines: int) -> DataFrame:
@@ -40,16 +40,21 @@ def _pieces(spark: SparkSession, paths: list[str], file_id: Column, piece_lines:
     return lines.groupBy("file_id", "block", piece).agg(_joined_text("line_no").alias("text"))
 
 
+def _with_findings(pieces: DataFrame) -> DataFrame:
+    """Under either assumption: whether a piece ends inside quotes, and the records begun in it."""
+    text, outside, inside = F.col("text"), F.col("outside"), F.col("inside")
+    readings = {"outside": split_records(text), "inside": split_records(_reopened(text))}
+    return pieces.withColumns(readings).select(
+        *pieces.columns,
+        is_cut_off(outside).alias("open_if_outside"),
+        is_cut_off(inside).alias("open_if_inside"),
+        F.size(outside).alias("begun_if_outside"),
+        (F.size(inside) - 1).alias("begun_if_inside"),
+    )
+
+
 def _piece_states(pieces: DataFrame) -> DataFrame:
     """Per piece of a readable file: the state at both ends, and the records begun in and before."""
-    text = F.col("text")
-    findings = pieces.select(
-        *_PIECE_KEYS,
-        ends_inside_quotes(text).alias("open_if_outside"),
-        ends_inside_quotes(_reopened(text)).alias("open_if_inside"),
-        F.size(split_records(text)).alias("begun_if_outside"),
-        (F.size(split_records(_reopened(text))) - 1).alias("begun_if_inside"),
-    )
     in_file = Window.partitionBy("file_id").orderBy("block", "piece")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
@@ -59,7 +64,7 @@ def _piece_states(pieces: DataFrame) -> DataFrame:
     last_set = F.last(F.when(if_outside == if_inside, if_outside != odd_flips), ignorenulls=True)
     n_begun = F.when(F.col("starts_inside"), F.col("begun_if_inside"))
     return (
-        findings.withColumn("odd_flips", F.count_if(if_outside & ~if_inside).over(in_file) % 2 == 1)
+        pieces.withColumn("odd_flips", F.count_if(if_outside & ~if_inside).over(in_file) % 2 == 1)
         .withColumn("ends_inside", last_set.over(in_file).eqNullSafe(True) != odd_flips)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
         .withColumn("n_begun", n_begun.otherwise(F.col("begun_if_outside")))

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions import csv_text
-from payscope.operators.frames import require_columns, time_span, union_all
+from payscope.operators.frames import named, require_columns, time_span, union_all
 from payscope.sources.csv_blocks import read_in_blocks
 from payscope.sources.inputs import escape_pattern
+from payscope.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 64 * 2**20
 FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
@@ -55,7 +56,7 @@ def parse_texts(files: DataFrame) -> DataFrame:
     """One chunk for each row of a table or stream with the whole file in `csv_text`."""
     require_columns(files, [*FILE_COLUMNS, "csv_text"])
     text, records = F.col("csv_text"), F.col("records")
-    readable = ~csv_text.ends_inside_quotes(F.try_element_at(records, F.lit(-1)))
+    readable = ~csv_text.is_cut_off(records)
     return files.select(
         *FILE_COLUMNS,
         F.sha2(text, 256).alias("digest"),
@@ -67,7 +68,8 @@ def parse_texts(files: DataFrame) -> DataFrame:
 def _parse_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Chunks of files read in blocks. Their digest covers the size and the numbered records."""
     files = _binary_files(spark, paths).select(*FILE_COLUMNS, "length")
-    chunks = read_in_blocks(spark, paths, _file_id())
+    chunks = read_in_blocks(spark, paths, file_id=F.col("_metadata.file_path"))
+    chunks = chunks.withColumn("file_id", _identity(F.col("file_id"))["file_id"])
     headers = chunks.where(F.col("first_record_no") == 0).select(
         "file_id", _header_names(F.col("records")).alias("header")
     )
@@ -77,12 +79,14 @@ def _parse_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         .groupBy("file_id")
         .agg(F.bit_xor(record_hash).alias("checksum"))
     )
-    described = files.join(headers, "file_id", "left").join(checksums, "file_id", "left")
-    described = described.select(
-        *FILE_COLUMNS, "header", F.concat_ws(":", "length", "checksum").alias("digest")
+    files = materialize(files.join(headers, "file_id", "left"))
+    unreadable = files.where(F.col("header").isNull()).withColumn("first_record_no", F.lit(0))
+    return (
+        union_all(chunks.join(files, "file_id"), unreadable)
+        .join(checksums, "file_id", "left")
+        .withColumn("digest", F.concat_ws(":", "length", "checksum"))
+        .drop("length", "checksum")
     )
-    unreadable = described.where(F.col("header").isNull()).withColumn("first_record_no", F.lit(0))
-    return union_all(chunks.join(described, "file_id"), unreadable)
 
 
 def _header_names(records: Column) -> Column:
@@ -93,14 +97,11 @@ def _without(files: DataFrame, skip: DataFrame | None) -> DataFrame:
     return files if skip is None else files.join(skip.select("file_id"), "file_id", "left_anti")
 
 
-def _file_id() -> Column:
-    return F.xxhash64(_plain_path(F.col("_metadata.file_path")))
-
-
-def _plain_path(uri: Column) -> Column:
-    """One spelling of a file's location: without percent escapes or an empty host."""
+def _identity(uri: Column) -> dict[str, Column]:
+    """A file's name, spelled without percent escapes or an empty host, and its hash as the id."""
     unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(unescaped, "^([a-z0-9]+):///", "$1:/")
+    file_name = F.regexp_replace(unescaped, "^([a-z0-9]+):///", "$1:/")
+    return {"file_id": F.xxhash64(file_name), "file_name": file_name}
 
 
 def _binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -108,8 +109,7 @@ def _binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         spark.read.format("binaryFile")
         .load(paths)
         .select(
-            _file_id().alias("file_id"),
-            _plain_path(F.col("_metadata.file_path")).alias("file_name"),
+            *named(_identity(F.col("_metadata.file_path"))),
             F.col("modificationTime").alias("arrived_at"),
             "length",
             "content",
@@ -120,6 +120,4 @@ def _binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def _empty_files(files: DataFrame) -> DataFrame:
     """The files without a single byte, which Spark lists but gives no row for."""
     listed = files.sparkSession.createDataFrame(files.inputFiles(), "string").toDF("uri")
-    file_name = _plain_path(F.col("uri"))
-    every_file = listed.select(F.xxhash64(file_name).alias("file_id"), file_name.alias("file_name"))
-    return _without(every_file, files)
+    return _without(listed.select(*named(_identity(F.col("uri")))), files)

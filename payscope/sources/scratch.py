@@ -1,8 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -32,11 +30,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from the shared folder.
 
     This cuts the lineage, and tells Spark the true size when it decides on a broadcast.
+    The files are removed when the application ends.
     """
     spark = rows.sparkSession
-    location = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = NewFolder(spark, shared_folder(spark), prefix="payscope-scratch-")
+    folder.remove_at_exit()
+    rows.write.parquet(folder.location, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder.location)
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -44,11 +44,3 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
-
-
-@cache
-def _scratch_folder(spark: SparkSession) -> str:
-    """A new folder for this session's intermediate tables, removed when the application ends."""
-    folder = NewFolder(spark, shared_folder(spark), prefix="payscope-scratch-")
-    folder.remove_at_exit()
-    return folder.location

@@ -10,6 +10,7 @@ from payscope.functions.text import is_missing
 from payscope.loads.cleaning import clean_columns
 from payscope.loads.quarantine import with_drop_reason
 from payscope.operators.fences import Fence
+from payscope.operators.frames import fingerprint, named
 from payscope.quality.deliveries import SUBMISSION_FIELDS
 from payscope.rates.current import FALLBACK_RATE, EuroRate
 from payscope.schemas import LOAD_FIELDS
@@ -75,18 +76,22 @@ def drop_resent(
 ) -> StreamingQuery:
     """Append each submission once, however long after the first its copies arrive.
 
-    Undated rows are never copies. The table itself is the memory of what was seen.
+    Undated rows are never copies. The table itself is the memory of what was seen, and keeps a
+    fingerprint of every row for that. Each task drops its own copies before the shuffle, which a
+    streaming `dropDuplicates` would not do.
     """
-    columns = ["row_id", *SUBMISSION_FIELDS]
+    columns, marks = ["row_id", *SUBMISSION_FIELDS], fingerprint(SUBMISSION_FIELDS)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         own_id_if_undated = F.when(F.isnull("submitted_at"), F.col("row_id"))
-        submissions = batch.groupBy(*SUBMISSION_FIELDS, own_id_if_undated).agg(
-            F.min("row_id").alias("row_id")
+        submissions = (
+            batch.groupBy(*SUBMISSION_FIELDS, own_id_if_undated)
+            .agg(F.min("row_id").alias("row_id"))
+            .select(*columns, *named(marks))
         )
-        append_unseen(submissions.select(*columns), SUBMISSION_FIELDS, warehouse, table, batch_no)
+        append_unseen(submissions, ["submitted_at", *marks], warehouse, table, batch_no)
 
-    create_batched(warehouse, table, raw.select(*columns))
+    create_batched(warehouse, table, raw.select(*columns, *named(marks)))
     return start_stream(raw.select(*columns), write, warehouse, table, every)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from payscope.functions.instants import plus_micros
 from payscope.loads.cleaning import clean_columns
 from payscope.operators.frames import join_on, time_span, union_all
-from payscope.rates.conversion import convert_as_of
+from payscope.rates.conversion import convert_as_of, near_rates
 from payscope.rates.responses import EURO, RATE_LIFETIME_MICROS, distinct_calls, usable_rates
 from payscope.sources.warehouse import Warehouse
 from payscope.streaming.runner import (
@@ -101,21 +101,24 @@ def convert_on_landing(
         in_reach = F.col("fetched_at").between(plus_micros(earliest, -RATE_LIFETIME_MICROS), latest)
         return convert_as_of(rows, "received_at", warehouse.read(rates_table).where(in_reach))
 
-    def revise(new_rates: DataFrame, batch_no: int) -> None:
+    def revise(batch_no: int) -> None:
+        new_rates = warehouse.read(rates_table).where(F.col(MICRO_BATCH) == batch_no)
         earliest, latest = time_span(new_rates, "fetched_at")
         in_reach = F.col("received_at").between(earliest, plus_micros(latest, RATE_LIFETIME_MICROS))
         written = before_batch(warehouse, table, batch_no)
-        stale = [row[0] for row in written.where(in_reach).select(MICRO_BATCH).distinct().collect()]
+        affected = near_rates(written.where(in_reach), "received_at", new_rates)
+        stale = [row[MICRO_BATCH] for row in affected.select(MICRO_BATCH).distinct().collect()]
         rows = written.where(F.col(MICRO_BATCH).isin(stale)).select(*_SALARY_COLUMNS, MICRO_BATCH)
-        warehouse.put_partitions(table, convert(rows), MICRO_BATCH, stale)
+        if stale:
+            warehouse.put_partitions(table, convert(rows), MICRO_BATCH, stale)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         new_rates = batch.where(F.isnull("row_id")).select("response_id", "fetched_at", "rate")
         new_rows = batch.where(~F.isnull("row_id")).select(*_SALARY_COLUMNS)
         warehouse.put_partition(rates_table, new_rates, MICRO_BATCH, batch_no)
         warehouse.put_partition(table, convert(new_rows), MICRO_BATCH, batch_no)
-        if batch_no > 0 and not new_rates.isEmpty():
-            revise(new_rates, batch_no)
+        if batch_no > 0:
+            revise(batch_no)
 
     arrivals = union_all(clean_columns(raw, *_SALARY_COLUMNS), usable_rates(responses, EURO))
     converted = arrivals.select(*_SALARY_COLUMNS, "response_id", "rate")

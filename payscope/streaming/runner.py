@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payscope.operators.frames import join_on, time_span
+from payscope.operators.frames import time_span
 from payscope.operators.skew import shuffle_partitions
 from payscope.session import session_setting
+from payscope.sources.scratch import materialize
 from payscope.sources.warehouse import Warehouse
 
 MICRO_BATCH = "micro_batch"
@@ -74,11 +75,13 @@ def append_unseen(
 ) -> None:
     """Append the rows whose keys no earlier micro-batch had. The first key is a timestamp.
 
-    Only the stored rows in the batch's span of that timestamp are read, and a row without one
-    is always new.
+    A row without that timestamp is always new. Only the key columns of the table are read, and
+    only in the batch's span of time.
     """
     if batch_no > 0:
+        rows, keys = materialize(rows), list(keys)
         in_span = F.col(keys[0]).between(*time_span(rows, keys[0]))
-        seen = before_batch(warehouse, table, batch_no).where(in_span)
-        rows = join_on(rows, seen.select(*keys), keys, "left_anti")
+        # Looking the batch up first lets Spark broadcast a small one and not shuffle the table.
+        seen = before_batch(warehouse, table, batch_no).where(in_span).join(rows, keys, "left_semi")
+        rows = rows.join(seen, keys, "left_anti").select(*rows.columns)
     warehouse.put_partition(table, rows, MICRO_BATCH, batch_no)

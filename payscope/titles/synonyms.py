@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payscope.functions.money import to_cents
 from payscope.loads.cleaning import clean_columns, titled
 from payscope.operators.fences import Fence
 from payscope.operators.frames import join_on
@@ -25,7 +26,7 @@ from payscope.titles.spelling import PATTERN, with_gap_patterns
 SLIP_RATIO = 10
 
 # Only words of letters, long enough for a slip to be recognised, are mended.
-_MENDABLE = r"\A\p{L}{3,40}\z"
+_MENDABLE = r"\A[\p{L} ]{3,40}\z"
 _MIN_MENDED_LENGTH = 4
 
 _INVERTED_TITLE = r"\A([a-z]++),\s"
@@ -63,6 +64,20 @@ def synonym_groups(
     return with_group_totals(keyed, "job_key", group_pay).drop("n_paid", "total", "words")
 
 
+def best_paid_jobs(groups: DataFrame, top: int = 10, min_rows: int = 20) -> DataFrame:
+    """The `synonym_groups` with the highest mean pay, among those with enough rows."""
+    order = [F.desc("avg_eur"), "job_title"]
+    is_leader = F.col("job_title") == F.col("group_title")
+    jobs = groups.where(is_leader & (F.col("group_rows") >= min_rows)).select(
+        "job_title",
+        to_cents(F.col("group_avg_eur")).alias("avg_eur"),
+        F.col("group_rows").alias("n_rows"),
+        F.col("group_spellings").alias("n_spellings"),
+    )
+    best = jobs.dropna(subset=["avg_eur"]).orderBy(*order).limit(top)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
 def _job_words(title: Column, glossary: Mapping[str, str]) -> Column:
     """The words that name the job. In `analyst, pay` the second part is no team suffix."""
     job = F.regexp_replace(F.regexp_replace(title, _INVERTED_TITLE, "$1 "), _TEAM_SUFFIX, "")
@@ -76,12 +91,13 @@ def _job_words(title: Column, glossary: Mapping[str, str]) -> Column:
 
 def _job_keys(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
     """The key of every different list of `words` that has a meaningful one."""
-    uses = titles.select("words", "n_rows", F.explode("words").alias("word"))
-    word = F.coalesce("meant", "word")
+    uses = titles.select("words").distinct().select("words", F.explode("words").alias("word"))
     english = F.from_json(F.lit(json.dumps(dict(glossary))), "map<string, string>")
-    terms = F.split(F.coalesce(F.try_element_at(english, word), word), " ")
+    meant = F.split(F.coalesce("meant", "word"), " ")
+    terms = F.split(F.coalesce(F.try_element_at(english, "word"), "word"), " ")
     return (
-        join_on(uses, _slips(uses, glossary), ["word"], "left")
+        join_on(uses, _slips(titles, glossary), ["word"], "left")
+        .select("words", F.explode(meant).alias("word"))
         .select("words", F.explode(terms).alias("term"))
         .where(F.col("term") != "")
         .groupBy("words")
@@ -89,15 +105,25 @@ def _job_keys(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _slips(uses: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
-    """Each misspelt `word` and the word that was `meant`, as learned from the titles themselves."""
-    word = F.col("word")
-    words = uses.where(word.rlike(_MENDABLE)).groupBy(word).agg(F.sum("n_rows").alias("n"))
-    candidate = F.when(F.length(word) >= _MIN_MENDED_LENGTH, F.struct("n", word))
+def _slips(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
+    """Each misspelt `word` and what was `meant`, as learned from the titles themselves.
+
+    What was meant may be two words that ran together, as in `dataengineer`.
+    """
+    word, n = F.col("word"), F.col("n")
+    pairs = F.transform("words", lambda one, i: F.concat(one, F.lit(" "), F.get("words", i + 1)))
+    counts = (
+        titles.select(F.explode(F.concat("words", pairs)).alias("word"), "n_rows")
+        .where(word.rlike(_MENDABLE))
+        .groupBy(word)
+        .agg(F.sum("n_rows").alias("n"))
+        .where(~word.contains(" ") | (n >= SLIP_RATIO))
+    )
+    candidate = F.when(F.length(word) >= _MIN_MENDED_LENGTH, F.struct(n, word))
     return (
-        with_gap_patterns(words, "word")
+        with_gap_patterns(counts, "word")
         .withColumn("rival", F.max(candidate).over(Window.partitionBy(*PATTERN)))
-        .where((F.col("rival.n") >= SLIP_RATIO * F.col("n")) & ~word.isin(*glossary))
+        .where((F.col("rival.n") >= SLIP_RATIO * n) & ~word.isin(*glossary))
         .groupBy(word)
         .agg(F.max("rival")["word"].alias("meant"))
     )

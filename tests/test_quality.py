@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from payscope.plans import quality
+from payscope.quality.recovery import recover_salaries
 from payscope.quality.repeated_fence import settle_fences
 from payscope.quality.sampling import stratified_sample
 from payscope.quality.validation import is_valid, load_stages, validate, validate_each
@@ -49,6 +50,18 @@ def test_outliers_hidden_by_larger_ones_go_in_turn(spark, either_route):
     assert_same_rows(settle_fences(frame(spark, "salary_rows", raw)), expected)
 
 
+def test_pay_is_recovered_only_where_it_has_one_reading(spark):
+    # The damaged amounts are made up for the test.
+    written = ["$85,000", "85_000 USD", "85.5k", "85,00", "80000-90000", None, "100"]
+    local = {"salary_currency": "EUR", "work_year": "2024", "salary": "90"}
+    raw = [{"row_id": i, "salary_in_usd": text} for i, text in enumerate(written)]
+    raw[-2:] = [row | local for row in raw[-2:]]
+    found = recover_salaries(frame(spark, "salary_rows", raw)).drop("raw_salary_in_usd")
+    expected = [(0, "notation", 85e3), (1, "notation", 85e3), (2, "notation", 85.5e3)]
+    expected += [(3, None, None), (4, None, None), (5, "local_amount", 100.0)]
+    assert_same_rows(found, expected)
+
+
 def test_table_columns_come_from_the_catalog(spark, data_dir):
     stored = input_rows(data_dir, "stored_salaries")
     types = ["bigint", "string", "decimal(18,2)", "decimal(18,4)", "string", "string"]

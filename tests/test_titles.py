@@ -10,7 +10,7 @@ from payscope.sources.inputs import read_input
 from payscope.titles.counts import title_counts
 from payscope.titles.families import assign_families
 from payscope.titles.spelling import spelling_groups
-from payscope.titles.synonyms import synonym_groups
+from payscope.titles.synonyms import best_paid_jobs, synonym_groups
 from tests import by_hand
 from tests.helpers import assert_same_rows, frame, grouped_by, input_rows
 
@@ -65,6 +65,7 @@ def test_titles_for_the_same_job_are_merged_and_others_are_not(spark):
         "data engineer": [
             *("data engineer - payments", "data  engineer (berlin)", "data engineer: all of it"),
             *("engineer, data", "data engneer", "ingénieur données", "inżynier danych"),
+            *("dataengineer", "datasengineer"),
             *("inge\N{COMBINING ACUTE ACCENT}nieur de données", "データエンジニア"),
         ],
         "machine learning engineer": [
@@ -92,6 +93,14 @@ def test_titles_for_the_same_job_are_merged_and_others_are_not(spark):
         assert row[-3:] == (n_variants + 1, n_variants + 10, 94.0)
 
 
+def test_the_best_paid_jobs_pool_their_titles_and_leave_out_rare_ones(spark):
+    posts = [("ML Engineer", "200")] * 2 + [("Machine Learning Engineer (Ads)", "50")]
+    posts += [("Data Analyst", "100")] * 3 + [("One-off Chief", "300"), *[("Unpaid", None)] * 3]
+    raw = frame(spark, "salary_rows", [{"job_title": t, "salary_in_usd": usd} for t, usd in posts])
+    best = best_paid_jobs(synonym_groups(raw), min_rows=3)
+    assert_same_rows(best, [(1, "ml engineer", 141, 3, 2), (2, "data analyst", 94, 3, 1)])
+
+
 def test_synonym_groups_keep_every_title(spark, sample_dir):
     groups = titles.title_synonym_groups(spark, sample_dir).collect()
     counted = title_counts(read_input(spark, sample_dir, "salary_rows"))
