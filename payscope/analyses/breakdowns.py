@@ -9,6 +9,7 @@ from payscope.analyses.overview import mean_pay
 from payscope.functions.money import to_cents
 from payscope.functions.numbers import floor_divide
 from payscope.operators.group_percentiles import group_percentiles
+from payscope.operators.skew import HotKeys
 
 SEGMENT = ("experience_level", "work_setting")
 CUBE_DIMENSIONS = ("job_category", "company_location", "company_size", "employment_type")
@@ -16,10 +17,10 @@ CUBE_DIMENSIONS = ("job_category", "company_location", "company_size", "employme
 _QUARTILES = {"min_eur": 0.0, "p25_eur": 0.25, "median_eur": 0.5, "p75_eur": 0.75, "max_eur": 1.0}
 
 
-def title_quartiles(salaries: DataFrame) -> DataFrame:
+def title_quartiles(salaries: DataFrame, hot_titles: HotKeys | None = None) -> DataFrame:
     """Count, mean, range and exact quartiles of euro pay for every title."""
     rows = salaries.select("job_title", F.col("salary_in_eur").cast("double"))
-    titles = group_percentiles(rows, ["job_title"], "salary_in_eur", _QUARTILES)
+    titles = group_percentiles(rows, ["job_title"], "salary_in_eur", _QUARTILES, hot_titles)
     return titles.withColumnsRenamed({"n_values": "n_rows", "mean": "avg_eur"})
 
 

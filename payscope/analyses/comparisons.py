@@ -10,9 +10,9 @@ from payscope.loads.cleaning import clean_columns, titled
 from payscope.operators.frames import join_on, record, union_all
 from payscope.operators.group_percentiles import group_percentiles
 from payscope.operators.ordered import running_sum, whole_group, with_scans
-from payscope.operators.skew import find_hot_keys
 from payscope.schemas import LEVELS, WORK_SETTINGS
 from payscope.session import run_together
+from payscope.sources.scratch import materialize
 
 
 def step_premiums(salaries: DataFrame) -> DataFrame:
@@ -81,60 +81,34 @@ def market_positions(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Where each submission stands among the stored salaries of its title, and among all.
 
     A position is the share of stored salaries that are lower, plus half the share that are equal.
-    It is a running count over submissions and stored salaries sorted together, so no submission
-    is paired with its peers.
+    It is a running count over the different amounts, so no submission is paired with its peers.
     """
-    usd = F.col("salary_in_usd")
-    submissions = clean_columns(titled(raw), "row_id", "job_title", "salary_in_usd")
-    submissions = submissions.where(is_finite(usd))
+    usd, point = F.col("salary_in_usd"), ["job_title", "salary_in_usd"]
+    submissions = clean_columns(titled(raw), "row_id", *point).where(is_finite(usd))
     market = stored.where(usd.isNotNull()).select(
-        cleaned(F.col("job_title")).alias("job_title"), usd.cast("double")
+        cleaned(F.col("job_title")).alias("job_title"), usd.cast("double"), F.lit(1).alias("n")
     )
+    both = union_all(submissions, market)
+    points = materialize(both.groupBy(*point).agg(F.count("n").alias("n")))
+    amounts = points.groupBy(usd).agg(F.sum("n").alias("n"))
     in_title, overall = run_together(
         raw.sparkSession,
-        lambda: _positions_in_title(submissions, market),
-        lambda: _positions_of_amounts(submissions, market),
+        lambda: _with_position(points, ["job_title"], "title_position"),
+        lambda: _with_position(amounts, [], "market_position").drop("n_peers"),
     )
-    return join_on(in_title, overall, ["salary_in_usd"], "inner").select(
+    positions = join_on(in_title, overall, ["salary_in_usd"], "inner")
+    return join_on(submissions, positions, point, "inner").select(
         "row_id", "n_peers", "title_position", "market_position"
     )
 
 
-def _positions_in_title(submissions: DataFrame, market: DataFrame) -> DataFrame:
-    # Each stored amount is counted once before and once after the submissions that equal it.
-    counted_twice = (
-        market.groupBy("job_title", "salary_in_usd")
-        .agg(F.count("*").alias("n"))
-        .withColumn("side", F.explode(F.lit([-1, 1])))
-    )
-    scanned = with_scans(
-        union_all(submissions.withColumns({"n": F.lit(0), "side": F.lit(0)}), counted_twice),
-        keys=["job_title"],
-        order=["salary_in_usd", "side", "row_id"],
-        scans={"n_passed": running_sum(F.col("n")), "n_all": whole_group(F.sum, F.col("n"))},
-        hot=find_hot_keys(union_all(submissions, market), ["job_title"]),
-    )
-    return scanned.where(F.col("side") == 0).select(
-        "row_id",
-        "salary_in_usd",
-        F.shiftright("n_all", 1).alias("n_peers"),
-        F.try_divide("n_passed", "n_all").alias("title_position"),
-    )
-
-
-def _positions_of_amounts(submissions: DataFrame, market: DataFrame) -> DataFrame:
-    """The position in the whole market of every different amount."""
+def _with_position(amounts: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The position of each amount in its group, from the number `n` of salaries stored at each."""
     n = F.col("n")
-    amounts = (
-        union_all(submissions.select("salary_in_usd"), market.withColumn("n", F.lit(1)))
-        .groupBy("salary_in_usd")
-        .agg(F.count(n).alias("n"))
-    )
-    scans = {"n_through": running_sum(n), "n_all": whole_group(F.sum, n)}
-    position = F.try_divide(F.col("n_through") - n / 2, "n_all")
-    return with_scans(amounts, [], ["salary_in_usd"], scans).select(
-        "salary_in_usd", position.alias("market_position")
-    )
+    scans = {"n_through": running_sum(n), "n_peers": whole_group(F.sum, n)}
+    position = F.try_divide(F.col("n_through") - n / 2, "n_peers")
+    scanned = with_scans(amounts, keys, ["salary_in_usd"], scans)
+    return scanned.select(*keys, "salary_in_usd", "n_peers", position.alias(name))
 
 
 def _paid_posts(salaries: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from payscope.analyses.overview import COMPARED_LEVELS
 from payscope.functions.text import upper_case
 from payscope.operators.frames import literal_rows, union_all
 from payscope.rates.current import EuroRate
-from payscope.sources.scratch import materialize
 from payscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -90,12 +89,8 @@ def full_report(analyses: DataFrame, rate: EuroRate) -> DataFrame:
     )
 
 
-def write_report(lines: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
-    """Replace a text table, whose folder holds one UTF-8 file, with the lines in order.
-
-    Returns the lines as they were written, without running their analysis a second time.
-    """
-    lines = materialize(lines)
+def write_report(lines: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Replace a text table, whose folder holds one UTF-8 file, with the lines in order."""
     order = [name for name in _LINE_ORDER if name in lines.columns]
     in_order = lines.coalesce(1).sortWithinPartitions(*order).select("line")
     written = warehouse.replace(table, in_order, file_format="text")

@@ -1,6 +1,6 @@
 """The cleaning rules that all loads share. A rule is skipped if the source lacks its column."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from payscope.functions.numbers import to_number, to_year
 from payscope.functions.text import as_written, cleaned_field, is_missing
 from payscope.operators.fences import Fence
 from payscope.operators.frames import compute_once, lower_case_names, require_columns
+from payscope.operators.skew import HotKeys, find_hot_keys
 from payscope.rates.current import FALLBACK_RATE, EuroRate
 from payscope.schemas import AMOUNT_FIELDS, LOAD_FIELDS, NUMERIC_FIELDS, SOURCE_FIELDS
 
@@ -60,6 +61,12 @@ def titled(raw: DataFrame) -> DataFrame:
     return raw.where(~is_missing(F.col("job_title")))
 
 
+def hot_groups(raw: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot groups of raw rows by their cleaned keys. Only a sample is cleaned to find them."""
+    texts = [key for key in keys if key not in NUMERIC_FIELDS]
+    return find_hot_keys(raw, keys, prepare=lambda sample: clean_text(read_numbers(sample), texts))
+
+
 @dataclass(frozen=True)
 class SalaryLoad:
     """The `rows` that a load keeps, and the `fences` it set, by column."""

@@ -61,24 +61,22 @@ def run_etl(
         raise NoAcceptedFile(f"No file can be loaded; see {table}_rejected_files")
     logger.info("Read %d records; the %s rate is %s", measured["n"], rate.source, rate.value)
 
-    load, _ = run_together(
-        spark,
-        lambda: main_load(records, rate=rate),
-        lambda: warehouse.replace(f"{table}_source_profile", profile_text(records)),
-    )
+    load = main_load(records, rate=rate)
     null_counts = nulls_by_stage(records, load.fences["salary_in_usd"])
-    salaries, _ = run_together(
+    salaries, _, _ = run_together(
         spark,
         lambda: warehouse.replace(table, load.rows, notes=rate.as_notes()),
+        lambda: warehouse.replace(f"{table}_source_profile", profile_text(records)),
         lambda: warehouse.replace(f"{table}_null_counts", null_counts),
     )
+    logger.info("Replaced %s", warehouse.full_name(table))
 
-    columns = profile_table(spark, warehouse.full_name(table))
-    analyses, _ = run_together(
-        spark,
-        lambda: warehouse.replace(f"{table}_analyses", standard_analyses(salaries)),
-        lambda: warehouse.replace(f"{table}_columns", columns),
-    )
-    write_report(full_report(analyses, rate), warehouse, f"{table}_report")
-    logger.info("Replaced and analysed %s", warehouse.full_name(table))
-    return analyses
+    def analyse() -> DataFrame:
+        analyses = warehouse.replace(f"{table}_analyses", standard_analyses(salaries))
+        write_report(full_report(analyses, rate), warehouse, f"{table}_report")
+        return analyses
+
+    def list_columns() -> None:
+        warehouse.replace(f"{table}_columns", profile_table(spark, warehouse.full_name(table)))
+
+    return run_together(spark, analyse, list_columns)[0]

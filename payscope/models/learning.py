@@ -3,7 +3,7 @@
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +37,12 @@ def token_encoder(examples: DataFrame, max_tokens: int, min_weight: float) -> Co
         .where(F.col("weight") >= min_weight)
         .orderBy(F.desc("weight"), "token")
         .limit(max_tokens)
-        .collect()
+        .select("token")
     )
-    vocabulary = [row.token for row in commonest] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    # No example has the empty token; it only keeps the vocabulary from being empty.
+    vocabulary = commonest.union(literal_rows(examples.sparkSession, [[""]], "token: string"))
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
+    return vectorizer.fit(vocabulary.select(F.array("token").alias("tokens")).coalesce(1))
 
 
 def save_model(model: PipelineModel | None, warehouse: Warehouse, name: str) -> None:

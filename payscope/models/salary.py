@@ -16,7 +16,7 @@ from payscope.functions.text import cleaned_field
 from payscope.models.learning import title_words, token_encoder
 from payscope.operators.frames import compute_once
 from payscope.schemas import AMOUNT_FIELDS, SOURCE_FIELDS
-from payscope.sources.scratch import materialize_and_measure
+from payscope.sources.scratch import cached, materialize_and_measure
 
 MAX_FEATURES = 500
 MIN_EXAMPLES_PER_FEATURE = 3
@@ -42,11 +42,8 @@ def train_salary_model(raw: DataFrame) -> PipelineModel | None:
     if not measured["n"]:
         return None
     encoder = token_encoder(examples, MAX_FEATURES, MIN_EXAMPLES_PER_FEATURE)
-    encoded = encoder.transform(examples).drop("tokens").persist()
-    try:
+    with cached(encoder.transform(examples).drop("tokens")) as encoded:
         return PipelineModel([encoder, _fit_without_errors(encoded)])
-    finally:
-        encoded.unpersist()
 
 
 def predict_salaries(raw: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -4,7 +4,7 @@ Operators handle ordinary groups with one plain shuffle and send hot groups down
 spreads them over many tasks. Both routes are exact, so the choice never changes a result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Ahead of costly parsing, deal a scan out to all cores if it is too small to fill them."""
+    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(n_cores) if 2 * scanned.rdd.getNumPartitions() < n_cores else scanned
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Estimated row counts of the hot groups, by the hash of their key columns.
@@ -40,8 +46,13 @@ class HotKeys:
     sizes: Mapping[int, int]
     complete: bool = True
 
+    @classmethod
+    def all_groups(cls, keys: Sequence[str]) -> "HotKeys":
+        """For keys with so few values that it is not worth looking for the hot ones."""
+        return cls(tuple(keys), {}, complete=False)
+
     def __bool__(self) -> bool:
-        return bool(self.sizes)
+        return bool(self.sizes) or not self.complete
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and those of hot groups."""
@@ -63,10 +74,18 @@ class HotKeys:
         return replace(self, sizes=sizes, complete=True)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_keys: int = MAX_HOT_KEYS) -> HotKeys:
-    """The groups with more than `max_group_rows` rows, sized from a thin random sample."""
+def find_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    max_keys: int = MAX_HOT_KEYS,
+    prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+) -> HotKeys:
+    """The groups with more than `max_group_rows` rows, sized from a thin random sample.
+
+    `prepare` brings the keys of the sample into the form in which the rows will be grouped.
+    """
     fraction = min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(rows.sparkSession))
-    sample = rows.select(*keys).sample(fraction, seed=0)
+    sample = prepare(rows.select(*keys).sample(fraction, seed=0))
     sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / fraction).alias("_size"))
     return hot_keys_by_size(sizes, keys, "_size", max_keys)
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payscope.analyses import breakdowns, comparisons, overview, reports
-from payscope.loads.cleaning import main_load
+from payscope.loads.cleaning import hot_groups, main_load
 from payscope.sources.inputs import read_input
+from payscope.sources.scratch import materialize
 from payscope.sources.warehouse import Warehouse
 
 
@@ -44,7 +45,7 @@ def report_top_titles(
 ) -> DataFrame:
     """Write `top_titles_report`, a text with one line for each of the ten best-paid titles."""
     lines = reports.title_lines(top_paid_titles(spark, data_dir))
-    return reports.write_report(lines, warehouse or Warehouse.trial(spark), "top_titles_report")
+    return _written(lines, warehouse or Warehouse.trial(spark), "top_titles_report")
 
 
 def report_experience(
@@ -52,7 +53,7 @@ def report_experience(
 ) -> DataFrame:
     """Write `experience_report`, a text with a block for each experience level."""
     lines = reports.experience_lines(pay_by_experience(spark, data_dir))
-    return reports.write_report(lines, warehouse or Warehouse.trial(spark), "experience_report")
+    return _written(lines, warehouse or Warehouse.trial(spark), "experience_report")
 
 
 def report_work_mode(
@@ -60,12 +61,13 @@ def report_work_mode(
 ) -> DataFrame:
     """Write `work_mode_report`, a text with a block for each work mode."""
     lines = reports.work_mode_lines(pay_by_work_mode(spark, data_dir))
-    return reports.write_report(lines, warehouse or Warehouse.trial(spark), "work_mode_report")
+    return _written(lines, warehouse or Warehouse.trial(spark), "work_mode_report")
 
 
 def title_pay_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay statistics with exact quartiles for every job title, straight from the raw rows."""
-    return breakdowns.title_quartiles(main_load(read_input(spark, data_dir, "salary_rows")).rows)
+    raw = read_input(spark, data_dir, "salary_rows")
+    return breakdowns.title_quartiles(main_load(raw).rows, hot_groups(raw, ["job_title"]))
 
 
 def top_titles_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +106,10 @@ def pay_position_in_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every new submission among the stored salaries, within its title and overall."""
     raw = read_input(spark, data_dir, "salary_rows")
     return comparisons.market_positions(raw, read_input(spark, data_dir, "stored_salaries"))
+
+
+def _written(lines: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
+    """Write a report and return its lines, without running their analysis a second time."""
+    lines = materialize(lines)
+    reports.write_report(lines, warehouse, table)
+    return lines

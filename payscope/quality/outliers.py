@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from payscope.functions.numbers import is_amount, is_finite
 from payscope.functions.text import cleaned
-from payscope.loads.cleaning import clean_columns, titled
+from payscope.loads.cleaning import clean_columns, hot_groups, titled
 from payscope.operators.fences import with_group_fence
 from payscope.operators.group_percentiles import with_group_percentiles
+from payscope.operators.skew import HotKeys
 
 PEER_GROUP = ("job_title", "experience_level")
 RATE_GROUP = ("salary_currency", "work_year")
@@ -19,7 +20,7 @@ def peer_outliers(raw: DataFrame) -> DataFrame:
     usd = F.col("salary_in_usd")
     rows = clean_columns(titled(raw), "row_id", *PEER_GROUP, "salary_in_usd").where(is_finite(usd))
     return (
-        with_group_fence(rows, PEER_GROUP, "salary_in_usd")
+        with_group_fence(rows, PEER_GROUP, "salary_in_usd", hot_groups(raw, PEER_GROUP))
         .where((usd < F.col("lower_bound")) | (usd > F.col("upper_bound")))
         .select(*rows.columns, "lower_bound", "upper_bound", F.col("n_values").alias("n_peers"))
     )
@@ -43,5 +44,6 @@ def conversion_mismatches(raw: DataFrame, tolerance: float = 0.05) -> DataFrame:
     allowed = (round(1 - tolerance, 9), round(1 + tolerance, 9))
     # Rounding is slow, so only ratios that are outside before it are rounded.
     mismatch = F.when(~ratio.between(*allowed), ~F.round(ratio, 9).between(*allowed))
-    compared = with_group_percentiles(implied_rates(raw), RATE_GROUP, "implied_rate", USUAL_RATE)
+    rates, hot = implied_rates(raw), HotKeys.all_groups(RATE_GROUP)
+    compared = with_group_percentiles(rates, RATE_GROUP, "implied_rate", USUAL_RATE, hot)
     return compared.where(mismatch).drop("n_values")

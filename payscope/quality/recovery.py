@@ -8,6 +8,7 @@ from payscope.functions.text import cleaned_field
 from payscope.loads.cleaning import clean_text, read_numbers
 from payscope.operators.frames import join_on
 from payscope.operators.group_percentiles import group_percentiles
+from payscope.operators.skew import HotKeys
 from payscope.quality.outliers import RATE_GROUP, USUAL_RATE, implied_rates
 
 # Notations with only one reading, such as `$85,000`, `85_000 usd` and `85.5k`.
@@ -23,7 +24,8 @@ def recover_salaries(raw: DataFrame) -> DataFrame:
     written = raw.withColumn("raw_salary_in_usd", F.col("salary_in_usd"))
     unreadable = read_numbers(written, ["salary_in_usd"]).where(F.isnull("salary_in_usd"))
     rows = clean_text(read_numbers(unreadable, ["salary", "work_year"]), ["salary_currency"])
-    rates = group_percentiles(implied_rates(raw), RATE_GROUP, "implied_rate", USUAL_RATE)
+    hot = HotKeys.all_groups(RATE_GROUP)
+    rates = group_percentiles(implied_rates(raw), RATE_GROUP, "implied_rate", USUAL_RATE, hot)
     readings = {
         "notation": _read_notation(F.col("raw_salary_in_usd")),
         "local_amount": F.try_divide("salary", "usual_rate"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.numbers import is_finite
-from payscope.loads.cleaning import clean_columns, titled
+from payscope.loads.cleaning import clean_columns, hot_groups, titled
 from payscope.operators.fences import FENCE_PERCENTILES, fence_bounds
 from payscope.operators.frames import join_on, named, record, union_all
 from payscope.operators.group_percentiles import (
@@ -27,7 +27,7 @@ def settle_fences(raw: DataFrame) -> DataFrame:
     """Per cleaned title: how often a fence dropped something, what is left, and its fence."""
     rows = clean_columns(titled(raw), "job_title", "salary_in_usd")
     rows = rows.where(is_finite(F.col("salary_in_usd")))
-    hot = find_hot_keys(rows, _KEYS)
+    hot = hot_groups(raw, _KEYS)
     ordinary_rows, hot_rows = hot.split(rows)
     ordinary = _settle_sorted(ordinary_rows)
     return ordinary.unionByName(_settle_in_passes(hot_rows)) if hot else ordinary

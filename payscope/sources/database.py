@@ -15,7 +15,7 @@ SETTING_PREFIX = "spark.payscope.jdbc."
 ENVIRONMENT_PREFIX = "PAYSCOPE_JDBC_"
 DEFAULT_CONNECTIONS = 4
 _EMBEDDED_URL = "jdbc:derby:memory:payscope;create=true"
-_ROWS_PER_CALL = 10_000
+_ROWS_PER_CALL = 2_000
 _ATTEMPTS = 3
 
 

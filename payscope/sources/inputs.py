@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payscope.operators.skew import spread
 from payscope.schemas import STREAM_SCHEMAS
 
 BATCH_BYTES_SETTING = "spark.payscope.maxBytesPerTrigger"
@@ -25,11 +26,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_input` for costly work on every row: a table too small to keep all cores busy is
-    dealt out to them. Larger tables are not shuffled.
-    """
-    rows, n_cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() < n_cores else rows
+    """`read_input` for costly work on every row, so that even a small table uses all cores."""
+    return spread(read_input(spark, data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -44,3 +46,12 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for a `with` block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

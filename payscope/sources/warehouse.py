@@ -200,12 +200,11 @@ class Warehouse:
 
     def _point(self, table: str, column: str, locations: Mapping[str | int, str]) -> None:
         """Enter folders in the catalog as the table's partitions, by their values."""
-        known = set(self.partitions(table))
+        alter = f"ALTER TABLE {self.full_name(table)}"
         for value, location in locations.items():
             partition = f"PARTITION ({_identifier(column)} = {_literal(value)})"
-            change = f"{partition} SET" if str(value) in known else f"ADD {partition}"
-            placed = f"LOCATION {_literal(location)}"
-            self.spark.sql(f"ALTER TABLE {self.full_name(table)} {change} {placed}")
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {_literal(location)}")
+            self.spark.sql(f"{alter} {partition} SET LOCATION {_literal(location)}")
 
     def _supersede(self, table: str, partition: str | int | None, folder: NewFolder) -> None:
         """Note the new folder of a table or partition, and remove an own one that fell idle."""

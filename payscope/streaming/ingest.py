@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payscope.functions.text import is_missing
+from payscope.functions.text import as_written, cleaned, is_missing
 from payscope.loads.cleaning import clean_columns
 from payscope.loads.quarantine import with_drop_reason
 from payscope.operators.fences import Fence
@@ -20,6 +20,10 @@ from payscope.sources.csv_records import extract_records, rejected_files
 from payscope.sources.warehouse import Warehouse
 from payscope.streaming.runner import MICRO_BATCH, append_unseen, create_batched, start_stream
 
+_LOAD_COLUMNS = (
+    "job_title string, salary_in_usd double, experience_level string, work_setting string"
+)
+
 
 def ingest_files(
     files: DataFrame, warehouse: Warehouse, table: str, every: str | None = None
@@ -29,15 +33,13 @@ def ingest_files(
     Files that give no records are listed in `<table>_rejected_files`.
     """
 
-    def records(batch: DataFrame) -> DataFrame:
-        extracted = extract_records(parse_texts(batch))
-        return clean_columns(extracted, "file_id", "record_no", *LOAD_FIELDS)
-
     def write(batch: DataFrame, batch_no: int) -> None:
-        staged, rejected = records(batch), rejected_files(parse_texts(batch))
+        chunks = parse_texts(batch)
+        staged = clean_columns(extract_records(chunks), "file_id", "record_no", *LOAD_FIELDS)
+        rejected = rejected_files(chunks)
         _put_batch(warehouse, batch_no, {table: staged, f"{table}_rejected_files": rejected})
 
-    create_batched(warehouse, table, records(files))
+    create_batched(warehouse, table, f"file_id bigint, record_no bigint, {_LOAD_COLUMNS}")
     return start_stream(files, write, warehouse, table, every)
 
 
@@ -54,20 +56,22 @@ def load_rows(
     All others go, whole and with their `reason`, to `<table>_quarantine`.
     """
 
-    def judged(batch: DataFrame) -> DataFrame:
+    def write(batch: DataFrame, batch_no: int) -> None:
         invalid = F.when(is_missing(F.col("experience_level")), "level_missing")
         invalid = invalid.when(F.col("amount") <= 0, "salary_not_positive")
-        return with_drop_reason(batch, fence).withColumn("reason", F.coalesce("reason", invalid))
-
-    def accepted(batch: DataFrame) -> DataFrame:
-        rows = clean_columns(judged(batch).where(F.isnull("reason")), "row_id", *LOAD_FIELDS)
-        return rows.withColumn("salary_in_eur", rate.convert(F.col("salary_in_usd")))
-
-    def write(batch: DataFrame, batch_no: int) -> None:
-        refused = judged(batch).where(~F.isnull("reason")).drop("amount")
-        _put_batch(warehouse, batch_no, {table: accepted(batch), f"{table}_quarantine": refused})
+        judged = with_drop_reason(batch, fence).withColumn("reason", F.coalesce("reason", invalid))
+        accepted = judged.where(F.isnull("reason")).select(
+            "row_id",
+            cleaned(F.col("job_title")).alias("job_title"),
+            F.col("amount").alias("salary_in_usd"),
+            cleaned(F.col("experience_level")).alias("experience_level"),
+            as_written(F.col("work_setting")).alias("work_setting"),
+            rate.convert(F.col("amount")).alias("salary_in_eur"),
+        )
+        refused = judged.where(~F.isnull("reason")).drop("amount")
+        _put_batch(warehouse, batch_no, {table: accepted, f"{table}_quarantine": refused})
 
-    create_batched(warehouse, table, accepted(raw))
+    create_batched(warehouse, table, f"row_id bigint, {_LOAD_COLUMNS}, salary_in_eur double")
     return start_stream(raw, write, warehouse, table, every)
 
 
@@ -91,7 +95,7 @@ def drop_resent(
         )
         append_unseen(submissions, ["submitted_at", *marks], warehouse, table, batch_no)
 
-    create_batched(warehouse, table, raw.select(*columns, *named(marks)))
+    create_batched(warehouse, table, raw.select(*columns, *named(marks)).schema.toDDL())
     return start_stream(raw.select(*columns), write, warehouse, table, every)
 
 

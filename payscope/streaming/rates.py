@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payscope.functions.instants import plus_micros
-from payscope.loads.cleaning import clean_columns
+from payscope.loads.cleaning import read_numbers
 from payscope.operators.frames import join_on, time_span, union_all
+from payscope.operators.skew import spread
 from payscope.rates.conversion import convert_as_of, near_rates
 from payscope.rates.responses import EURO, RATE_LIFETIME_MICROS, distinct_calls, usable_rates
 from payscope.sources.warehouse import Warehouse
@@ -24,6 +25,10 @@ _LATEST_COLUMNS = (
     "n_calls bigint, n_failed_since bigint"
 )
 _SALARY_COLUMNS = ("row_id", "received_at", "salary_in_usd")
+_CONVERTED_COLUMNS = (
+    "row_id bigint, received_at timestamp, salary_in_usd double, "
+    "response_id bigint, rate double, salary_in_eur double"
+)
 
 
 def track_latest_rates(
@@ -36,7 +41,7 @@ def track_latest_rates(
     calls_table = f"{table}_calls"
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        append_unseen(distinct_calls(batch), _CALL_ORDER, warehouse, calls_table, batch_no)
+        append_unseen(distinct_calls(spread(batch)), _CALL_ORDER, warehouse, calls_table, batch_no)
         done = {MICRO_BATCH: str(batch_no)}
         if warehouse.notes(table) != done:
             latest = _advance(warehouse.read(table), warehouse.read(calls_table), batch_no)
@@ -113,14 +118,14 @@ def convert_on_landing(
             warehouse.put_partitions(table, convert(rows), MICRO_BATCH, stale)
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        new_rates = batch.where(F.isnull("row_id")).select("response_id", "fetched_at", "rate")
-        new_rows = batch.where(~F.isnull("row_id")).select(*_SALARY_COLUMNS)
+        calls = batch.where(F.isnull("row_id"))
+        new_rates = usable_rates(calls).select("response_id", "fetched_at", "rate")
+        new_rows = read_numbers(batch.where(~F.isnull("row_id")).select(*_SALARY_COLUMNS))
         warehouse.put_partition(rates_table, new_rates, MICRO_BATCH, batch_no)
         warehouse.put_partition(table, convert(new_rows), MICRO_BATCH, batch_no)
         if batch_no > 0:
             revise(batch_no)
 
-    arrivals = union_all(clean_columns(raw, *_SALARY_COLUMNS), usable_rates(responses, EURO))
-    converted = arrivals.select(*_SALARY_COLUMNS, "response_id", "rate")
-    create_batched(warehouse, table, converted.withColumn("salary_in_eur", F.col("rate")))
+    create_batched(warehouse, table, _CONVERTED_COLUMNS)
+    arrivals = union_all(raw.select(*_SALARY_COLUMNS), responses.where(F.col("currency") == EURO))
     return start_stream(arrivals, write, warehouse, table, every)

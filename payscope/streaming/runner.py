@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from payscope.operators.frames import time_span
 from payscope.operators.skew import shuffle_partitions
 from payscope.session import session_setting
-from payscope.sources.scratch import materialize
+from payscope.sources.scratch import cached
 from payscope.sources.warehouse import Warehouse
 
 MICRO_BATCH = "micro_batch"
@@ -60,9 +60,10 @@ def publish_aggregate(
         return start_stream(aggregate, publish, warehouse, table, every, output_mode="complete")
 
 
-def create_batched(warehouse: Warehouse, table: str, like: DataFrame) -> None:
+def create_batched(warehouse: Warehouse, table: str, columns: str) -> None:
     """Create a table with a partition for each micro-batch, unless it exists."""
-    warehouse.create(table, like.withColumn(MICRO_BATCH, F.lit(0)), partition_by=MICRO_BATCH)
+    layout = warehouse.spark.createDataFrame([], f"{columns}, {MICRO_BATCH} int")
+    warehouse.create(table, layout, partition_by=MICRO_BATCH)
 
 
 def before_batch(warehouse: Warehouse, table: str, batch_no: int) -> DataFrame:
@@ -78,10 +79,13 @@ def append_unseen(
     A row without that timestamp is always new. Only the key columns of the table are read, and
     only in the batch's span of time.
     """
-    if batch_no > 0:
-        rows, keys = materialize(rows), list(keys)
+    if batch_no == 0:
+        warehouse.put_partition(table, rows, MICRO_BATCH, batch_no)
+        return
+    with cached(rows):
         in_span = F.col(keys[0]).between(*time_span(rows, keys[0]))
         # Looking the batch up first lets Spark broadcast a small one and not shuffle the table.
-        seen = before_batch(warehouse, table, batch_no).where(in_span).join(rows, keys, "left_semi")
-        rows = rows.join(seen, keys, "left_anti").select(*rows.columns)
-    warehouse.put_partition(table, rows, MICRO_BATCH, batch_no)
+        earlier = before_batch(warehouse, table, batch_no).where(in_span)
+        seen = earlier.join(rows, list(keys), "left_semi")
+        unseen = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
+        warehouse.put_partition(table, unseen, MICRO_BATCH, batch_no)

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.operators.components import connected_components
-from payscope.operators.frames import join_on
+from payscope.operators.frames import FINGERPRINT, fingerprint, join_on, named
+from payscope.operators.skew import shuffle_partitions
 from payscope.sources.scratch import materialize
 from payscope.titles.counts import with_group_totals
 
-PATTERN = ("gap", "rest_hash", "rest_check")
-
-# The patterns of a text cost the square of its length, so longer titles are screened first.
+# The patterns of a text cost the square of its length, so long titles are cut into stretches.
 _LONG_TITLE = 64
+_STRETCH = 32
 
 
 def spelling_groups(titles: DataFrame, min_length: int = 5) -> DataFrame:
@@ -27,42 +27,52 @@ def spelling_groups(titles: DataFrame, min_length: int = 5) -> DataFrame:
     # Common titles get low numbers. Slips gather around them, so most groups form in one pass.
     by_frequency = titles.orderBy(F.desc("n_rows"), "job_title")
     numbered = materialize(by_frequency.withColumn("node", F.monotonically_increasing_id()))
-    linkable = _screened(numbered.where(F.length("job_title") >= min_length))
-    first_fitting = F.min("node").over(Window.partitionBy(*PATTERN)).alias("first_fitting")
-    links = with_gap_patterns(linkable, "job_title").select("node", first_fitting)
-    members = numbered.join(connected_components(links), "node", "left").select(
+    roots = connected_components(_links(numbered.where(F.length("job_title") >= min_length)))
+    members = numbered.join(roots, "node", "left").select(
         "job_title", "n_rows", F.coalesce("root", "node").alias("root")
     )
     return with_group_totals(members, "root").drop("root")
 
 
-def with_gap_patterns(rows: DataFrame, column: str) -> DataFrame:
-    """Each row once per pattern that its text fits: the gap's place and 128 bits of the rest."""
-    text, gap, rest = F.col(column), F.col("gap"), F.col("rest")
-    without_gap = F.overlay(text, F.lit(""), gap, F.lit(1))
+def with_gap_patterns(rows: DataFrame, column: str, *context: str) -> DataFrame:
+    """Each row once per pattern that its text fits, with a fingerprint of pattern and context."""
+    text = F.col(column)
+    without_gap = F.overlay(text, F.lit(""), F.col("gap"), F.lit(1))
     return (
         rows.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
         .withColumn("rest", F.explode(F.array(text, without_gap)))
-        .withColumns({"rest_hash": F.xxhash64(rest), "rest_check": F.xxhash64(gap, rest)})
-        .drop("rest")
+        .withColumns(fingerprint([*context, "gap", "rest"]))
+        .drop("gap", "rest")
     )
 
 
-def _screened(titles: DataFrame) -> DataFrame:
-    """Leave out long titles that cannot have a link.
+def _links(titles: DataFrame) -> DataFrame:
+    """A link from each title to the first title of every pattern that it fits."""
+    length, n_tasks = F.length("job_title"), shuffle_partitions(titles.sparkSession)
+    # Patterns multiply the rows, so the titles are dealt out to all tasks first.
+    short = titles.where(length <= _LONG_TITLE).repartition(n_tasks, "node")
+    long = titles.where(length >= _LONG_TITLE).repartition(n_tasks, "node")
+    of_short = with_gap_patterns(short, "job_title")
+    of_long = with_gap_patterns(_comparable_stretches(long), "stretch", *FINGERPRINT)
+    patterns = of_short.select("node", *FINGERPRINT).union(of_long.select("node", *FINGERPRINT))
+    first_fitting = F.min("node").over(Window.partitionBy(*FINGERPRINT))
+    return patterns.select("node", first_fitting.alias("first_fitting"))
+
 
-    One edit leaves the first or the last half of the shorter title intact. So a title without
-    a half in common with another of about its length has no neighbour.
+def _comparable_stretches(titles: DataFrame) -> DataFrame:
+    """Each `stretch` outside which a title equals another, with a fingerprint of that outside.
+
+    Titles one edit apart differ within a single stretch. Stretches are laid out by the length of
+    the shorter one, so every title is cut both for its own length and for one less.
     """
-    title, length = F.col("job_title"), F.length("job_title")
-    halves = [
-        F.xxhash64(shorter, F.lit(side), end(title, F.shiftright(shorter, 1)))
-        for shorter in (length - 1, length)
-        for side, end in enumerate((F.left, F.right))
-    ]
-    half = F.explode(F.array(*halves)).alias("half")
-    owned = titles.where(length >= _LONG_TITLE).select("node", half)
-    shared = owned.groupBy("half").count().where(F.col("count") > 1)
-    promising = join_on(owned, shared, ["half"], "left_semi")
-    long_titles = titles.where(length > _LONG_TITLE).join(promising, "node", "left_semi")
-    return titles.where(length <= _LONG_TITLE).unionByName(long_titles)
+    title, shorter, start = F.col("job_title"), F.col("shorter"), F.col("start")
+    n_after = F.greatest(shorter - start - _STRETCH, F.lit(0))
+    stretch = F.substr(title, start + 1, F.length(title) - start - n_after)
+    stretches = (
+        titles.withColumn("shorter", F.explode(F.array(F.length(title) - 1, F.length(title))))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), shorter, F.lit(_STRETCH))))
+        .withColumns({"before": F.left(title, start), "after": F.right(title, n_after)})
+        .select("node", stretch.alias("stretch"), *named(fingerprint(["before", "after"])))
+    )
+    shared = stretches.groupBy(*FINGERPRINT).count().where(F.col("count") > 1)
+    return join_on(stretches, shared, FINGERPRINT, "left_semi")

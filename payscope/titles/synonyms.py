@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from payscope.functions.money import to_cents
 from payscope.loads.cleaning import clean_columns, titled
 from payscope.operators.fences import Fence
-from payscope.operators.frames import join_on
+from payscope.operators.frames import FINGERPRINT, join_on
 from payscope.rates.current import FALLBACK_RATE, EuroRate
 from payscope.sources.scratch import materialize
 from payscope.titles.counts import with_group_totals
 from payscope.titles.glossary import GLOSSARY
-from payscope.titles.spelling import PATTERN, with_gap_patterns
+from payscope.titles.spelling import with_gap_patterns
 
 # A word is a slip for a word one edit away that is this many times as common.
 SLIP_RATIO = 10
@@ -122,7 +122,7 @@ def _slips(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
     candidate = F.when(F.length(word) >= _MIN_MENDED_LENGTH, F.struct(n, word))
     return (
         with_gap_patterns(counts, "word")
-        .withColumn("rival", F.max(candidate).over(Window.partitionBy(*PATTERN)))
+        .withColumn("rival", F.max(candidate).over(Window.partitionBy(*FINGERPRINT)))
         .where((F.col("rival.n") >= SLIP_RATIO * n) & ~word.isin(*glossary))
         .groupBy(word)
         .agg(F.max("rival")["word"].alias("meant"))
