@@ -58,7 +58,7 @@ def clean_columns(raw: DataFrame, *columns: str) -> DataFrame:
 
 def titled(raw: DataFrame) -> DataFrame:
     """The raw rows whose job title is not missing."""
-    return raw.where(~is_missing(F.col("job_title")))
+    return raw.where(~is_missing(F.col("job_title").cast("string")))
 
 
 def hot_groups(raw: DataFrame, keys: Sequence[str]) -> HotKeys:

@@ -11,7 +11,7 @@ from payscope.analyses.reports import full_report, write_report
 from payscope.loads.cleaning import main_load
 from payscope.quality.profile import profile_table, profile_text
 from payscope.quality.stages import nulls_by_stage
-from payscope.rates.current import euro_rate
+from payscope.rates.current import EuroRate, euro_rate
 from payscope.schemas import LOAD_FIELDS, SALARY_TABLE
 from payscope.session import run_together
 from payscope.sources.csv_files import CsvSource, open_csv
@@ -49,34 +49,52 @@ def run_etl(
     is analysed. Every table is replaced whole, so a stopped run is simply run again.
     """
     spark = warehouse.spark
-    chunks = open_csv(spark, source)
-    extracted = extract_records(chunks).select(*LOAD_FIELDS)
-    (records, measured), rate, _ = run_together(
+    records, rate = run_together(
         spark,
-        lambda: materialize_and_measure(extracted, n=F.count("*")),
+        lambda: _extract(source, warehouse, table),
         lambda: euro_rate(responses, rate_instant),
+    )
+    analyses, _ = run_together(
+        spark,
+        lambda: _load_and_analyse(records, rate, warehouse, table),
+        lambda: warehouse.replace(f"{table}_source_profile", profile_text(records)),
+    )
+    return analyses
+
+
+def _extract(source: CsvSource, warehouse: Warehouse, table: str) -> DataFrame:
+    """The records of the accepted files, parsed once and kept in the shared folder."""
+    chunks = open_csv(warehouse.spark, source)
+    extracted = extract_records(chunks).select(*LOAD_FIELDS)
+    (records, measured), _ = run_together(
+        warehouse.spark,
+        lambda: materialize_and_measure(extracted, n=F.count("*")),
         lambda: warehouse.replace(f"{table}_rejected_files", rejected_files(chunks)),
     )
     if not measured["n"] and judge_files(chunks).where(F.isnull("reason")).isEmpty():
         raise NoAcceptedFile(f"No file can be loaded; see {table}_rejected_files")
-    logger.info("Read %d records; the %s rate is %s", measured["n"], rate.source, rate.value)
+    logger.info("Read %d records", measured["n"])
+    return records
+
 
+def _load_and_analyse(
+    records: DataFrame, rate: EuroRate, warehouse: Warehouse, table: str
+) -> DataFrame:
+    spark, full_name = warehouse.spark, warehouse.full_name(table)
     load = main_load(records, rate=rate)
-    null_counts = nulls_by_stage(records, load.fences["salary_in_usd"])
-    salaries, _, _ = run_together(
+    salaries = warehouse.replace(table, load.rows, notes=rate.as_notes())
+    logger.info("Replaced %s at the %s rate %s", full_name, rate.source, rate.value)
+    fence = load.fences["salary_in_usd"]
+    analyses, _, _ = run_together(
         spark,
-        lambda: warehouse.replace(table, load.rows, notes=rate.as_notes()),
-        lambda: warehouse.replace(f"{table}_source_profile", profile_text(records)),
-        lambda: warehouse.replace(f"{table}_null_counts", null_counts),
+        lambda: _analyse(salaries, rate, warehouse, table),
+        lambda: warehouse.replace(f"{table}_null_counts", nulls_by_stage(records, fence)),
+        lambda: warehouse.replace(f"{table}_columns", profile_table(spark, full_name)),
     )
-    logger.info("Replaced %s", warehouse.full_name(table))
-
-    def analyse() -> DataFrame:
-        analyses = warehouse.replace(f"{table}_analyses", standard_analyses(salaries))
-        write_report(full_report(analyses, rate), warehouse, f"{table}_report")
-        return analyses
+    return analyses
 
-    def list_columns() -> None:
-        warehouse.replace(f"{table}_columns", profile_table(spark, warehouse.full_name(table)))
 
-    return run_together(spark, analyse, list_columns)[0]
+def _analyse(salaries: DataFrame, rate: EuroRate, warehouse: Warehouse, table: str) -> DataFrame:
+    analyses = warehouse.replace(f"{table}_analyses", standard_analyses(salaries))
+    write_report(full_report(analyses, rate), warehouse, f"{table}_report")
+    return analyses

@@ -79,7 +79,7 @@ def _rows_to_load(chunks: DataFrame, entries: DataFrame, rate: EuroRate) -> Data
     duplicates = entries.where(F.col("outcome") == "duplicate")
     records = extract_records(chunks.join(duplicates, "file_id", "left_anti"))
     rows = clean_columns(records, "file_id", "record_no", *LOAD_FIELDS)
-    large_files = hot_keys_by_size(entries, ["file_id"], "n_records")
+    large_files = hot_keys_by_size(entries, ["file_id"], F.col("n_records"))
     return (
         with_group_fence(rows, ["file_id"], "salary_in_usd", large_files)
         .where(F.col("in_fence") & F.col("job_title").isNotNull())

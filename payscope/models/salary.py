@@ -26,6 +26,10 @@ MIN_EXAMPLES_PER_FEATURE = 3
 ERROR_FACTOR = 3.0
 _ERROR_WEIGHT = 1e-6
 
+# For the first fit, pay is held within this factor of the typical pay, so that a few absurd amounts
+# cannot make everything else look like an error.
+_FIRST_FIT_FACTOR = 30.0
+
 _RIDGE = 1e-4
 _MAX_LOG_PAY = 700.0
 
@@ -38,19 +42,20 @@ def reported_pay() -> Column:
 
 def train_salary_model(raw: DataFrame) -> PipelineModel | None:
     """Learn from the raw rows that report their pay; None if there are none."""
-    examples, measured = materialize_and_measure(_examples(raw), n=F.count("*"))
-    if not measured["n"]:
+    median = F.percentile_approx("label", 0.5)
+    examples, measured = materialize_and_measure(_examples(raw), typical=F.round(median))
+    if measured["typical"] is None:
         return None
     encoder = token_encoder(examples, MAX_FEATURES, MIN_EXAMPLES_PER_FEATURE)
     with cached(encoder.transform(examples).drop("tokens")) as encoded:
-        return PipelineModel([encoder, _fit_without_errors(encoded)])
+        return PipelineModel([encoder, _fit_without_errors(encoded, measured["typical"])])
 
 
 def predict_salaries(raw: DataFrame, model: PipelineModel | None) -> DataFrame:
     """The raw rows with `predicted_usd`: finite and above zero, unless there is no model."""
     if model is None:
         return raw.withColumn("predicted_usd", F.lit(None).cast("double"))
-    log_pay = F.greatest(F.least("prediction", F.lit(_MAX_LOG_PAY)), F.lit(-_MAX_LOG_PAY))
+    log_pay = _within(F.col("prediction"), 0, _MAX_LOG_PAY)
     scored = model.transform(raw.withColumn("tokens", _tokens(raw)))
     return scored.select(*raw.columns, F.exp(log_pay).alias("predicted_usd"))
 
@@ -70,14 +75,20 @@ def _examples(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fit_without_errors(encoded: DataFrame) -> LinearRegressionModel:
+def _fit_without_errors(encoded: DataFrame, typical_log_pay: float) -> LinearRegressionModel:
     regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    held_in = _within(F.col("label"), typical_log_pay, math.log(_FIRST_FIT_FACTOR))
+    first_fit = regression.fit(encoded.withColumn("label", held_in))
     is_error = F.abs(F.col("prediction") - F.col("label")) > math.log(ERROR_FACTOR)
     weight = F.col("weight") * F.when(is_error, _ERROR_WEIGHT).otherwise(1)
-    judged = regression.fit(encoded).transform(encoded).withColumn("weight", weight)
+    judged = first_fit.transform(encoded).withColumn("weight", weight)
     return regression.fit(judged.drop("prediction"))
 
 
+def _within(value: Column, centre: float, reach: float) -> Column:
+    return F.greatest(F.least(value, F.lit(centre + reach)), F.lit(centre - reach))
+
+
 def _categorical_fields(raw: DataFrame) -> list[str]:
     other_fields = [field for field in SOURCE_FIELDS if field not in ("job_title", *AMOUNT_FIELDS)]
     return [field for field in other_fields if field in raw.columns]

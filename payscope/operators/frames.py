@@ -58,8 +58,8 @@ def aggregate_to_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """`withColumns` for costly expressions that later filters refer to.
 
-    Spark pushes a filter below a projection by copying the expression into it, once per
-    reference. It does not copy one that depends on the task, as this ever-true condition does.
+    Spark pushes a filter below a projection by copying the expression into it, once for each
+    use. It does not copy one that depends on the task, as this ever-true condition does.
     Filters that should reach the scan must therefore come first.
     """
     always = F.spark_partition_id() >= 0

@@ -91,13 +91,19 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     return materialize(counts)
 
 
+def varied_groups(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The groups of `value_counts` that have too many different values for one task."""
+    return find_hot_keys(counts, keys, max_share=1)
+
+
 def counted_percentiles(
     counts: DataFrame,
     keys: Sequence[str],
     fractions: Mapping[str, float],
-    hot: HotKeys | None = None,
+    varied: HotKeys | None = None,
 ) -> DataFrame:
-    """`group_percentiles` from `value_counts`; `hot` names groups with many different values."""
+    """`group_percentiles` from `value_counts`."""
+    varied = varied_groups(counts, keys) if varied is None else varied
     value = F.col("value")
     n = F.when(value.isNotNull(), F.col("n")).otherwise(0)
     scans = {"n_through": running_sum(n), "n_all": whole_group(F.sum, n)}
@@ -109,7 +115,7 @@ def counted_percentiles(
         return _interpolate(low, high, F.max(position))
 
     return (
-        with_scans(counts, keys, ["value"], scans, hot)
+        with_scans(counts, keys, ["value"], scans, varied)
         .groupBy(*keys)
         .agg(
             F.sum(n).alias("n_values"),

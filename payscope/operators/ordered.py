@@ -17,6 +17,7 @@ from payscope.operators.skew import HotKeys, find_hot_keys, max_group_rows, shuf
 from payscope.sources.scratch import materialize
 
 _SLICES_PER_TASK = 4
+_MIN_SLICES = 16
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -123,7 +124,8 @@ def with_scans(
     if not hot:
         return ordinary
     n_needed = math.ceil(sum(hot.sizes.values()) / max_group_rows(spark))
-    sliced = hot_rows.repartitionByRange(min(n_needed, n_tasks) * _SLICES_PER_TASK, *keys, *order)
+    n_slices = max(_MIN_SLICES, min(n_needed, n_tasks) * _SLICES_PER_TASK)
+    sliced = hot_rows.repartitionByRange(n_slices, *keys, *order)
     return ordinary.unionByName(_scan_slices(sliced, keys, order, scans))
 
 

@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task.
 
+A group is hot if it has more than `max_group_rows` rows, or more than a fifth of all rows.
 Operators handle ordinary groups with one plain shuffle and send hot groups down a route that
 spreads them over many tasks. Both routes are exact, so the choice never changes a result.
 """
@@ -7,16 +8,19 @@ spreads them over many tasks. Both routes are exact, so the choice never changes
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.payscope.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 400_000
+MAX_GROUP_SHARE = 0.2
 MAX_HOT_KEYS = 50_000
 
-# A group at the limit puts this many rows into the sample, so that one of twice the size is
-# overlooked less than once in 10^14 times.
-_SAMPLED_AT_LIMIT = 100
+# A group below this part of the limit is not worth splitting, whatever its share.
+_NEGLIGIBLE = 0.04
+
+# A group at the limit puts this many rows into the sample, which gives its size to about 4%.
+_SAMPLED_AT_LIMIT = 600
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -78,27 +82,36 @@ def find_hot_keys(
     rows: DataFrame,
     keys: Sequence[str],
     max_keys: int = MAX_HOT_KEYS,
+    max_share: float = MAX_GROUP_SHARE,
     prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
 ) -> HotKeys:
-    """The groups with more than `max_group_rows` rows, sized from a thin random sample.
+    """The hot groups, sized from a thin random sample.
 
     `prepare` brings the keys of the sample into the form in which the rows will be grouped.
     """
     fraction = min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(rows.sparkSession))
     sample = prepare(rows.select(*keys).sample(fraction, seed=0))
-    sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / fraction).alias("_size"))
-    return hot_keys_by_size(sizes, keys, "_size", max_keys)
+    return hot_keys_by_size(sample, keys, F.lit(1 / fraction), max_keys, max_share)
 
 
 def hot_keys_by_size(
-    groups: DataFrame, keys: Sequence[str], size: str, max_keys: int = MAX_HOT_KEYS
+    rows: DataFrame,
+    keys: Sequence[str],
+    size: Column,
+    max_keys: int = MAX_HOT_KEYS,
+    max_share: float = MAX_GROUP_SHARE,
 ) -> HotKeys:
-    """The hot groups, from a frame with one row per group and its size."""
-    largest = (
-        groups.where(F.col(size) > max_group_rows(groups.sparkSession))
-        .select(F.xxhash64(*keys), size)
-        .orderBy(F.desc(size))
-        .limit(max_keys)
+    """The hot groups, from rows that each stand for `size` rows of their group."""
+    limit = max_group_rows(rows.sparkSession)
+    largest = dict(
+        rows.withColumn("_key_hash", F.xxhash64(*keys))
+        .rollup("_key_hash")
+        .agg(F.ceil(F.sum(size)).alias("_size"))
+        .where(F.col("_size") > limit * _NEGLIGIBLE)
+        .orderBy(F.desc("_size"))
+        .limit(max_keys + 1)
         .collect()
     )
-    return HotKeys(tuple(keys), dict(largest), complete=len(largest) < max_keys)
+    most_allowed = min(limit, max_share * largest.pop(None, 0))
+    sizes = {key_hash: n for key_hash, n in largest.items() if n > most_allowed}
+    return HotKeys(tuple(keys), sizes, complete=len(sizes) < max_keys)

@@ -10,6 +10,10 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 
+# DuckDB's interpolation and round() can move a large double off its value, which would put a group
+# of equal salaries outside its own fence. Hence the clamping, and the rounding by printf.
+_P05, _P95 = (f"least(greatest(quantile_cont(?, {p}), min(?)), max(?))" for p in (0.05, 0.95))
+
 _MACROS = {
     "written": (
         "CASE WHEN ? NOT IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', "
@@ -26,8 +30,8 @@ _MACROS = {
         r"[\t-\r ]*', 'i') AND isfinite(TRY_CAST(? AS DOUBLE)) THEN TRY_CAST(? AS DOUBLE) END"
     ),
     "year": "CASE WHEN ? = floor(?) THEN TRY_CAST(? AS BIGINT) END",
-    "lower_bound": "round(2.5 * quantile_cont(?, 0.05) - 1.5 * quantile_cont(?, 0.95), 6)",
-    "upper_bound": "round(2.5 * quantile_cont(?, 0.95) - 1.5 * quantile_cont(?, 0.05), 6)",
+    "lower_bound": f"printf('%.6f', {_P05} - 1.5 * ({_P95} - {_P05}))::DOUBLE",
+    "upper_bound": f"printf('%.6f', {_P95} + 1.5 * ({_P95} - {_P05}))::DOUBLE",
     "exact_mean": (
         "CAST(sum(CAST(? * 1000000000::HUGEINT AS HUGEINT)) // count(?) AS DECIMAL(28, 0)) "
         "* 0.000000001"

@@ -1,5 +1,5 @@
 WITH placed AS (
-    SELECT epoch_us(received_at) // 21600000000 - unnest([0, 1, 2, 3]) AS slot,
+    SELECT floor(epoch_us(received_at) / 21600000000) - unnest([0, 1, 2, 3]) AS slot,
            job_title IS NULL OR experience_level IS NULL OR salary_in_usd IS NULL AS incomplete,
            (salary_in_usd > 0) IS NOT TRUE AS unpaid
     FROM $typed_rows

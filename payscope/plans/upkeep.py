@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.loads import corrections, declared, replace, revaluation, summary
-from payscope.plans.defaults import LOAD_NAME, RATE_INSTANT
+from payscope.plans.defaults import RATE_INSTANT
+from payscope.quality.deliveries import load_name
 from payscope.rates.current import euro_rate
 from payscope.session import run_together
 from payscope.sources.csv_files import open_csv
@@ -83,15 +84,20 @@ def replace_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_summary_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, load_id: str = LOAD_NAME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Bring `title_summary` up to date with a new load, without reading the old rows again."""
     warehouse, table = warehouse or Warehouse.trial(spark), "title_summary"
     stored = read_input(spark, data_dir, "stored_salaries")
-    _, (new_rows, _) = run_together(
+    raw = read_input(spark, data_dir, "salary_rows")
+    _, (new_rows, _), name = run_together(
         spark,
         lambda: summary.start_summary(stored, warehouse, table),
-        lambda: declared.fit_declared_types(read_input(spark, data_dir, "salary_rows")),
+        lambda: declared.fit_declared_types(raw),
+        lambda: load_id or load_name(raw),
     )
-    summary.add_to_summary(new_rows, load_id, warehouse, table)
+    summary.add_to_summary(new_rows, name, warehouse, table)
     return summary.summary_figures(warehouse.read(table))

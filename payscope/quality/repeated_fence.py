@@ -4,19 +4,21 @@ Large outliers widen a fence and so hide smaller ones. An ordinary title is sett
 task, on its sorted salaries. Hot titles take one distributed pass for each repetition.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.numbers import is_finite
 from payscope.loads.cleaning import clean_columns, hot_groups, titled
 from payscope.operators.fences import FENCE_PERCENTILES, fence_bounds
-from payscope.operators.frames import join_on, named, record, union_all
+from payscope.operators.frames import join_on, record, union_all
 from payscope.operators.group_percentiles import (
     counted_percentiles,
     sorted_percentile,
     value_counts,
+    varied_groups,
 )
-from payscope.operators.skew import find_hot_keys
 from payscope.sources.scratch import materialize_and_measure
 
 _KEYS = ["job_title"]
@@ -34,69 +36,70 @@ def settle_fences(raw: DataFrame) -> DataFrame:
 
 
 def _settle_sorted(rows: DataFrame) -> DataFrame:
-    """What is left of a title is always a stretch of its sorted salaries: `n` from `start`."""
-    in_order, final = F.col("in_order"), F.col("final")
-
-    def remaining(state: Column) -> Column:
-        return F.slice(in_order, state["start"] + 1, state["n"])
-
-    def bounds(state: Column) -> dict[str, Column]:
-        percentiles = [
-            sorted_percentile(in_order, state["n"], fraction, state["start"])
-            for fraction in FENCE_PERCENTILES.values()
-        ]
-        return fence_bounds(*percentiles)
-
-    def tally(seen: Column, salary: Column) -> Column:
-        return record(
-            n_below=seen["n_below"] + F.when(salary >= seen["lower_bound"], 0).otherwise(1),
-            n_above=seen["n_above"] + F.when(salary > seen["upper_bound"], 1).otherwise(0),
-            **{name: seen[name] for name in _BOUNDS},
-        )
-
-    def fence_once(state: Column, _: Column) -> Column:
-        def narrowed(seen: Column) -> Column:
-            n_dropped = seen["n_below"] + seen["n_above"]
-            return record(
-                start=state["start"] + seen["n_below"],
-                n=state["n"] - n_dropped,
-                n_rounds=state["n_rounds"] + (n_dropped > 0).cast("int"),
-                settled=n_dropped == 0,
-            )
-
-        nothing_seen = record(n_below=0, n_above=0, **bounds(state))
-        fenced = F.aggregate(remaining(state), nothing_seen, tally, narrowed)
-        return F.when(state["settled"], state).otherwise(fenced)
-
-    # A fence that does not settle drops a salary, so one repetition per salary is always enough.
-    everything = record(start=0, n=F.size(in_order), n_rounds=0, settled=False)
-    total = F.aggregate(remaining(final), F.lit(0.0), lambda so_far, salary: so_far + salary)
+    final = F.col("final")
+    at_first = _fenced(record(start=0, n=F.size("in_order")), n_rounds=F.lit(0))
+    total = F.aggregate(_salaries_in(final), F.lit(0.0), lambda so_far, salary: so_far + salary)
     return (
         rows.groupBy(*_KEYS)
         .agg(F.sort_array(F.collect_list("salary_in_usd")).alias("in_order"))
-        .withColumn("final", F.aggregate(in_order, everything, fence_once))
+        # An unstable fence drops a salary, so one repetition for each salary is always enough.
+        .withColumn("final", F.aggregate("in_order", at_first, _drop_outliers))
         .select(
             *_KEYS,
-            F.size(in_order).cast("bigint").alias("n_start"),
-            final["n_rounds"].alias("n_rounds"),
+            F.size("in_order").cast("bigint").alias("n_start"),
+            "final.n_rounds",
             final["n"].cast("bigint").alias("n_kept"),
             F.try_divide(total, final["n"]).alias("avg_usd"),
-            *named(bounds(final)),
+            *[f"final.{name}" for name in _BOUNDS],
         )
     )
 
 
+def _salaries_in(stretch: Column) -> Column:
+    return F.slice("in_order", stretch["start"] + 1, stretch["n"])
+
+
+def _fenced(stretch: Column, n_rounds: Column) -> Column:
+    """A title's state: the stretch of its sorted salaries that is left, and that stretch's fence.
+
+    Spark copies the state at every repetition, so it must not hold the salaries themselves.
+    """
+    start, n = stretch["start"], stretch["n"]
+    ends = [sorted_percentile(F.col("in_order"), n, p, start) for p in FENCE_PERCENTILES.values()]
+    counts = {"start": start, "n": n, "n_rounds": n_rounds}
+    return _using(F.array(*ends), lambda end: record(**counts, **fence_bounds(end[0], end[1])))
+
+
+def _drop_outliers(state: Column, _: Column) -> Column:
+    """The state after its fence is applied; the same state if that drops nothing."""
+
+    def inside(salary: Column) -> Column:
+        return salary.between(state["lower_bound"], state["upper_bound"])
+
+    start, n, left = state["start"], state["n"], _salaries_in(state)
+    ends_inside = inside(F.get("in_order", start)) & inside(F.get("in_order", start + n - 1))
+    n_below = F.size(F.filter(left, lambda salary: salary < state["lower_bound"]))
+    survivors = record(start=start + n_below, n=F.size(F.filter(left, inside)))
+    after = _using(survivors, lambda kept: _fenced(kept, state["n_rounds"] + 1))
+    return F.when((n == 0) | ends_inside, state).otherwise(after)
+
+
+def _using(value: Column, formula: Callable[[Column], Column]) -> Column:
+    """`formula(value)`, with the value computed once however often the formula uses it."""
+    return F.transform(F.array(value), formula)[0]
+
+
 def _settle_in_passes(rows: DataFrame) -> DataFrame:
     """Each pass fences what is left of the titles that the pass before still changed."""
     counts = remaining = value_counts(rows, _KEYS, "salary_in_usd")
-    hot = find_hot_keys(counts, _KEYS)
+    varied = varied_groups(counts, _KEYS)
     lower, upper, stable = F.col("lower_bound"), F.col("upper_bound"), F.col("stable")
     least, greatest, value = F.col("least"), F.col("greatest"), F.col("value")
     fractions = {"least": 0.0, **FENCE_PERCENTILES, "greatest": 1.0}
     passes, n_unstable = [], None
     while n_unstable != 0:
         fences, measured = materialize_and_measure(
-            counted_percentiles(remaining, _KEYS, fractions, hot)
+            counted_percentiles(remaining, _KEYS, fractions, varied)
             .withColumns(fence_bounds(F.col("p05"), F.col("p95")))
             .withColumn("stable", ((least >= lower) & (greatest <= upper)).eqNullSafe(True)),
             n_unstable=F.count_if(~stable),

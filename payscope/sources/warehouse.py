@@ -91,7 +91,7 @@ class Warehouse:
         }
 
     def unused_folders(self, table: str) -> list[str]:
-        """The table's folders that hold replaced or unfinished content, for a retention job."""
+        """The table's folders with replaced or unfinished content; ask while no job writes it."""
         files = self.read(table).inputFiles() if self.exists(table) else []
         in_use = {name for file in files for name in file.split("/")}
         versions = Folder(self.spark, self.folder(table)).entries()

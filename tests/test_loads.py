@@ -26,7 +26,7 @@ from tests.helpers import (
     report_text,
     stopped_at,
 )
-from tests.made_up import NOON, arrow_table, minutes
+from tests.made_up import NOON, arrow_table, minutes, write_tables
 
 LEDGER_COLUMNS = ["file_id", "outcome", "duplicate_of", "n_records", "n_loaded", "total_eur"]
 SMALL_FILE = "job_title,salary_in_usd,experience_level,work_setting\n Dev ,100,Mid,Remote\n"
@@ -136,6 +136,15 @@ def test_an_append_happens_once_and_rewrites_nothing(spark, odd_dir, warehouse):
     assert ids.distinct().count() == ids.count() > len(expected)
 
 
+def test_an_unnamed_load_is_told_apart_by_its_rows(spark, warehouse, tmp_path_factory):
+    def append(*row_ids: int) -> int:
+        rows = [{"row_id": i, "job_title": "dev", "salary_in_usd": "100"} for i in row_ids]
+        data_dir = write_tables(tmp_path_factory.mktemp("delivery"), {"salary_rows": rows})
+        return loads.salary_load_append(spark, data_dir, warehouse).count()
+
+    assert [append(1, 2), append(2, 1), append(3, 4)] == [2, 2, 4]
+
+
 def ledger_by_hand(delivered: list[dict]) -> list[tuple]:
     ledger, originals = [], {}
     for file in sorted(delivered, key=lambda file: (file["arrived_at"], file["file_id"])):

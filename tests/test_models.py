@@ -149,6 +149,14 @@ def test_a_later_load_is_scored_without_training(spark, odd_dir, warehouse, tmp_
     assert job(spark, later_dir, warehouse, train=False).first()[-1] is not None
 
 
+def test_absurd_amounts_do_not_spoil_the_model(spark):
+    posts = [("junior", "50000"), ("senior", "100000")] * 10
+    posts += [("junior", "1e150"), ("senior", "1e-300"), ("senior", "8333")]
+    raw = frame(spark, "salary_rows", [{"job_title": t, "salary_in_usd": usd} for t, usd in posts])
+    predicted = predict_salaries(raw, train_salary_model(raw)).select("job_title", "predicted_usd")
+    assert dict(predicted.collect()) == pytest.approx({"junior": 5e4, "senior": 1e5}, rel=0.01)
+
+
 def test_one_example_is_enough_to_learn_from(spark):
     example = {"job_title": " ", "job_category": "Only", "salary_in_usd": "500"}
     raw, unseen = (frame(spark, "salary_rows", [row]) for row in (example, {"job_title": "new"}))

@@ -78,10 +78,11 @@ def test_all_groups_count_as_hot_when_too_many_are(spark):
     assert_same_rows(found, [("a", 2, 1.5, 1.5), ("b", 20, 3.0, 3.0), ("c", 30, 5.0, 5.0)])
 
 
-def test_a_key_with_a_third_of_the_rows_is_found(spark):
-    rows = spark.range(1_500_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+@pytest.mark.parametrize("third", [30_000, 500_000])
+def test_a_key_with_a_third_of_the_rows_is_found(spark, third):
+    rows = spark.range(3 * third).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     ordinary, hot = find_hot_keys(rows, ["key"]).split(rows)
-    assert (ordinary.count(), hot.count()) == (1_000_000, 500_000)
+    assert (ordinary.count(), hot.count()) == (2 * third, third)
 
 
 def test_equally_large_groups_hold_up_no_stage():
@@ -92,6 +93,7 @@ def test_equally_large_groups_hold_up_no_stage():
 FENCE_CASES = {
     "plain": [float(i) for i in range(101)] + [500.0, math.inf],
     "single": [7.0],
+    "equal and huge": [999_999_999_999.0] * 5,
     "no bounds": [1.0, 2.0, math.inf],
     "none": [],
 }
@@ -108,6 +110,7 @@ def test_a_fence_keeps_nothing_without_finite_bounds(spark, name):
 def test_each_group_has_its_own_fence(spark, either_route):
     fenced = with_group_fence(grouped(spark, FENCE_CASES), ["key"], "amount")
     expected = [("single", 7.0), *[("plain", float(i)) for i in range(101)]]
+    expected += [("equal and huge", 999_999_999_999.0)] * 5
     assert_same_rows(fenced.where("in_fence").select("key", "amount"), expected)
 
 

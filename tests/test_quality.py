@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -50,6 +51,13 @@ def test_outliers_hidden_by_larger_ones_go_in_turn(spark, either_route):
     assert_same_rows(settle_fences(frame(spark, "salary_rows", raw)), expected)
 
 
+def test_large_ordinary_titles_settle_in_linear_time(spark):
+    raw = spark.range(800_000).selectExpr("id % 8 AS job_title", "id AS salary_in_usd")
+    started = time.monotonic()
+    assert [title.n_kept for title in settle_fences(raw).collect()] == [100_000] * 8
+    assert time.monotonic() - started < 90
+
+
 def test_pay_is_recovered_only_where_it_has_one_reading(spark):
     # The damaged amounts are made up for the test.
     written = ["$85,000", "85_000 USD", "85.5k", "85,00", "80000-90000", None, "100"]
