@@ -19,7 +19,7 @@ from payscope.rates.current import FALLBACK_RATE, EuroRate
 from payscope.schemas import LOAD_FIELDS
 from payscope.sources.csv_files import FILE_COLUMNS, CsvSource, open_csv
 from payscope.sources.csv_records import LOAD_LAYOUT, extract_records
-from payscope.sources.scratch import materialize_and_measure
+from payscope.sources.scratch import materialize, materialize_and_measure
 from payscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -80,6 +80,9 @@ def _rows_to_load(chunks: DataFrame, entries: DataFrame, rate: EuroRate) -> Data
     records = extract_records(chunks.join(duplicates, "file_id", "left_anti"))
     rows = clean_columns(records, "file_id", "record_no", *LOAD_FIELDS)
     large_files = hot_keys_by_size(entries, ["file_id"], F.col("n_records"))
+    if large_files:
+        # Their fences take several passes, which should not each parse all files.
+        rows = materialize(rows)
     return (
         with_group_fence(rows, ["file_id"], "salary_in_usd", large_files)
         .where(F.col("in_fence") & F.col("job_title").isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from payscope.functions import csv_text
 from payscope.operators.frames import named, require_columns, time_span, union_all
+from payscope.operators.skew import MAX_GROUP_SHARE, shuffle_partitions
 from payscope.sources.csv_blocks import read_in_blocks
 from payscope.sources.inputs import escape_pattern
 from payscope.sources.scratch import materialize
@@ -24,6 +25,9 @@ from payscope.sources.scratch import materialize
 WHOLE_FILE_BYTES = 64 * 2**20
 FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
 
+_NEGLIGIBLE_BYTES = 2**20
+_CHUNK_RECORDS = 2_000
+
 CsvSource = DataFrame | str
 
 
@@ -35,11 +39,11 @@ def open_csv(
 ) -> DataFrame:
     """The chunks of a table of file texts, or of a file or folder. An absent path is an error.
 
-    Files whose `file_id` is in `skip` are left out unparsed. In a folder, `file_id` is a hash of
-    the path, and files above `whole_file_bytes` are read by many tasks at once.
+    Files whose `file_id` is in `skip` are left out unparsed, and those above `whole_file_bytes`
+    are shared by many tasks. In a folder, `file_id` is a hash of the path.
     """
     if isinstance(source, DataFrame):
-        return parse_texts(_without(source, skip))
+        return _parse_table(_without(source, skip), whole_file_bytes)
     files = _binary_files(spark, str(source))
     wanted, is_large = _without(files, skip), F.col("length") > whole_file_bytes
     if skip is not None:
@@ -65,6 +69,25 @@ def parse_texts(files: DataFrame) -> DataFrame:
     ).withColumn("header", F.when(readable, _header_names(records)))
 
 
+def _parse_table(files: DataFrame, whole_file_bytes: int) -> DataFrame:
+    """`parse_texts`, but a text that is large or a large share of all is cut into many chunks."""
+    require_columns(files, ["csv_text"])
+    size = F.zeroifnull(F.octet_length("csv_text"))
+    largest, total = files.agg(F.max(size), F.sum(size)).first()
+    limit = min(whole_file_bytes, max(_NEGLIGIBLE_BYTES, MAX_GROUP_SHARE * (total or 0)))
+    if not total or largest <= limit:
+        return parse_texts(files)
+    last_record_no = F.greatest(F.size("records") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last_record_no, F.lit(_CHUNK_RECORDS))
+    runs = (
+        parse_texts(files.where(size > limit))
+        .withColumn("first_record_no", F.explode(starts))
+        .withColumn("records", F.slice("records", F.col("first_record_no") + 1, _CHUNK_RECORDS))
+        .repartition(shuffle_partitions(files.sparkSession))
+    )
+    return union_all(parse_texts(files.where(size <= limit)), materialize(runs))
+
+
 def _parse_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Chunks of files read in blocks. Their digest covers the size and the numbered records."""
     files = _binary_files(spark, paths).select(*FILE_COLUMNS, "length")

@@ -76,6 +76,18 @@ def test_file_check_counts_short_and_long_records(spark, data_dir):
     assert_same_rows(files.csv_file_check(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [2**30, 0], ids=["by share", "by size"])
+def test_a_large_text_is_shared_by_many_tasks(spark, odd_tables, whole_file_bytes):
+    text = HEADER + "".join(f'\n"chief,\nno. {i}",{i},senior,Remote' for i in range(40_000))
+    delivered = [*odd_tables["salary_files"], {"file_id": -1, "csv_text": text}]
+    delivered.append({"file_id": -2, "csv_text": text + ',"cut off'})
+    chunks = open_csv(spark, frame(spark, "salary_files", delivered), None, whole_file_bytes)
+    assert_same_rows(check_files(chunks), map(check_by_hand, delivered))
+    records = extract_records(chunks)
+    assert_same_rows(records, [record.values() for record in by_hand.all_csv_records(delivered)])
+    assert records.where("file_id = -1").select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("whole_file_bytes", [2**20, 0], ids=["whole", "in blocks"])
 def test_a_folder_reads_like_the_table(spark, odd_tables, tmp_path, whole_file_bytes):
     texts = {
