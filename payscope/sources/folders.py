@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,13 @@ class NewFolder(Folder):
         super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._path)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder and return its location."""
+        path = self._path.suffix(f"/{name}")
+        with closing(self._file_system.create(path)) as stream:
+            stream.write(content)
+        return path.toString()
+
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         self._file_system.delete(self._path, True)
