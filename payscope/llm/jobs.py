@@ -12,6 +12,7 @@ from payscope.llm.quality_rules import BASE_RULES, apply_rules
 from payscope.llm.secret_scan import KNOWN_FORMS, find_secrets
 from payscope.llm.sentence_pieces import round_trip
 from payscope.llm.substring_dedup import remove_repeated_windows
+from payscope.llm.suffix_dedup import remove_repeated_bytes
 from payscope.llm.token_counts import count_tokens
 from payscope.sources.inputs import read_input
 
@@ -107,6 +108,17 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, (too_short | repetitive).alias("base_failed"), "kept")
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str, window: int = 100) -> DataFrame:
+    """What is left of each document without the byte strings that occurred before."""
+    return remove_repeated_bytes(read_documents(spark, data_dir), window).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def embedding_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
     """The links of each vector within its label, and its class of near duplicates."""
     return near_duplicate_vectors(read_input(spark, data_dir, "embeddings"), threshold)
