@@ -113,7 +113,7 @@ def estimate_rule(rule: Rule, sample: Sequence[bytes]) -> RuleEstimate:
 
 def cascade_order(estimates: Sequence[RuleEstimate]) -> list[Rule]:
     """Next comes the rule that rejects most per second, of what the earlier ones let through."""
-    waiting, order, gone = sorted(estimates, key=lambda estimate: estimate.seconds), [], set()
+    waiting, order, gone = list(estimates), [], set()
     while waiting:
         best = max(waiting, key=lambda estimate: len(estimate.rejected - gone) / estimate.seconds)
         waiting.remove(best)

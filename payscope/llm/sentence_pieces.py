@@ -68,8 +68,8 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._reader = reader = sentencepiece.SentencePieceProcessor(model_proto=model)
-        kinds = _types_of(model, _PIECE_FIELD)
-        (algorithm,) = _types_of(model, _TRAINER_FIELD) or [_UNIGRAM]
+        kinds = list(map(_type_in, _messages(model, _PIECE_FIELD)))
+        algorithm = _type_in(b"".join(_messages(model, _TRAINER_FIELD)))
         if algorithm > _BYTE_PAIR or not {*kinds} <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
             raise ValueError("Only unigram and byte-pair models without custom pieces can be used")
         self._ids = {reader.id_to_piece(i): i for i, kind in enumerate(kinds) if kind == _NORMAL}
@@ -89,9 +89,9 @@ class PieceCodec:
         surfaces |= {i: bytes([byte]) for byte, i in self._byte_ids.items()}
         surfaces[reader.unk_id()] = reader.decode([reader.unk_id()]).encode()
         self._surfaces = pa.array([surfaces.get(i, b"") for i in range(len(kinds))], pa.binary())
-        self._hides_space = np.zeros(len(kinds), bool)
-        if reader.normalize("a").startswith(SPACE_MARK):
-            self._hides_space[[i for p, i in self._ids.items() if p[0] == SPACE_MARK]] = True
+        self._adds_space = reader.normalize("a").startswith(SPACE_MARK)
+        self._trims = reader.normalize(" ") == ""
+        self._spaced = {i: piece for piece, i in self._ids.items() if piece[0] == SPACE_MARK}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -103,12 +103,20 @@ class PieceCodec:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._reader.unk_id())
         data, piece_offsets = joined_bytes(self._surfaces.take(ids))
-        offsets = piece_offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
-        first_visible = np.searchsorted(piece_offsets, offsets[:-1], side="right") - 1
-        return [
-            _as_text(raw[1:] if raw and self._hides_space[ids[first]] else raw)
-            for raw, first in zip(python_values(split_bytes(data, offsets)), first_visible)
-        ]
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        joined = python_values(split_bytes(data, piece_offsets[offsets]))
+        n_hidden = map(self._n_hidden_spaces, np.split(ids, offsets[1:-1]))
+        return [_as_text(raw[n:]) for raw, n in zip(joined, n_hidden)]
+
+    def _n_hidden_spaces(self, ids: np.ndarray) -> int:
+        """A text loses the space that its model put first; a trimming model goes on while blank."""
+        n_hidden = 0
+        for i in map(int, ids if self._adds_space or self._trims else ()):
+            n_hidden += i in self._spaced
+            still_blank = self._trims and self._spaced.get(i) == SPACE_MARK
+            if not (still_blank or self._reader.is_control(i)):
+                break
+        return n_hidden
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
         normalized = map(self._reader.normalize, python_values(texts))
@@ -138,10 +146,13 @@ def _as_text(raw: bytes) -> str:
         return re.sub("[\udc80-\udcff]", "\ufffd", raw.decode(errors="surrogateescape"))
 
 
-def _types_of(model: bytes, field: int) -> list[int]:
-    """The type named in each of the model's messages of one field; the default is the first."""
-    messages = (value for number, value in _fields(model) if number == field)
-    return [dict(_fields(message)).get(_TYPE_FIELD, 1) for message in messages]
+def _messages(model: bytes, field: int) -> list[bytes]:
+    return [value for number, value in _fields(model) if number == field]
+
+
+def _type_in(message: bytes) -> int:
+    """The kind of a piece, or the algorithm of a model. Both are 1 unless the message says."""
+    return dict(_fields(message)).get(_TYPE_FIELD, 1)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

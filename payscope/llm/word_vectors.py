@@ -21,7 +21,7 @@ from payscope.llm.tasks import chunk_slices, map_batches
 from payscope.llm.words import Words, hash_pairs, split_words
 
 HALF = 32
-N_POOLED = 4 * HALF + 2
+N_POOLED = 6 * HALF + 1
 
 _NON_ZEROS = 2
 _TABLE_BLOCKS = 256
@@ -56,24 +56,24 @@ def context_table(docs: DataFrame, n_rows: int = 2**16) -> np.ndarray:
 
 
 def pooled_vectors(texts: pa.Array, contexts: np.ndarray) -> np.ndarray:
-    """For each text: the mean and the spread of its word vectors, how alike neighbouring ones
-    are, and the logarithm of their number. A text without words gives zeros.
+    """For each text: the mean and the spread of its word vectors, their mean change from word to
+    word, and the logarithm of their number. A text without words gives zeros.
     """
     words = split_words(texts)
     rows = hash_pairs(words.distinct)[0] % np.uint64(len(contexts))
     vectors = np.hstack([contexts[rows], _spelling_vectors(words.distinct)])
-    sums, squares = np.zeros((2, len(texts), 2 * HALF))
-    likeness = np.zeros((len(texts), 1))
+    sums, squares, changes = np.zeros((3, len(texts), 2 * HALF))
     for text, (start, end) in enumerate(pairwise(words.offsets.tolist())):
         for first in range(start, end, _WORDS_AT_ONCE):
             stretch = vectors.take(words.codes[first : min(first + _WORDS_AT_ONCE + 1, end)], 0)
             own = stretch[:_WORDS_AT_ONCE]
             sums[text] += own.sum(0)
             squares[text] += np.square(own).sum(0)
-            likeness[text] += np.vdot(stretch[:-1], stretch[1:])
+            changes[text] += np.abs(stretch[1:] - stretch[:-1]).sum(0)
     n = np.maximum(words.counts, 1)[:, None]
     spread = np.sqrt(np.maximum(squares / n - np.square(sums / n), 0))
-    return np.hstack([sums / n, spread, likeness / n, np.log(n)]).astype(np.float32)
+    change = changes / np.maximum(n - 1, 1)
+    return np.hstack([sums / n, spread, change, np.log(n)]).astype(np.float32)
 
 
 def _index_entries(hashes: np.ndarray, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
