@@ -1,60 +1,69 @@
 """A post's job category from its title alone.
 
 Naive Bayes on the title's words and on how they begin and end, which also places misspelt and
-unseen titles. Training and scoring work on the different titles, not on every row.
+unseen titles. The model is a table of counts and is applied by a join, so it holds any number of
+tokens and categories. Training and scoring work on the different titles.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscope.functions.text import cleaned_field, is_missing
 from payscope.loads.cleaning import clean_text, titled
-from payscope.models.learning import title_words, token_encoder
-from payscope.operators.frames import join_on
+from payscope.models.learning import title_words
+from payscope.operators.frames import join_on, record, union_all
 from payscope.sources.scratch import materialize
 
-MAX_FEATURES = 20_000
+_WORD_END_LENGTH = 4
 
-# The model tells this many of the commonest categories apart; rarer ones are stray text.
-MAX_CATEGORIES = 100
+# Every title has this token. It offers the commonest category, for when nothing else is known.
+_ANY_TITLE = ""
 
-_MIN_EXAMPLES_PER_FEATURE = 2
-_WORD_END_LENGTH = 4
 
+def train_category_model(raw: DataFrame) -> DataFrame:
+    """A row for each `token` and `job_category` that occur together in the raw rows.
 
-def train_category_model(raw: DataFrame) -> PipelineModel | None:
-    """Learn from the raw rows that have a title and a category; None if there are none."""
-    counted = titled(raw).groupBy("job_title", "job_category").agg(F.count("*").alias("weight"))
-    pairs = materialize(
-        clean_text(counted.where(~is_missing(F.col("job_category")))).select(
-            _tokens(F.col("job_title")).alias("tokens"), "job_category", "weight"
-        )
+    With counts smoothed by one, a category's log score is its `prior`, less its `cost` for each
+    known token of the title, plus the `gain` of each token that it has itself seen.
+    """
+    counted = titled(raw).groupBy("job_title", "job_category").agg(F.count("*").alias("n"))
+    examples = clean_text(counted.where(~is_missing(F.col("job_category"))))
+    counts = materialize(
+        examples.select(_tokens(F.col("job_title")), "job_category", "n")
+        .groupBy("token", "job_category")
+        .agg(F.sum("n").alias("n"))
+    )
+    is_word = F.col("token") != _ANY_TITLE
+    n_tokens = max(counts.where(is_word).select("token").distinct().count(), 1)
+    categories = counts.groupBy("job_category").agg(
+        F.log(F.sum(F.when(~is_word, F.col("n")))).alias("prior"),
+        F.log(F.sum(F.when(is_word, F.col("n")).otherwise(0)) + n_tokens).alias("cost"),
     )
-    sizes = pairs.groupBy("job_category").agg(F.sum("weight").alias("weight"))
-    commonest = sizes.orderBy(F.desc("weight"), "job_category").limit(MAX_CATEGORIES).collect()
-    categories = [row.job_category for row in commonest]
-    if not categories:
-        return None
-    label = F.array_position(F.lit(categories), F.col("job_category")) - 1
-    examples = pairs.withColumn("label", label).where(label >= 0)
-    encoder = token_encoder(examples, MAX_FEATURES, _MIN_EXAMPLES_PER_FEATURE)
-    bayes = NaiveBayes(weightCol="weight").fit(encoder.transform(examples))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return PipelineModel([encoder, bayes, naming])
+    commonest = categories.orderBy(F.desc("prior"), "job_category").limit(1)
+    offers = union_all(
+        join_on(counts.where(is_word), categories, ["job_category"], "inner"),
+        commonest.withColumns({"token": F.lit(_ANY_TITLE), "n": F.lit(0)}),
+    )
+    return offers.select("token", "job_category", "prior", "cost", F.log1p("n").alias("gain"))
 
 
-def predict_categories(raw: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The raw rows with `predicted_category`, which is null only if there is no model."""
-    if model is None:
-        return raw.withColumn("predicted_category", F.lit(None).cast("string"))
+def predict_categories(raw: DataFrame, model: DataFrame) -> DataFrame:
+    """The raw rows with `predicted_category`, which is null only if the model is empty."""
     titles = raw.select("job_title").distinct()
-    tokens = _tokens(cleaned_field(F.col("job_title")))
-    scored = model.transform(titles.withColumn("tokens", tokens))
-    known = materialize(scored.select("job_title", "predicted_category"))
-    return join_on(raw, known, ["job_title"], "inner")
+    tokens = titles.select("job_title", _tokens(cleaned_field(F.col("job_title"))))
+    n_known = F.count("*").over(Window.partitionBy("job_title")) - 1
+    score = F.col("prior") - F.col("n_known") * F.col("cost") + F.sum("gain")
+    best = F.min(record(loss=F.col("loss"), category=F.col("job_category")))["category"]
+    known = (
+        tokens.join(model, "token", "semi")
+        .withColumn("n_known", n_known)
+        .join(model, "token")
+        .groupBy("job_title", "job_category", "n_known", "prior", "cost")
+        .agg(F.round(-score, 9).alias("loss"))
+        .groupBy("job_title")
+        .agg(best.alias("predicted_category"))
+    )
+    return join_on(raw, materialize(known), ["job_title"], "left")
 
 
 def _tokens(title: Column) -> Column:
@@ -63,4 +72,5 @@ def _tokens(title: Column) -> Column:
         end = F.concat(F.lit("-"), F.right(word, F.lit(_WORD_END_LENGTH)))
         return F.array(word, start, end)
 
-    return F.flatten(F.transform(title_words(title), forms))
+    tokens = F.flatten(F.transform(title_words(title), forms))
+    return F.explode(F.array_append(tokens, _ANY_TITLE)).alias("token")

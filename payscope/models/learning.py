@@ -1,10 +1,9 @@
-"""What the learned models share: the held-out rows, token features and storage."""
+"""What the learned models share: the held-out rows, title words and storage."""
 
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from payscope.operators.frames import literal_rows
@@ -25,26 +24,6 @@ def title_words(title: Column) -> Column:
     return F.array_distinct(words)
 
 
-def token_encoder(examples: DataFrame, max_tokens: int, min_weight: float) -> CountVectorizerModel:
-    """A stage that turns `tokens` into `features`, for the tokens with the most summed `weight`.
-
-    Ties are broken by name, so the same examples always give the same features.
-    """
-    commonest = (
-        examples.select(F.explode("tokens").alias("token"), "weight")
-        .groupBy("token")
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") >= min_weight)
-        .orderBy(F.desc("weight"), "token")
-        .limit(max_tokens)
-        .select("token")
-    )
-    # No example has the empty token; it only keeps the vocabulary from being empty.
-    vocabulary = commonest.union(literal_rows(examples.sparkSession, [[""]], "token: string"))
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", binary=True)
-    return vectorizer.fit(vocabulary.select(F.array("token").alias("tokens")).coalesce(1))
-
-
 def save_model(model: PipelineModel | None, warehouse: Warehouse, name: str) -> None:
     """Save the model, if there is one, in a new folder and then point the table `name` to it."""
     if model is None:

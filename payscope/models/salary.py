@@ -1,25 +1,26 @@
 """Expected pay from a post's title, level, work mode, employer and year.
 
 A ridge regression on log pay, so every title word and every other value multiplies the pay by a
-factor of its own. Unseen values leave it as it is.
+factor of its own. Words and values are hashed to features and the solver is iterative, so there
+is no vocabulary to cut.
 """
 
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.numbers import is_amount, to_number
 from payscope.functions.text import cleaned_field
-from payscope.models.learning import title_words, token_encoder
+from payscope.models.learning import title_words
 from payscope.operators.frames import compute_once
 from payscope.schemas import AMOUNT_FIELDS, SOURCE_FIELDS
 from payscope.sources.scratch import cached, materialize_and_measure
 
-MAX_FEATURES = 500
-MIN_EXAMPLES_PER_FEATURE = 3
+HASHED_FEATURES = 2**15
 
 # Pay that is off by more than this factor after a first fit, such as monthly or hundredfold
 # amounts, is taken for a reporting error and all but ignored in the second.
@@ -30,7 +31,9 @@ _ERROR_WEIGHT = 1e-6
 # cannot make everything else look like an error.
 _FIRST_FIT_FACTOR = 30.0
 
-_RIDGE = 1e-4
+# The ridge pulls each factor towards one about as hard as this many rows would.
+_RIDGE_ROWS = 0.05
+_MAX_ITERATIONS = 40
 _MAX_LOG_PAY = 700.0
 
 
@@ -40,15 +43,23 @@ def reported_pay() -> Column:
     return F.when(is_amount(usd), usd)
 
 
-def train_salary_model(raw: DataFrame) -> PipelineModel | None:
+def train_salary_model(raw: DataFrame, n_features: int = HASHED_FEATURES) -> PipelineModel | None:
     """Learn from the raw rows that report their pay; None if there are none."""
-    median = F.percentile_approx("label", 0.5)
-    examples, measured = materialize_and_measure(_examples(raw), typical=F.round(median))
+    typical = F.round(F.percentile_approx("label", 0.5))
+    examples, measured = materialize_and_measure(_examples(raw), typical=typical, n=F.sum("weight"))
     if measured["typical"] is None:
         return None
-    encoder = token_encoder(examples, MAX_FEATURES, MIN_EXAMPLES_PER_FEATURE)
+    encoder = HashingTF(numFeatures=n_features, inputCol="tokens", outputCol="features")
+    regression = LinearRegression(
+        solver="l-bfgs",
+        maxIter=_MAX_ITERATIONS,
+        regParam=_RIDGE_ROWS / measured["n"],
+        standardization=False,
+        weightCol="weight",
+    )
     with cached(encoder.transform(examples).drop("tokens")) as encoded:
-        return PipelineModel([encoder, _fit_without_errors(encoded, measured["typical"])])
+        fitted = _fit_without_errors(regression, encoded, measured["typical"])
+    return PipelineModel([encoder, fitted])
 
 
 def predict_salaries(raw: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -75,8 +86,9 @@ def _examples(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fit_without_errors(encoded: DataFrame, typical_log_pay: float) -> LinearRegressionModel:
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+def _fit_without_errors(
+    regression: LinearRegression, encoded: DataFrame, typical_log_pay: float
+) -> LinearRegressionModel:
     held_in = _within(F.col("label"), typical_log_pay, math.log(_FIRST_FIT_FACTOR))
     first_fit = regression.fit(encoded.withColumn("label", held_in))
     is_error = F.abs(F.col("prediction") - F.col("label")) > math.log(ERROR_FACTOR)

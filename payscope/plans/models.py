@@ -8,6 +8,7 @@ from payscope.loads.cleaning import titled
 from payscope.models import category, effects, salary, tiers
 from payscope.models.learning import is_held_out, load_model, save_model
 from payscope.sources.inputs import read_input, read_spread
+from payscope.sources.scratch import materialize
 from payscope.sources.warehouse import Warehouse
 
 
@@ -53,10 +54,11 @@ def job_category_prediction(
     warehouse, name = warehouse or Warehouse.trial(spark), "category_model"
     raw = titled(read_input(spark, data_dir, "salary_rows"))
     if train:
-        model = category.train_category_model(raw.where(~is_held_out()))
-        save_model(model, warehouse, name)
+        model = materialize(category.train_category_model(raw.where(~is_held_out())))
+        if not model.isEmpty():
+            warehouse.replace(name, model)
     else:
-        model = load_model(warehouse, name)
+        model = warehouse.read(name)
     return category.predict_categories(raw, model).select(
         "row_id",
         is_held_out().alias("held_out"),

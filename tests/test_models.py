@@ -123,7 +123,7 @@ def test_categories_are_learned_and_the_saved_model_agrees(spark, sample_dir, wa
     unseen = [row for row in labelled[True] if title[row.row_id] not in trained]
     for rows, least in ((labelled[True], 0.9), (unseen, 0.75)):
         assert statistics.fmean(r.given_category == r.predicted_category for r in rows) > least
-    model = load_model(warehouse, "category_model")
+    model = warehouse.read("category_model")
     again = predict_categories(read_input(spark, sample_dir, "salary_rows"), model)
     predicted_again = set(again.select("row_id", "predicted_category").collect())
     assert {(row.row_id, row.predicted_category) for row in found} <= predicted_again
@@ -162,3 +162,18 @@ def test_one_example_is_enough_to_learn_from(spark):
     raw, unseen = (frame(spark, "salary_rows", [row]) for row in (example, {"job_title": "new"}))
     assert predict_salaries(unseen, train_salary_model(raw)).first()[-1] == pytest.approx(500)
     assert predict_categories(unseen, train_category_model(raw)).first()[-1] == "only"
+
+
+def test_every_category_is_learned_however_many_there_are(spark):
+    posts = [{"job_title": f"job{i}x", "job_category": f"kind {i}"} for i in range(120)]
+    raw = frame(spark, "salary_rows", posts)
+    predicted = predict_categories(raw, train_category_model(raw))
+    assert predicted.where("predicted_category = job_category").count() == 120
+
+
+def test_every_title_word_moves_the_pay_however_many_there_are(spark):
+    pay = {f"job{i}x": 60_000 * (1 + i % 2) for i in range(1000)}
+    posts = [{"job_title": title, "salary_in_usd": str(usd)} for title, usd in pay.items()]
+    raw = frame(spark, "salary_rows", posts * 2)
+    found = predict_salaries(raw, train_salary_model(raw)).collect()
+    assert statistics.fmean(0.9 < r.predicted_usd / pay[r.job_title] < 1.1 for r in found) > 0.95
