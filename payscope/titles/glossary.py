@@ -47,3 +47,17 @@ GLOSSARY = {
     **{form: english for english, forms in TRANSLATIONS.items() for form in forms.split()},
     **dict.fromkeys(FILLERS, ""),
 }
+
+# English words that tell jobs apart, so that a part of a title which holds one is no team name.
+SENIORITY_WORDS = (
+    "apprentice assistant associate chief entry executive graduate head i ii iii intern iv junior "
+    "lead mid president principal senior staff student trainee vice"
+).split()
+ROLE_WORDS = (
+    "administrator analyst architect consultant developer director engineer manager officer "
+    "researcher scientist specialist"
+).split()
+SPECIALITY_WORDS = (
+    "analysis analytics data database engineering intelligence language learning mlops research "
+    "science software statistics vision"
+).split()

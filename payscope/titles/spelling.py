@@ -14,8 +14,8 @@ from payscope.operators.skew import shuffle_partitions
 from payscope.sources.scratch import materialize
 from payscope.titles.counts import with_group_totals
 
-# The patterns of a text cost the square of its length, so long titles are cut into stretches.
-_LONG_TITLE = 64
+# The patterns of a text cost the square of its length, so long texts are cut into stretches.
+_LONG_TEXT = 64
 _STRETCH = 32
 
 
@@ -34,7 +34,22 @@ def spelling_groups(titles: DataFrame, min_length: int = 5) -> DataFrame:
     return with_group_totals(members, "root").drop("root")
 
 
-def with_gap_patterns(rows: DataFrame, column: str, *context: str) -> DataFrame:
+def with_slip_patterns(rows: DataFrame, column: str, *carried: str) -> DataFrame:
+    """The `carried` columns once per pattern that a text of any length fits, with its fingerprint.
+
+    Two texts share a fingerprint exactly if they are at most one edit apart.
+    """
+    length, n_tasks = F.length(column), shuffle_partitions(rows.sparkSession)
+    # Patterns multiply the rows, so the texts are dealt out to all tasks first.
+    short = rows.where(length <= _LONG_TEXT).repartition(n_tasks, column)
+    long = rows.where(length >= _LONG_TEXT).repartition(n_tasks, column)
+    stretches = _comparable_stretches(long, column, *carried)
+    of_short = _with_gap_patterns(short, column)
+    of_long = _with_gap_patterns(stretches, "stretch", *FINGERPRINT)
+    return of_short.select(*carried, *FINGERPRINT).union(of_long.select(*carried, *FINGERPRINT))
+
+
+def _with_gap_patterns(rows: DataFrame, column: str, *context: str) -> DataFrame:
     """Each row once per pattern that its text fits, with a fingerprint of pattern and context."""
     text = F.col(column)
     without_gap = F.overlay(text, F.lit(""), F.col("gap"), F.lit(1))
@@ -48,31 +63,25 @@ def with_gap_patterns(rows: DataFrame, column: str, *context: str) -> DataFrame:
 
 def _links(titles: DataFrame) -> DataFrame:
     """A link from each title to the first title of every pattern that it fits."""
-    length, n_tasks = F.length("job_title"), shuffle_partitions(titles.sparkSession)
-    # Patterns multiply the rows, so the titles are dealt out to all tasks first.
-    short = titles.where(length <= _LONG_TITLE).repartition(n_tasks, "node")
-    long = titles.where(length >= _LONG_TITLE).repartition(n_tasks, "node")
-    of_short = with_gap_patterns(short, "job_title")
-    of_long = with_gap_patterns(_comparable_stretches(long), "stretch", *FINGERPRINT)
-    patterns = of_short.select("node", *FINGERPRINT).union(of_long.select("node", *FINGERPRINT))
+    patterns = with_slip_patterns(titles, "job_title", "node")
     first_fitting = F.min("node").over(Window.partitionBy(*FINGERPRINT))
     return patterns.select("node", first_fitting.alias("first_fitting"))
 
 
-def _comparable_stretches(titles: DataFrame) -> DataFrame:
-    """Each `stretch` outside which a title equals another, with a fingerprint of that outside.
+def _comparable_stretches(rows: DataFrame, column: str, *carried: str) -> DataFrame:
+    """Each `stretch` outside which a text equals another, with a fingerprint of that outside.
 
-    Titles one edit apart differ within a single stretch. Stretches are laid out by the length of
-    the shorter one, so every title is cut both for its own length and for one less.
+    Texts one edit apart differ within a single stretch. Stretches are laid out by the length of
+    the shorter one, so every text is cut both for its own length and for one less.
     """
-    title, shorter, start = F.col("job_title"), F.col("shorter"), F.col("start")
+    text, shorter, start = F.col(column), F.col("shorter"), F.col("start")
     n_after = F.greatest(shorter - start - _STRETCH, F.lit(0))
-    stretch = F.substr(title, start + 1, F.length(title) - start - n_after)
+    stretch = F.substr(text, start + 1, F.length(text) - start - n_after)
     stretches = (
-        titles.withColumn("shorter", F.explode(F.array(F.length(title) - 1, F.length(title))))
+        rows.withColumn("shorter", F.explode(F.array(F.length(text) - 1, F.length(text))))
         .withColumn("start", F.explode(F.sequence(F.lit(0), shorter, F.lit(_STRETCH))))
-        .withColumns({"before": F.left(title, start), "after": F.right(title, n_after)})
-        .select("node", stretch.alias("stretch"), *named(fingerprint(["before", "after"])))
+        .withColumns({"before": F.left(text, start), "after": F.right(text, n_after)})
+        .select(*carried, stretch.alias("stretch"), *named(fingerprint(["before", "after"])))
     )
     shared = stretches.groupBy(*FINGERPRINT).count().where(F.col("count") > 1)
     return join_on(stretches, shared, FINGERPRINT, "left_semi")

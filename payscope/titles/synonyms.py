@@ -7,7 +7,7 @@ key form a group. Seniority and speciality words stay, so such jobs remain apart
 
 import json
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,18 +19,17 @@ from payscope.operators.frames import FINGERPRINT, join_on
 from payscope.rates.current import FALLBACK_RATE, EuroRate
 from payscope.sources.scratch import materialize
 from payscope.titles.counts import with_group_totals
-from payscope.titles.glossary import GLOSSARY
-from payscope.titles.spelling import with_gap_patterns
+from payscope.titles.glossary import GLOSSARY, ROLE_WORDS, SENIORITY_WORDS, SPECIALITY_WORDS
+from payscope.titles.spelling import with_slip_patterns
 
 # A word is a slip for a word one edit away that is this many times as common.
 SLIP_RATIO = 10
 
 # Only words of letters, long enough for a slip to be recognised, are mended.
-_MENDABLE = r"\A[\p{L} ]{3,40}\z"
+_MENDABLE = r"\A[\p{L} ]{3,}+\z"
 _MIN_MENDED_LENGTH = 4
 
-_INVERTED_TITLE = r"\A([a-z]++),\s"
-_TEAM_SUFFIX = r"(?sU)(?<=.)(?:\s[-–—|@]\s|[,:;]\s|[(\[]).*"
+_PART_BREAK = r"(?U)\s[-–—|@]\s|[,:;]\s|[()\[\]]"
 _WORD = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}+#]*+"
 
 # Latin letters with accents, and the plain letters they are made of.
@@ -46,7 +45,7 @@ def synonym_groups(
 ) -> DataFrame:
     """Every cleaned title with its `job_key` and its group's commonest title, size and mean pay.
 
-    The mean is over the group's salaries inside the main load's fence.
+    The mean is over the group's `group_paid_rows` salaries inside the main load's fence.
     """
     usd = F.col("salary_in_usd")
     fence = Fence.of(clean_columns(raw, "salary_in_usd"), "salary_in_usd")
@@ -61,14 +60,15 @@ def synonym_groups(
         "job_key", F.coalesce("job_key", "job_title")
     )
     group_pay = F.try_divide(F.sum("total"), F.sum("n_paid")).alias("group_avg_eur")
-    return with_group_totals(keyed, "job_key", group_pay).drop("n_paid", "total", "words")
+    n_paid = F.sum("n_paid").alias("group_paid_rows")
+    return with_group_totals(keyed, "job_key", group_pay, n_paid).drop("n_paid", "total", "words")
 
 
 def best_paid_jobs(groups: DataFrame, top: int = 10, min_rows: int = 20) -> DataFrame:
-    """The `synonym_groups` with the highest mean pay, among those with enough rows."""
+    """The `synonym_groups` with the highest mean pay, among those with enough paid rows."""
     order = [F.desc("avg_eur"), "job_title"]
     is_leader = F.col("job_title") == F.col("group_title")
-    jobs = groups.where(is_leader & (F.col("group_rows") >= min_rows)).select(
+    jobs = groups.where(is_leader & (F.col("group_paid_rows") >= min_rows)).select(
         "job_title",
         to_cents(F.col("group_avg_eur")).alias("avg_eur"),
         F.col("group_rows").alias("n_rows"),
@@ -79,14 +79,34 @@ def best_paid_jobs(groups: DataFrame, top: int = 10, min_rows: int = 20) -> Data
 
 
 def _job_words(title: Column, glossary: Mapping[str, str]) -> Column:
-    """The words that name the job. In `analyst, pay` the second part is no team suffix."""
-    job = F.regexp_replace(F.regexp_replace(title, _INVERTED_TITLE, "$1 "), _TEAM_SUFFIX, "")
-    job = F.translate(job, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    """The words that name the job: those of the title's first part and of its telling later ones.
+
+    A later part tells if it names a seniority, role or speciality, or if all before it is as bare
+    as `senior manager`. Any other is taken for a team or a place.
+    """
+    job = F.translate(title, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     job = F.regexp_replace(job, r"\p{InCombiningDiacriticalMarks}", "")
     unspaced = [word for word in glossary if unicodedata.east_asian_width(word[0]) == "W"]
     if unspaced:
         job = F.regexp_replace(job, "|".join(sorted(unspaced, key=len, reverse=True)), " $0 ")
-    return F.regexp_extract_all(job, F.lit(_WORD), 0)
+    bare = _with_other_forms([*SENIORITY_WORDS, *ROLE_WORDS], glossary)
+    telling = _with_other_forms([*SENIORITY_WORDS, *ROLE_WORDS, *SPECIALITY_WORDS], glossary, any)
+
+    def add_part(words: Column, part: Column) -> Column:
+        more = F.regexp_extract_all(part, F.lit(_WORD), 0)
+        tells = F.arrays_overlap(more, telling) | (F.size(F.array_except(words, bare)) == 0)
+        return F.when(tells, F.concat(words, more)).otherwise(words)
+
+    return F.aggregate(F.split(job, _PART_BREAK), F.array().cast("array<string>"), add_part)
+
+
+def _with_other_forms(
+    english: list[str], glossary: Mapping[str, str], needs: Callable[[Iterable], bool] = all
+) -> Column:
+    """The words, and the glossary's forms for which `all` or `any` of the meaning is in them."""
+    meanings = {word: meaning.split() for word, meaning in glossary.items() if meaning}
+    forms = [word for word, terms in meanings.items() if needs(t in english for t in terms)]
+    return F.split(F.lit(" ".join([*english, *forms])), " ")
 
 
 def _job_keys(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
@@ -121,7 +141,7 @@ def _slips(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
     )
     candidate = F.when(F.length(word) >= _MIN_MENDED_LENGTH, F.struct(n, word))
     return (
-        with_gap_patterns(counts, "word")
+        with_slip_patterns(materialize(counts), "word", "word", "n")
         .withColumn("rival", F.max(candidate).over(Window.partitionBy(*FINGERPRINT)))
         .where((F.col("rival.n") >= SLIP_RATIO * n) & ~word.isin(*glossary))
         .groupBy(word)

@@ -65,16 +65,23 @@ def test_titles_for_the_same_job_are_merged_and_others_are_not(spark):
         "data engineer": [
             *("data engineer - payments", "data  engineer (berlin)", "data engineer: all of it"),
             *("engineer, data", "data engneer", "ingénieur données", "inżynier danych"),
-            *("dataengineer", "datasengineer"),
+            *("dataengineer", "datasengineer", "engineer - data"),
             *("inge\N{COMBINING ACUTE ACCENT}nieur de données", "データエンジニア"),
         ],
         "machine learning engineer": [
             "ml engineer",
+            "engineer - machine learning",
             "ml eng., search",
             "machine-learning engineer",
         ],
         "data analyst": ["аналитик данных", "データ分析担当", "datenanalyst"],
-        "senior data engineer": ["sr. data engineer"],
+        "senior data engineer": ["sr. data engineer", "data engineer (senior) - payments"],
+        "data engineer - intern": [],
+        "senior manager, data science": ["sr. mgr - data science"],
+        "senior manager, data engineering": [],
+        "senior manager, payroll": [],
+        "x" + "abcd" * 10: ["y" + "abcd" * 10],
+        "ab" * 100: ["ab" * 50 + "b" + "ab" * 49],
         "analytics engineer": [],
         "bi engineer": [],
         "ai engineer": [],
@@ -90,12 +97,13 @@ def test_titles_for_the_same_job_are_merged_and_others_are_not(spark):
     assert {job: set(m) for job, m in members.items()} == {j: {j, *v} for j, v in jobs.items()}
     for row in found:
         n_variants = len(jobs[row.group_title])
-        assert row[-3:] == (n_variants + 1, n_variants + 10, 94.0)
+        assert row[-4:] == (n_variants + 1, n_variants + 10, 94.0, n_variants + 10)
 
 
 def test_the_best_paid_jobs_pool_their_titles_and_leave_out_rare_ones(spark):
     posts = [("ML Engineer", "200")] * 2 + [("Machine Learning Engineer (Ads)", "50")]
     posts += [("Data Analyst", "100")] * 3 + [("One-off Chief", "300"), *[("Unpaid", None)] * 3]
+    posts += [("Once Paid", "250"), *[("Once Paid", None)] * 19]
     raw = frame(spark, "salary_rows", [{"job_title": t, "salary_in_usd": usd} for t, usd in posts])
     best = best_paid_jobs(synonym_groups(raw), min_rows=3)
     assert_same_rows(best, [(1, "ml engineer", 141, 3, 2), (2, "data analyst", 94, 3, 1)])
