@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -35,7 +36,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     All of them run to their end; the first failure is then raised.
     """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 

@@ -9,12 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.sources.scratch import is_local, materialize_and_measure
+from payscope.sources.scratch import materialize_and_measure
 
 SETTING_PREFIX = "spark.payscope.jdbc."
 ENVIRONMENT_PREFIX = "PAYSCOPE_JDBC_"
 DEFAULT_CONNECTIONS = 4
-_EMBEDDED_URL = "jdbc:derby:memory:payscope;create=true"
 _ROWS_PER_CALL = 2_000
 _ATTEMPTS = 3
 
@@ -32,24 +31,25 @@ class Database:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = DEFAULT_CONNECTIONS
+    jdbc_class: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """Take `url`, `user`, `password` and `connections` from the session or the environment.
+        """Take `url`, `user`, `password`, `connections` and `driver` from the configuration.
 
-        A setting is named like `spark.payscope.jdbc.url` or `PAYSCOPE_JDBC_URL`. A local session
-        without a URL gets an embedded in-memory database to try things out.
+        A setting is named like `spark.payscope.jdbc.url` in the session or `PAYSCOPE_JDBC_URL`
+        in the environment. Only the URL is required.
         """
 
         def setting(name: str) -> str | None:
             from_session = spark.conf.get(SETTING_PREFIX + name, None)
             return from_session or os.environ.get(ENVIRONMENT_PREFIX + name.upper())
 
-        if not setting("url") and not is_local(spark):
+        if not setting("url"):
             raise ValueError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
         connections = int(setting("connections") or DEFAULT_CONNECTIONS)
-        url = setting("url") or _EMBEDDED_URL
-        return cls(spark, url, setting("user"), setting("password"), connections)
+        login = map(setting, ("url", "user", "password"))
+        return cls(spark, *login, connections, setting("driver"))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content. After a failure the table is as it was.
@@ -112,12 +112,16 @@ class Database:
             "numPartitions": self.connections,
             "user": self.user,
             "password": self.password,
+            "driver": self.jdbc_class,
         }
         return {name: value for name, value in options.items() if value}
 
     @contextmanager
     def _connection(self) -> Iterator:
         """A connection with one transaction, committed if the block ends without an error."""
+        if self.jdbc_class:
+            jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(self.jdbc_class)
         connect = self.spark._jvm.java.sql.DriverManager.getConnection
         with closing(connect(self.url, self.user, self.password)) as connection:
             connection.setAutoCommit(False)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +11,8 @@ from payscope.sources.folders import Folder, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process."""
@@ -32,11 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from the shared folder.
 
     This cuts the lineage, and tells Spark the true size when it decides on a broadcast.
-    The files are removed when the application ends.
+    The files are removed at the end of the enclosing `scratch_scope`, or else of the application.
     """
     spark = rows.sparkSession
     folder = NewFolder(spark, shared_folder(spark), prefix="payscope-scratch-")
-    folder.remove_at_exit()
+    if (made_in_scope := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made_in_scope.append(folder)
     rows.write.parquet(folder.location, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.location)
 
@@ -48,6 +54,19 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a `with` block, all that `materialize` wrote within it."""
+    made: list[NewFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for a `with` block. Lost parts are computed again."""

@@ -6,10 +6,13 @@ and no data file is moved, which on an object store would mean copying it.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from typing import TypeVar
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.sources.folders import Folder, NewFolder
@@ -17,6 +20,8 @@ from payscope.sources.scratch import shared_folder
 
 _NOTE_PREFIX = "payscope."
 
+Answer = TypeVar("Answer")
+
 
 class SchemaMismatch(ValueError):
     """New rows do not have the columns and types of the table they are meant for."""
@@ -30,8 +35,9 @@ class Warehouse:
     """One database of Spark's catalog, holding the tables that jobs write.
 
     Tables are external tables that any Spark user can query as `<database>.<table>`. One job at a
-    time may write a given table. Content that this object wrote is removed when it replaces it;
-    content from earlier runs stays on disk, and `unused_folders` lists it.
+    time may write a given table, and any may read it meanwhile: reading never changes the catalog.
+    Content that this object wrote is removed when it has been replaced twice; content from earlier
+    runs stays on disk, and `unused_folders` lists it.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -41,7 +47,8 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{placed}")
         described = spark.sql(f"DESCRIBE DATABASE {_identifier(database)}").collect()
         self.location = unquote(dict(described)["Location"])
-        self._own_content: dict[tuple, NewFolder] = {}
+        self._own_content: dict[tuple, list[NewFolder]] = {}
+        self._own_layouts: dict[str, tuple] = {}
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "Warehouse":
@@ -58,35 +65,27 @@ class Warehouse:
         return f"{self.location}/{name}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table exists. One that a stopped `replace` left aside is put back first."""
-        if self._in_catalog(table):
-            return True
-        if self._in_catalog(f"{table}__old"):
-            self._rename(f"{table}__old", table)
-            return True
-        return False
+        """Whether the table exists."""
+        return any(map(self._in_catalog, _names_to_try(table)))
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows, whichever session wrote them. An unknown name is an error."""
-        if self.exists(table):
-            self.spark.catalog.refreshTable(self.full_name(table))
-        return self.spark.table(self.full_name(table))
+
+        def refreshed(full_name: str) -> DataFrame:
+            self.spark.catalog.refreshTable(full_name)
+            return self.spark.table(full_name)
+
+        return self._look_up(table, refreshed)
 
     def partitions(self, table: str) -> list[str]:
         """The values of the table's partition column, as text; empty if there is no such table."""
-        if not self.exists(table):
-            return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()
-        return [unquote(row.partition.partition("=")[2]) for row in listed]
+        return [unquote(row.partition.partition("=")[2]) for row in self._show("PARTITIONS", table)]
 
     def notes(self, table: str) -> dict[str, str]:
         """The notes that `replace` stored with the table; empty if there is no such table."""
-        if not self.exists(table):
-            return {}
-        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table)}").collect()
         return {
             key.removeprefix(_NOTE_PREFIX): value
-            for key, value in listed
+            for key, value in self._show("TBLPROPERTIES", table)
             if key.startswith(_NOTE_PREFIX)
         }
 
@@ -100,10 +99,14 @@ class Warehouse:
 
     def create(self, table: str, like: DataFrame, partition_by: str | None = None) -> None:
         """Create an empty table with the columns of `like`, unless it exists."""
-        if not self.exists(table):
+        if not self._recover(table):
             folder = NewFolder(self.spark, self.folder(table))
             self._declare(table, dict(like.dtypes), folder, partition_by)
 
+    def create_view(self, name: str, query: str) -> None:
+        """Create a view that any Spark user can query like a table, unless it exists."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.full_name(name)} AS {query}")
+
     def replace(
         self,
         table: str,
@@ -118,19 +121,25 @@ class Warehouse:
 
         `column_types` declares narrower types than the rows have, such as `varchar(50)`.
         """
-        existed = self.exists(table)
+        existed = self._recover(table)
         if existed:
             self._require_external(table)
         folder = self._write(table, rows, partition_by, file_format)
         types = {**dict(rows.dtypes), **(column_types or {})}
-        incoming, outgoing = f"{table}__new", f"{table}__old"
-        self._drop(incoming)
-        self._declare(incoming, types, folder, partition_by, file_format, notes)
-        if existed:
+        layout = (list(types.items()), partition_by, file_format, notes)
+        if existed and not partition_by and self._own_layouts.get(table) == layout:
+            self._relocate(table, folder)
+        else:
+            self._own_layouts.pop(table, None)
+            incoming, outgoing = f"{table}__new", f"{table}__old"
+            self._drop(incoming)
+            self._declare(incoming, types, folder, partition_by, file_format, notes)
+            if existed:
+                self._drop(outgoing)
+                self._rename(table, outgoing)
+            self._rename(incoming, table)
             self._drop(outgoing)
-            self._rename(table, outgoing)
-        self._rename(incoming, table)
-        self._drop(outgoing)
+            self._own_layouts[table] = layout
         self._supersede(table, None, folder)
         return self.spark.table(self.full_name(table))
 
@@ -158,6 +167,13 @@ class Warehouse:
         for value in values:
             self._supersede(table, value, folder)
 
+    def drop_partitions(self, table: str, column: str, values: Sequence[int]) -> None:
+        """Take partitions out of the catalog, which leaves their files where they are."""
+        if values:
+            self._require_external(table)
+            listed = ", ".join(f"PARTITION ({_identifier(column)} = {value})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} DROP IF EXISTS {listed}")
+
     def _prepare(self, table: str, rows: DataFrame, column: str) -> None:
         """Create the partitioned table if need be, and check that the rows fit it."""
         self.create(table, rows, partition_by=column)
@@ -206,12 +222,40 @@ class Warehouse:
             self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {_literal(location)}")
             self.spark.sql(f"{alter} {partition} SET LOCATION {_literal(location)}")
 
+    def _relocate(self, table: str, folder: Folder) -> None:
+        """Switch a table to new content in one step, which even plain SQL readers never notice."""
+        location = _literal(folder.location)
+        self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET LOCATION {location}")
+
     def _supersede(self, table: str, partition: str | int | None, folder: NewFolder) -> None:
-        """Note the new folder of a table or partition, and remove an own one that fell idle."""
-        before = self._own_content.get((table, partition))
-        self._own_content[table, partition] = folder
-        if before and before not in list(self._own_content.values()):
-            before.remove()
+        """Note the new folder of a table or partition. The one before stays, for open readers."""
+        versions = [*self._own_content.get((table, partition), []), folder]
+        self._own_content[table, partition] = versions[-2:]
+        kept = [own for pair in list(self._own_content.values()) for own in pair]
+        for idle in versions[:-2]:
+            if idle not in kept:
+                idle.remove()
+
+    def _recover(self, table: str) -> bool:
+        """For writers: whether the table exists, after undoing a swap that was stopped halfway."""
+        if self._in_catalog(table):
+            return True
+        if left_aside := self._in_catalog(f"{table}__old"):
+            self._rename(f"{table}__old", table)
+        return left_aside
+
+    def _look_up(self, table: str, ask: Callable[[str], Answer]) -> Answer:
+        """For readers: ask about the table under whichever name it has just now."""
+        *first_names, last_name = _names_to_try(table)
+        for name in first_names:
+            with suppress(AnalysisException):
+                return ask(self.full_name(name))
+        return ask(self.full_name(last_name))
+
+    def _show(self, what: str, table: str) -> list[Row]:
+        if not self.exists(table):
+            return []
+        return self._look_up(table, lambda name: self.spark.sql(f"SHOW {what} {name}").collect())
 
     def _in_catalog(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(table))
@@ -230,6 +274,11 @@ class Warehouse:
             raise ForeignTable(f"{self.full_name(table)} is not an external table")
 
 
+def _names_to_try(table: str) -> tuple[str, ...]:
+    """During a swap a table stands aside under a second name, and the swap may end at any time."""
+    return table, f"{table}__old", table
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.payscope.jdbc.url": "jdbc:derby:memory:payscope;create=true",
             # Far from UTC and with summer time in March, so that any use of local time shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -11,7 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payscope.plans.catalog import all_jobs
 from payscope.sources.warehouse import Warehouse
@@ -75,6 +77,21 @@ def data_files(warehouse: Warehouse, table: str) -> set[str]:
     return set(warehouse.read(table).inputFiles())
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("payscope-scratch-*/*.parquet"))
+
+
+def scratch_rows(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def counting_reads(rows: DataFrame, column: str) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many values of a text column are then computed."""
+    n_reads = rows.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: n_reads.add(1) or value, "string", useArrow=False)
+    return rows.withColumn(column, counted.asNondeterministic()(column)), n_reads
+
+
 def report_text(warehouse: Warehouse, table: str) -> str:
     (file,) = data_files(warehouse, table)
     return Path(file.removeprefix("file:")).read_bytes().decode()

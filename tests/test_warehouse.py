@@ -33,11 +33,31 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 def test_a_stop_in_the_middle_of_the_swap_is_undone(spark, warehouse):
     warehouse.replace("numbers", spark.range(2))
     with stopped_at(Warehouse, "_rename", "numbers__new"):
-        warehouse.replace("numbers", spark.range(5))
+        Warehouse(spark, warehouse.database).replace("numbers", spark.range(5))
     assert warehouse.read("numbers").count() == 2
     assert warehouse.replace("numbers", spark.range(5)).count() == 5
 
 
+def test_a_read_during_the_swap_breaks_neither_side(spark, warehouse):
+    reader, rename, seen = Warehouse(spark, warehouse.database), Warehouse._rename, []
+
+    def rename_then_read(self, table: str, new_name: str) -> None:
+        rename(self, table, new_name)
+        seen.append((reader.read("numbers"), reader.notes("numbers")))
+
+    warehouse.replace("numbers", spark.range(2))
+    with patch.object(Warehouse, "_rename", rename_then_read):
+        assert warehouse.replace("numbers", spark.range(5), notes={"n": "5"}).count() == 5
+    assert [(rows.count(), notes) for rows, notes in seen] == [(2, {}), (5, {"n": "5"})]
+
+
+def test_an_open_reader_survives_a_replace(spark, warehouse):
+    warehouse.replace("numbers", spark.range(2))
+    opened = spark.newSession().table(warehouse.full_name("numbers"))
+    assert warehouse.replace("numbers", spark.range(5)).count() == 5
+    assert opened.count() == 2
+
+
 def test_a_partition_can_be_written_again_or_emptied(spark, warehouse):
     warehouse.put_partition("numbers", spark.range(2), "part", "a")
     untouched = data_files(warehouse, "numbers")
@@ -81,9 +101,11 @@ def test_only_content_of_the_same_run_is_removed(spark, warehouse):
     earlier = files_of(warehouse.replace("numbers", spark.range(1)))
     next_run = Warehouse(spark, warehouse.database)
     own = files_of(next_run.replace("numbers", spark.range(2)))
-    assert next_run.replace("numbers", spark.range(3)).count() == 3
+    previous = files_of(next_run.replace("numbers", spark.range(3)))
+    assert next_run.replace("numbers", spark.range(4)).count() == 4
     assert all(file.exists() for file in earlier) and not any(file.exists() for file in own)
-    assert next_run.unused_folders("numbers") == [f"file:{earlier[0].parent}"]
+    unused = {f"file:{files[0].parent}" for files in (earlier, previous)}
+    assert set(next_run.unused_folders("numbers")) == unused
 
 
 def test_a_managed_table_is_never_dropped(spark, warehouse):
@@ -137,3 +159,17 @@ def test_connection_settings_come_from_the_session_or_the_environment(spark, mon
         database = Database.from_settings(spark)
     assert (database.url, database.password) == ("jdbc:postgresql://db.invalid/pay", "made-up")
     assert "made-up" not in repr(database)
+
+
+def test_a_database_must_be_configured(spark, monkeypatch):
+    monkeypatch.delenv("PAYSCOPE_JDBC_URL", raising=False)
+    with session_setting(spark, "spark.payscope.jdbc.url", ""), pytest.raises(ValueError):
+        Database.from_settings(spark)
+
+
+def test_a_named_jdbc_class_is_used(spark):
+    derby = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    with session_setting(spark, "spark.payscope.jdbc.driver", derby):
+        database = Database.from_settings(spark)
+    database.replace("by_class", spark.range(3))
+    assert database.jdbc_class == derby and database.read("by_class", "id", 0, 0).count() == 3
