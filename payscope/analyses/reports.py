@@ -95,7 +95,6 @@ def write_report(lines: DataFrame, warehouse: Warehouse, table: str) -> None:
     in_order = lines.coalesce(1).sortWithinPartitions(*order).select("line")
     written = warehouse.replace(table, in_order, file_format="text")
     logger.info("Wrote %s to %s", table, ", ".join(written.inputFiles()))
-    return lines
 
 
 def _blocks(groups: DataFrame, *lines: Column) -> DataFrame:

@@ -12,7 +12,7 @@ groups, `(?>x+)`, which Java matches several times faster than the equivalent `x
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'"(?:(?>[^"]+)|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:(?>[^,\r\n]+)|\r(?!\n))*+'
 _RECORD = rf'(?:(?>[^"\r\n]+)|{_FIELD}(?:,{_FIELD})*+)(?=\r?\n|\z)'
@@ -23,7 +23,7 @@ _QUOTED_RUN = r'\G"((?>[^"]*))"(?=("?+))'
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text of a file without a leading byte-order mark."""
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_records(text: Column) -> Column:
@@ -48,3 +48,23 @@ def unquote(field: Column) -> Column:
     """The text that a field stands for."""
     without_quotes = F.regexp_replace(field, _QUOTED_RUN, "$1$2")
     return F.when(field.startswith('"'), without_quotes).otherwise(field)
+
+
+def line_hashes(text: Column, n_lines_before: Column) -> list[Column]:
+    """Two hashes of a text's numbered lines, each with its line end.
+
+    Those of a file are the exclusive or of those of its parts, wherever it is cut between lines.
+    """
+    lines = F.regexp_extract_all(text, F.lit(r"(?>[^\n]+)\n?|\n"), 0)
+    first = n_lines_before.cast("bigint")
+
+    def combined(seed: int) -> Column:
+        hashes = F.transform(lines, lambda line, i: F.xxhash64(F.lit(seed), first + i, line))
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+
+    return [combined(0), combined(1)]
+
+
+def digest(high: Column, low: Column) -> Column:
+    """The `line_hashes` of a whole file as one text."""
+    return F.concat(F.hex(high), F.lit(":"), F.hex(low))

@@ -16,7 +16,7 @@ from payscope.schemas import EUR_TYPE, LOAD_FIELDS, SALARY_TABLE_COLUMNS
 from payscope.session import run_together
 from payscope.sources.warehouse import Warehouse
 
-_CHANGE_ORDER = ("changed_at", "correction_id")
+CHANGE_ORDER = ("changed_at", "correction_id")
 
 
 def invalid_corrections(corrections: DataFrame) -> DataFrame:
@@ -31,25 +31,33 @@ def valid_changes(corrections: DataFrame) -> DataFrame:
         .withColumns({name: cleaned(F.col(name)) for name in ("job_title", "experience_level")})
         .select(
             F.col("salary_id").alias("id"),
-            *_CHANGE_ORDER,
+            *CHANGE_ORDER,
             (F.col("change_kind") == "upsert").alias("sets_row"),
             *LOAD_FIELDS,
         )
     )
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The deciding change of each id. Tasks pick their own latest first, so no id is a burden."""
-    latest = F.max(F.struct(*_CHANGE_ORDER, "sets_row", *LOAD_FIELDS))
-    return changes.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
+def latest_changes(changes: DataFrame, *per: str) -> DataFrame:
+    """The deciding change of each id, `per` further columns if any.
+
+    Tasks pick their own latest first, so no id is a burden.
+    """
+    latest = F.max(F.struct(*CHANGE_ORDER, "sets_row", *LOAD_FIELDS))
+    return changes.groupBy("id", *per).agg(latest.alias("latest")).select("id", *per, "latest.*")
+
+
+def with_euros(changes: DataFrame, rate: EuroRate) -> DataFrame:
+    """The changes with `salary_in_eur`, in the salary table's type."""
+    euros = rate.convert_exactly(F.col("salary_in_usd")).cast(EUR_TYPE)
+    return changes.withColumn("salary_in_eur", F.when(F.col("sets_row"), euros))
 
 
 def apply_changes(
     salaries: DataFrame, changes: DataFrame, rate: EuroRate = FALLBACK_RATE
 ) -> DataFrame:
     """The salary table after the `valid_changes`."""
-    euros = rate.convert_exactly(F.col("salary_in_usd")).cast(EUR_TYPE)
-    new_rows = latest_changes(changes).where("sets_row").withColumn("salary_in_eur", euros)
+    new_rows = with_euros(latest_changes(changes).where("sets_row"), rate)
     untouched = salaries.join(changes.select("id").distinct(), "id", "left_anti")
     return union_all(untouched, new_rows).select(*SALARY_TABLE_COLUMNS)
 
@@ -86,7 +94,7 @@ def row_history(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     events = with_scans(
         union_all(originals, changes.distinct()),
         keys=["id"],
-        order=_CHANGE_ORDER,
+        order=CHANGE_ORDER,
         scans={
             "version_no": running_sum(F.col("sets_row").cast("bigint")),
             "valid_to": next_value(F.col("changed_at")),

@@ -1,54 +1,73 @@
 """Loads into the declared salary table, with serial ids, length limits and decimal amounts."""
 
-import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.numbers import to_decimal
 from payscope.loads.cleaning import main_load
+from payscope.loads.ledger import Ledger, last_load_no
 from payscope.operators.frames import compute_once
-from payscope.operators.ordered import with_serial_numbers
+from payscope.operators.ordered import with_serial_ids
 from payscope.rates.current import FALLBACK_RATE, EuroRate
-from payscope.schemas import (
-    EUR_TYPE,
-    LOAD_ID,
-    SALARY_TABLE_COLUMNS,
-    TEXT_LIMITS,
-    USD_TYPE,
-)
+from payscope.schemas import EUR_TYPE, LOAD_NO, SALARY_TABLE_COLUMNS, TEXT_LIMITS, USD_TYPE
 from payscope.session import run_together
+from payscope.sources.scratch import cached
 from payscope.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
 
-INITIAL_LOAD = "initial"
+@dataclass(frozen=True)
+class DeclaredRows:
+    """Loaded rows in the declared table's types. Nothing is cut to fit."""
+
+    typed: DataFrame
+
+    @classmethod
+    def of(cls, loaded: DataFrame, rate: EuroRate = FALLBACK_RATE) -> "DeclaredRows":
+        """From cleaned rows that went through `with_written_amount` before cleaning."""
+        dollars = to_decimal(F.col("written_usd"), F.col("salary_in_usd"), USD_TYPE)
+        euros = rate.convert_exactly(F.col("salary_in_usd")).try_cast(EUR_TYPE)
+        in_dollars = compute_once(loaded, {"salary_in_usd": dollars})
+        return cls(compute_once(in_dollars, {"salary_in_eur": euros}))
+
+    @classmethod
+    def of_main_load(cls, raw: DataFrame, rate: EuroRate = FALLBACK_RATE) -> "DeclaredRows":
+        """From raw rows, cleaned and fenced together."""
+        return cls.of(main_load(with_written_amount(raw), "row_id", "written_usd").rows, rate)
+
+    @property
+    def fitting(self) -> DataFrame:
+        """The rows that fit."""
+        return self.typed.where(F.coalesce(*_offenders()).isNull()).drop("written_usd")
+
+    @property
+    def set_aside(self) -> DataFrame:
+        """The other rows, with their `row_id` and values, once for each offending column."""
+        return self.typed.select(
+            "row_id",
+            F.explode(F.array_compact(F.array(*_offenders()))).alias("column_name"),
+            *TEXT_LIMITS,
+            F.col("written_usd").alias("salary_in_usd"),
+        )
 
+    def numbered(self, first: int, *also: str) -> DataFrame:
+        """The rows that fit, with ids in `row_id` order and with the columns `also`."""
+        numbered = with_serial_ids(self.fitting, "row_id", "id", first)
+        return numbered.select(*SALARY_TABLE_COLUMNS, *also)
 
-def fit_declared_types(
-    raw: DataFrame, rate: EuroRate = FALLBACK_RATE
-) -> tuple[DataFrame, DataFrame]:
-    """Split the main load into the rows that fit the declared table and those that do not.
+    @contextmanager
+    def cleaned_once(self) -> Iterator["DeclaredRows"]:
+        """The same rows, kept on the executors for a `with` block."""
+        with cached(self.typed) as typed:
+            yield DeclaredRows(typed)
 
-    Nothing is cut to fit. A row that does not is listed, with its `row_id` and values, once for
-    each offending column.
-    """
-    written = raw.withColumn("written_usd", F.col("salary_in_usd").cast("string"))
-    loaded = main_load(written, "row_id", "written_usd").rows
-    dollars = to_decimal(F.col("written_usd"), F.col("salary_in_usd"), USD_TYPE)
-    typed = compute_once(loaded, {"salary_in_usd": dollars})
-    euros = rate.convert_exactly(F.col("salary_in_usd")).try_cast(EUR_TYPE)
-    typed = compute_once(typed, {"salary_in_eur": euros})
-    offenders = [F.when(F.length(name) > limit, name) for name, limit in TEXT_LIMITS.items()]
-    offenders += [F.when(F.isnull(name), name) for name in ("salary_in_usd", "salary_in_eur")]
-    fits = F.coalesce(*offenders).isNull()
-    set_aside = typed.where(~fits).select(
-        "row_id",
-        F.explode(F.array_compact(F.array(*offenders))).alias("column_name"),
-        *TEXT_LIMITS,
-        F.col("written_usd").alias("salary_in_usd"),
-    )
-    return typed.where(fits).select("row_id", *SALARY_TABLE_COLUMNS[1:]), set_aside
+
+def with_written_amount(raw: DataFrame) -> DataFrame:
+    """Keep the text of the dollar amount, from which its cents are rounded exactly."""
+    return raw.withColumn("written_usd", F.col("salary_in_usd").cast("string"))
 
 
 def load_declared(
@@ -58,46 +77,64 @@ def load_declared(
 
     Rows that do not fit go to `<table>_set_aside`.
     """
-    fitting, set_aside = fit_declared_types(raw, rate)
     text_types = {name: f"varchar({limit})" for name, limit in TEXT_LIMITS.items()}
-    written, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(
-            table, _numbered(fitting, first=1), column_types=text_types, notes=rate.as_notes()
-        ),
-        lambda: warehouse.replace(f"{table}_set_aside", set_aside),
-    )
+    with DeclaredRows.of_main_load(raw, rate).cleaned_once() as rows:
+        written, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.replace(
+                table, rows.numbered(first=1), column_types=text_types, notes=rate.as_notes()
+            ),
+            lambda: warehouse.replace(f"{table}_set_aside", rows.set_aside),
+        )
     return written
 
 
 def start_appendable(stored: DataFrame, warehouse: Warehouse, table: str) -> None:
-    """Copy existing salaries into a table that loads can be appended to, unless that is done."""
-    if INITIAL_LOAD not in warehouse.partitions(table):
-        warehouse.put_partition(table, stored, LOAD_ID, INITIAL_LOAD)
+    """Copy existing salaries into a table, as its load 0, unless that is done."""
+    if not warehouse.partitions(table):
+        warehouse.put_partition(table, stored, LOAD_NO, 0)
+
+
+def next_id(warehouse: Warehouse, table: str) -> int:
+    """One more than the table's highest id, or 1 if it has no rows."""
+    if not warehouse.exists(table):
+        return 1
+    return warehouse.read(table).agg(F.zeroifnull(F.max("id")) + 1).first()[0]
 
 
 def append_load(
-    raw: DataFrame, load_id: str, warehouse: Warehouse, table: str, rate: EuroRate = FALLBACK_RATE
+    raw: DataFrame, warehouse: Warehouse, table: str, rate: EuroRate = FALLBACK_RATE
 ) -> DataFrame:
-    """Add a load as a new partition, with ids that continue the table's, and return the table.
+    """Add the rows that no earlier load took, with ids that continue the table's; returns it.
 
-    The catalog lists a partition only once it is completely written. So a load that was stopped
-    is done again from the start, and one that succeeded is skipped.
+    They are fenced among themselves and become one new partition. The catalog lists that only once
+    it is completely written, so a load that was stopped is done again from the start.
     """
-    done = warehouse.partitions(table)
-    if load_id in done:
-        logger.info("Load %s is already in %s", load_id, warehouse.full_name(table))
-    else:
-        highest = warehouse.read(table).agg(F.max("id")).first()[0] if done else None
-        fitting, set_aside = fit_declared_types(raw, rate)
+    ledger = Ledger(warehouse, table, last_load_no(warehouse, table))
+    if (new_rows := ledger.new_rows(raw)) is not None:
+        declared, first, _ = run_together(
+            warehouse.spark,
+            lambda: DeclaredRows.of_main_load(new_rows, rate),
+            lambda: next_id(warehouse, table),
+            lambda: ledger.record(new_rows),
+        )
+        put_declared(declared, first, warehouse, table, ledger.next_no)
+    return warehouse.read(table).drop(LOAD_NO)
+
+
+def put_declared(
+    declared: DeclaredRows, first: int, warehouse: Warehouse, table: str, load_no: int, *also: str
+) -> None:
+    """Write a load's partition of `<table>_set_aside`, and last that of the table."""
+    with declared.cleaned_once() as rows:
         numbered, _ = run_together(
             warehouse.spark,
-            lambda: _numbered(fitting, first=1 if highest is None else highest + 1),
-            lambda: warehouse.put_partition(f"{table}_set_aside", set_aside, LOAD_ID, load_id),
+            lambda: rows.numbered(first, *also),
+            lambda: warehouse.put_partition(f"{table}_set_aside", rows.set_aside, LOAD_NO, load_no),
         )
-        warehouse.put_partition(table, numbered, LOAD_ID, load_id)
-    return warehouse.read(table).drop(LOAD_ID)
+        warehouse.put_partition(table, numbered, LOAD_NO, load_no)
 
 
-def _numbered(fitting: DataFrame, first: int) -> DataFrame:
-    return with_serial_numbers(fitting, ["row_id"], "id", first).select(*SALARY_TABLE_COLUMNS)
+def _offenders() -> list[Column]:
+    too_long = [F.when(F.length(name) > limit, name) for name, limit in TEXT_LIMITS.items()]
+    return too_long + [F.when(F.isnull(name), name) for name in ("salary_in_usd", "salary_in_eur")]

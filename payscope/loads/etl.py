@@ -4,19 +4,18 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from payscope.analyses.overview import standard_analyses
 from payscope.analyses.reports import full_report, write_report
-from payscope.loads.cleaning import main_load
+from payscope.loads.cleaning import main_load, read_numbers
+from payscope.quality.audit import SOURCE_ORDER, audit_record
 from payscope.quality.profile import profile_table, profile_text
 from payscope.quality.stages import nulls_by_stage
 from payscope.rates.current import EuroRate, euro_rate
-from payscope.schemas import LOAD_FIELDS, SALARY_TABLE
+from payscope.schemas import SALARY_TABLE
 from payscope.session import run_together
 from payscope.sources.csv_files import CsvSource, open_csv
-from payscope.sources.csv_records import extract_records, judge_files, rejected_files
-from payscope.sources.scratch import materialize_and_measure
+from payscope.sources.csv_records import extract
 from payscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,6 +40,7 @@ def run_etl(
         _rejected_files  files that gave no records, and why
         _source_profile  missing, different and commonest values of the records as read
         _null_counts     null and row counts as read, after the fence and as loaded
+        _audit           numeric summary and first rows, as read and as loaded
         _columns         the written table's columns, from the catalog
         _analyses        the analyses
         _report          their text report, with the rate used
@@ -64,30 +64,26 @@ def run_etl(
 
 def _extract(source: CsvSource, warehouse: Warehouse, table: str) -> DataFrame:
     """The records of the accepted files, parsed once and kept in the shared folder."""
-    chunks = open_csv(warehouse.spark, source)
-    extracted = extract_records(chunks).select(*LOAD_FIELDS)
-    (records, measured), _ = run_together(
-        warehouse.spark,
-        lambda: materialize_and_measure(extracted, n=F.count("*")),
-        lambda: warehouse.replace(f"{table}_rejected_files", rejected_files(chunks)),
-    )
-    if not measured["n"] and judge_files(chunks).where(F.isnull("reason")).isEmpty():
+    found = extract(open_csv(warehouse.spark, source))
+    warehouse.replace(f"{table}_rejected_files", found.rejected_files)
+    if not found.n_accepted:
         raise NoAcceptedFile(f"No file can be loaded; see {table}_rejected_files")
-    logger.info("Read %d records", measured["n"])
-    return records
+    logger.info("Accepted %d of %d files", found.n_accepted, found.n_files)
+    return found.records
 
 
 def _load_and_analyse(
     records: DataFrame, rate: EuroRate, warehouse: Warehouse, table: str
 ) -> DataFrame:
     spark, full_name = warehouse.spark, warehouse.full_name(table)
-    load = main_load(records, rate=rate)
-    salaries = warehouse.replace(table, load.rows, notes=rate.as_notes())
+    load = main_load(records, *SOURCE_ORDER, rate=rate)
+    salaries = warehouse.replace(table, load.rows.drop(*SOURCE_ORDER), notes=rate.as_notes())
     logger.info("Replaced %s at the %s rate %s", full_name, rate.source, rate.value)
-    fence = load.fences["salary_in_usd"]
-    analyses, _, _ = run_together(
+    fence, read = load.fences["salary_in_usd"], read_numbers(records)
+    analyses, *_ = run_together(
         spark,
         lambda: _analyse(salaries, rate, warehouse, table),
+        lambda: warehouse.replace(f"{table}_audit", audit_record(read, load.rows, salaries, rate)),
         lambda: warehouse.replace(f"{table}_null_counts", nulls_by_stage(records, fence)),
         lambda: warehouse.replace(f"{table}_columns", profile_table(spark, full_name)),
     )

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from payscope.functions.text import is_missing
 from payscope.loads.cleaning import clean_columns, read_numbers, titled
+from payscope.loads.ledger import Ledger, last_load_no
 from payscope.operators.fences import with_group_fence
 from payscope.operators.frames import require_columns
 from payscope.rates.current import FALLBACK_RATE, EuroRate
-from payscope.schemas import LOAD_FIELDS, LOAD_ID, REQUIRED_FIELDS
+from payscope.schemas import LOAD_FIELDS, LOAD_NO, REQUIRED_FIELDS
+from payscope.session import run_together
 from payscope.sources.warehouse import Warehouse
 
+_COUNTS = ("n_read", "n_kept", "n_null_level", "n_not_positive")
+
 
 def judge_batches(raw: DataFrame) -> DataFrame:
     """Per batch: its own fence, how many rows a load keeps, their faults, and whether it `passed`.
@@ -38,29 +42,45 @@ def judge_batches(raw: DataFrame) -> DataFrame:
     )
 
 
+def pass_gate(
+    raw: DataFrame, warehouse: Warehouse, table: str, load_no: int, *also: str
+) -> DataFrame:
+    """Write a load's verdicts to `<table>_verdicts`, and give the cleaned rows that they admit."""
+    warehouse.put_partition(f"{table}_verdicts", judge_batches(raw), LOAD_NO, load_no)
+    verdicts = warehouse.read(f"{table}_verdicts").where(F.col(LOAD_NO) == load_no)
+    columns = ["batch_id", *also, *(name for name in LOAD_FIELDS if name in raw.columns)]
+    return (
+        clean_columns(titled(raw), *columns)
+        .join(verdicts.where("passed"), "batch_id")
+        .where(F.col("salary_in_usd").between(F.col("lower_bound"), F.col("upper_bound")))
+        .select(*columns)
+    )
+
+
 def load_valid_batches(
-    raw: DataFrame, load_id: str, warehouse: Warehouse, table: str, rate: EuroRate = FALLBACK_RATE
+    raw: DataFrame, warehouse: Warehouse, table: str, rate: EuroRate = FALLBACK_RATE
 ) -> DataFrame:
-    """Append the batches that pass, and return each batch's verdict with what the table holds.
+    """Append the new batches that pass, and return all verdicts with what the whole table holds.
 
-    The verdicts are written to `<table>_verdicts` before any row is inserted. Running the same
-    `load_id` again replaces its rows and verdicts.
+    Rows that an earlier load judged are left alone. Rows that reach a batch after its verdict are
+    judged on their own; the batch's counts then add up, and it has passed if all its parts have.
     """
-    this_load = F.col(LOAD_ID) == load_id
-    warehouse.put_partition(f"{table}_verdicts", judge_batches(raw), LOAD_ID, load_id)
-    verdicts = warehouse.read(f"{table}_verdicts").where(this_load).drop(LOAD_ID)
-
-    columns = ["batch_id", *(name for name in LOAD_FIELDS if name in raw.columns)]
-    usd = F.col("salary_in_usd")
-    admitted = (
-        clean_columns(titled(raw), *columns)
-        .join(verdicts.where("passed"), "batch_id")
-        .where(usd.between(F.col("lower_bound"), F.col("upper_bound")))
-        .select(*columns, rate.convert(usd).alias("salary_in_eur"))
+    ledger = Ledger(warehouse, table, last_load_no(warehouse, table))
+    if (new_rows := ledger.new_rows(raw)) is not None:
+        admitted, _ = run_together(
+            warehouse.spark,
+            lambda: pass_gate(new_rows, warehouse, table, ledger.next_no, "row_id"),
+            lambda: ledger.record(new_rows),
+        )
+        converted = admitted.withColumn("salary_in_eur", rate.convert(F.col("salary_in_usd")))
+        warehouse.put_partition(table, converted, LOAD_NO, ledger.next_no)
+    verdicts = (
+        warehouse.read(f"{table}_verdicts")
+        .where(F.col(LOAD_NO) <= last_load_no(warehouse, table))
+        .groupBy("batch_id")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.every("passed").alias("passed"))
     )
-    warehouse.put_partition(table, admitted, LOAD_ID, load_id)
-    held = warehouse.read(table).where(this_load)
-    return with_loaded_totals(verdicts.drop("lower_bound", "upper_bound"), held, "batch_id")
+    return with_loaded_totals(verdicts, warehouse.read(table), "batch_id")
 
 
 def with_loaded_totals(deliveries: DataFrame, loaded: DataFrame, key: str) -> DataFrame:

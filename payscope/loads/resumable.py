@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from payscope.loads.cleaning import clean_columns
 from payscope.loads.gated import with_loaded_totals
+from payscope.loads.ledger import last_load_no
 from payscope.operators.fences import with_group_fence
 from payscope.operators.frames import join_on, union_all
 from payscope.operators.skew import hot_keys_by_size
 from payscope.rates.current import FALLBACK_RATE, EuroRate
 from payscope.schemas import LOAD_FIELDS
 from payscope.sources.csv_files import FILE_COLUMNS, CsvSource, open_csv
-from payscope.sources.csv_records import LOAD_LAYOUT, extract_records
-from payscope.sources.scratch import materialize, materialize_and_measure
+from payscope.sources.csv_records import Extract, extract
+from payscope.sources.scratch import materialize
 from payscope.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,26 +37,22 @@ def load_new_files(
     `loaded`. Each loaded file gets an outlier fence of its own.
     """
     ledger_table = f"{table}_ledger"
-    run_no = max(map(int, warehouse.partitions(ledger_table)), default=0) + 1
+    run_no = last_load_no(warehouse, ledger_table) + 1
     ledger = warehouse.read(ledger_table) if run_no > 1 else None
-    chunks = open_csv(warehouse.spark, source, skip=ledger)
-    entries, measured = materialize_and_measure(_decide(chunks, ledger, run_no), n=F.count("*"))
-    logger.info("Run %d found %d new files", run_no, measured["n"])
-    if measured["n"] or ledger is None:
-        warehouse.put_partition(table, _rows_to_load(chunks, entries, rate), RUN_NO, run_no)
+    found = extract(open_csv(warehouse.spark, source, skip=ledger), file_details=["digest"])
+    logger.info("Run %d found %d new files", run_no, found.n_files)
+    if found.n_files or ledger is None:
+        entries = materialize(_decide(found, ledger, run_no))
+        warehouse.put_partition(table, _rows_to_load(found.records, entries, rate), RUN_NO, run_no)
         held = warehouse.read(table).where(F.col(RUN_NO) == run_no)
         entries = with_loaded_totals(entries, held, "file_id")
         warehouse.put_partition(ledger_table, entries, RUN_NO, run_no)
     return warehouse.read(ledger_table)
 
 
-def _decide(chunks: DataFrame, ledger: DataFrame | None, run_no: int) -> DataFrame:
+def _decide(found: Extract, ledger: DataFrame | None, run_no: int) -> DataFrame:
     """One ledger entry per new file, still without the totals."""
-    reason = LOAD_LAYOUT.rejection(F.col("header")).alias("reason")
-    files = chunks.groupBy(*FILE_COLUMNS, "digest", reason).agg(
-        (F.sum(F.array_size("records")) - 1).alias("n_records")
-    )
-    known = chunks.withColumn(RUN_NO, F.lit(run_no))
+    known = found.files.withColumn(RUN_NO, F.lit(run_no))
     if ledger is not None:
         known = union_all(known, ledger)
     earliest = F.min(F.struct(RUN_NO, "arrived_at", "file_id"))["file_id"]
@@ -65,7 +62,7 @@ def _decide(chunks: DataFrame, ledger: DataFrame | None, run_no: int) -> DataFra
         .when(F.col("original") != F.col("file_id"), "duplicate")
         .otherwise("loaded")
     )
-    return join_on(files, originals, ["digest"], "inner").select(
+    return join_on(found.counted_files, originals, ["digest"], "inner").select(
         *FILE_COLUMNS,
         "digest",
         outcome.alias("outcome"),
@@ -75,14 +72,11 @@ def _decide(chunks: DataFrame, ledger: DataFrame | None, run_no: int) -> DataFra
     )
 
 
-def _rows_to_load(chunks: DataFrame, entries: DataFrame, rate: EuroRate) -> DataFrame:
+def _rows_to_load(records: DataFrame, entries: DataFrame, rate: EuroRate) -> DataFrame:
     duplicates = entries.where(F.col("outcome") == "duplicate")
-    records = extract_records(chunks.join(duplicates, "file_id", "left_anti"))
+    records = records.join(duplicates, "file_id", "left_anti")
     rows = clean_columns(records, "file_id", "record_no", *LOAD_FIELDS)
     large_files = hot_keys_by_size(entries, ["file_id"], F.col("n_records"))
-    if large_files:
-        # Their fences take several passes, which should not each parse all files.
-        rows = materialize(rows)
     return (
         with_group_fence(rows, ["file_id"], "salary_in_usd", large_files)
         .where(F.col("in_fence") & F.col("job_title").isNotNull())

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.functions.money import quotient_for_rounding, to_cents
+from payscope.loads.declared import DeclaredRows
+from payscope.loads.ledger import Ledger
+from payscope.schemas import LOAD_NO
+from payscope.session import run_together
 from payscope.sources.warehouse import Warehouse
 
 _KEYS = ("job_title", "experience_level")
@@ -20,14 +24,18 @@ def start_summary(salaries: DataFrame, warehouse: Warehouse, table: str) -> None
         warehouse.replace(table, first)
 
 
-def add_to_summary(new_rows: DataFrame, load_id: str, warehouse: Warehouse, table: str) -> None:
-    """Count a load's rows into the summary, unless the table's notes say that this was done."""
-    notes = warehouse.notes(table)
-    note = f"load.{load_id}"
-    if note not in notes:
-        added = _summarize(new_rows).withColumn("n_added", F.col("n_rows"))
+def add_to_summary(raw: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Count in what an append loads of the raw rows that the summary has not yet seen."""
+    ledger = Ledger(warehouse, table, int(warehouse.notes(table).get(LOAD_NO, 0)))
+    if (new_rows := ledger.new_rows(raw)) is not None:
+        loaded, _ = run_together(
+            warehouse.spark,
+            lambda: DeclaredRows.of_main_load(new_rows).fitting,
+            lambda: ledger.record(new_rows),
+        )
+        added = _summarize(loaded).withColumn("n_added", F.col("n_rows"))
         merged = _combine(warehouse.read(table), added)
-        warehouse.replace(table, merged, notes=notes | {note: "added"})
+        warehouse.replace(table, merged, notes={LOAD_NO: str(ledger.next_no)})
 
 
 def summary_figures(summary: DataFrame) -> DataFrame:

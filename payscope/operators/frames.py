@@ -1,10 +1,12 @@
 """Small building blocks for shaping and joining DataFrames."""
 
+import heapq
 import math
 import operator
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 MAX_LITERAL_ROWS = 1_000
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
+_TIME_CELLS, _TIME_RANGES = 8_192, 32
+
 
 class ColumnError(ValueError):
     """A source lacks a needed column, or has two that cannot be told apart."""
@@ -95,6 +99,25 @@ def time_span(rows: DataFrame, instant: str) -> tuple[Column, Column]:
     return earliest, latest
 
 
+def in_periods_of(rows: DataFrame, instant: str, other: str, reach_micros: int = 0) -> Column:
+    """Whether `other` may lie at one of the rows' instants, or up to `reach_micros` after it.
+
+    The test is a few ranges of constants, by which a scan skips the files and pages in between.
+    """
+    micros = F.unix_micros(instant)
+    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        return F.lit(False)
+    cell = F.floor((micros - first) / ((last - first) // _TIME_CELLS + 1))
+    ends = F.min(micros).alias("start"), (F.max(micros) + reach_micros).alias("end")
+    cells = sorted(rows.where(micros.isNotNull()).groupBy(cell).agg(*ends).collect())
+    gaps = [(before.end, after.start) for before, after in pairwise(cells)]
+    widest = sorted(heapq.nlargest(_TIME_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    limits = [first, *(limit for gap in widest for limit in gap), cells[-1].end]
+    limits = [F.timestamp_micros(F.lit(limit)) for limit in limits]
+    return reduce(operator.or_, map(F.col(other).between, limits[::2], limits[1::2]))
+
+
 def repeat_for_each(
     rows: DataFrame, variants: DataFrame, page_rows: int = MAX_LITERAL_ROWS
 ) -> DataFrame:

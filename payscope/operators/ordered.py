@@ -18,6 +18,7 @@ from payscope.sources.scratch import materialize
 
 _SLICES_PER_TASK = 4
 _MIN_SLICES = 16
+_RANGE_BITS = 13
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -167,3 +168,17 @@ def with_serial_numbers(
     return sliced.join(F.broadcast(starts), "_slice").select(
         (F.col("_start") + F.col("_place")).alias(name), *rows.columns
     )
+
+
+def with_serial_ids(rows: DataFrame, key: str, name: str, first: int = 1) -> DataFrame:
+    """Number rows without gaps in the order of a unique bigint, without writing them down.
+
+    Fixed ranges of the key hold a bounded number of rows each, and are the same in every pass.
+    So one pass counts the ranges, and another numbers within them.
+    """
+    ranged = rows.withColumn("_range", F.shiftright(key, _RANGE_BITS))
+    counts = materialize(ranged.groupBy("_range").agg(F.count("*").alias("_n")))
+    totals = with_scans(counts, [], ["_range"], {"_through": running_sum(F.col("_n"))})
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    number = F.col("_through") - F.col("_n") + place + (first - 1)
+    return ranged.join(totals, "_range").select(number.alias(name), *rows.columns)

@@ -3,6 +3,6 @@
 A job that writes tables takes a `warehouse`. Without one it writes to a new trial database in the
 shared folder, and so never touches existing tables.
 
-A job that adds a load does so once for each `load_id`. Without one, the load is named after its
-rows, so the same delivery is never added twice and a new one is never skipped.
+A job that adds a load takes only the rows that none of its earlier loads took. So it can be run
+again on a table that has grown, and no row is added twice or skipped.
 """

@@ -5,3 +5,4 @@ from datetime import datetime, timezone
 # The instant at which exchange rates are taken. It is a parameter and never the time of the run,
 # so that a rerun gives the same amounts.
 RATE_INSTANT = datetime(2025, 3, 31, 12, tzinfo=timezone.utc)
+AUDIT_INSTANT = datetime(2025, 3, 15, 12, tzinfo=timezone.utc)

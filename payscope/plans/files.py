@@ -1,11 +1,12 @@
 """Jobs on delivered CSV files. `csv_path` names a file or folder to use instead of the table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payscope.session import run_together
-from payscope.sources.csv_files import open_csv
-from payscope.sources.csv_records import FULL_LAYOUT, check_files, extract_records, rejected_files
-from payscope.sources.inputs import csv_input
+from payscope.sources.csv_files import open_blocks, open_csv
+from payscope.sources.csv_records import FULL_LAYOUT, check_files, extract
+from payscope.sources.inputs import csv_input, read_input
 from payscope.sources.warehouse import Warehouse
 
 
@@ -21,9 +22,9 @@ def csv_extract(
     csv_path: str | None = None,
 ) -> DataFrame:
     """Read the four load columns from each file by header name, and list `rejected_files`."""
-    chunks = open_csv(spark, csv_input(spark, data_dir, csv_path))
-    (warehouse or Warehouse.trial(spark)).replace("rejected_files", rejected_files(chunks))
-    return extract_records(chunks)
+    found = extract(open_csv(spark, csv_input(spark, data_dir, csv_path)))
+    (warehouse or Warehouse.trial(spark)).replace("rejected_files", found.rejected_files)
+    return found.records
 
 
 def csv_extract_all_columns(
@@ -34,11 +35,22 @@ def csv_extract_all_columns(
 ) -> DataFrame:
     """Bring files with differing headers into `csv_records`, a table with all source fields."""
     warehouse = warehouse or Warehouse.trial(spark)
-    chunks = open_csv(spark, csv_input(spark, data_dir, csv_path))
-    rejected = rejected_files(chunks, FULL_LAYOUT)
+    found = extract(open_csv(spark, csv_input(spark, data_dir, csv_path)), FULL_LAYOUT)
     records, _ = run_together(
         spark,
-        lambda: warehouse.replace("csv_records", extract_records(chunks, FULL_LAYOUT)),
-        lambda: warehouse.replace("csv_records_rejected_files", rejected),
+        lambda: warehouse.replace("csv_records", found.records),
+        lambda: warehouse.replace("csv_records_rejected_files", found.rejected_files),
     )
     return records
+
+
+def export_extract(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Read the load columns from exports kept as blocks of bytes, and list `rejected_exports`."""
+    ending = F.when(F.col("gz_suffix"), ".csv.gz").otherwise(".csv")
+    files = read_input(spark, data_dir, "export_files")
+    files = files.withColumn("file_name", F.concat("file_id", ending))
+    found = extract(open_blocks(files, read_input(spark, data_dir, "export_blocks")))
+    (warehouse or Warehouse.trial(spark)).replace("rejected_exports", found.rejected_files)
+    return found.records

@@ -1,6 +1,5 @@
 """Jobs that profile, validate and repair salary data."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +19,18 @@ from payscope.quality import (
 )
 from payscope.schemas import NUMERIC_FIELDS
 from payscope.sources.inputs import read_input
+from payscope.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
 
+def source_profile(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Size, missing values, different values and the commonest value of every text column.
 
-def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, missing values, different values and the commonest value of every text column."""
+    The names and types of all columns are written to `source_columns`.
+    """
     raw = read_input(spark, data_dir, "salary_rows")
-    logger.info("Source columns: %s", ", ".join(f"{name} {kind}" for name, kind in raw.dtypes))
+    (warehouse or Warehouse.trial(spark)).replace("source_columns", profile.column_report(raw))
     return profile.profile_text(raw)
 
 
@@ -125,7 +128,8 @@ def standardize_levels_and_modes(spark: SparkSession, data_dir: str) -> DataFram
 
 def recover_unreadable_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover dollar pay that the load cannot read, from its notation or from the local amount."""
-    return recovery.recover_salaries(read_input(spark, data_dir, "salary_rows"))
+    raw = read_input(spark, data_dir, "salary_rows")
+    return recovery.mark_plausible(recovery.recover_salaries(raw), raw)
 
 
 def impute_missing_salaries(spark: SparkSession, data_dir: str) -> DataFrame:

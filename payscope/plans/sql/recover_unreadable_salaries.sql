@@ -21,5 +21,6 @@ SELECT row_id, raw_salary_in_usd,
        CASE WHEN noted > 0 AND isfinite(noted) THEN 'notation'
             WHEN converted > 0 AND isfinite(converted) THEN 'local_amount'
        END AS basis,
-       CASE basis WHEN 'notation' THEN noted WHEN 'local_amount' THEN converted END AS recovered_usd
-FROM readings
+       CASE basis WHEN 'notation' THEN noted WHEN 'local_amount' THEN converted END AS recovered_usd,
+       CASE WHEN basis IS NOT NULL THEN (recovered_usd BETWEEN low AND high) IS TRUE END AS in_fence
+FROM readings LEFT JOIN $usd_fence ON true

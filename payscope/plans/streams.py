@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from payscope.analyses.overview import work_setting_figures
-from payscope.operators.fences import Fence
 from payscope.operators.frames import FINGERPRINT
 from payscope.sources.inputs import read_input, stream_input
 from payscope.sources.warehouse import Warehouse
@@ -30,7 +29,7 @@ def stream_salary_load(
 ) -> DataFrame:
     """Load arriving rows into `streamed_salaries`, behind the stored table's outlier fence."""
     warehouse, table = warehouse or Warehouse.trial(spark), "streamed_salaries"
-    fence = Fence.of(read_input(spark, data_dir, "stored_salaries"), "salary_in_usd")
+    fence = ingest.standing_fence(read_input(spark, data_dir, "stored_salaries"), warehouse, table)
     raw = stream_input(spark, data_dir, "salary_rows")
     return _when_done(ingest.load_rows(raw, fence, warehouse, table, every=every), warehouse, table)
 
@@ -103,7 +102,7 @@ def stream_corrections_merge(
     stored = read_input(spark, data_dir, "stored_salaries")
     feed = stream_input(spark, data_dir, "salary_corrections")
     stream = corrections.apply_corrections(stored, feed, warehouse, table, every=every)
-    return _when_done(stream, warehouse, table).drop(corrections.ID_BLOCK)
+    return _when_done(stream, warehouse, table)
 
 
 def _when_done(stream: StreamingQuery, warehouse: Warehouse, table: str) -> DataFrame:

@@ -5,15 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.loads import corrections, declared, replace, revaluation, summary
+from payscope.analyses.as_it_stood import pay_by_level_and_day
+from payscope.loads import corrections, replace, revaluation, summary
 from payscope.plans.defaults import RATE_INSTANT
-from payscope.quality.deliveries import load_name
 from payscope.rates.current import euro_rate
 from payscope.session import run_together
 from payscope.sources.csv_files import open_csv
 from payscope.sources.csv_records import FULL_LAYOUT, extract_records
 from payscope.sources.inputs import csv_input, read_input
-from payscope.sources.scratch import materialize
 from payscope.sources.warehouse import Warehouse
 
 
@@ -54,7 +53,7 @@ def work_year_reload(
     def prepare_year() -> DataFrame:
         chunks = open_csv(spark, csv_input(spark, data_dir, csv_path))
         records = replace.rows_of_year(extract_records(chunks, FULL_LAYOUT), year)
-        return replace.wide_load(materialize(records))
+        return replace.wide_load(records)
 
     _, new_rows = run_together(spark, load_first, prepare_year)
     return (
@@ -84,20 +83,16 @@ def replace_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_summary_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    load_id: str | None = None,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Bring `title_summary` up to date with a new load, without reading the old rows again."""
     warehouse, table = warehouse or Warehouse.trial(spark), "title_summary"
-    stored = read_input(spark, data_dir, "stored_salaries")
-    raw = read_input(spark, data_dir, "salary_rows")
-    _, (new_rows, _), name = run_together(
-        spark,
-        lambda: summary.start_summary(stored, warehouse, table),
-        lambda: declared.fit_declared_types(raw),
-        lambda: load_id or load_name(raw),
-    )
-    summary.add_to_summary(new_rows, name, warehouse, table)
+    summary.start_summary(read_input(spark, data_dir, "stored_salaries"), warehouse, table)
+    summary.add_to_summary(read_input(spark, data_dir, "salary_rows"), warehouse, table)
     return summary.summary_figures(warehouse.read(table))
+
+
+def pay_as_it_stood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and mean pay per level as the table stood after each day's corrections."""
+    stored = read_input(spark, data_dir, "stored_salaries")
+    return pay_by_level_and_day(stored, read_input(spark, data_dir, "salary_corrections"))

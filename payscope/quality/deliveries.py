@@ -17,12 +17,6 @@ from payscope.session import run_together
 SUBMISSION_FIELDS = ("submitted_at", *SOURCE_FIELDS)
 
 
-def load_name(raw: DataFrame) -> str:
-    """A name that is the same for the same landed rows in any order, and differs for others."""
-    n_rows, checksum = raw.agg(F.count("*"), F.bit_xor(F.xxhash64("row_id", "received_at"))).first()
-    return f"{n_rows}-rows-{(checksum or 0) % 2**64:016x}"
-
-
 def first_rows(raw: DataFrame, n: int = 3) -> DataFrame:
     """The first rows of every batch as written, with the batch's size.
 

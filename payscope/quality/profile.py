@@ -23,7 +23,7 @@ from payscope.session import run_together
 # A column's values are listed if it has fewer than this many.
 FEW_VALUES = 10
 
-_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+NUMBER_FIGURES = ("mean_value", "stddev_value", "min_value", "p25", "p50", "p75", "max_value")
 
 
 def profile_text(raw: DataFrame) -> DataFrame:
@@ -70,23 +70,33 @@ def _describe_number(raw: DataFrame, name: str) -> DataFrame:
     text, number = F.col("text"), F.col("number")
     texts = raw.select(_column(name).cast("string").alias("text"))
     rows = compute_once(texts, {"number": to_number(text)})
-    rows = rows.withColumn("finite", F.when(is_finite(number), number))
-    quartiles = column_percentiles(rows, "finite", list(_QUARTILES.values()))
     figures = {
         "column_name": F.lit(name),
         "n_missing": F.count_if(is_missing(text)),
         "n_not_number": F.count_if(number.isNull() & ~is_missing(text)),
-        "n_infinite": F.count(number) - F.count("finite"),
-        "n_finite": F.count("finite"),
-        "mean_value": F.avg("finite"),
-        "stddev_value": F.stddev_samp("finite"),
-        "min_value": F.min("finite"),
-        **{label: F.lit(value).cast("double") for label, value in zip(_QUARTILES, quartiles)},
-        "max_value": F.max("finite"),
+        "n_infinite": F.count(number) - F.count_if(is_finite(number)),
+        "n_finite": F.count_if(is_finite(number)),
+        **finite_figures(rows, "number"),
     }
     return rows.agg(*named(figures))
 
 
+def finite_figures(rows: DataFrame, name: str) -> dict[str, Column]:
+    """The `NUMBER_FIGURES` of a column's finite values, as aggregates over the rows."""
+    finite = F.when(is_finite(F.col(name)), F.col(name))
+    found = column_percentiles(rows.select(finite.alias(name)), name, [0.25, 0.5, 0.75])
+    quartiles = [F.lit(value).cast("double") for value in found]
+    figures = F.avg(finite), F.stddev_samp(finite), F.min(finite), *quartiles, F.max(finite)
+    return dict(zip(NUMBER_FIGURES, figures, strict=True))
+
+
+def column_report(rows: DataFrame) -> DataFrame:
+    """The name and type of every column, from the schema alone."""
+    listed = [(ordinal, *column) for ordinal, column in enumerate(rows.dtypes, start=1)]
+    layout = "ordinal: int, column_name: string, data_type: string"
+    return literal_rows(rows.sparkSession, listed, layout)
+
+
 def profile_table(spark: SparkSession, table: str) -> DataFrame:
     """A table's columns and types from the catalog, and how full each is; unknown names fail."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from payscope.functions.numbers import is_amount
 from payscope.functions.text import cleaned_field
 from payscope.loads.cleaning import clean_text, read_numbers
+from payscope.operators.fences import Fence
 from payscope.operators.frames import join_on
 from payscope.operators.group_percentiles import group_percentiles
 from payscope.operators.skew import HotKeys
@@ -43,6 +44,13 @@ def recover_salaries(raw: DataFrame) -> DataFrame:
     )
 
 
+def mark_plausible(recovered: DataFrame, raw: DataFrame) -> DataFrame:
+    """Add `in_fence`: whether a recovered amount lies inside the main load's fence."""
+    fence = Fence.of(read_numbers(raw, ["salary_in_usd"]), "salary_in_usd")
+    amount = F.col("recovered_usd")
+    return recovered.withColumn("in_fence", F.when(amount.isNotNull(), fence.keeps(amount)))
+
+
 def _read_notation(text: Column) -> Column:
     digits = F.translate(F.regexp_extract(cleaned_field(text), _DOLLAR_NOTATION, 1), ",_ ", "")
     return F.replace(digits, F.lit("k"), F.lit("e3")).try_cast("double")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payscope.functions.labels import level_rank
 from payscope.functions.numbers import is_amount
 from payscope.functions.text import cleaned
-from payscope.loads.cleaning import clean_columns
+from payscope.loads.cleaning import clean_columns, clean_text, missing_as_null
 from payscope.operators.frames import join_on, record
 from payscope.operators.group_percentiles import group_percentiles
 from payscope.operators.percentiles import column_percentiles
@@ -18,13 +18,15 @@ from payscope.sources.scratch import materialize_and_measure
 _DONOR_GROUPS = {"title_level": ["job_title", "experience_level"], "title": ["job_title"]}
 
 
-def standardize(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def standardize(raw: DataFrame, aliases: DataFrame, *also: str) -> DataFrame:
     """Replace senders' own words for level and work setting with the standard ones.
 
     Spellings are compared cleaned, and of several standard values the first by code point counts.
-    Without an alias the level is cleaned and the setting stays as written.
+    Without an alias the level is cleaned and the setting stays as written. The columns `also`
+    are carried along unchanged.
     """
-    rows = clean_columns(raw, "row_id", "experience_level", "work_setting")
+    rows = raw.select("row_id", "experience_level", "work_setting", *also)
+    rows = missing_as_null(clean_text(rows, ["experience_level"]), ["work_setting"])
     level, setting = F.col("experience_level"), F.col("work_setting")
     for field, spelling in (("experience_level", level), ("work_setting", cleaned(setting))):
         known = (
@@ -41,6 +43,7 @@ def standardize(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         level_rank(F.coalesce(new_level, level)).alias("level_rank"),
         F.coalesce(new_setting, setting).alias("work_setting"),
         new_setting.isNotNull().alias("setting_matched"),
+        *also,
     )
 
 

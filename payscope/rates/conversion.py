@@ -18,10 +18,12 @@ def convert_as_of(salaries: DataFrame, instant: str, euro_rates: DataFrame) -> D
     timeline, where each row picks up the last rate before it. The timeline is cut into periods
     as long as a rate's lifetime, and a rate appears in its own period and the next.
     """
-    offers = euro_rates.select(
-        _periods_served().alias("_period"),
-        F.col("fetched_at").alias(instant),
-        F.struct("fetched_at", "response_id", "rate").alias("_offer"),
+    # Equal rows could not be spread over tasks, so each instant keeps only its deciding response.
+    deciding = euro_rates.groupBy("fetched_at").agg(
+        F.max(F.struct("fetched_at", "response_id", "rate")).alias("_offer")
+    )
+    offers = deciding.select(
+        _periods_served().alias("_period"), F.col("fetched_at").alias(instant), "_offer"
     )
     # Undated rows match no rate wherever they go, so they are spread out by their id.
     asks = salaries.withColumn("_period", F.coalesce(_period(F.col(instant)), "row_id"))

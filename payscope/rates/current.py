@@ -1,5 +1,6 @@
 """The rate in force at one instant: that of the newest usable response of the hour before."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from payscope.operators.frames import literal_rows, repeat_for_each, union_all
 from payscope.rates.responses import EURO, FALLBACK_EURO_RATE, RATE_LIFETIME_MICROS, usable_rates
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class EuroRate:
@@ -43,12 +46,16 @@ FALLBACK_RATE = EuroRate(Decimal(str(FALLBACK_EURO_RATE)))
 
 
 def euro_rate(responses: DataFrame | None, at: datetime) -> EuroRate:
-    """The euro rate in force at the instant, or the fallback. Ties go to the highest id."""
-    if responses is None:
-        return FALLBACK_RATE
-    newest_first = [F.desc("fetched_at"), F.desc("response_id")]
-    newest = usable_rates(_fresh(responses, at), EURO).orderBy(*newest_first).first()
+    """The euro rate in force at the instant, or with a warning the fallback.
+
+    Ties go to the highest id.
+    """
+    newest = None
+    if responses is not None:
+        newest_first = [F.desc("fetched_at"), F.desc("response_id")]
+        newest = usable_rates(_fresh(responses, at), EURO).orderBy(*newest_first).first()
     if newest is None:
+        logger.warning("No fresh euro rate at %s; using the fallback %s", at, FALLBACK_RATE.value)
         return FALLBACK_RATE
     return EuroRate(Decimal(newest.rate_digits), newest.response_id)
 

@@ -29,9 +29,9 @@ NUMERIC_FIELDS = (*AMOUNT_FIELDS, "work_year")
 LEVELS = ("entry", "mid", "senior", "executive")
 WORK_SETTINGS = ("In-person", "Remote", "Hybrid")
 
-# The table that the main load replaces, and the column that tells appended loads apart.
+# The table that the main load replaces, and the column that numbers appended loads.
 SALARY_TABLE = "salaries"
-LOAD_ID = "load_id"
+LOAD_NO = "load_no"
 
 # The declared salary table: its columns, amount types and text lengths in code points.
 SALARY_TABLE_COLUMNS = (

@@ -6,46 +6,42 @@ these small findings settles the true state at the start of every piece, and the
 first record. The few records that cross a border are put together from their fragments.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.functions.csv_text import is_cut_off, split_records
-from payscope.functions.numbers import floor_divide
+from payscope.functions import csv_text
+from payscope.functions.csv_text import is_cut_off, split_records, without_byte_order_mark
 from payscope.operators.frames import record
+from payscope.sources.csv_pieces import PIECE_KEYS, joined_text
 from payscope.sources.scratch import materialize
 
-PIECE_LINES = 5_000
-_PIECE_KEYS = ["file_id", "block", "piece"]
 
+def read_pieces(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file's `digest` and `fault` in its bytes, and the records of all readable files.
 
-def read_in_blocks(
-    spark: SparkSession, paths: list[str], file_id: Column, piece_lines: int = PIECE_LINES
-) -> DataFrame:
-    """`file_id`, `first_record_no` and a non-empty run of `records`, for all readable files."""
-    pieces = materialize(_with_findings(_pieces(spark, paths, file_id, piece_lines)))
-    placed = pieces.join(materialize(_piece_states(pieces)), _PIECE_KEYS)
-    text = F.when(F.col("starts_inside"), _reopened(F.col("text"))).otherwise(F.col("text"))
-    placed = placed.withColumn("records", split_records(text))
-    return _whole_records(placed).unionByName(materialize(_crossing_records(placed)))
-
-
-def _pieces(spark: SparkSession, paths: list[str], file_id: Column, piece_lines: int) -> DataFrame:
-    lines = spark.read.text(paths, lineSep="\n").select(
-        file_id.alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).alias("text"),
+    Those have `file_id`, `first_record_no` and a non-empty run of `records`.
+    """
+    pieces = materialize(_with_findings(pieces))
+    placed, text = pieces.join(materialize(_piece_states(pieces)), PIECE_KEYS), F.col("text")
+    hashes = map(F.bit_xor, csv_text.line_hashes(text, F.col("n_lines_before")))
+    facts = placed.groupBy("file_id").agg(
+        csv_text.digest(*hashes).alias("digest"), F.min("fault").alias("fault")
     )
-    piece = floor_divide(F.col("line_no"), piece_lines).alias("piece")
-    return lines.groupBy("file_id", "block", piece).agg(_joined_text("line_no").alias("text"))
+    parsed = F.when(F.col("starts_inside"), _reopened(text)).otherwise(_as_begun(text))
+    placed = placed.where("readable").withColumn("records", split_records(parsed))
+    return facts, _whole_records(placed).unionByName(materialize(_crossing_records(placed)))
 
 
 def _with_findings(pieces: DataFrame) -> DataFrame:
     """Under either assumption: whether a piece ends inside quotes, and the records begun in it."""
     text, outside, inside = F.col("text"), F.col("outside"), F.col("inside")
-    readings = {"outside": split_records(text), "inside": split_records(_reopened(text))}
+    fault = F.when(text.isNull(), "broken_gzip").when(~F.is_valid_utf8(text), "not_utf8")
+    sound_text = F.when(fault.isNull(), text).otherwise("")
+    pieces = pieces.withColumns({"fault": fault, "text": sound_text})
+    readings = {"outside": split_records(_as_begun(text)), "inside": split_records(_reopened(text))}
     return pieces.withColumns(readings).select(
         *pieces.columns,
+        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))).alias("n_lines"),
         is_cut_off(outside).alias("open_if_outside"),
         is_cut_off(inside).alias("open_if_inside"),
         F.size(outside).alias("begun_if_outside"),
@@ -54,7 +50,7 @@ def _with_findings(pieces: DataFrame) -> DataFrame:
 
 
 def _piece_states(pieces: DataFrame) -> DataFrame:
-    """Per piece of a readable file: the state at both ends, and the records begun in and before."""
+    """Per piece: the state at both ends, the records begun in and before it, the lines before."""
     in_file = Window.partitionBy("file_id").orderBy("block", "piece")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
@@ -63,15 +59,19 @@ def _piece_states(pieces: DataFrame) -> DataFrame:
     odd_flips = F.col("odd_flips")
     last_set = F.last(F.when(if_outside == if_inside, if_outside != odd_flips), ignorenulls=True)
     n_begun = F.when(F.col("starts_inside"), F.col("begun_if_inside"))
+    is_sound = F.count("fault").over(whole_file) == 0
     return (
         pieces.withColumn("odd_flips", F.count_if(if_outside & ~if_inside).over(in_file) % 2 == 1)
         .withColumn("ends_inside", last_set.over(in_file).eqNullSafe(True) != odd_flips)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
         .withColumn("n_begun", n_begun.otherwise(F.col("begun_if_outside")))
         .withColumn("n_before", F.sum("n_begun").over(in_file) - F.col("n_begun"))
-        .withColumn("cut_off", F.last("ends_inside").over(whole_file))
-        .where(~F.col("cut_off"))
-        .select(*_PIECE_KEYS, "starts_inside", "ends_inside", "n_begun", "n_before")
+        .select(
+            *PIECE_KEYS,
+            *("starts_inside", "ends_inside", "n_begun", "n_before"),
+            (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("n_lines_before"),
+            (is_sound & ~F.last("ends_inside").over(whole_file)).alias("readable"),
+        )
     )
 
 
@@ -93,9 +93,9 @@ def _crossing_records(placed: DataFrame) -> DataFrame:
     )
     return (
         placed.where(F.col("starts_inside") | F.col("ends_inside"))
-        .select(*_PIECE_KEYS, F.inline(F.array_compact(fragments)))
+        .select(*PIECE_KEYS, F.inline(F.array_compact(fragments)))
         .groupBy("file_id", "first_record_no")
-        .agg(F.array(_joined_text("block", "piece")).alias("records"))
+        .agg(F.array(joined_text("block", "piece")).alias("records"))
     )
 
 
@@ -104,5 +104,5 @@ def _reopened(text: Column) -> Column:
     return F.concat(F.lit('"'), text)
 
 
-def _joined_text(*order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "")
+def _as_begun(text: Column) -> Column:
+    return F.when(F.col("is_first"), without_byte_order_mark(text)).otherwise(text)

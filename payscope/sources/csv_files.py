@@ -1,33 +1,38 @@
-"""Opening CSV files, from a table of file texts or from a folder.
+"""Opening CSV files, from a table of file texts, from a folder or from a table of their bytes.
 
-Both give a frame of *chunks*, each a run of records of one file:
+All give a frame of *chunks*, each a run of records of one file:
 
     file_id, file_name, arrived_at
-    digest           equal for files with the same content
-    header           the file's column names; null if the file is unreadable
+    digest           equal for files with the same content, after unpacking
+    fault            why the file cannot be read, if so
+    header           the file's column names; null if it cannot be read
     first_record_no  the number of the chunk's first record, where the header is record 0
     records          the records' texts
+    crowded          whether the chunk still lies in one task with all others of a large text
 
-Every file has exactly one chunk with `first_record_no` 0, and only large files have more.
-A file is unreadable if it is null, has no header or ends inside quotes.
+Every file has exactly one chunk with `first_record_no` 0. Its fault is `broken_gzip` if it is named
+`*.gz` and is not a whole gzip file, `not_utf8` if any byte is invalid, and `unreadable` if it is
+null, has no header or ends inside quotes. None of this depends on a file's size or source.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions import csv_text
-from payscope.operators.frames import named, require_columns, time_span, union_all
-from payscope.operators.skew import MAX_GROUP_SHARE, shuffle_partitions
-from payscope.sources.csv_blocks import read_in_blocks
-from payscope.sources.inputs import escape_pattern
+from payscope.operators.frames import compute_once, named, require_columns, time_span, union_all
+from payscope.sources.csv_blocks import read_pieces
+from payscope.sources.csv_pieces import pieces_of_blocks, pieces_of_gzip, pieces_of_lines
 from payscope.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 64 * 2**20
 FILE_COLUMNS = ("file_id", "file_name", "arrived_at")
 
-_NEGLIGIBLE_BYTES = 2**20
+_WHOLE_TEXT_BYTES = 2**20
 _CHUNK_RECORDS = 2_000
 
+# The endings of file names that make Spark's text reader decompress.
+_CODEC_ENDINGS = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
 CsvSource = DataFrame | str
 
 
@@ -42,80 +47,95 @@ def open_csv(
     Files whose `file_id` is in `skip` are left out unparsed, and those above `whole_file_bytes`
     are shared by many tasks. In a folder, `file_id` is a hash of the path.
     """
+    text_limit = min(whole_file_bytes, _WHOLE_TEXT_BYTES)
     if isinstance(source, DataFrame):
-        return _parse_table(_without(source, skip), whole_file_bytes)
-    files = _binary_files(spark, str(source))
-    wanted, is_large = _without(files, skip), F.col("length") > whole_file_bytes
+        return parse_texts(_without(source, skip), text_limit)
+    listing = spark.read.format("binaryFile").load(str(source))
+    identity, modified = _identity(F.col("_metadata.file_path")), "_metadata.file_modification_time"
+    name = F.col("_metadata.file_name")
+    is_large = (F.col("_metadata.file_size") > whole_file_bytes) & ~name.rlike(_CODEC_ENDINGS)
+    is_gzip = name.endswith(".gz")
+
+    def files(wanted: Column, *columns: Column) -> DataFrame:
+        described = [*named(identity), F.col(modified).alias("arrived_at"), *columns]
+        return _without(listing.where(wanted).select(*described), skip)
+
+    # A scan opens no file that these filters rule out, so a later run reads only recent ones.
+    recent = F.lit(True)
     if skip is not None:
-        # The scan opens no file that this filter rules out, so a later run reads only recent ones.
-        earliest, _ = time_span(wanted, "arrived_at")
-        wanted = wanted.where(F.col("arrived_at") >= earliest)
-    small = wanted.where(~is_large).withColumn("csv_text", F.col("content").cast("string"))
-    chunks = parse_texts(union_all(small, _without(_empty_files(files), skip)))
-    large = [escape_pattern(row[0]) for row in wanted.where(is_large).select("file_name").collect()]
-    return union_all(chunks, _parse_large_files(spark, large)) if large else chunks
+        recent = F.col(modified) >= time_span(files(recent), "arrived_at")[0]
+    small = files(recent & ~is_large & ~is_gzip, F.col("content").cast("string").alias("csv_text"))
+    empty = _without(_listed_files(listing), listing.select(*named(identity)))
+    chunks = parse_texts(union_all(small, _without(empty, skip)), text_limit)
+
+    pieces = []
+    if not files(recent & is_large).isEmpty():
+        lines = spark.read.text(str(source), lineSep="\n").where(recent & is_large)
+        pieces.append(_without(pieces_of_lines(lines, identity["file_id"]), skip))
+    if not files(recent & is_gzip).isEmpty():
+        one_block = F.lit(0).alias("block_id"), F.col("content").alias("block_bytes")
+        pieces.append(pieces_of_gzip(files(recent & is_gzip, *one_block)))
+    if not pieces:
+        return chunks
+    return union_all(chunks, _parse_pieces(files(recent & (is_large | is_gzip)), *pieces))
+
+
+def open_blocks(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The chunks of `files`, with `file_id` and `file_name`, whose bytes lie in a table.
+
+    `blocks` has `file_id`, a rising `block_id` and `block_bytes`, which may end anywhere.
+    """
+    is_gzip = F.col("file_name").endswith(".gz")
+    return _parse_pieces(
+        files.select("file_id", "file_name", F.lit(None).cast("timestamp").alias("arrived_at")),
+        pieces_of_blocks(blocks.join(files.where(~is_gzip), "file_id", "semi")),
+        pieces_of_gzip(blocks.join(files.where(is_gzip), "file_id", "semi")),
+    )
 
 
-def parse_texts(files: DataFrame) -> DataFrame:
-    """One chunk for each row of a table or stream with the whole file in `csv_text`."""
+def parse_texts(files: DataFrame, whole_text_bytes: int = _WHOLE_TEXT_BYTES) -> DataFrame:
+    """The chunks of rows with a whole file in `csv_text`: one, or many for a larger text."""
     require_columns(files, [*FILE_COLUMNS, "csv_text"])
     text, records = F.col("csv_text"), F.col("records")
-    readable = ~csv_text.is_cut_off(records)
-    return files.select(
+    readable = F.when(F.is_valid_utf8(text), csv_text.without_byte_order_mark(text))
+    split = compute_once(files, {"records": csv_text.split_records(readable)})
+    split = split.withColumn("header", F.when(~csv_text.is_cut_off(records), _names(records)))
+    is_large = F.col("header").isNotNull() & (F.octet_length(text) > whole_text_bytes)
+    starts = F.sequence(F.lit(1), F.size(records), F.lit(_CHUNK_RECORDS))
+    runs = F.transform(starts, lambda start: F.slice(records, start, _CHUNK_RECORDS))
+    described = split.select(
         *FILE_COLUMNS,
-        F.sha2(text, 256).alias("digest"),
-        F.lit(0).cast("bigint").alias("first_record_no"),
-        csv_text.split_records(csv_text.without_byte_order_mark(text)).alias("records"),
-    ).withColumn("header", F.when(readable, _header_names(records)))
-
-
-def _parse_table(files: DataFrame, whole_file_bytes: int) -> DataFrame:
-    """`parse_texts`, but a text that is large or a large share of all is cut into many chunks."""
-    require_columns(files, ["csv_text"])
-    size = F.zeroifnull(F.octet_length("csv_text"))
-    largest, total = files.agg(F.max(size), F.sum(size)).first()
-    limit = min(whole_file_bytes, max(_NEGLIGIBLE_BYTES, MAX_GROUP_SHARE * (total or 0)))
-    if not total or largest <= limit:
-        return parse_texts(files)
-    last_record_no = F.greatest(F.size("records") - 1, F.lit(0))
-    starts = F.sequence(F.lit(0), last_record_no, F.lit(_CHUNK_RECORDS))
-    runs = (
-        parse_texts(files.where(size > limit))
-        .withColumn("first_record_no", F.explode(starts))
-        .withColumn("records", F.slice("records", F.col("first_record_no") + 1, _CHUNK_RECORDS))
-        .repartition(shuffle_partitions(files.sparkSession))
-    )
-    return union_all(parse_texts(files.where(size <= limit)), materialize(runs))
-
-
-def _parse_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Chunks of files read in blocks. Their digest covers the size and the numbered records."""
-    files = _binary_files(spark, paths).select(*FILE_COLUMNS, "length")
-    chunks = read_in_blocks(spark, paths, file_id=F.col("_metadata.file_path"))
-    chunks = chunks.withColumn("file_id", _identity(F.col("file_id"))["file_id"])
-    headers = chunks.where(F.col("first_record_no") == 0).select(
-        "file_id", _header_names(F.col("records")).alias("header")
+        csv_text.digest(*csv_text.line_hashes(text, F.lit(0))).alias("digest"),
+        _fault(F.when(~F.is_valid_utf8(text), "not_utf8")).alias("fault"),
+        "header",
+        is_large.alias("crowded"),
+        F.when(is_large, runs).otherwise(F.array(records)).alias("runs"),
     )
-    record_hash = F.xxhash64(F.col("first_record_no") + F.col("pos"), "col")
-    checksums = (
-        chunks.select("file_id", "first_record_no", F.posexplode("records"))
-        .groupBy("file_id")
-        .agg(F.bit_xor(record_hash).alias("checksum"))
-    )
-    files = materialize(files.join(headers, "file_id", "left"))
-    unreadable = files.where(F.col("header").isNull()).withColumn("first_record_no", F.lit(0))
     return (
-        union_all(chunks.join(files, "file_id"), unreadable)
-        .join(checksums, "file_id", "left")
-        .withColumn("digest", F.concat_ws(":", "length", "checksum"))
-        .drop("length", "checksum")
+        described.select("*", F.posexplode_outer("runs").alias("run_no", "records"))
+        .withColumn("first_record_no", F.col("run_no").cast("bigint") * _CHUNK_RECORDS)
+        .drop("runs", "run_no")
     )
 
 
-def _header_names(records: Column) -> Column:
+def _parse_pieces(files: DataFrame, *pieces: DataFrame) -> DataFrame:
+    facts, runs = read_pieces(union_all(*pieces))
+    first_runs = runs.where(F.col("first_record_no") == 0)
+    headers = first_runs.select("file_id", _names(F.col("records")).alias("header"))
+    files = files.join(facts, "file_id", "left").join(headers, "file_id", "left")
+    files = materialize(files.withColumn("fault", _fault(F.col("fault"))))
+    faulty = files.where(F.isnotnull("fault")).withColumn("first_record_no", F.lit(0))
+    return union_all(runs.join(files, "file_id"), faulty).withColumn("crowded", F.lit(False))
+
+
+def _names(records: Column) -> Column:
     return F.transform(csv_text.split_fields(F.get(records, 0)), csv_text.unquote)
 
 
+def _fault(found_earlier: Column) -> Column:
+    return F.coalesce(found_earlier, F.when(F.isnull("header"), "unreadable"))
+
+
 def _without(files: DataFrame, skip: DataFrame | None) -> DataFrame:
     return files if skip is None else files.join(skip.select("file_id"), "file_id", "left_anti")
 
@@ -127,20 +147,9 @@ def _identity(uri: Column) -> dict[str, Column]:
     return {"file_id": F.xxhash64(file_name), "file_name": file_name}
 
 
-def _binary_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select(
-            *named(_identity(F.col("_metadata.file_path"))),
-            F.col("modificationTime").alias("arrived_at"),
-            "length",
-            "content",
-        )
-    )
-
-
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The files without a single byte, which Spark lists but gives no row for."""
-    listed = files.sparkSession.createDataFrame(files.inputFiles(), "string").toDF("uri")
-    return _without(listed.select(*named(_identity(F.col("uri")))), files)
+def _listed_files(listing: DataFrame) -> DataFrame:
+    """Every file of a scan, also the empty ones that give no row. The list stays in the JVM."""
+    spark, jvm = listing.sparkSession, listing.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(*named(_identity(F.col("value"))))

@@ -1,5 +1,6 @@
 """Salary records from the chunks of CSV files, each file read by its own header."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from payscope.functions.csv_text import split_fields, unquote
 from payscope.functions.text import as_written, lower_case
-from payscope.operators.frames import compute_once, named
+from payscope.operators.frames import named
+from payscope.operators.skew import shuffle_partitions
 from payscope.schemas import LOAD_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS
+from payscope.sources.csv_files import FILE_COLUMNS
+from payscope.sources.scratch import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -44,65 +48,127 @@ LOAD_LAYOUT = CsvLayout(columns=LOAD_FIELDS, required=LOAD_FIELDS)
 FULL_LAYOUT = CsvLayout(columns=SOURCE_FIELDS, required=REQUIRED_FIELDS, any_case=True)
 
 
-def extract_records(chunks: DataFrame, layout: CsvLayout = LOAD_LAYOUT) -> DataFrame:
-    """`file_id`, `record_no` and the layout's columns for every record of the accepted files.
+@dataclass(frozen=True)
+class Extract:
+    """What one pass over some files found. Both frames are read from the shared folder.
+
+    `files` has a row for each file, with its `header`, its `absent_columns` and the `reason` for
+    rejecting it, if any. `records` has `file_id`, `record_no` and the values of each record.
+    """
+
+    files: DataFrame
+    records: DataFrame
+    n_files: int
+    n_accepted: int
+
+    @property
+    def rejected_files(self) -> DataFrame:
+        """The files that give no records, each with its reason."""
+        rejected = self.files.where(F.isnotnull("reason"))
+        return rejected.select("file_id", "file_name", "reason", "absent_columns")
+
+    @property
+    def counted_files(self) -> DataFrame:
+        """The files with their `n_records`."""
+        counts = self.records.groupBy("file_id").agg(F.count("*").alias("n_records"))
+        return self.files.join(counts, "file_id", "left").fillna(0, ["n_records"])
+
+
+def extract(
+    chunks: DataFrame, layout: CsvLayout = LOAD_LAYOUT, file_details: Sequence[str] = ()
+) -> Extract:
+    """Judge the files and take the layout's columns from those that are accepted, in one pass.
 
     Values are as written. Missing values, and fields that a file or a short record lacks, are null.
+    `file_details` names further columns of the chunks to keep with the files.
     """
-    header = F.col("header")
-    places = [F.array_position(F.col("names"), column) - 1 for column in layout.columns]
-    prepared = chunks.withColumn("names", layout.names(header)).select(
-        "file_id",
-        "first_record_no",
-        F.array(*places).cast("array<int>").alias("places"),
-        layout.rejection(header).isNull().alias("accepted"),
-        "records",
-    )
-    record_no = F.col("first_record_no") + F.col("pos")
-    fields = {name: F.get("fields", F.col("places")[i]) for i, name in enumerate(layout.columns)}
-    return (
-        prepared.select("*", F.posexplode(F.when(F.col("accepted"), F.col("records"))))
-        .where(record_no > 0)
-        .withColumn("fields", split_fields(F.col("col")))
-        .select("file_id", record_no.alias("record_no"), *named(fields))
-        .withColumns({name: unquote(F.col(name)) for name in fields})
-        .withColumns({name: as_written(F.col(name)) for name in fields})
-    )
 
+    def values(records: DataFrame) -> DataFrame:
+        places = enumerate(layout.columns)
+        fields = {name: F.get("fields", F.col("places")[i]) for i, name in places}
+        return (
+            records.withColumns(fields)
+            .withColumns({name: unquote(F.col(name)) for name in fields})
+            .withColumns({name: as_written(F.col(name)) for name in fields})
+        )
 
-def judge_files(chunks: DataFrame, layout: CsvLayout = LOAD_LAYOUT) -> DataFrame:
-    """One row per file, with the `reason` for rejecting it, if any, and its `absent_columns`."""
-    header = F.col("header")
-    judgement = {"reason": layout.rejection(header), "absent_columns": layout.absent(header)}
-    files = chunks.where(F.col("first_record_no") == 0).select("file_id", "file_name", "header")
-    return compute_once(files, judgement).drop("header")
+    return _parse_once(chunks, layout, F.isnull("reason"), values, file_details)
 
 
-def rejected_files(chunks: DataFrame, layout: CsvLayout = LOAD_LAYOUT) -> DataFrame:
-    """The files that give no records, each with its reason."""
-    return judge_files(chunks, layout).where(F.col("reason").isNotNull())
+def extract_records(chunks: DataFrame, layout: CsvLayout = LOAD_LAYOUT) -> DataFrame:
+    """Just the records of `extract`."""
+    return extract(chunks, layout).records
 
 
 def check_files(chunks: DataFrame, layout: CsvLayout = LOAD_LAYOUT) -> DataFrame:
     """Per file: a verdict, its header, and how many records are shorter or longer than that."""
-    header, widths = F.col("header"), F.col("widths")
-    record_widths = F.transform("records", lambda text: F.size(split_fields(text)))
-    n_short = F.array_size(F.filter(widths, lambda width: width < F.size(header)))
-    n_long = F.array_size(F.filter(widths, lambda width: width > F.size(header)))
+    readable, surplus = F.isnotnull("header"), F.size("fields") - F.col("n_names")
+    found = _parse_once(chunks, layout, readable, lambda rows: rows.withColumn("surplus", surplus))
     counts = {
-        "n_records": F.sum(F.array_size(widths)) - 1,
-        "n_short": F.sum(n_short),
-        "n_long": F.sum(n_long),
+        "n_records": F.count("*"),
+        "n_short": F.count_if(F.col("surplus") < 0),
+        "n_long": F.count_if(F.col("surplus") > 0),
     }
-    return (
-        chunks.withColumn("widths", F.when(header.isNotNull(), record_widths))
-        .groupBy("file_id", "header")
-        .agg(*named(counts))
-        .select(
-            "file_id",
-            F.coalesce(layout.rejection(header), F.lit("ok")).alias("verdict"),
-            header.alias("header_names"),
-            layout.absent(header).alias("absent_columns"),
-            *counts,
-        )
+    counted = found.records.groupBy("file_id").agg(*named(counts))
+    return found.files.join(counted, "file_id", "left").select(
+        "file_id",
+        F.coalesce("reason", F.lit("ok")).alias("verdict"),
+        F.col("header").alias("header_names"),
+        "absent_columns",
+        *(F.when(readable, F.zeroifnull(name)).alias(name) for name in counts),
+    )
+
+
+def _parse_once(
+    chunks: DataFrame,
+    layout: CsvLayout,
+    wanted: Column,
+    values: Callable[[DataFrame], DataFrame],
+    file_details: Sequence[str] = (),
+) -> Extract:
+    """Write down a row for each file and record, where `values` adds columns from its `fields`.
+
+    Crowded chunks are written down unparsed, to be dealt out to all tasks for a second step.
+    """
+    header, first, record_no = F.col("header"), F.col("first_record_no"), F.col("record_no")
+    places = F.array(*[F.array_position("names", column) - 1 for column in layout.columns])
+    verdict = {"reason": F.coalesce("fault", layout.rejection(header))}
+    judged = chunks.withColumns({"names": layout.names(header), **verdict})
+    absent, put_off = layout.absent(header).alias("absent_columns"), F.col("crowded") & (first > 0)
+    file = F.struct(*FILE_COLUMNS, *file_details, "header", "reason", absent)
+    prepared = judged.select(
+        "file_id",
+        first,
+        places.cast("array<int>").alias("places"),
+        F.array_size(header).alias("n_names"),
+        F.when(first == 0, file).alias("file"),
+        F.when(wanted & put_off, F.col("records")).alias("later"),
+        F.when(wanted & ~put_off, F.col("records")).alias("records"),
     )
+
+    def parse(runs: DataFrame) -> DataFrame:
+        place = F.zeroifnull("pos")
+        exploded = runs.select("*", F.posexplode_outer("records"))
+        rows = values(exploded.withColumn("fields", split_fields(F.col("col"))))
+        once = {name: F.when(place == 0, F.col(name)) for name in ("file", "places")}
+        has_content = F.isnotnull("pos") | F.isnotnull("later") | (first == 0)
+        rows = rows.where(has_content).withColumns({"record_no": first + place, **once})
+        return rows.drop("first_record_no", "records", "pos", "col", "fields")
+
+    parsed, measured = materialize_and_measure(
+        parse(prepared),
+        n_files=F.count("file"),
+        n_rejected=F.count("file.reason"),
+        n_put_off=F.count("later"),
+    )
+    taken = parsed.drop(*prepared.columns, "record_no").columns
+    records = parsed.where((record_no > 0) & F.isnull("later")).select("file_id", record_no, *taken)
+    if measured["n_put_off"]:
+        runs = parsed.where(F.isnotnull("later")).withColumnsRenamed(
+            {"later": "records", "record_no": "first_record_no"}
+        )
+        runs = runs.repartition(shuffle_partitions(runs.sparkSession), "file_id", first)
+        records = records.union(materialize(parse(runs).select(*records.columns)))
+    files = parsed.where(record_no == 0).select("file.*")
+    n_files = measured["n_files"]
+    return Extract(files, records, n_files, n_files - measured["n_rejected"])

@@ -5,23 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payscope.loads.corrections import (
-    apply_changes,
+    CHANGE_ORDER,
     invalid_corrections,
     latest_changes,
     valid_changes,
+    with_euros,
 )
 from payscope.rates.current import FALLBACK_RATE, EuroRate
+from payscope.schemas import SALARY_TABLE_COLUMNS
 from payscope.session import run_together
 from payscope.sources.warehouse import Warehouse
+from payscope.streaming.revisions import PART, RevisedTable
 from payscope.streaming.runner import MICRO_BATCH, start_stream
 
-# The table is partitioned by blocks of a million consecutive ids, dealt out over a bounded number
-# of partitions. A micro-batch rewrites only the partitions that it has corrections for.
-ID_BLOCK = "id_block"
-_BLOCK_BITS = 20
-_MAX_PARTITIONS = 8192
-_MIN_WRITERS = 16
-
 
 def apply_corrections(
     stored: DataFrame,
@@ -31,40 +27,29 @@ def apply_corrections(
     rate: EuroRate = FALLBACK_RATE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table, which starts as a copy of `stored`, in step with arriving corrections.
+    """Keep a `RevisedTable`, which starts as a copy of `stored`, in step with the corrections.
 
-    The deciding changes of every micro-batch are kept in `<table>_changes`, and an id always gets
-    the latest of all its changes. So a late correction neither overwrites a newer one nor brings
-    a deleted row back. Invalid corrections go to `<table>_invalid`.
+    An id always shows the latest of all its changes, and a deleted row stays behind as a marker.
+    So a late correction neither overwrites a newer one nor brings a deleted row back. Invalid
+    corrections go to `<table>_invalid`.
     """
-    log_table = f"{table}_changes"
+    salaries = RevisedTable(warehouse, table, "id", CHANGE_ORDER, visible="sets_row")
+
+    def deciding(feed: DataFrame) -> DataFrame:
+        changes = with_euros(latest_changes(valid_changes(feed)), rate)
+        return changes.select(*SALARY_TABLE_COLUMNS, *CHANGE_ORDER, "sets_row")
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        arrived = _with_block(valid_changes(batch))
-        deciding, invalid = latest_changes(arrived), invalid_corrections(batch)
-        blocks, _, _ = run_together(
+        invalid = invalid_corrections(batch)
+        run_together(
             warehouse.spark,
-            lambda: [row[0] for row in arrived.select(ID_BLOCK).distinct().collect()],
-            lambda: warehouse.put_partition(log_table, deciding, MICRO_BATCH, batch_no),
+            lambda: salaries.revise(deciding(batch).withColumn(PART, F.lit(0)), batch_no),
             lambda: warehouse.put_partition(f"{table}_invalid", invalid, MICRO_BATCH, batch_no),
         )
-        if blocks:
-            changes = warehouse.read(log_table).join(arrived.select("id").distinct(), "id", "semi")
-            touched = warehouse.read(table).where(F.col(ID_BLOCK).isin(blocks))
-            merged = _laid_out(apply_changes(touched, changes, rate))
-            warehouse.put_partitions(table, merged, ID_BLOCK, blocks)
 
-    if not warehouse.exists(table):
-        warehouse.replace(table, _laid_out(stored), partition_by=ID_BLOCK)
+    # A stored row has no changed_at, so that any correction outranks it.
+    originals = stored.withColumn("sets_row", F.lit(True)).to(deciding(corrections).schema)
+    salaries.create(originals, shown=SALARY_TABLE_COLUMNS)
+    if not warehouse.partitions(salaries.base):
+        salaries.add_part(originals, 0)
     return start_stream(corrections, write, warehouse, table, every)
-
-
-def _with_block(rows: DataFrame) -> DataFrame:
-    block = F.shiftright("id", _BLOCK_BITS)
-    return rows.withColumn(ID_BLOCK, F.pmod(block, F.lit(_MAX_PARTITIONS)))
-
-
-def _laid_out(salaries: DataFrame) -> DataFrame:
-    """Give each partition to a few tasks, and to more if it is large, so that files stay few."""
-    dealt = _with_block(salaries).withColumn("writer", F.pmod(F.hash("id"), F.lit(_MIN_WRITERS)))
-    return dealt.hint("rebalance", ID_BLOCK, "writer").drop("writer")

@@ -1,5 +1,6 @@
 """Streams that append arriving files and rows to tables."""
 
+from dataclasses import astuple
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,13 @@ from payscope.functions.text import as_written, cleaned, is_missing
 from payscope.loads.cleaning import clean_columns
 from payscope.loads.quarantine import with_drop_reason
 from payscope.operators.fences import Fence
-from payscope.operators.frames import fingerprint, named
+from payscope.operators.frames import fingerprint, literal_rows, named
 from payscope.quality.deliveries import SUBMISSION_FIELDS
 from payscope.rates.current import FALLBACK_RATE, EuroRate
 from payscope.schemas import LOAD_FIELDS
 from payscope.session import run_together
 from payscope.sources.csv_files import parse_texts
-from payscope.sources.csv_records import extract_records, rejected_files
+from payscope.sources.csv_records import extract
 from payscope.sources.warehouse import Warehouse
 from payscope.streaming.runner import MICRO_BATCH, append_unseen, create_batched, start_stream
 
@@ -34,15 +35,26 @@ def ingest_files(
     """
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        chunks = parse_texts(batch)
-        staged = clean_columns(extract_records(chunks), "file_id", "record_no", *LOAD_FIELDS)
-        rejected = rejected_files(chunks)
+        found = extract(parse_texts(batch))
+        staged = clean_columns(found.records, "file_id", "record_no", *LOAD_FIELDS)
+        rejected = found.rejected_files
         _put_batch(warehouse, batch_no, {table: staged, f"{table}_rejected_files": rejected})
 
     create_batched(warehouse, table, f"file_id bigint, record_no bigint, {_LOAD_COLUMNS}")
     return start_stream(files, write, warehouse, table, every)
 
 
+def standing_fence(stored: DataFrame, warehouse: Warehouse, table: str) -> Fence:
+    """The fence of the stored salaries at a stream's first start, kept in `<table>_fence`."""
+    fence_table = f"{table}_fence"
+    if warehouse.exists(fence_table):
+        return Fence(**warehouse.read(fence_table).first().asDict())
+    fence = Fence.of(stored, "salary_in_usd")
+    layout = ", ".join(f"{name}: double" for name in vars(fence))
+    warehouse.replace(fence_table, literal_rows(warehouse.spark, [astuple(fence)], layout))
+    return fence
+
+
 def load_rows(
     raw: DataFrame,
     fence: Fence,
@@ -80,9 +92,8 @@ def drop_resent(
 ) -> StreamingQuery:
     """Append each submission once, however long after the first its copies arrive.
 
-    Undated rows are never copies. The table itself is the memory of what was seen, and keeps a
-    fingerprint of every row for that. Each task drops its own copies before the shuffle, which a
-    streaming `dropDuplicates` would not do.
+    Undated rows are never copies. The others are remembered by their time and a fingerprint. Each
+    task drops its own copies before the shuffle, which a streaming `dropDuplicates` would not do.
     """
     columns, marks = ["row_id", *SUBMISSION_FIELDS], fingerprint(SUBMISSION_FIELDS)
 

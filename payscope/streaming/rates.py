@@ -6,18 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payscope.functions.instants import plus_micros
 from payscope.loads.cleaning import read_numbers
-from payscope.operators.frames import join_on, time_span, union_all
+from payscope.operators.frames import in_periods_of, join_on, time_span, union_all
 from payscope.operators.skew import spread
 from payscope.rates.conversion import convert_as_of, near_rates
 from payscope.rates.responses import EURO, RATE_LIFETIME_MICROS, distinct_calls, usable_rates
 from payscope.sources.warehouse import Warehouse
-from payscope.streaming.runner import (
-    MICRO_BATCH,
-    append_unseen,
-    before_batch,
-    create_batched,
-    start_stream,
-)
+from payscope.streaming.revisions import PART, RevisedTable
+from payscope.streaming.runner import MICRO_BATCH, append_unseen, start_stream
 
 _CALL_ORDER = ("fetched_at", "response_id")
 _LATEST_COLUMNS = (
@@ -96,36 +91,36 @@ def convert_on_landing(
 ) -> StreamingQuery:
     """Convert each arriving salary at the euro rate in force when it landed.
 
-    A row is written at once with the rates known so far, which are kept in `<table>_rates`.
-    When a rate comes in late, the micro-batches that hold rows it applies to are converted again.
+    A row is written at once with the rates known so far, which are kept in `<table>_rates`. The
+    table is a `RevisedTable`: a rate that comes in late revises just the rows it applies to.
     """
     rates_table = f"{table}_rates"
+    converted = RevisedTable(warehouse, table, "row_id", version=["revision"])
 
-    def convert(rows: DataFrame) -> DataFrame:
+    def convert(rows: DataFrame, batch_no: int) -> DataFrame:
         earliest, latest = time_span(rows, "received_at")
         in_reach = F.col("fetched_at").between(plus_micros(earliest, -RATE_LIFETIME_MICROS), latest)
-        return convert_as_of(rows, "received_at", warehouse.read(rates_table).where(in_reach))
+        rates = warehouse.read(rates_table).where(in_reach)
+        return convert_as_of(rows, "received_at", rates).withColumn("revision", F.lit(batch_no))
 
-    def revise(batch_no: int) -> None:
+    def revised_rows(batch_no: int) -> DataFrame:
         new_rates = warehouse.read(rates_table).where(F.col(MICRO_BATCH) == batch_no)
-        earliest, latest = time_span(new_rates, "fetched_at")
-        in_reach = F.col("received_at").between(earliest, plus_micros(latest, RATE_LIFETIME_MICROS))
-        written = before_batch(warehouse, table, batch_no)
-        affected = near_rates(written.where(in_reach), "received_at", new_rates)
-        stale = [row[MICRO_BATCH] for row in affected.select(MICRO_BATCH).distinct().collect()]
-        rows = written.where(F.col(MICRO_BATCH).isin(stale)).select(*_SALARY_COLUMNS, MICRO_BATCH)
-        if stale:
-            warehouse.put_partitions(table, convert(rows), MICRO_BATCH, stale)
+        in_reach = in_periods_of(new_rates, "fetched_at", "received_at", RATE_LIFETIME_MICROS)
+        written = warehouse.read(converted.base).where((F.col(PART) < batch_no) & in_reach)
+        near = near_rates(written, "received_at", new_rates).select(*_SALARY_COLUMNS, PART)
+        newly_served = convert(near, batch_no).join(new_rates, "response_id", "semi")
+        return newly_served.select(*written.columns)
 
     def write(batch: DataFrame, batch_no: int) -> None:
         calls = batch.where(F.isnull("row_id"))
-        new_rates = usable_rates(calls).select("response_id", "fetched_at", "rate")
+        new_rates = usable_rates(calls).select("response_id", "fetched_at", "rate").distinct()
         new_rows = read_numbers(batch.where(~F.isnull("row_id")).select(*_SALARY_COLUMNS))
         warehouse.put_partition(rates_table, new_rates, MICRO_BATCH, batch_no)
-        warehouse.put_partition(table, convert(new_rows), MICRO_BATCH, batch_no)
+        converted.add_part(convert(new_rows, batch_no), batch_no)
         if batch_no > 0:
-            revise(batch_no)
+            converted.revise(revised_rows(batch_no), batch_no)
 
-    create_batched(warehouse, table, _CONVERTED_COLUMNS)
+    layout = warehouse.spark.createDataFrame([], _CONVERTED_COLUMNS)
+    converted.create(layout.withColumn("revision", F.lit(0)), shown=layout.columns)
     arrivals = union_all(raw.select(*_SALARY_COLUMNS), responses.where(F.col("currency") == EURO))
     return start_stream(arrivals, write, warehouse, table, every)

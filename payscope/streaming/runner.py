@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payscope.operators.frames import time_span
+from payscope.operators.frames import in_periods_of
 from payscope.operators.skew import shuffle_partitions
 from payscope.session import session_setting
-from payscope.sources.scratch import cached
+from payscope.sources.scratch import cached, scratch_scope
 from payscope.sources.warehouse import Warehouse
 
 MICRO_BATCH = "micro_batch"
@@ -33,10 +33,16 @@ def start_stream(
     """Start or resume the stream that feeds a table.
 
     With `every`, such as `"1 minute"`, it keeps running. Without, it ends when it has caught up.
+    The intermediate tables of a micro-batch are removed at its end.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            write_batch(batch, batch_no)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.folder(f"_checkpoints/{table}"))
         .trigger(**trigger)
@@ -76,16 +82,19 @@ def append_unseen(
 ) -> None:
     """Append the rows whose keys no earlier micro-batch had. The first key is a timestamp.
 
-    A row without that timestamp is always new. Only the key columns of the table are read, and
-    only in the batch's span of time.
+    A row without that timestamp is always new. The keys are also kept in `<table>_seen`, a narrow
+    table sorted by time, of which only the periods that the batch holds are read.
     """
+    seen_table, instant = f"{table}_seen", keys[0]
     if batch_no == 0:
         warehouse.put_partition(table, rows, MICRO_BATCH, batch_no)
-        return
-    with cached(rows):
-        in_span = F.col(keys[0]).between(*time_span(rows, keys[0]))
-        # Looking the batch up first lets Spark broadcast a small one and not shuffle the table.
-        earlier = before_batch(warehouse, table, batch_no).where(in_span)
-        seen = earlier.join(rows, list(keys), "left_semi")
-        unseen = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
-        warehouse.put_partition(table, unseen, MICRO_BATCH, batch_no)
+    else:
+        with cached(rows):
+            earlier = before_batch(warehouse, seen_table, batch_no)
+            earlier = earlier.where(in_periods_of(rows, instant, instant))
+            # Looking the batch up first lets Spark broadcast a small one and not shuffle the table.
+            seen = earlier.join(rows, list(keys), "left_semi")
+            unseen = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
+            warehouse.put_partition(table, unseen, MICRO_BATCH, batch_no)
+    added = warehouse.read(table).where((F.col(MICRO_BATCH) == batch_no) & F.isnotnull(instant))
+    warehouse.put_partition(seen_table, added.select(*keys).orderBy(*keys), MICRO_BATCH, batch_no)

@@ -29,6 +29,8 @@ LAYOUTS = {
     "mode_labels": dict.fromkeys(["locale", "label_key", "label_text"], _TEXT),
     "value_aliases": dict.fromkeys(["field_name", "spelling", "standard_value"], _TEXT),
     "title_keywords": {"rule_no": _ID, "keyword": _TEXT, "job_family": _TEXT},
+    "export_files": {"file_id": _ID, "gz_suffix": pa.bool_()},
+    "export_blocks": {"block_id": _ID, "file_id": _ID, "block_bytes": pa.binary()},
 }
 
 _TITLES = ["Data Engineer"] * 9 + [

@@ -1,20 +1,23 @@
 """Reading CSV files. All damaged texts are made up for the tests."""
 
+import gzip
 import random
+import zlib
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from payscope.functions.csv_text import split_fields, unquote
-from payscope.plans import files
+from payscope.plans import files, loads
 from payscope.schemas import LOAD_FIELDS
 from payscope.session import session_setting
-from payscope.sources.csv_blocks import read_in_blocks
-from payscope.sources.csv_files import open_csv, parse_texts
-from payscope.sources.csv_records import check_files, extract_records, rejected_files
+from payscope.sources.csv_blocks import read_pieces
+from payscope.sources.csv_files import open_blocks, open_csv, parse_texts
+from payscope.sources.csv_pieces import pieces_of_lines
+from payscope.sources.csv_records import check_files, extract, extract_records
 from tests import by_hand
-from tests.helpers import assert_same_rows, frame, input_rows
+from tests.helpers import assert_same_rows, counting_reads, frame, grouped_by, input_rows
 
 HEADER = ",".join(LOAD_FIELDS)
 
@@ -76,7 +79,7 @@ def test_file_check_counts_short_and_long_records(spark, data_dir):
     assert_same_rows(files.csv_file_check(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**30, 0], ids=["by share", "by size"])
+@pytest.mark.parametrize("whole_file_bytes", [2**30, 0], ids=["large only", "all"])
 def test_a_large_text_is_shared_by_many_tasks(spark, odd_tables, whole_file_bytes):
     text = HEADER + "".join(f'\n"chief,\nno. {i}",{i},senior,Remote' for i in range(40_000))
     delivered = [*odd_tables["salary_files"], {"file_id": -1, "csv_text": text}]
@@ -108,18 +111,19 @@ def test_a_folder_reads_like_the_table(spark, odd_tables, tmp_path, whole_file_b
     records = [record.values() for record in by_hand.all_csv_records(delivered)]
     assert_same_rows(extract_records(chunks), records)
     accepted = [file for file in delivered if by_hand.csv_records(file) is not None]
-    assert rejected_files(chunks).count() == len(delivered) - len(accepted)
+    assert extract(chunks).rejected_files.count() == len(delivered) - len(accepted)
     contents = {(file["digest"], file["csv_text"]) for file in accepted}
     assert len(contents) == len(dict(contents)) == len({text for _, text in contents})
 
 
 @pytest.mark.parametrize("piece_lines", [1, 3])
 def test_blocks_may_be_cut_anywhere_inside_quotes(spark, tmp_path, piece_lines):
-    texts = {f"{i}.csv": text + "\n" for i, text in enumerate(jumbled_texts(40, 300))}
+    texts = {f"{i}.csv": text for i, text in enumerate(jumbled_texts(40, 300))}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 150):
-        chunks = read_in_blocks(spark, [str(tmp_path)], F.col("_metadata.file_name"), piece_lines)
+        lines = spark.read.text(str(tmp_path), lineSep="\n")
+        _, chunks = read_pieces(pieces_of_lines(lines, F.col("_metadata.file_name"), piece_lines))
     found = chunks.select("file_id", "first_record_no", F.posexplode(fields_of("records")))
     expected = [
         (name, record_no, fields)
@@ -129,6 +133,102 @@ def test_blocks_may_be_cut_anywhere_inside_quotes(spark, tmp_path, piece_lines):
     assert_same_rows(found.selectExpr("file_id", "first_record_no + pos", "col"), expected)
 
 
+def awkward_files() -> dict[str, bytes]:
+    text, mark = f"{HEADER}\nIngénieur,1,a,b\r\nDev,2,a,b\n", "\N{BYTE ORDER MARK}"
+    long = (text + "Dev,3,a,b\n" * 60_000).encode()
+    packed = gzip.compress(text.encode())
+    return {
+        "plain.csv": text.encode(),
+        "other line ends.csv": text.replace("\r", "").replace("\nIng", "\r\nIng").encode(),
+        "no last feed.csv": text[:-1].encode(),
+        "last return.csv": f"{text[:-1]}\r".encode(),
+        "marked.csv": f"{mark}{text}".encode(),
+        "marked, last return.csv": f"{mark}{text[:-1]}\r".encode(),
+        "marked twice.csv": f"{mark}{mark}{text}".encode(),
+        "only a mark.csv": mark.encode(),
+        "replacement sign.csv": f"{text}\ufffd".encode(),
+        "latin-1.csv": text.encode("latin-1"),
+        "utf-16.csv": text.encode("utf-16"),
+        "long.csv": long,
+        "late bad byte.csv": long + b"\xe9",
+        "empty.csv": b"",
+        "packed.csv.gz": packed,
+        "two members.csv.gz": gzip.compress(long[:58]) + gzip.compress(long[58:]),
+        "cut off.csv.gz": packed[:-3],
+        "with a tail.csv.gz": packed + b"tail",
+        "not packed.csv.gz": text.encode(),
+        "packed after all.csv": packed,
+        "not packed.csv.bz2": text.encode(),
+    }
+
+
+def text_or_fault(name: str, content: bytes) -> tuple[str | None, str | None]:
+    try:
+        return (gzip.decompress(content) if name.endswith(".gz") else content).decode(), None
+    except UnicodeDecodeError:
+        return None, "not_utf8"
+    except (OSError, EOFError, zlib.error):
+        return None, "broken_gzip"
+
+
+def assert_read_as_by_hand(records, rejected, contents: dict[int, tuple[str, bytes]]) -> None:
+    delivered, reasons = [], {}
+    for file_id, named_content in contents.items():
+        text, fault = text_or_fault(*named_content)
+        delivered.append({"file_id": file_id, "csv_text": text})
+        reasons[file_id] = fault or check_by_hand(delivered[-1])[1]
+    assert_same_rows(records, [record.values() for record in by_hand.all_csv_records(delivered)])
+    expected = [verdict for verdict in reasons.items() if verdict[1] != "ok"]
+    assert_same_rows(rejected.select("file_id", "reason"), expected)
+
+
+def test_all_readers_give_the_same_records_verdicts_and_digests(spark, tmp_path):
+    contents, digests = awkward_files(), set()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    blocks = [
+        {"file_id": file_id, "block_id": start, "block_bytes": content[start : start + size]}
+        for file_id, content in enumerate(contents.values())
+        for size in [2 + len(content) // 100]
+        for start in range(0, len(content), size)
+    ]
+    listed = spark.createDataFrame(list(enumerate(contents)), "file_id bigint, file_name string")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 200_000):
+        readings = [open_csv(spark, str(tmp_path), whole_file_bytes=n) for n in (2**30, 0)]
+    for chunks in [*readings, open_blocks(listed, frame(spark, "export_blocks", blocks))]:
+        found = extract(chunks, file_details=["digest"])
+        files_found = found.files.collect()
+        names = {file.file_id: file.file_name.rpartition("/")[2] for file in files_found}
+        assert sorted(names.values()) == sorted(contents)
+        by_id = {file_id: (name, contents[name]) for file_id, name in names.items()}
+        assert_read_as_by_hand(found.records, found.rejected_files, by_id)
+        digests |= {(text_or_fault(*by_id[f.file_id]), f.digest) for f in files_found if f.header}
+    assert len(digests) == len(dict(digests)) == len({digest for _, digest in digests})
+
+
+def test_the_sample_exports_are_read_from_their_blocks(spark, sample_dir, warehouse):
+    blocks = sorted(input_rows(sample_dir, "export_blocks"), key=lambda block: block["block_id"])
+    parts = grouped_by((block["file_id"], block["block_bytes"]) for block in blocks)
+    contents = {
+        file["file_id"]: (".gz" * file["gz_suffix"], b"".join(parts.get(file["file_id"], [])))
+        for file in input_rows(sample_dir, "export_files")
+    }
+    records = files.export_extract(spark, sample_dir, warehouse)
+    assert_read_as_by_hand(records, warehouse.read("rejected_exports"), contents)
+
+
+@pytest.mark.parametrize(
+    "job", [files.csv_extract, files.csv_file_check, loads.salary_etl_run, loads.csv_load_resumable]
+)
+def test_each_text_is_read_once(spark, odd_tables, odd_dir, monkeypatch, job):
+    large = {"file_id": -1, "csv_text": HEADER + "\nchief of all,1,senior,Remote" * 40_000}
+    delivered = [*odd_tables["salary_files"], large]
+    counted, n_reads = counting_reads(frame(spark, "salary_files", delivered), "csv_text")
+    monkeypatch.setattr(f"{job.__module__}.csv_input", lambda *_: counted)
+    job(spark, odd_dir).toArrow()
+    assert n_reads.value == len(delivered)
+
+
 def test_an_absent_source_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         open_csv(spark, str(tmp_path / "nowhere"))

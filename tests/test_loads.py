@@ -127,16 +127,17 @@ def test_an_append_happens_once_and_rewrites_nothing(spark, odd_dir, warehouse):
     declared.start_appendable(read_input(spark, odd_dir, "stored_salaries"), warehouse, "pay")
     stored_files = data_files(warehouse, "pay")
     with stopped_at(Warehouse, "put_partition", "pay"):
-        declared.append_load(raw, "march", warehouse, "pay")
+        declared.append_load(raw, warehouse, "pay")
     expected = ask_duckdb(statement("salary_load_append"), odd_dir)
     for _ in range(2):
-        assert_same_rows(declared.append_load(raw, "march", warehouse, "pay"), expected)
+        assert_same_rows(declared.append_load(raw, warehouse, "pay"), expected)
     assert stored_files <= data_files(warehouse, "pay")
-    ids = declared.append_load(raw, "april", warehouse, "pay").select("id")
+    resent = raw.withColumn("row_id", F.col("row_id") + 10**9)
+    ids = declared.append_load(resent, warehouse, "pay").select("id")
     assert ids.distinct().count() == ids.count() > len(expected)
 
 
-def test_an_unnamed_load_is_told_apart_by_its_rows(spark, warehouse, tmp_path_factory):
+def test_a_load_is_told_apart_by_its_rows(spark, warehouse, tmp_path_factory):
     def append(*row_ids: int) -> int:
         rows = [{"row_id": i, "job_title": "dev", "salary_in_usd": "100"} for i in row_ids]
         data_dir = write_tables(tmp_path_factory.mktemp("delivery"), {"salary_rows": rows})
@@ -218,6 +219,16 @@ def test_a_year_without_new_records_ends_up_empty(spark, odd_dir, tmp_path):
     assert {row.work_year for row in years} == {None, 23, 2021, 2023, 2024}
 
 
+def test_an_unlikely_year_is_reloaded_beside_the_others(spark, odd_dir, warehouse, tmp_path):
+    header = "work_year,job_title,salary,salary_in_usd,experience_level"
+    (tmp_path / "pay.csv").write_text(f"{header}\n23,Dev,100,100,Mid")
+    years = upkeep.work_year_reload(spark, odd_dir, warehouse, str(tmp_path), year=23)
+    expected = f"""SELECT work_year, count(*), sum(salary_in_eur)
+                   FROM ({statement("salary_load_all_columns")})
+                   WHERE work_year IS DISTINCT FROM 23 GROUP BY 1 UNION ALL SELECT 23, 1, 94"""
+    assert_same_rows(years, ask_duckdb(expected, odd_dir))
+
+
 def test_merging_again_changes_nothing_and_invalid_corrections_are_kept(spark, odd_dir, warehouse):
     for _ in range(2):
         merged = upkeep.corrections_merge(spark, odd_dir, warehouse)

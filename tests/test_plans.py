@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from payscope.operators.ordered import running_sum, with_scans
 from payscope.operators.skew import MAX_GROUP_ROWS_SETTING
 from payscope.plans import analyses, quality, rates
+from payscope.rates.conversion import convert_as_of
 from payscope.session import session_setting
+from tests.helpers import assert_same_rows, scratch_files, scratch_rows
 
 
 @pytest.fixture
@@ -78,3 +80,17 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         loads = tasks.agg(F.count("*").alias("n"), F.max("place").alias("last")).collect()
     assert max(task.last for task in loads) == 30_000
     assert max(task.n for task in loads) < 12_000
+
+
+def test_a_heavily_repeated_response_makes_no_slice_large(spark):
+    salaries = spark.range(3_000).selectExpr(
+        "id AS row_id", "timestamp_seconds(id) AS received_at", "1D AS salary_in_usd"
+    )
+    copies = spark.range(90_000).selectExpr(
+        "7L AS response_id", "timestamp_seconds(1000) AS fetched_at", "0.5D AS rate"
+    )
+    before = scratch_files(spark)
+    with session_setting(spark, MAX_GROUP_ROWS_SETTING, 2_000):
+        converted = convert_as_of(salaries, "received_at", copies)
+    assert_same_rows(converted.groupBy("rate").count(), [(0.94, 1_000), (0.5, 2_000)])
+    assert max(scratch_rows([file]) for file in scratch_files(spark) - before) < 2_000

@@ -121,3 +121,14 @@ def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, odd_dir):
     sample = stratified_sample(read_input(spark, odd_dir, "stored_salaries"), size=3)
     assert_same_rows(stratified_sample(shuffled.repartition(5), size=3), sample)
     assert not stratified_sample(shuffled, size=3, seed=1).exceptAll(sample).isEmpty()
+
+
+def test_the_source_profile_reports_every_columns_name_and_type(spark, odd_dir, warehouse):
+    quality.source_profile(spark, odd_dir, warehouse)
+    listed = sorted(warehouse.read("source_columns").collect())
+    assert len(listed) == 15
+    assert listed[2:5] == [
+        (3, "received_at", "timestamp"),
+        (4, "submitted_at", "timestamp"),
+        (5, "work_year", "string"),
+    ]

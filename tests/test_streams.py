@@ -1,18 +1,32 @@
 """Streams give the same tables however their input is cut, and wherever they are stopped."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
+from payscope.operators.frames import in_periods_of
+from payscope.operators.skew import MAX_GROUP_ROWS_SETTING
 from payscope.plans import streams
 from payscope.plans.sql import statement
 from payscope.quality.deliveries import SUBMISSION_FIELDS
+from payscope.schemas import LOAD_FIELDS
+from payscope.session import session_setting
 from payscope.sources.inputs import read_input, stream_input
 from payscope.sources.warehouse import Warehouse
 from payscope.streaming import ingest
+from payscope.streaming.revisions import COMPACT_EVERY_SETTING
 from tests import by_hand
-from tests.helpers import ask_duckdb, assert_same_rows, input_rows, stopped_at
-from tests.made_up import write_tables
+from tests.helpers import (
+    ask_duckdb,
+    assert_same_rows,
+    data_files,
+    frame,
+    input_rows,
+    scratch_files,
+    stopped_at,
+)
+from tests.made_up import minutes, write_tables
 
 N_DELIVERIES = 3
 
@@ -31,7 +45,8 @@ def deliveries(tables: dict[str, list[dict]]) -> list[dict]:
 def run_in_parts(job, parts: list[dict], warehouse: Warehouse, folder, stop: tuple[str, str]):
     """Run the job after each delivery; the second run is stopped within its micro-batch."""
     first, second, third = parts
-    job(warehouse.spark, write_tables(folder, first, 0), warehouse)
+    earlier_run = Warehouse(warehouse.spark, warehouse.database)
+    job(warehouse.spark, write_tables(folder, first, 0), earlier_run)
     with stopped_at(Warehouse, *stop):
         job(warehouse.spark, write_tables(folder, second, 1), warehouse)
     return job(warehouse.spark, write_tables(folder, third, 2), warehouse)
@@ -43,13 +58,14 @@ def run_in_parts(job, parts: list[dict], warehouse: Warehouse, folder, stop: tup
         (streams.stream_daily_pay, ("_rename", "daily_pay__new")),
         (streams.stream_validation_monitor, ("_rename", "validation_windows")),
         (streams.stream_latest_rates, ("replace", "latest_rates")),
-        (streams.stream_rate_conversion, ("put_partitions", "converted_salaries")),
-        (streams.stream_corrections_merge, ("_supersede", "live_salaries")),
+        (streams.stream_rate_conversion, ("put_partitions", "converted_salaries_base")),
+        (streams.stream_corrections_merge, ("_supersede", "live_salaries_base")),
     ],
     ids=lambda value: getattr(value, "__name__", "stopped"),
 )
 def test_late_rows_and_a_stop_change_nothing(odd_tables, odd_dir, warehouse, tmp_path, job, stop):
-    result = run_in_parts(job, deliveries(odd_tables), warehouse, tmp_path, stop)
+    with session_setting(warehouse.spark, COMPACT_EVERY_SETTING, 2):
+        result = run_in_parts(job, deliveries(odd_tables), warehouse, tmp_path, stop)
     assert_same_rows(result, ask_duckdb(statement(job.__name__), odd_dir))
 
 
@@ -123,3 +139,65 @@ def test_a_running_stream_picks_up_new_files(spark, odd_tables, warehouse, tmp_p
         stream.stop()
     expected = staged_by_hand(odd_tables["salary_files"])
     assert_same_rows(warehouse.read("staged").drop("micro_batch"), expected)
+
+
+def test_a_large_arriving_text_is_shared_by_many_tasks(spark, warehouse, tmp_path):
+    text = ",".join(LOAD_FIELDS) + "\nchief of all,1,senior,Remote" * 50_000
+    data_dir = write_tables(tmp_path, {"salary_files": [{"file_id": 1, "csv_text": text}]})
+    staged = streams.stream_csv_ingest(spark, data_dir, warehouse)
+    by_task = staged.selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+    assert sum(n for _, n in by_task) == 50_000 and max(n for _, n in by_task) < 25_000
+
+
+def test_a_restart_keeps_the_fence(spark, warehouse, tmp_path):
+    for part, stored_usd in enumerate([100, 900_000]):
+        post = {"job_title": "a", "experience_level": "b"}
+        tables = {
+            "stored_salaries": [{"id": part, "salary_in_usd": Decimal(stored_usd)}],
+            "salary_rows": [post | {"salary_in_usd": usd} for usd in ("100", "900000")],
+        }
+        loaded = streams.stream_salary_load(spark, write_tables(tmp_path, tables, part), warehouse)
+    assert [row.salary_in_usd for row in loaded.collect()] == [100, 100]
+
+
+def test_corrections_leave_the_base_alone_until_they_are_folded_in(
+    spark, odd_tables, odd_dir, warehouse, tmp_path
+):
+    bases = []
+    with session_setting(spark, COMPACT_EVERY_SETTING, 3):
+        for part in range(6):
+            tables = {
+                "stored_salaries": [] if part else odd_tables["stored_salaries"],
+                "salary_corrections": odd_tables["salary_corrections"][part::6],
+            }
+            data_dir = write_tables(tmp_path, tables, part)
+            live = streams.stream_corrections_merge(spark, data_dir, warehouse)
+            bases.append(data_files(warehouse, "live_salaries_base"))
+    assert bases[0] == bases[1] != bases[2] == bases[3] == bases[4] != bases[5]
+    assert warehouse.partitions("live_salaries_changes") == ["3", "4", "5"]
+    assert_same_rows(live, ask_duckdb(statement("corrections_merge"), odd_dir))
+
+
+def test_a_late_rate_revises_only_its_hour_and_leaves_no_scratch(spark, warehouse, tmp_path):
+    rows = [{"row_id": i, "received_at": minutes(min(i, 300))} for i in range(600)]
+    late = {"response_id": 7, "fetched_at": minutes(90), "currency": "EUR", "status": 200}
+    late["body"] = '{"conversion_rate": 0.5}'
+    before, bases = scratch_files(spark), []
+    with session_setting(spark, MAX_GROUP_ROWS_SETTING, 100):
+        for part, tables in enumerate([{"salary_rows": rows}, {"fx_responses": [late]}]):
+            data_dir = write_tables(tmp_path, tables, part)
+            converted = streams.stream_rate_conversion(spark, data_dir, warehouse)
+            bases.append(data_files(warehouse, "converted_salaries_base"))
+    served = [[row_id] for row_id in range(90, 150)]
+    assert_same_rows(converted.where("rate = 0.5").select("row_id"), served)
+    assert_same_rows(warehouse.read("converted_salaries_changes").select("row_id"), served)
+    assert bases[0] <= bases[1] and scratch_files(spark) == before
+
+
+def test_a_look_back_skips_the_time_between_a_batchs_periods(spark):
+    def at(*times: int):
+        return frame(spark, "salary_rows", [{"submitted_at": minutes(time)} for time in times])
+
+    held = [-30_000, *range(0, 1000, 7)]
+    in_periods = in_periods_of(at(*held), "submitted_at", "submitted_at")
+    assert at(*held, -30_001, -20_000, -1, 1000).where(in_periods).count() == len(held)
