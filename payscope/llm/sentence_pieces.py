@@ -70,7 +70,8 @@ class PieceCodec:
         self._reader = reader = sentencepiece.SentencePieceProcessor(model_proto=model)
         kinds = list(map(_type_in, _messages(model, _PIECE_FIELD)))
         algorithm = _type_in(b"".join(_messages(model, _TRAINER_FIELD)))
-        if algorithm > _BYTE_PAIR or not {*kinds} <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}:
+        custom_kinds = {*kinds} - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
+        if custom_kinds or algorithm not in (_UNIGRAM, _BYTE_PAIR):
             raise ValueError("Only unigram and byte-pair models without custom pieces can be used")
         self._ids = {reader.id_to_piece(i): i for i, kind in enumerate(kinds) if kind == _NORMAL}
         self._byte_ids = {

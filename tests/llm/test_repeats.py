@@ -7,7 +7,6 @@ from itertools import compress
 from os.path import commonprefix
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
