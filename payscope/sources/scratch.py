@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     return Folder(spark, folder).location
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and read them back from the shared folder.
 
     This cuts the lineage, and tells Spark the true size when it decides on a broadcast.
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         folder.remove_at_exit()
     else:
         made_in_scope.append(folder)
-    rows.write.parquet(folder.location, mode="append")
+    rows.write.parquet(folder.location, mode="append", compression=compression)
     return spark.read.schema(rows.schema).parquet(folder.location)
 
 
