@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscope.llm.arrays import offsets_of
 from payscope.llm.documents import one_row_per_id
 from payscope.llm.linking import first_connected, numbers_below, place_of_id
 from payscope.llm.tasks import checkpointed, map_groups, supply_library
@@ -83,7 +84,7 @@ def near_duplicate_vectors(
 
 
 def _place_in_cells(points: DataFrame, radius: float, block_rows: int) -> DataFrame:
-    """Each point in its home cell and in the cells it visits. A cell is its pivot's id."""
+    """Each point with its `home` and all `cells` that it is present in, by their pivots' ids."""
     supply_library(points.sparkSession)
     points = points.withColumn("n_dimensions", F.size("embedding"))
     n_points = F.count("*")
@@ -103,13 +104,13 @@ def _place_in_cells(points: DataFrame, radius: float, block_rows: int) -> DataFr
         centres = _unit_vectors(block_pivots["embedding"].combine_chunks())
         units = _unit_vectors(block["embedding"].combine_chunks()) if len(block) else centres[:0]
         home, present = cells_to_visit(units, centres, radius)
-        rows, cells = np.nonzero(present)
-        placed = block.select(carried).take(rows)
-        placed = placed.append_column("cell", block_pivots["id"].take(cells))
-        return placed.append_column("at_home", pa.array(cells == home[rows]))
+        pivot_ids, offsets = block_pivots["id"].combine_chunks(), offsets_of(present.sum(1))
+        cells = pa.ListArray.from_arrays(offsets, pivot_ids.take(np.nonzero(present)[1]))
+        placed = block.select(carried).append_column("home", pivot_ids.take(home))
+        return placed.append_column("cells", cells)
 
     carried = ["id", "n_copies", "embedding"]
-    layout = f"{points.select(carried).schema.toDDL()}, cell bigint, at_home boolean"
+    layout = f"{points.select(carried).schema.toDDL()}, home bigint, cells array<bigint>"
     sides = [side.select("space", "block", *carried) for side in (blocks, pivots)]
     by_block, pivots_by_block = (side.groupBy("space", "block") for side in sides)
     return by_block.cogroup(pivots_by_block).applyInArrow(place, layout)
@@ -129,6 +130,8 @@ def cells_to_visit(
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     """Let each block of a cell's own points host itself, later own blocks and all visitors."""
+    placed = placed.withColumn("cell", F.explode("cells"))
+    placed = placed.withColumn("at_home", F.col("cell") == F.col("home"))
     cells = placed.groupBy("cell").agg(
         F.ceil(F.count_if("at_home") / block_rows).alias("n_own"),
         F.ceil(F.count_if(~F.col("at_home")) / block_rows).alias("n_visiting"),

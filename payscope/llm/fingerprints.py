@@ -4,7 +4,7 @@ There is about one fingerprint per word, too many to give each a Spark row. They
 compressed parcels, to buckets of bounded size that are counted independently.
 
 Equal fingerprints are combined before every shuffle: only the earliest travels on to its bucket.
-The others are already known to be repeats and are spread by document, so a passage that a third
+The others are already known to be repeats and are spread by position, so a passage that a third
 of the corpus shares makes no bucket large. If there are more buckets than one shuffle can fill
 with parcels of a useful size, they are reached in several hops.
 """
@@ -27,6 +27,9 @@ from payscope.operators.skew import shuffle_partitions
 BUCKET_SIZE = 600_000
 MAX_FAN_OUT = 512
 
+# Known repeats within 2^16 places of a document travel together, as they then compress best.
+_STRETCH_BITS = 16
+
 # The rows of a matrix of occurrences, and the values in its last row.
 _FINGERPRINT, _ROUTE, _DOC_ID, _PLACE, _STATE = range(5)
 _ALONE, _FIRST, _LATER = range(3)
@@ -63,11 +66,11 @@ def repeated_fingerprints(
 
     def first_hop(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for found in (found for batch in batches for found in occurrences_in(batch)):
-            if len(found.doc_id):
-                routed = found._replace(route=found.route % np.uint64(fan_out**n_hops))
-                columns = [column.view(np.int64) for column in routed]
-                entries = np.stack([*columns, np.full_like(found.doc_id, _ALONE)])
-                yield send(entries, int(mix(found.doc_id[:1] + found.place[:1])[0]))
+            routed = found._replace(route=found.route % np.uint64(fan_out**n_hops))
+            for first in range(0, len(found.doc_id), BUCKET_SIZE):
+                rows = [column[first : first + BUCKET_SIZE].view(np.int64) for column in routed]
+                entries = np.stack([*rows, np.full_like(rows[0], _ALONE)])
+                yield send(entries, int(mix(rows[_DOC_ID][:1] + rows[_PLACE][:1])[0]))
 
     def next_hop(parcels: pa.RecordBatch) -> Iterator[tuple]:
         yield send(_unpack(parcels["parcel"]), parcels["bucket"][0].as_py())
@@ -102,7 +105,8 @@ def _parcels(entries: np.ndarray, source: int, fan_out: int, n_buckets: int) ->
     """Each hop shifts one digit of the route into the bucket number, and one of the source out."""
     _mark_repeats(entries)
     later = entries[_STATE] == _LATER
-    entries[_ROUTE][later] = mix(entries[_DOC_ID][later]) % np.uint64(n_buckets)
+    stretches = mix(entries[_DOC_ID][later]) ^ mix(entries[_PLACE][later] >> _STRETCH_BITS, seed=1)
+    entries[_ROUTE][later] = stretches % np.uint64(n_buckets)
     entries[_ROUTE], digits = np.divmod(entries[_ROUTE], fan_out)
     order = np.argsort(digits.astype(np.uint16), kind="stable")
     borders = run_borders(digits[order])

@@ -104,6 +104,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic measures of each document, and whether it passes the quality rules."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_rules(read_documents(spark, data_dir), report=measures)
+    # The base rules only compare measures, so they also work on these columns.
     too_short, repetitive = (rule.rejects(judged) for rule in BASE_RULES)
     return judged.select("doc_id", *measures, (too_short | repetitive).alias("base_failed"), "kept")
 

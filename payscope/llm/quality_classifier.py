@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from payscope.llm.arrays import rows_as_bytes
 from payscope.llm.documents import whole_text
 from payscope.llm.network import Network, fit_network
-from payscope.llm.tasks import with_results
+from payscope.llm.tasks import checkpointed, with_results
 from payscope.llm.word_vectors import N_POOLED, context_table, pooled_vectors
 
 
@@ -32,14 +32,7 @@ class QualityModel:
         """
         contexts = context_table(docs)
         shared = docs.sparkSession.sparkContext.broadcast(contexts)
-        chosen = (
-            labels.where(F.col("quality").isin(0, 1))
-            .join(docs.select("doc_id"), "doc_id", "semi")
-            .groupBy("doc_id")
-            .agg(F.min("quality").alias("quality"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_labelled)
-        )
+        chosen = _chosen_labels(labels.join(docs.select("doc_id"), "doc_id", "semi"), max_labelled)
 
         def pool(texts: pa.Array) -> list:
             return [rows_as_bytes(pooled_vectors(texts, shared.value))]
@@ -76,3 +69,11 @@ class QualityModel:
         """Read a saved model."""
         arrays = dict(np.load(io.BytesIO(spark.read.parquet(location).first().arrays)))
         return cls(arrays.pop("contexts"), Network(**arrays))
+
+
+def _chosen_labels(labels: DataFrame, max_rows: int) -> DataFrame:
+    """The usable labels with the least draws. Only about twice as many reach the final sort."""
+    usable = labels.where(F.col("quality").isin(0, 1))
+    usable = checkpointed(usable.groupBy("doc_id").agg(F.min("quality").alias("quality")))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1)))
+    return usable.where(draw < 2 * max_rows).orderBy(draw, "doc_id").limit(max_rows)

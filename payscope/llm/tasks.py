@@ -48,12 +48,8 @@ def supply_library(spark: SparkSession) -> None:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """`materialize` for large intermediates: compress well, and free the shuffles behind them."""
-    spark = rows.sparkSession
-    with (
-        session_setting(spark, _FREE_SHUFFLES_SETTING, "true"),
-        session_setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
-    ):
-        return materialize(rows)
+    with session_setting(rows.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
+        return materialize(rows, compression="zstd")
 
 
 def unused_name(rows: DataFrame) -> str:
