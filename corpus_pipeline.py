@@ -43,7 +43,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each piece its place in a sequence of 2048 tokens."""
-    return pack_documents(docs, PACKING_TOKENIZER, END_OF_DOCUMENT_ID)
+    pieces = pack_documents(docs, PACKING_TOKENIZER, END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
