@@ -8,7 +8,7 @@ the number of edges never grows, and the neighbours of a node are never gathered
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.operators.frames import join_on, record
+from payscope.operators.frames import join_on
 from payscope.sources.scratch import materialize
 
 
@@ -48,11 +48,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _is_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent has no other link."""
-    ends = F.array(record(end=F.col("node"), up=True), record(end=F.col("parent"), up=False))
-    unsettled = (
-        links.select(F.inline(ends))
-        .groupBy("end")
-        .agg((F.bool_or("up") & (F.count("*") > 1)).alias("unsettled"))
-    )
-    return unsettled.where("unsettled").isEmpty()
+    """Whether every node has just one parent, and that parent has none."""
+    nodes = links.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("n"))
+    inner = nodes.select(F.col("parent").alias("node")).distinct().join(nodes, "node", "semi")
+    return nodes.where("n > 1").isEmpty() and inner.isEmpty()
