@@ -67,7 +67,8 @@ def components_within_groups(
         F.min("group").alias("group")
     )
     sized = members.join(different.where("n_members > 1"), "group")
-    is_pivot = place_of_id(F.col("n_members"), seed=1) < _PIVOTS
+    # With the least id as a pivot, overlapping groups mostly give the same links, as stars.
+    is_pivot = (place_of_id(F.col("n_members"), seed=1) < _PIVOTS) | (F.col("id") == F.col("least"))
     home = place_of_id(F.col("n_blocks"), seed=2)
     blocks = F.when(is_pivot, numbers_below(F.col("n_blocks"))).otherwise(F.array(home))
     tiled = sized.withColumn("tile", F.explode(blocks)).select(
