@@ -7,11 +7,13 @@ at equal offsets. A segment is a run of consecutive windows with one anchor.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from payscope.llm.arrays import joined_bytes, mix, run_borders
+from payscope.llm.arrays import joined_bytes, mix, starts_run
 from payscope.llm.fingerprints import Occurrences
 
 # A segment's `place` holds its start above this many bits, and below them two numbers of half
@@ -20,8 +22,8 @@ START_SHIFT = 32
 
 _HALF_BITS = START_SHIFT // 2
 _WINDOWS_AT_ONCE = 2**16
-_POSITION_MASK = np.uint64(2**18 - 1)
-_BYTE_HASHES = mix(np.arange(256))
+_POSITION_MASK = np.uint32(2**17 - 1)
+_BYTE_HASHES = mix(np.arange(256)).astype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -49,30 +51,38 @@ class Anchoring:
             anchors = self._least_in_windows(hashes)
             # The texts were treated as one; cut the runs at their borders and clip them.
             inner = offsets[slice(*offsets.searchsorted([first, first + len(anchors)]))] - first
-            borders = np.union1d(run_borders(anchors), inner)
+            is_border = np.append(starts_run(anchors), True)
+            is_border[inner] = True
+            borders = np.flatnonzero(is_border)
             starts = borders[:-1]
             rows = offsets.searchsorted(first + starts, "right") - 1
             sizes = np.minimum(borders[1:], offsets[rows + 1] - first - self.window + 1) - starts
             starts, rows, sizes = starts[sizes > 0], rows[sizes > 0], sizes[sizes > 0]
             shapes = (anchors[starts] - starts) << _HALF_BITS | sizes
             places = (first + starts - offsets[rows]) << START_SHIFT | shapes
-            found = hashes[anchors[starts]]
+            found = self._fingerprints(data, first + anchors[starts])
             yield Occurrences(found, mix(found), doc_ids[rows], places)
 
+    def _fingerprints(self, data: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        spelled = sliding_window_view(data, self.anchor_bytes)[anchors]
+        words = spelled.view(f"u{min(self.anchor_bytes, 8)}").T
+        return reduce(lambda so_far, word: mix(so_far) ^ word, words, np.zeros(1, np.uint64))
+
     def _hashes(self, data: np.ndarray) -> np.ndarray:
+        """A cheap hash of every substring as long as an anchor, which only serves to rank them."""
         hashes = _BYTE_HASHES.take(data)
         for doubling in range(self.anchor_bytes.bit_length() - 1):
-            longer = hashes[: -(2**doubling)] * (_BYTE_HASHES[doubling] | np.uint64(1))
+            longer = hashes[: -(2**doubling)] * (_BYTE_HASHES[doubling] | 1)
             longer += hashes[2**doubling :]
             hashes = longer
         return hashes
 
     def _least_in_windows(self, hashes: np.ndarray) -> np.ndarray:
-        least, covered = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), 1
+        least, covered = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint32), 1
         while covered < self.n_offsets:
             step = min(covered, self.n_offsets - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        return (least & _POSITION_MASK).view(np.int64)
+        return least & _POSITION_MASK
 
 
 def unpack_places(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ A text is a series of strings of positive symbols, each ended by a zero. Zeros m
 are ordered by position.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -60,6 +61,11 @@ class _Level:
     def _symbol_bits(self) -> int:
         return (self.n_symbols + 1).bit_length()
 
+    @property
+    def _slab(self) -> int:
+        """Tuples to pop at once: they should fit the cache, and induce few among themselves."""
+        return min(self.space.block // 8 + 1, 16 * math.isqrt(len(self.text)))
+
     def sort(self) -> Suffixes:
         valleys = self._valleys()
         names, n_names = self._name_stretches(valleys)
@@ -129,7 +135,7 @@ class _Level:
             queue.push(keys[order], these[order])
             longer.write(these[starts + reach[-1] <= lasts])
         n_popped, last_key, name_start, key_start = 0, -1, 0, 0
-        for keys, these in queue.drain():
+        for keys, these in queue.drain(self._slab):
             places = np.arange(n_popped, n_popped := n_popped + len(keys))
             changes = keys ^ np.append(last_key, keys[:-1])
             new_name = changes >> len(reach) * self._symbol_bits != 0
@@ -173,52 +179,85 @@ class _Level:
         """The given suffixes and those they induce, in order, and which are the induced ones.
 
         Each symbol has two buckets: an even one for induced suffixes, then one for given ones.
-        Tuples are popped in bulk, as far as none of them induces one that belongs among them.
+        Within a bucket, induced suffixes are in the order of the ranks of their inducers.
         """
-        rank_bits = len(self.text).bit_length()
-
-        def bucket_of(symbols: np.ndarray) -> np.ndarray:
-            doubled = symbols * np.int64(2)
-            return 2 * self.n_symbols - doubled if downwards else doubled
-
-        queue, n_given = DiskQueue(self.space), 0
+        rank_bits, queue, n_given = len(self.text).bit_length(), DiskQueue(self.space), 0
         for positions, common in given:
-            places = n_given + np.arange(len(positions))
-            keys = (bucket_of(self.text[positions]) + 1) << rank_bits | places
+            places = np.arange(n_given, n_given := n_given + len(positions))
+            keys = (self._buckets(self.text[positions], downwards) + 1) << rank_bits | places
             queue.push(keys, positions.astype(np.int64) << _COMMON_BITS | common)
-            n_given += len(positions)
 
         minima = _RangeMinima(self.cap)
-        after_inducer = self.space.zeros(self.n_symbols + 1, self._index_type)
-        n, n_popped, last_bucket, last_position = 0, 0, -2, 0
-        while len((items := queue.least(2 * n + 256))[0]):
-            buckets, positions = items[0] >> rank_bits, items[1] >> _COMMON_BITS
-            preceding = self.text[positions - 1]
-            targets = bucket_of(preceding)
-            induces = (preceding > 0) & (targets >= buckets)
-            nearest = np.minimum.accumulate(np.where(induces, targets, buckets[-1]))
-            n = 1 + np.count_nonzero(nearest[:-1] >= buckets[1:])
-            queue.drop(n)
-            buckets, positions = buckets[:n], positions[:n]
-
-            changed = buckets ^ np.concatenate(([last_bucket], buckets[:-1]))
-            common = items[1][:n].astype(np.uint16) * (changed == 0)
-            seams = (changed == 1).nonzero()[0]
-            if len(seams):
-                others = np.where(seams, positions[seams - 1], last_position)
-                common[seams] = self._compare(positions[seams], others, np.ones_like(seams))
-            yield Suffixes(positions, common), buckets & 1 == 0
+        after_inducer = self.space.zeros(self.n_symbols + 1, np.int64)
+        n_done, last_bucket, last_position = 0, -2, 0
+        for keys, values in queue.drain(self._slab):
+            buckets, values, added = self._completed(keys >> rank_bits, values, downwards)
+            positions = values >> _COMMON_BITS
+            changed = buckets ^ np.append(last_bucket, buckets[:-1])
+            common = values.astype(np.uint16) * (changed == 0)
+            seams = np.flatnonzero(changed == 1)
+            others = np.where(seams, positions[seams - 1], last_position)
+            common[seams] = self._compare(positions[seams], others, np.ones_like(seams))
 
             # Two neighbours in a bucket share one symbol more than their inducers do.
-            inducers = induces[:n].nonzero()[0]
-            keys = np.sort(targets[inducers] << rank_bits | (n_popped + inducers))
-            symbols, ranks = keys >> (rank_bits + 1), keys & (2**rank_bits - 1)
-            starts, ends = after_inducer[symbols].astype(np.int64), ranks + 1
+            inducers, targets = self._inducers(buckets, positions, downwards)
+            keys = np.sort(targets << rank_bits | (n_done + inducers))
+            symbols, ends = keys >> (rank_bits + 1), (keys & (2**rank_bits - 1)) + 1
+            starts = after_inducer.take(symbols)
             np.copyto(starts[1:], ends[:-1], where=symbols[1:] == symbols[:-1])
             after_inducer[symbols] = ends
-            shared = np.minimum(minima.advance(common, starts, ends) + 1, self.cap)
-            queue.push(keys, (positions[ranks - n_popped] - 1) << _COMMON_BITS | shared)
-            n_popped, last_bucket, last_position = n_popped + n, buckets[-1], positions[-1]
+            starts, ends = starts - n_done, ends - n_done
+            # The added tuples come first in this order, and may depend on each other.
+            inner = np.flatnonzero(changed[added] == 0)
+            while len(inner):
+                shared = minima.one_more(common, starts[inner], ends[inner])
+                if np.array_equal(shared, common[added[inner]]):
+                    break
+                common[added[inner]] = shared
+            keys, starts, ends = keys[len(added) :], starts[len(added) :], ends[len(added) :]
+            shared = minima.one_more(common, starts, ends)
+            queue.push(keys, (positions.take(ends - 1) - 1) << _COMMON_BITS | shared)
+
+            yield Suffixes(positions, common), buckets & 1 == 0
+            minima.advance(common)
+            n_done, last_bucket, last_position = n_done + len(buckets), buckets[-1], positions[-1]
+
+    def _buckets(self, symbols: np.ndarray, downwards: bool) -> np.ndarray:
+        return (self.n_symbols - symbols if downwards else symbols).astype(np.int64) << 1
+
+    def _inducers(
+        self, buckets: np.ndarray, positions: np.ndarray, downwards: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which suffixes induce the one that starts a symbol earlier, and into which buckets."""
+        preceding = self.text.take(positions - 1)
+        targets = self._buckets(preceding, downwards)
+        inducers = np.flatnonzero((preceding > 0) & (targets >= buckets))
+        return inducers, targets.take(inducers)
+
+    def _completed(
+        self, buckets: np.ndarray, values: np.ndarray, downwards: bool
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A slab with the tuples that it induces into its own midst, and the places of those."""
+        generations, first = [], 0
+        targets, positions = buckets, values >> _COMMON_BITS
+        while len(targets) and buckets[0] < buckets[-1]:
+            inducers, induced = self._inducers(targets, positions, downwards)
+            within = induced < buckets[-1]
+            parents, first = first + inducers[within], first + len(targets)
+            targets, positions = induced[within], positions[inducers[within]] - 1
+            generations.append((targets, positions, parents))
+        if len(generations) <= 1:
+            return buckets, values, buckets[:0]
+        targets, positions, parents = map(np.concatenate, zip(*generations))
+        slots = buckets.searchsorted(np.sort(targets), "right")
+        added = slots + np.arange(len(slots))
+        # Each pass puts one more generation into the order of its inducers.
+        places = np.append(np.delete(np.arange(first), added), added)
+        for _ in generations[1:]:
+            order = np.argsort(targets * first + places[parents])
+            places[len(buckets) + order] = added
+        values = np.insert(values, slots, positions[order] << _COMMON_BITS | self.cap)
+        return np.insert(buckets, slots, targets[order]), values, added
 
     def _compare(self, these: np.ndarray, those: np.ndarray, known: np.ndarray) -> np.ndarray:
         """The common prefixes of pairs of suffixes, of which some symbols are known to match."""
@@ -239,24 +278,31 @@ class _RangeMinima:
     Of the past it is enough to know where each value last stood.
     """
 
-    def __init__(self, greatest: int):
-        self._last_at, self._n_past = np.full(greatest + 1, -1), 0
+    def __init__(self, cap: int):
+        self._cap, self._last_at = cap, np.full(cap + 1, -(2**62))
+
+    def one_more(self, block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One more than the minimum of each half-open range, up to the cap.
 
-    def advance(self, block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Take in a block, and give the minimum of each half-open range, which ends in it."""
-        n = len(block)
-        table = np.empty((n.bit_length(), n), block.dtype)
+        Ranges end in the block, and a negative start lies that far before it.
+        """
+        past = np.flatnonzero(starts < 0)
+        before = np.maximum.accumulate(self._last_at).searchsorted(starts[past])
+        starts = np.maximum(starts, 0)
+        # The exponent of a double is its logarithm, rounded down.
+        levels = ((ends - starts).astype(np.float64).view(np.int64) >> 52) - 1023
+        # Row k holds the minima of all ranges of length 2^k, and two such cover any range.
+        table = np.empty((levels.max(initial=0) + 1, len(block)), block.dtype)
         table[0] = row = block
         for level in range(1, len(table)):
             half = 2 ** (level - 1)
             row = np.minimum(row[:-half], row[half:], out=table[level, : len(row) - half])
-        past = (starts < self._n_past).nonzero()[0]
-        before = np.maximum.accumulate(self._last_at).searchsorted(starts[past])
-        starts, ends = np.maximum(starts - self._n_past, 0), ends - self._n_past
-        levels = np.frexp(ends - starts)[1] - 1
-        rows = levels * n
-        within = np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
-        within[past] = np.minimum(within[past], before)
-        self._last_at[block] = np.arange(self._n_past, self._n_past + n)
-        self._n_past += n
-        return within
+        rows = levels * len(block)
+        least = np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
+        least[past] = np.minimum(least[past], before)
+        return np.minimum(least + 1, self._cap)
+
+    def advance(self, block: np.ndarray) -> None:
+        """Make the block part of the past."""
+        self._last_at[block] = np.arange(len(block))
+        self._last_at -= len(block)

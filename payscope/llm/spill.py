@@ -13,8 +13,8 @@ from typing import BinaryIO
 
 import numpy as np
 
-_FRONT_ITEMS, _SAMPLE_EVERY = 2**14, 2**6
-_RUNS_PER_MERGE = 16
+_SAMPLES = 256
+_RUNS_PER_MERGE = 32
 
 
 @dataclass(frozen=True)
@@ -72,71 +72,54 @@ class _Run:
 class DiskQueue:
     """A priority queue of 64-bit keys and values, pushed and popped in bulk.
 
-    The least items form a sorted front in memory. The others wait in a buffer and then in sorted
-    runs, which are merged into longer runs on disk as they pile up.
+    Items wait in a buffer and then in sorted runs, which are merged into longer runs on disk as
+    they pile up.
     """
 
     def __init__(self, space: Workspace):
         self._space = space
-        self._front, self._front_limit = _sorted([]), -1
         self._buffer: list[_Run] = []
-        self._n_buffered = 0
         self._runs: list[_Run] = []
 
     def push(self, keys: np.ndarray, values: np.ndarray) -> None:
-        """Add items that are sorted by their non-negative keys."""
-        n_near = keys.searchsorted(self._front_limit, "right")
-        if n_near:
-            self._front = _sorted([self._front, _Run(keys[:n_near], values[:n_near])])
-        if n_near < len(keys):
-            self._buffer.append(_Run(keys[n_near:], values[n_near:]))
-            self._n_buffered += len(keys) - n_near
-        if self._n_buffered >= self._space.block:
+        """Add items that are sorted by their keys."""
+        self._buffer.append(_Run(keys, values))
+        if sum(len(run.keys) for run in self._buffer) >= self._space.block:
             self._flush()
 
-    def least(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys and values of up to `n` of the least items; of none only if none is left."""
-        if not len(self._front.keys):
+    def drain(self, slab: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pop about `slab` of the least items at a time until none is left. Pushing may go on."""
+        self._flush()
+        while least := next(_merged(self._runs, slab), None):
+            yield least.keys, least.values
             self._flush()
-            self._front = next(_merged(self._runs), self._front)
-            self._front_limit = self._front.keys.max(initial=-1)
-        return self._front.keys[:n], self._front.values[:n]
-
-    def drop(self, n: int) -> None:
-        """Remove the first `n` of the items that `least` gave."""
-        self._front = _Run(self._front.keys[n:], self._front.values[n:])
-
-    def drain(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pop all items in order, a front at a time."""
-        while len((items := self.least(self._space.block))[0]):
-            self.drop(len(items[0]))
-            yield items
 
     def _flush(self) -> None:
         runs = self._runs = [run for run in (*self._runs, _sorted(self._buffer)) if len(run.keys)]
-        self._buffer, self._n_buffered = [], 0
+        self._buffer = []
         while len(runs) >= _RUNS_PER_MERGE and runs[-_RUNS_PER_MERGE].n_merges == runs[-1].n_merges:
             keys, values = Tape(self._space, np.int64), Tape(self._space, np.int64)
-            for part in _merged(runs[-_RUNS_PER_MERGE:]):
+            for part in _merged(runs[-_RUNS_PER_MERGE:], self._space.block):
                 keys.write(part.keys)
                 values.write(part.values)
             runs[-_RUNS_PER_MERGE:] = [_Run(keys.finish(), values.finish(), runs[-1].n_merges + 1)]
 
 
 def _sorted(runs: list[_Run]) -> _Run:
-    nothing = np.zeros(0, np.int64)
-    keys = np.concatenate([nothing, *(run.keys for run in runs)])
-    values = np.concatenate([nothing, *(run.values for run in runs)])
+    runs, nothing = [run for run in runs if len(run.keys)], np.zeros(0, np.int64)
+    if len(runs) <= 1:
+        return runs[0] if runs else _Run(nothing, nothing)
+    keys = np.concatenate([run.keys for run in runs])
     order = keys.argsort(kind="stable")
-    return _Run(keys.take(order), values.take(order))
+    return _Run(keys.take(order), np.concatenate([run.values for run in runs]).take(order))
 
 
-def _merged(runs: list[_Run]) -> Iterator[_Run]:
-    """Take the items off the runs in order, about a front's worth at a time."""
+def _merged(runs: list[_Run], slab: int) -> Iterator[_Run]:
+    """Take the items off the runs in order, about `slab` at a time."""
+    step = max(slab // _SAMPLES, 1)
     while runs := [run for run in runs if len(run.keys)]:
-        heads = [run.keys[:_FRONT_ITEMS] for run in runs]
-        samples = np.sort(np.concatenate([head[::-_SAMPLE_EVERY] for head in heads]))
-        limit = samples[: _FRONT_ITEMS // _SAMPLE_EVERY][-1]
+        heads = [run.keys[:slab] for run in runs]
+        limit = np.sort(np.concatenate([head[::-step] for head in heads]))[: slab // step][-1]
         taken = []
         for run, head in zip(runs, heads):
             n = head.searchsorted(limit, "right")

@@ -14,6 +14,7 @@ Hashes only route the text. Whether bytes are removed is decided by the bytes.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from payscope.llm.documents import identified, one_row_per_id, total_bytes
 from payscope.llm.fingerprints import repeated_fingerprints
 from payscope.llm.induced_sort import Suffixes, sort_suffixes
 from payscope.llm.spill import Tape, Workspace
-from payscope.llm.tasks import checkpointed, map_batches, unused_name, with_results
+from payscope.llm.tasks import checkpointed, chunk_slices, map_batches, unused_name, with_results
 from payscope.operators.frames import union_all
 
 # Anchors that first occur within the same 2^14 bytes of a document share a home.
@@ -50,8 +51,10 @@ def remove_repeated_bytes(
     docs = one_row_per_id(docs)
     anchoring, raw_text = Anchoring(window), F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     passages = checkpointed(_shared_passages(identified(docs, raw_text), anchoring))
-    to_sort, repeats = [passages.where("home IS NOT NULL")], []
-    crowded, max_segments = passages.where("home IS NULL"), max(shard_bytes // (8 * window), 1)
+    to_sort = [passages.where("home IS NOT NULL")]
+    repeats = [passages.where("text IS NULL").select("doc_id", "start", "end")]
+    crowded = passages.where("home IS NULL AND text IS NOT NULL")
+    max_segments = max(shard_bytes // (8 * window), 1)
     for different, copies in _spread_crowded(crowded, anchoring, max_segments):
         to_sort.append(different)
         repeats.append(copies)
@@ -75,9 +78,10 @@ def remove_repeated_bytes(
 
 
 def _shared_passages(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """`doc_id`, `start` and `text` of all that lies under a repeated anchor, with its `home`.
+    """`doc_id`, `start`, `end` and `text` of all that lies under a repeated anchor, and its `home`.
 
-    A segment under a very frequent anchor has no home, and `lead` bytes before the anchor.
+    A segment under a very frequent anchor has no home, and `lead` bytes before the anchor. Its
+    later copies in the same document are merged into spans without a text.
     """
     n_segments = 2 * total_bytes(texts) // anchoring.n_offsets
     segments = repeated_fingerprints(texts, anchoring.segments, n_segments, with_first=True)
@@ -91,30 +95,37 @@ def _shared_passages(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"), F.collect_list("home").alias("homes"))
     )
-    join_up = partial(_passages_of, window=anchoring.window)
-    planned = with_results(
-        by_document,
-        lambda *columns: [list(map(join_up, *map(python_values, columns)))],
-        [F.col("places"), F.col("homes")],
-        "passages array<struct<home: bigint, start: int, length: int, lead: int>>",
-    )
-    return (
-        texts.join(checkpointed(planned.select("doc_id", "passages")), "doc_id")
-        .select("doc_id", "text", F.inline("passages"))
-        .withColumn("text", F.expr("substring(text, start + 1, length)"))
-        .select(F.nullifzero("home").alias("home"), "doc_id", "start", "lead", "text")
-    )
+    cut = partial(_passages, window=anchoring.window)
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in (batch[part] for batch in batches for part in chunk_slices(batch["text"])):
+            by_row = map(cut, *map(python_values, chunk.columns))
+            yield list(zip(*chain.from_iterable(by_row)))
+
+    layout = "home bigint, doc_id bigint, start int, end int, lead int, text binary"
+    return map_batches(texts.join(checkpointed(by_document), "doc_id"), cut_out, layout)
 
 
-def _passages_of(places: np.ndarray, homes: np.ndarray, window: int) -> list[tuple]:
-    """Join a document's adjoining segments that have the same home."""
+def _passages(
+    doc_id: int, text: bytes, places: np.ndarray, homes: np.ndarray, window: int
+) -> Iterator[tuple]:
+    """Join a document's adjoining segments of one home, and aggregate its equal homeless ones."""
     order = places.argsort()
     (starts, leads, sizes), homes = unpack_places(places[order]), homes[order]
     begins = starts_run(homes) | (homes == 0)
     begins[1:] |= starts[1:] != (starts + sizes)[:-1]
-    lengths = np.add.reduceat(sizes, np.flatnonzero(begins)) + window - 1
-    columns = homes[begins], starts[begins], lengths, leads[begins]
-    return list(zip(*(column.tolist() for column in columns)))
+    homes, starts, leads = homes[begins], starts[begins], leads[begins]
+    ends = starts + np.add.reduceat(sizes, np.flatnonzero(begins)) + window - 1
+    seen, is_copy = set(), np.zeros(len(starts), bool)
+    for i, row in enumerate(np.column_stack([homes, starts, ends, leads])):
+        home, start, end, lead = row.tolist()
+        passage = text[start:end]
+        is_copy[i] = not home and passage in seen
+        if not is_copy[i]:
+            seen.add(passage)
+            yield home or None, doc_id, start, end, lead, passage
+    for start, end in zip(*merge_intervals(starts[is_copy], ends[is_copy])):
+        yield None, doc_id, int(start), int(end), None, None
 
 
 def _spread_crowded(
@@ -145,12 +156,13 @@ def _spread_crowded(
         different = checkpointed(different.drop("first"))
         spans = cut.select("doc_id", "start", F.expr("start + length(text) AS end"))
         copies = spans.join(different, ["doc_id", "start"], "anti")
-        too_large = different.groupBy("home").count().where(F.col("count") > max_segments)
-        if band == 1 or (too_large := checkpointed(too_large)).isEmpty():
-            yield different, copies
+        # A segment that is alone in its home has nothing to be compared with.
+        shared, size = different.groupBy("home").count().where("count > 1"), F.col("count")
+        shared, is_large = checkpointed(shared), (size > max_segments) & F.lit(band > 1)
+        yield different.join(shared.where(~is_large), "home", "semi"), copies
+        if shared.where(is_large).isEmpty():
             return
-        yield different.join(too_large, "home", "anti"), copies
-        segments = different.join(too_large, "home", "semi")
+        segments = different.join(shared.where(is_large), "home", "semi")
 
 
 def _repeats_in_shard(

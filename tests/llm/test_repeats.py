@@ -73,7 +73,7 @@ def test_crowded_anchors_and_spilling_shards_find_the_same_spans(spark, odd_text
 @given(
     st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=25), st.integers(1, 5)), max_size=4),
     st.integers(1, 40),
-    st.sampled_from([Workspace(), Workspace(memory_bytes=16, block=5)]),
+    st.sampled_from([Workspace(), Workspace(16, block=5), Workspace(16, block=80)]),
 )
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(repeats, cap, space):
     text = [*(symbol for part, times in repeats for symbol in part * times), 0]
@@ -99,12 +99,12 @@ def test_a_shard_needs_less_memory_than_its_suffix_array():
 
 
 def test_the_disk_queue_pops_like_a_heap():
-    random, queue, heap = np.random.default_rng(0), DiskQueue(Workspace(64, 50)), []
-    for step, keys in enumerate(np.sort(random.permutation(90_000).reshape(-1, 100))):
+    queue, heap = DiskQueue(Workspace(memory_bytes=64, block=50)), []
+    slabs = queue.drain(30)
+    for keys in np.sort(np.random.default_rng(0).permutation(120_000).reshape(-1, 100)):
         queue.push(keys, -keys)
         for key in keys.tolist():
             heapq.heappush(heap, key)
-        least, values = queue.least(step % 130)
-        queue.drop(len(least))
+        least, values = next(slabs)
         assert least.tolist() == [heapq.heappop(heap) for _ in least] == (-values).tolist()
-    assert np.concatenate([keys for keys, _ in queue.drain()]).tolist() == sorted(heap)
+    assert np.concatenate([keys for keys, _ in slabs]).tolist() == sorted(heap)
