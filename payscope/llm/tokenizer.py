@@ -11,6 +11,7 @@ import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -29,14 +30,16 @@ SPACE_MARK = "▁"
 MAX_MODEL_BYTES = 256 * 2**20
 NO_CUTS = np.zeros((256, 256), bool)
 
-_CACHE_ENTRIES = 500_000
+_CACHE_ENTRIES, _LASTING_ENTRIES = 600_000, 400_000
 _MAX_CACHED_LENGTH = 32
 _MISSES_AT_ONCE = 4096
 _END_OF_LATIN_LETTERS = 0x250
+_PUNCTUATION = '.,:;!?)"*#$%&'
 
 _AWKWARD_TEXTS = [
-    "It's 12,  isn't it, Mr. Été?\n Yes   \t é ́x...\n\n\nNo.\r\n",
-    "  b   c    d ▁ e.g., ﬁ é \U000e0041\U000e0042 ",
+    "It's 12,  isn't it, Mr. Été?\n Yes\u00a0  \t é \u0301x...\n\n\nNo.\r\n",
+    "  b   c\u00a0   d \u2581 e.g., \ufb01 e\u0301 \U000e0041\U000e0042 ",
+    "".join(f" words{mark}{mark} a{mark}b" for mark in _PUNCTUATION),
     "Word",
     " ",
 ]
@@ -95,7 +98,8 @@ class CachedEncoder:
     def packed_ids(self, distinct: pa.Array) -> list[bytes]:
         """The ids of each pre-token, as bytes."""
         if len(self._known) > _CACHE_ENTRIES:
-            self._known.clear()
+            # Frequent pre-tokens are met early, so the oldest entries are those worth keeping.
+            self._known = dict(islice(self._known.items(), _LASTING_ENTRIES))
         strings = python_values(distinct)
         packed = list(map(self._known.get, strings))
         misses = [i for i, ids in enumerate(packed) if ids is None]
@@ -167,7 +171,7 @@ def _json_ways(model: bytes) -> tuple[CachedEncoder, list[CachedEncoder], list[s
     coarse[0x21:0x7F, 0x20] = True
     fine = NO_CUTS.copy()
     fine[0x21:, 0x20] = fine[:, 0x0A] = fine[0x0A, :] = True
-    fine[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+    fine[np.ix_(list(string.ascii_letters.encode()), list(_PUNCTUATION.encode()))] = True
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     in_parts = [CachedEncoder(encode_parts, cuts) for cuts in (fine, coarse)]
     return CachedEncoder(partial(map, encode)), in_parts, added
