@@ -1,6 +1,7 @@
 """How the operators read their input rows."""
 
 from collections.abc import Callable
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from payscope.llm.tasks import unused_name
 
 _TUNING_SHARE = 0.1
+_TUNING_PARTITIONS = 16
 _MAX_TUNING_TEXT_BYTES = 2**15
 
 
@@ -68,8 +70,13 @@ def total_bytes(docs: DataFrame) -> int:
 def tuning_sample(docs: DataFrame, max_rows: int) -> pa.Array:
     """A few texts of ordinary length, for choices that affect speed but never a result.
 
-    Spark stops reading once it has enough, so the cost does not grow with the corpus.
+    They are drawn from partitions all over the table, and each task stops once it has its share,
+    so the cost does not grow with the corpus.
     """
     texts = docs.select(whole_text().alias("text")).sample(_TUNING_SHARE, seed=0)
-    sample = texts.where(F.octet_length("text") <= _MAX_TUNING_TEXT_BYTES).take(max_rows)
+    rows = texts.where(F.octet_length("text") <= _MAX_TUNING_TEXT_BYTES).rdd
+    n_partitions = rows.getNumPartitions()
+    visited = list(range(0, n_partitions, n_partitions // _TUNING_PARTITIONS + 1))
+    share = max_rows // max(len(visited), 1)
+    sample = rows.context.runJob(rows, lambda partition: islice(partition, share), visited)
     return pa.array([row.text for row in sample], pa.string())

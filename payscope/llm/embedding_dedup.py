@@ -24,7 +24,7 @@ from payscope.llm.documents import one_row_per_id
 from payscope.llm.linking import first_connected, numbers_below, place_of_id
 from payscope.llm.tasks import checkpointed, map_groups, supply_library
 from payscope.operators.components import connected_components
-from payscope.operators.frames import FINGERPRINT, fingerprint
+from payscope.operators.frames import FINGERPRINT, fingerprint, join_on
 
 MAX_PIVOTS = 2_048
 
@@ -93,7 +93,7 @@ def _place_in_cells(points: DataFrame, radius: float, block_rows: int) -> DataFr
         F.ceil(n_points / block_rows).alias("n_blocks"),
         F.ceil(F.greatest(4 * F.sqrt(n_points), n_points / MAX_PIVOTS)).alias("per_pivot"),
     )
-    points = points.join(spaces, ["label", "n_dimensions"])
+    points = join_on(points, spaces, ["label", "n_dimensions"], "inner")
     blocks = points.withColumn("block", place_of_id(F.col("n_blocks"), seed=1))
     is_pivot = (place_of_id(F.col("per_pivot"), seed=2) == 0) | (F.col("id") == F.col("space"))
     every_block = F.explode(numbers_below(F.col("n_blocks")))
@@ -140,7 +140,7 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     visiting_block = n_own + place_of_id(n_visiting, seed=3)
     block = F.when(at_home, place_of_id(n_own, seed=3)).otherwise(visiting_block)
     n_met = F.when(at_home, n_own + n_visiting).otherwise(n_own)
-    blocked = placed.join(cells.where("n_own > 0"), "cell").withColumn("block", block)
+    blocked = join_on(placed, cells.where(n_own > 0), ["cell"], "inner").withColumn("block", block)
     return blocked.withColumn("other", F.explode(numbers_below(n_met))).select(
         "cell",
         F.least("block", "other").alias("host_block"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from payscope.llm.tasks import checkpointed, map_groups
 from payscope.operators.components import connected_components
+from payscope.operators.frames import join_on
 
 _PIVOTS = 12
 _FULL_BLOCK = 1_000_000
@@ -116,7 +117,7 @@ def _stray_tiles(members: DataFrame) -> DataFrame:
         numbers_below(F.when(is_main, n_stray).otherwise(n_stray + n_main)),
         lambda other: F.greatest(block, other) * n_stray + F.least(block, other),
     )
-    return members.join(groups.where("n_stray > 0"), "group").select(
+    return join_on(members, groups.where("n_stray > 0"), ["group"], "inner").select(
         "group",
         F.explode(tiles).alias("tile"),
         "id",
