@@ -21,7 +21,7 @@ from payscope.llm.fingerprints import Occurrences
 START_SHIFT = 32
 
 _HALF_BITS = START_SHIFT // 2
-_WINDOWS_AT_ONCE = 2**16
+_WINDOWS_AT_ONCE, _SLICES_TOGETHER = 2**16, 32
 _POSITION_MASK = np.uint32(2**17 - 1)
 _BYTE_HASHES = mix(np.arange(256)).astype(np.uint32)
 
@@ -46,23 +46,30 @@ class Anchoring:
         """The segments of binary texts, which hold every window once, by their anchor's hash."""
         data, offsets = joined_bytes(batch["text"])
         doc_ids = batch["doc_id"].to_numpy()
-        for first in range(0, len(data) - self.window + 1, _WINDOWS_AT_ONCE):
-            hashes = self._hashes(data[first : first + _WINDOWS_AT_ONCE + self.window - 1])
-            anchors = self._least_in_windows(hashes)
-            # The texts were treated as one; cut the runs at their borders and clip them.
-            inner = offsets[slice(*offsets.searchsorted([first, first + len(anchors)]))] - first
-            is_border = np.append(starts_run(anchors), True)
-            is_border[inner] = True
-            borders = np.flatnonzero(is_border)
-            starts = borders[:-1]
-            rows = offsets.searchsorted(first + starts, "right") - 1
-            sizes = np.minimum(borders[1:], offsets[rows + 1] - first - self.window + 1) - starts
-            starts, rows, sizes = starts[sizes > 0], rows[sizes > 0], sizes[sizes > 0]
-            shapes = (anchors[starts] - starts) << _HALF_BITS | sizes
-            places = (first + starts - offsets[rows]) << START_SHIFT | shapes
-            found = self._fingerprints(data, first + anchors[starts])
+        firsts = range(0, len(data) - self.window + 1, _WINDOWS_AT_ONCE)
+        for start in range(0, len(firsts), _SLICES_TOGETHER):
+            some = firsts[start : start + _SLICES_TOGETHER]
+            slices = [self._segments_from(first, data, offsets) for first in some]
+            found, rows, places = map(np.concatenate, zip(*slices))
             yield Occurrences(found, mix(found), doc_ids[rows], places)
 
+    def _segments_from(self, first: int, data: np.ndarray, offsets: np.ndarray) -> tuple:
+        """The fingerprints, texts and places of the segments in a slice that fits the cache."""
+        hashes = self._hashes(data[first : first + _WINDOWS_AT_ONCE + self.window - 1])
+        anchors = self._least_in_windows(hashes)
+        # The texts were treated as one; cut the runs at their borders and clip them.
+        is_border = np.append(starts_run(anchors), True)
+        inner = slice(*offsets.searchsorted([first, first + len(anchors)]))
+        is_border[offsets[inner] - first] = True
+        borders = np.flatnonzero(is_border)
+        starts = borders[:-1]
+        rows = offsets.searchsorted(first + starts, "right") - 1
+        sizes = np.minimum(borders[1:], offsets[rows + 1] - first - self.window + 1) - starts
+        starts, rows, sizes = starts[sizes > 0], rows[sizes > 0], sizes[sizes > 0]
+        shapes = (anchors[starts] - starts) << _HALF_BITS | sizes
+        places = (first + starts - offsets[rows]) << START_SHIFT | shapes
+        return self._fingerprints(data, first + anchors[starts]), rows, places
+
     def _fingerprints(self, data: np.ndarray, anchors: np.ndarray) -> np.ndarray:
         spelled = sliding_window_view(data, self.anchor_bytes)[anchors]
         words = spelled.view(f"u{min(self.anchor_bytes, 8)}").T
