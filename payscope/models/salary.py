@@ -23,9 +23,8 @@ from payscope.sources.scratch import cached, materialize_and_measure
 HASHED_FEATURES = 2**15
 
 # Pay that is off by more than this factor after a first fit, such as monthly or hundredfold
-# amounts, is taken for a reporting error and all but ignored in the second.
+# amounts, is taken for a reporting error and left out of the second.
 ERROR_FACTOR = 3.0
-_ERROR_WEIGHT = 1e-6
 
 # For the first fit, pay is held within this factor of the typical pay, so that a few absurd amounts
 # cannot make everything else look like an error.
@@ -92,9 +91,8 @@ def _fit_without_errors(
     held_in = _within(F.col("label"), typical_log_pay, math.log(_FIRST_FIT_FACTOR))
     first_fit = regression.fit(encoded.withColumn("label", held_in))
     is_error = F.abs(F.col("prediction") - F.col("label")) > math.log(ERROR_FACTOR)
-    weight = F.col("weight") * F.when(is_error, _ERROR_WEIGHT).otherwise(1)
-    judged = first_fit.transform(encoded).withColumn("weight", weight)
-    return regression.fit(judged.drop("prediction"))
+    sound = first_fit.transform(encoded).where(~is_error).drop("prediction")
+    return first_fit if sound.isEmpty() else regression.fit(sound)
 
 
 def _within(value: Column, centre: float, reach: float) -> Column:
