@@ -8,8 +8,8 @@ are already connected, and gives out one link for each member.
 2. In a larger group, most members are now connected through the pivots, if they are near copies.
    Only the strays can add anything, so they alone are compared with all the others.
 
-The result is that of testing all pairs in each group. A group of near copies costs time in
-proportion to its size.
+The result is that of testing all pairs in each group. A group of near copies costs one pass over
+its members, and one more for each block of strays.
 """
 
 from collections.abc import Callable, Iterator

@@ -42,7 +42,10 @@ from payscope.llm.words import hash_pairs, rolling_hashes, split_words
 _SYMBOL = np.uint16
 _SHINGLES_AT_ONCE = 1024
 _SIGNATURE_BYTES_AT_ONCE = 2**20
+
+# A row of a block stands for a text of this many shingles, whose room holds several signatures.
 _TYPICAL_SHINGLES = 1_000
+_SIGNATURES_PER_TEXT = 8
 
 
 @dataclass(frozen=True)
@@ -200,7 +203,7 @@ def _neighbourhoods(sketches: DataFrame, similarity: Similarity, block_rows: int
     members = shared.select(
         F.col("fingerprint").alias("group"),
         F.col("doc_id").alias("id"),
-        F.lit(1 / block_rows).alias("load"),
+        F.lit(1 / (block_rows * _SIGNATURES_PER_TEXT)).alias("load"),
     )
     roots = components_within_groups(members, signatures, similarity.radius_test)
     both_ends = F.explode(F.array("node", "root")).alias("id")

@@ -30,7 +30,7 @@ def test_a_group_of_many_blocks_loses_no_link(spark):
     texts = dict(enumerate(rng.sample(family, len(family))))
     expected = by_hand.near_duplicates(texts, 5, "0.8")
     assert 5 < sum(row[-1] for row in expected) < 100
-    assert_same_rows(near_duplicate_classes(frame(spark, texts), block_rows=12), expected)
+    assert_same_rows(near_duplicate_classes(frame(spark, texts), block_rows=3), expected)
 
 
 def test_a_pair_right_at_the_threshold_is_linked():
