@@ -164,8 +164,8 @@ def _parse_once(
     taken = parsed.drop(*prepared.columns, "record_no").columns
     records = parsed.where((record_no > 0) & F.isnull("later")).select("file_id", record_no, *taken)
     if measured["n_put_off"]:
-        runs = parsed.where(F.isnotnull("later")).withColumnsRenamed(
-            {"later": "records", "record_no": "first_record_no"}
+        runs = parsed.where(F.isnotnull("later")).withColumns(
+            {"records": F.col("later"), "later": F.lit(None), "first_record_no": record_no}
         )
         runs = runs.repartition(shuffle_partitions(runs.sparkSession), "file_id", first)
         records = records.union(materialize(parse(runs).select(*records.columns)))

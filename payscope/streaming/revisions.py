@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payscope.sources.warehouse import Warehouse
-from payscope.streaming.runner import MICRO_BATCH
+from payscope.streaming.runner import MICRO_BATCH, compact_every
 
 PART = "part"
-COMPACT_EVERY_SETTING = "spark.payscope.compactEvery"
-DEFAULT_COMPACT_EVERY = 100
 
 
 @dataclass(frozen=True)
@@ -54,14 +52,13 @@ class RevisedTable:
 
     def revise(self, rows: DataFrame, batch_no: int) -> None:
         """Append a micro-batch's revised rows, and fold the changes in if that is due."""
-        spark = self.warehouse.spark
         self.warehouse.put_partition(self.changes, rows, MICRO_BATCH, batch_no)
-        every = int(spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
+        every = compact_every(self.warehouse)
         if (batch_no + 1) % every:
             return
         listed = self.warehouse.read(self.changes).select(PART).distinct().collect()
         if parts := [row[PART] for row in listed]:
-            folded = spark.sql(self._folded()).where(F.col(PART).isin(parts))
+            folded = self.warehouse.spark.sql(self._folded()).where(F.col(PART).isin(parts))
             self.warehouse.put_partitions(self.base, folded, PART, parts)
         # The newest changes stay for one more turn, for readers that began with the old base.
         batches = map(int, self.warehouse.partitions(self.changes))

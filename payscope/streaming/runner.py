@@ -20,6 +20,8 @@ from payscope.sources.scratch import cached, scratch_scope
 from payscope.sources.warehouse import Warehouse
 
 MICRO_BATCH = "micro_batch"
+COMPACT_EVERY_SETTING = "spark.payscope.compactEvery"
+DEFAULT_COMPACT_EVERY = 100
 
 
 def start_stream(
@@ -72,6 +74,11 @@ def create_batched(warehouse: Warehouse, table: str, columns: str) -> None:
     warehouse.create(table, layout, partition_by=MICRO_BATCH)
 
 
+def compact_every(warehouse: Warehouse) -> int:
+    """The number of micro-batches after which a stream merges their small partitions."""
+    return int(warehouse.spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
+
+
 def before_batch(warehouse: Warehouse, table: str, batch_no: int) -> DataFrame:
     """The table without whatever an earlier attempt at this micro-batch has left in it."""
     return warehouse.read(table).where(F.col(MICRO_BATCH) < batch_no)
@@ -89,6 +96,7 @@ def append_unseen(
     if batch_no == 0:
         warehouse.put_partition(table, rows, MICRO_BATCH, batch_no)
     else:
+        _merge_seen(keys, warehouse, seen_table, batch_no)
         with cached(rows):
             earlier = before_batch(warehouse, seen_table, batch_no)
             earlier = earlier.where(in_periods_of(rows, instant, instant))
@@ -98,3 +106,13 @@ def append_unseen(
             warehouse.put_partition(table, unseen, MICRO_BATCH, batch_no)
     added = warehouse.read(table).where((F.col(MICRO_BATCH) == batch_no) & F.isnotnull(instant))
     warehouse.put_partition(seen_table, added.select(*keys).orderBy(*keys), MICRO_BATCH, batch_no)
+
+
+def _merge_seen(keys: Sequence[str], warehouse: Warehouse, table: str, batch_no: int) -> None:
+    """Now and then, merge the newest partitions into one. A stop only leaves some keys twice."""
+    every = compact_every(warehouse)
+    if batch_no % every == 0:
+        first, last = batch_no - every, batch_no - 1
+        merged = warehouse.read(table).where(F.col(MICRO_BATCH).between(first, last)).select(*keys)
+        warehouse.put_partition(table, merged.orderBy(*keys), MICRO_BATCH, last)
+        warehouse.drop_partitions(table, MICRO_BATCH, range(first, last))

@@ -15,7 +15,7 @@ from payscope.session import session_setting
 from payscope.sources.inputs import read_input, stream_input
 from payscope.sources.warehouse import Warehouse
 from payscope.streaming import ingest
-from payscope.streaming.revisions import COMPACT_EVERY_SETTING
+from payscope.streaming.runner import COMPACT_EVERY_SETTING
 from tests import by_hand
 from tests.helpers import (
     ask_duckdb,
@@ -124,7 +124,9 @@ def test_copies_in_the_sample_are_dropped(spark, sample_dir):
 
 def test_copies_are_remembered_across_a_stop(odd_tables, odd_dir, warehouse, tmp_path):
     parts, stop = deliveries(odd_tables), ("_supersede", "unique_submissions")
-    passed_on = run_in_parts(streams.stream_drop_resent, parts, warehouse, tmp_path, stop)
+    with session_setting(warehouse.spark, COMPACT_EVERY_SETTING, 2):
+        passed_on = run_in_parts(streams.stream_drop_resent, parts, warehouse, tmp_path, stop)
+    assert warehouse.partitions("unique_submissions_seen") == ["1", "2"]
     assert_one_row_per_submission(passed_on, odd_dir)
 
 
