@@ -62,12 +62,39 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
     return sorted(patterns, reverse=True)
 
 
+def plan_packing(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> tuple[int, list[Pattern]]:
+    """The length to cut pieces to, unless they fill a sequence, and the patterns for the result.
+
+    Mixed lengths pack well as they are. Only where they leave too much padding, as when all are
+    just over half a sequence, is that length halved until they do.
+    """
+    fewest_packs = -(-sum(length * n for length, n in histogram.items()) // capacity)
+    longest = capacity
+    while True:
+        lengths = Counter()
+        for length, n in histogram.items():
+            step = capacity if length == capacity else longest
+            lengths.update({step: length // step * n, length % step: n})
+        del lengths[0]
+        patterns = shortest_pack_first(lengths, capacity)
+        if sum(pattern.n_packs for pattern in patterns) <= (1 + max_padding) * fewest_packs + 1:
+            return longest, patterns
+        longest //= 2
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int = 2048,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence.
 
-    A document is its ids and then `end_id`; it is cut only where it is longer than `capacity`.
+    A document is its ids and then `end_id`. It is cut where it is longer than `capacity`, and else
+    only as needed to stay within `max_padding` and one sequence of the fewest that could hold all.
     The columns are `doc_id`, `start`, `length`, `ids` (little-endian 32-bit integers),
     `doc_tokens`, `sequence_id` and `offset`. Every row is packed, repeated or without an id; a
     null or empty text is just `end_id`. Other columns are ignored. The result does not depend on
@@ -75,11 +102,14 @@ def pack_documents(
     """
     pieces = checkpointed(_pieces(docs, tokenizer_file, end_id, capacity))
     histogram = dict(pieces.groupBy("length").count().collect())
-    slots = np.array([*_slots(shortest_pack_first(histogram, capacity))], np.int64)
+    longest, patterns = plan_packing(histogram, capacity, max_padding)
+    if longest < capacity:
+        pieces = _cut_further(pieces, longest, capacity)
+    slots = np.array([*_slots(patterns)], np.int64)
     slot_table = pa.table(list(slots.reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
     slot_rows = _broadcast_if_small(docs.sparkSession.createDataFrame(slot_table), len(slots))
     fits = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
-    return _ranked(pieces, len(histogram)).join(slot_rows, fits).select(
+    return _ranked(pieces, capacity).join(slot_rows, fits).select(
         *pieces.columns,
         F.expr("first_sequence + (rank - first_rank) DIV times").alias("sequence_id"),
         F.expr("first_offset + (rank - first_rank) % times * length").alias("offset"),
@@ -125,6 +155,18 @@ def _pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) ->
     return map_batches(texts, cut, columns)
 
 
+def _cut_further(pieces: DataFrame, longest: int, capacity: int) -> DataFrame:
+    length, skipped, size = F.col("length"), F.col("skipped"), ID_TYPE.itemsize
+    step = F.when(length == capacity, capacity).otherwise(longest)
+    shorter = {
+        "start": F.col("start") + skipped,
+        "length": F.least(length - skipped, step),
+        "ids": F.substring("ids", skipped * size + 1, step * size),
+    }
+    exploded = pieces.withColumn("skipped", F.explode(F.sequence(F.lit(0), length - 1, step)))
+    return exploded.withColumns(shorter).drop("skipped")
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length in each pattern, the ranks that it takes and where they go."""
     next_rank, first_sequence = Counter(), 0

@@ -161,7 +161,17 @@ def test_the_shortest_pack_is_filled_first():
 
 
 def test_packing_places_every_id_once_with_little_padding(spark, corpus_dir, texts, tokenizer_dir):
-    pieces = jobs.sequence_packing(spark, corpus_dir).collect()
+    assert_well_packed(jobs.sequence_packing(spark, corpus_dir).collect(), texts, tokenizer_dir)
+
+
+def test_lengths_that_pack_badly_are_cut_further(spark, tmp_path, tokenizer_dir):
+    rng = random.Random(0)
+    texts = {i: " ".join(rng.choices("abc", k=3300 if i < 9 else 1700)) for i in range(500)}
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_well_packed(jobs.sequence_packing(spark, str(tmp_path)).collect(), texts, tokenizer_dir)
+
+
+def assert_well_packed(pieces: list, texts: dict, tokenizer_dir) -> None:
     by_document = grouped_by((piece.doc_id, piece) for piece in sorted(pieces))
     for doc_id, ids in zip(texts, library_ids(tokenizer_dir / FILES[1], texts.values())):
         ids, own = np.array([*ids, 1], "<u4"), by_document.pop(doc_id)
