@@ -6,8 +6,12 @@ then by the triangle inequality that cell's pivot is at most `2r` farther from i
 and the border between the two cells is at most `r` away. It visits the earlier cells that pass
 both tests, so every pair within `r` meets exactly once, and the cells join independently.
 
-Equal vectors are joined as one, and a large cell is cut into tiles. A tile gives out a count and
-one link for each vector, never the pairs.
+Equal vectors are joined as one. Near copies are cheap too: they share a pivot, and the vectors
+within half the linking angle of a pivot, its core, are all linked with each other without being
+compared. A core is a cell of its own, which only the vectors in its reach visit.
+
+A large cell is cut into tiles. A tile gives out a count and one link for each vector, never the
+pairs.
 """
 
 import math
@@ -16,21 +20,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.llm.arrays import offsets_of
 from payscope.llm.documents import one_row_per_id
 from payscope.llm.linking import first_connected, numbers_below, place_of_id
-from payscope.llm.tasks import checkpointed, map_groups, supply_library
+from payscope.llm.tasks import checkpointed, map_groups
 from payscope.operators.components import connected_components
 from payscope.operators.frames import FINGERPRINT, fingerprint, join_on
+from payscope.operators.skew import shuffle_partitions
 
 MAX_PIVOTS = 2_048
 
 # More than the rounding error of a distance, which is largest near zero.
 _SLACK = 1e-6
 
+# Vectors of one label and length form a space. Its pivot `i` has the cell `2i` and the core `2i+1`.
+_CELL = ["space", "cell"]
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.93, block_rows: int = 1_000
@@ -60,16 +68,15 @@ def near_duplicate_vectors(
     copies = checkpointed(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("n_copies")))
     points = vectors.withColumnRenamed("vec_id", "id").join(copies.drop(*FINGERPRINT), "id")
 
-    radius = math.sqrt(2 - 2 * threshold) + _SLACK
-    placed = checkpointed(_place_in_cells(checkpointed(points), radius, block_rows))
+    placed = checkpointed(_place_in_cells(checkpointed(points), threshold, block_rows))
     joined = map_groups(
         _tiles(placed, block_rows),
-        ["cell", "host_block", "guest_block"],
+        [*_CELL, "host_block", "guest_block"],
         ["id"],
         partial(_join_tile, threshold=threshold),
         "id bigint, n_partners bigint, linked_id bigint",
     )
-    joined = checkpointed(joined)
+    joined = checkpointed(joined.union(_links_within_cores(placed)))
     partners = joined.groupBy("id").agg(F.sum("n_partners").alias("n_partners"))
     roots = connected_components(joined.select("id", "linked_id")).withColumnRenamed("node", "id")
 
@@ -83,9 +90,8 @@ def near_duplicate_vectors(
     )
 
 
-def _place_in_cells(points: DataFrame, radius: float, block_rows: int) -> DataFrame:
-    """Each point with its `home` and all `cells` that it is present in, by their pivots' ids."""
-    supply_library(points.sparkSession)
+def _place_in_cells(points: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Each point with its `space`, its `home` there and all `cells` that it is present in."""
     points = points.withColumn("n_dimensions", F.size("embedding"))
     n_points = F.count("*")
     spaces = points.groupBy("label", "n_dimensions").agg(
@@ -95,54 +101,93 @@ def _place_in_cells(points: DataFrame, radius: float, block_rows: int) -> DataFr
     )
     points = join_on(points, spaces, ["label", "n_dimensions"], "inner")
     blocks = points.withColumn("block", place_of_id(F.col("n_blocks"), seed=1))
-    is_pivot = (place_of_id(F.col("per_pivot"), seed=2) == 0) | (F.col("id") == F.col("space"))
-    every_block = F.explode(numbers_below(F.col("n_blocks")))
-    pivots = checkpointed(points.where(is_pivot)).withColumn("block", every_block)
+    is_drawn = (place_of_id(F.col("per_pivot"), seed=2) == 0) | (F.col("id") == F.col("space"))
+
+    def choose(drawn: pa.RecordBatch) -> Iterator[list]:
+        centres = merged_pivots(_unit_vectors(drawn["embedding"]), threshold).astype(np.float32)
+        n = len(centres)
+        yield [drawn["space"][:n], drawn["n_blocks"][:n], range(n), list(centres)]
 
     def place(block: pa.Table, block_pivots: pa.Table) -> pa.Table:
-        block_pivots = block_pivots.sort_by("id")
-        centres = _unit_vectors(block_pivots["embedding"].combine_chunks())
+        centres = _unit_vectors(block_pivots.sort_by("number")["centre"].combine_chunks())
         units = _unit_vectors(block["embedding"].combine_chunks()) if len(block) else centres[:0]
-        home, present = cells_to_visit(units, centres, radius)
-        pivot_ids, offsets = block_pivots["id"].combine_chunks(), offsets_of(present.sum(1))
-        cells = pa.ListArray.from_arrays(offsets, pivot_ids.take(np.nonzero(present)[1]))
-        placed = block.select(carried).append_column("home", pivot_ids.take(home))
-        return placed.append_column("cells", cells)
-
-    carried = ["id", "n_copies", "embedding"]
+        home, present = cells_to_visit(units, centres, threshold)
+        cells = pa.ListArray.from_arrays(offsets_of(present.sum(1)), np.nonzero(present)[1])
+        return block.select(carried).append_column("home", [home]).append_column("cells", cells)
+
+    drawn = points.where(is_drawn).select("space", "n_blocks", "id", "embedding")
+    pivot_layout = "space bigint, n_blocks bigint, number bigint, centre array<float>"
+    pivots = checkpointed(map_groups(drawn, ["space"], ["id"], choose, pivot_layout))
+    # The pivots are few, so they are dealt out before each is repeated for every block.
+    pivots = pivots.repartition(shuffle_partitions(points.sparkSession), "space", "number")
+    pivots = pivots.withColumn("block", F.explode(numbers_below(F.col("n_blocks"))))
+
+    carried = ["space", "id", "n_copies", "embedding"]
     layout = f"{points.select(carried).schema.toDDL()}, home bigint, cells array<bigint>"
-    sides = [side.select("space", "block", *carried) for side in (blocks, pivots)]
-    by_block, pivots_by_block = (side.groupBy("space", "block") for side in sides)
-    return by_block.cogroup(pivots_by_block).applyInArrow(place, layout)
+    by_block = blocks.select(*carried, "block").groupBy("space", "block")
+    return by_block.cogroup(pivots.groupBy("space", "block")).applyInArrow(place, layout)
+
+
+def merged_pivots(drawn: np.ndarray, threshold: float) -> np.ndarray:
+    """The sum of each bunch of linked unit vectors, which points to the midst of near copies."""
+    pivots = []
+    while len(drawn):
+        # Only vectors on the first one's side are added to it, so that no sum is zero.
+        in_bunch = np.append(True, drawn[1:] @ drawn[0] >= max(threshold, 0))
+        pivots.append(drawn[in_bunch].sum(0))
+        drawn = drawn[~in_bunch]
+    return np.array(pivots)
 
 
 def cells_to_visit(
-    units: np.ndarray, centres: np.ndarray, radius: float
+    units: np.ndarray, centres: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The home cell of each unit vector, and whether it must be present in each cell."""
-    cosines = units @ centres.T
-    home = cosines.argmax(1)
-    nearest = cosines.max(1, keepdims=True)
+    """The home of each unit vector, and whether it must be present in each cell and core."""
+    radius, angle = math.sqrt(2 - 2 * threshold) + _SLACK, math.acos(threshold)
+    cosines, rows = units @ centres.T, np.arange(len(units))
+    pivot, nearest = cosines.argmax(1), cosines.max(1, keepdims=True)
     pivot_in_reach = _distances(cosines) - _distances(nearest) <= 2 * radius
-    border_in_reach = nearest - cosines <= radius * _distances(centres[home] @ centres.T) + _SLACK
-    return home, pivot_in_reach & border_in_reach & (np.arange(len(centres)) <= home[:, None])
+    border_in_reach = nearest - cosines <= radius * _distances(centres[pivot] @ centres.T) + _SLACK
+    in_cell = pivot_in_reach & border_in_reach & (np.arange(len(centres)) <= pivot[:, None])
+    in_core = in_cell & (cosines >= math.cos(min(1.5 * angle, math.pi)) - _SLACK)
+    of_core = nearest[:, 0] >= math.cos(angle / 2) + _SLACK
+    in_cell[rows, pivot] = ~of_core
+    present = np.stack([in_cell, in_core], axis=2).reshape(len(units), 2 * len(centres))
+    return 2 * pivot + of_core, present
+
+
+def _is_core() -> Column:
+    return F.col("cell") % 2 == 1
+
+
+def _links_within_cores(placed: DataFrame) -> DataFrame:
+    """For each point of a core: the number of the others, and the core's least id."""
+    members = placed.select("space", F.col("home").alias("cell"), "id", "n_copies")
+    members = members.where(_is_core())
+    cores = members.groupBy(_CELL).agg(F.sum("n_copies").alias("size"), F.min("id").alias("least"))
+    return join_on(members, cores, _CELL, "inner").selectExpr("id", "size - n_copies", "least")
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Let each block of a cell's own points host itself, later own blocks and all visitors."""
+    """Let each block of a cell's own points host all visitors.
+
+    Unless the cell is a core, it also hosts itself and the later own blocks.
+    """
     placed = placed.withColumn("cell", F.explode("cells"))
     placed = placed.withColumn("at_home", F.col("cell") == F.col("home"))
-    cells = placed.groupBy("cell").agg(
-        F.ceil(F.count_if("at_home") / block_rows).alias("n_own"),
-        F.ceil(F.count_if(~F.col("at_home")) / block_rows).alias("n_visiting"),
-    )
     n_own, n_visiting, at_home = F.col("n_own"), F.col("n_visiting"), F.col("at_home")
+    cells = placed.groupBy(_CELL).agg(
+        F.ceil(F.count_if(at_home) / block_rows).alias("n_own"),
+        F.ceil(F.count_if(~at_home) / block_rows).alias("n_visiting"),
+    )
+    cells = cells.where((n_own > 0) & (~_is_core() | (n_visiting > 0)))
     visiting_block = n_own + place_of_id(n_visiting, seed=3)
     block = F.when(at_home, place_of_id(n_own, seed=3)).otherwise(visiting_block)
-    n_met = F.when(at_home, n_own + n_visiting).otherwise(n_own)
-    blocked = join_on(placed, cells.where(n_own > 0), ["cell"], "inner").withColumn("block", block)
-    return blocked.withColumn("other", F.explode(numbers_below(n_met))).select(
-        "cell",
+    first_met = F.when(at_home & _is_core(), n_own).otherwise(0)
+    last_met = F.when(at_home, n_own + n_visiting).otherwise(n_own) - 1
+    blocked = join_on(placed, cells, _CELL, "inner").withColumn("block", block)
+    return blocked.withColumn("other", F.explode(F.sequence(first_met, last_met))).select(
+        *_CELL,
         F.least("block", "other").alias("host_block"),
         F.greatest("block", "other").alias("guest_block"),
         (F.col("block") <= F.col("other")).alias("is_host"),

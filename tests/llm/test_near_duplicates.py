@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from payscope.llm import jobs
-from payscope.llm.embedding_dedup import cells_to_visit, near_duplicate_vectors
+from payscope.llm import embedding_dedup, jobs
+from payscope.llm.embedding_dedup import cells_to_visit, merged_pivots, near_duplicate_vectors
 from payscope.llm.linking import first_connected
 from payscope.llm.minhash import Similarity, near_duplicate_classes
 from tests.helpers import assert_same_rows, input_rows
@@ -120,5 +120,41 @@ def test_repeated_and_missing_vector_ids_and_empty_tables(spark):
 def test_only_vectors_near_a_border_are_replicated():
     angles = np.radians([10, 50, 70, 85])
     units = np.column_stack([np.cos(angles), np.sin(angles)])
-    home, present = cells_to_visit(units, np.eye(2), radius=0.3)
-    assert home.tolist() == [0, 1, 1, 1] and present.sum(1).tolist() == [1, 2, 1, 1]
+    home, present = cells_to_visit(units, np.eye(2), threshold=0.955)
+    cells = [np.flatnonzero(row).tolist() for row in present]
+    assert home.tolist() == [0, 2, 2, 3] and cells == [[0, 1], [0, 2], [2, 3], [3]]
+    assert [len({cell // 2 for cell in row}) for row in cells] == [1, 2, 1, 1]
+
+
+@pytest.mark.parametrize("threshold", [-1, -0.6, 0, 0.5, 0.93, 0.999])
+@pytest.mark.parametrize("n_dimensions", [2, 3, 16])
+def test_every_linked_pair_meets_once_and_a_core_holds_no_other(threshold, n_dimensions):
+    random = np.random.default_rng(0)
+    spreads = random.choice([0.01, 0.1, 0.3, 10], (600, 1))
+    units = random.normal(1, spreads, (600, n_dimensions))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    centres = merged_pivots(units[:30], threshold)
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    home, present = cells_to_visit(units, centres, threshold)
+    linked, neighbours = units @ units.T >= threshold, home[:, None] == home
+    visits = present[:, home]
+    assert (neighbours | (visits ^ visits.T))[linked].all()
+    assert linked[neighbours & (home % 2 == 1)].all()
+
+
+def test_a_large_group_of_near_copies_is_not_compared_within_itself(spark, monkeypatch):
+    random, n_copies, n_others = np.random.default_rng(0), 3000, 50
+    vectors = [*random.normal(1, 0.05, (n_copies, 32)), *random.normal(size=(n_others, 32))]
+    n_tiled, join_tile = spark.sparkContext.accumulator(0), embedding_dedup._join_tile
+
+    def counting_rows(tile: pa.RecordBatch, threshold: float):
+        n_tiled.add(len(tile))
+        return join_tile(tile, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_join_tile", counting_rows)
+    ids = np.arange(len(vectors))
+    table = pa.table({"vec_id": ids, "embedding": vectors, "label": ids * 0})
+    found = near_duplicate_vectors(spark.createDataFrame(table), block_rows=100)
+    copies = [(i, n_copies - 1, 0, i == 0) for i in range(n_copies)]
+    assert_same_rows(found, copies + [(i, 0, i, True) for i in range(n_copies, len(vectors))])
+    assert 0 < n_tiled.value <= 3 * n_others
