@@ -6,8 +6,8 @@ and no data file is moved, which on an object store would mean copying it.
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 from urllib.parse import unquote
 
@@ -131,14 +131,8 @@ class Warehouse:
             self._relocate(table, folder)
         else:
             self._own_layouts.pop(table, None)
-            incoming, outgoing = f"{table}__new", f"{table}__old"
-            self._drop(incoming)
-            self._declare(incoming, types, folder, partition_by, file_format, notes)
-            if existed:
-                self._drop(outgoing)
-                self._rename(table, outgoing)
-            self._rename(incoming, table)
-            self._drop(outgoing)
+            with self._swapping(table) as incoming:
+                self._declare(incoming, types, folder, partition_by, file_format, notes)
             self._own_layouts[table] = layout
         self._supersede(table, None, folder)
         return self.spark.table(self.full_name(table))
@@ -167,6 +161,25 @@ class Warehouse:
         for value in values:
             self._supersede(table, value, folder)
 
+    def merge_partitions(self, table: str, column: str, first: int, last: int) -> None:
+        """Move the rows of the partitions from `first` to `last` into full files of the last one.
+
+        It is for tables that `put_partition` fills. The catalog switches from one list of
+        partitions to another, so no reader and no stop finds a row twice or not at all. The old
+        files stay where they are, for open readers.
+        """
+        self._recover(table)
+        self._require_external(table)
+        rows = self.read(table)
+        merged = rows.where(F.col(column).between(first, last)).drop(column).hint("rebalance")
+        others = [value for value in map(int, self.partitions(table)) if not first <= value <= last]
+        locations = {value: self._partition_location(table, column, value) for value in others}
+        locations[last] = self._write(table, merged).location
+        with self._swapping(table) as incoming:
+            home = NewFolder(self.spark, self.folder(table))
+            self._declare(incoming, dict(rows.dtypes), home, column, notes=self.notes(table))
+            self._point(incoming, column, locations)
+
     def drop_partitions(self, table: str, column: str, values: Sequence[int]) -> None:
         """Take partitions out of the catalog, which leaves their files where they are."""
         if values:
@@ -222,6 +235,24 @@ class Warehouse:
             self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} LOCATION {_literal(location)}")
             self.spark.sql(f"{alter} {partition} SET LOCATION {_literal(location)}")
 
+    def _partition_location(self, table: str, column: str, value: int) -> str:
+        partition = f"{self.full_name(table)} PARTITION ({_identifier(column)} = {value})"
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {partition}").collect()
+        # The last such line is the whole table's.
+        return [row.data_type for row in described if row.col_name == "Location"][-2]
+
+    @contextmanager
+    def _swapping(self, table: str) -> Iterator[str]:
+        """A name to declare a table under, which takes this table's place after the block."""
+        incoming, outgoing = f"{table}__new", f"{table}__old"
+        self._drop(incoming)
+        yield incoming
+        if self._in_catalog(table):
+            self._drop(outgoing)
+            self._rename(table, outgoing)
+        self._rename(incoming, table)
+        self._drop(outgoing)
+
     def _relocate(self, table: str, folder: Folder) -> None:
         """Switch a table to new content in one step, which even plain SQL readers never notice."""
         location = _literal(folder.location)

@@ -16,7 +16,7 @@ from payscope.schemas import SALARY_TABLE_COLUMNS
 from payscope.session import run_together
 from payscope.sources.warehouse import Warehouse
 from payscope.streaming.revisions import PART, RevisedTable
-from payscope.streaming.runner import MICRO_BATCH, start_stream
+from payscope.streaming.runner import append_batch, start_stream
 
 
 def apply_corrections(
@@ -44,7 +44,7 @@ def apply_corrections(
         run_together(
             warehouse.spark,
             lambda: salaries.revise(deciding(batch).withColumn(PART, F.lit(0)), batch_no),
-            lambda: warehouse.put_partition(f"{table}_invalid", invalid, MICRO_BATCH, batch_no),
+            lambda: append_batch(warehouse, f"{table}_invalid", invalid, batch_no),
         )
 
     # A stored row has no changed_at, so that any correction outranks it.

@@ -19,7 +19,7 @@ from payscope.session import run_together
 from payscope.sources.csv_files import parse_texts
 from payscope.sources.csv_records import extract
 from payscope.sources.warehouse import Warehouse
-from payscope.streaming.runner import MICRO_BATCH, append_unseen, create_batched, start_stream
+from payscope.streaming.runner import append_batch, append_unseen, create_batched, start_stream
 
 _LOAD_COLUMNS = (
     "job_title string, salary_in_usd double, experience_level string, work_setting string"
@@ -112,7 +112,7 @@ def drop_resent(
 
 def _put_batch(warehouse: Warehouse, batch_no: int, rows_by_table: dict[str, DataFrame]) -> None:
     writes = [
-        partial(warehouse.put_partition, table, rows, MICRO_BATCH, batch_no)
+        partial(append_batch, warehouse, table, rows, batch_no)
         for table, rows in rows_by_table.items()
     ]
     run_together(warehouse.spark, *writes)

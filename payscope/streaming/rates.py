@@ -12,7 +12,7 @@ from payscope.rates.conversion import convert_as_of, near_rates
 from payscope.rates.responses import EURO, RATE_LIFETIME_MICROS, distinct_calls, usable_rates
 from payscope.sources.warehouse import Warehouse
 from payscope.streaming.revisions import PART, RevisedTable
-from payscope.streaming.runner import MICRO_BATCH, append_unseen, start_stream
+from payscope.streaming.runner import MICRO_BATCH, append_batch, append_unseen, start_stream
 
 _CALL_ORDER = ("fetched_at", "response_id")
 _LATEST_COLUMNS = (
@@ -115,7 +115,7 @@ def convert_on_landing(
         calls = batch.where(F.isnull("row_id"))
         new_rates = usable_rates(calls).select("response_id", "fetched_at", "rate").distinct()
         new_rows = read_numbers(batch.where(~F.isnull("row_id")).select(*_SALARY_COLUMNS))
-        warehouse.put_partition(rates_table, new_rates, MICRO_BATCH, batch_no)
+        append_batch(warehouse, rates_table, new_rates, batch_no)
         converted.add_part(convert(new_rows, batch_no), batch_no)
         if batch_no > 0:
             converted.revise(revised_rows(batch_no), batch_no)

@@ -23,6 +23,9 @@ MICRO_BATCH = "micro_batch"
 COMPACT_EVERY_SETTING = "spark.payscope.compactEvery"
 DEFAULT_COMPACT_EVERY = 100
 
+# Micro-batches of this many rows fill their own files well, and are not worth rewriting.
+_FULL_BATCH_ROWS = 1_000_000
+
 
 def start_stream(
     stream: DataFrame,
@@ -84,6 +87,19 @@ def before_batch(warehouse: Warehouse, table: str, batch_no: int) -> DataFrame:
     return warehouse.read(table).where(F.col(MICRO_BATCH) < batch_no)
 
 
+def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_no: int) -> None:
+    """Write a micro-batch as its partition. Now and then, first merge the small ones before it."""
+    every = compact_every(warehouse)
+    if batch_no % every == 0:
+        first, last = batch_no - every, batch_no - 1
+        n_batches = sum(first <= int(number) <= last for number in warehouse.partitions(table))
+        if n_batches > 1:
+            n_rows = warehouse.read(table).where(F.col(MICRO_BATCH).between(first, last)).count()
+            if n_rows < n_batches * _FULL_BATCH_ROWS:
+                warehouse.merge_partitions(table, MICRO_BATCH, first, last)
+    warehouse.put_partition(table, rows, MICRO_BATCH, batch_no)
+
+
 def append_unseen(
     rows: DataFrame, keys: Sequence[str], warehouse: Warehouse, table: str, batch_no: int
 ) -> None:
@@ -94,7 +110,7 @@ def append_unseen(
     """
     seen_table, instant = f"{table}_seen", keys[0]
     if batch_no == 0:
-        warehouse.put_partition(table, rows, MICRO_BATCH, batch_no)
+        append_batch(warehouse, table, rows, batch_no)
     else:
         _merge_seen(keys, warehouse, seen_table, batch_no)
         with cached(rows):
@@ -103,7 +119,7 @@ def append_unseen(
             # Looking the batch up first lets Spark broadcast a small one and not shuffle the table.
             seen = earlier.join(rows, list(keys), "left_semi")
             unseen = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
-            warehouse.put_partition(table, unseen, MICRO_BATCH, batch_no)
+            append_batch(warehouse, table, unseen, batch_no)
     added = warehouse.read(table).where((F.col(MICRO_BATCH) == batch_no) & F.isnotnull(instant))
     warehouse.put_partition(seen_table, added.select(*keys).orderBy(*keys), MICRO_BATCH, batch_no)
 

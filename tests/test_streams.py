@@ -14,8 +14,8 @@ from payscope.schemas import LOAD_FIELDS
 from payscope.session import session_setting
 from payscope.sources.inputs import read_input, stream_input
 from payscope.sources.warehouse import Warehouse
-from payscope.streaming import ingest
-from payscope.streaming.runner import COMPACT_EVERY_SETTING
+from payscope.streaming import ingest, runner
+from payscope.streaming.runner import COMPACT_EVERY_SETTING, append_batch
 from tests import by_hand
 from tests.helpers import (
     ask_duckdb,
@@ -127,9 +127,38 @@ def test_copies_are_remembered_across_a_stop(odd_tables, odd_dir, warehouse, tmp
     with session_setting(warehouse.spark, COMPACT_EVERY_SETTING, 2):
         passed_on = run_in_parts(streams.stream_drop_resent, parts, warehouse, tmp_path, stop)
     assert warehouse.partitions("unique_submissions_seen") == ["1", "2"]
+    assert warehouse.partitions("unique_submissions") == ["1", "2"]
     assert_one_row_per_submission(passed_on, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "stop",
+    [("_point", "ids__new"), ("_rename", "ids"), ("_rename", "ids__new"), ("_supersede", "ids")],
+    ids="-".join,
+)
+def test_small_batches_are_merged_once_wherever_that_is_stopped(spark, warehouse, stop):
+    def append(batch_no: int) -> None:
+        append_batch(warehouse, "ids", spark.range(4 * batch_no, 4 * batch_no + 4), batch_no)
+
+    with session_setting(spark, COMPACT_EVERY_SETTING, 2):
+        for batch_no in range(4):
+            append(batch_no)
+        with stopped_at(Warehouse, *stop):
+            append(4)
+        after_stop = runner.before_batch(warehouse, "ids", 4).select("id").collect()
+        append(4)
+    assert_same_rows(after_stop, spark.range(16))
+    assert_same_rows(warehouse.read("ids"), enumerate([1] * 8 + [3] * 8 + [4] * 4))
+
+
+def test_full_batches_are_not_rewritten(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "_FULL_BATCH_ROWS", 4)
+    with session_setting(spark, COMPACT_EVERY_SETTING, 2):
+        for batch_no in range(3):
+            append_batch(warehouse, "ids", spark.range(4), batch_no)
+    assert warehouse.partitions("ids") == ["0", "1", "2"]
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_tables, warehouse, tmp_path):
     files = stream_input(spark, write_tables(tmp_path, {}), "salary_files")
     stream = ingest.ingest_files(files, warehouse, "staged", every="1 second")

@@ -94,6 +94,26 @@ def test_partitions_can_be_revised_from_themselves_also_after_a_stop(spark, ware
     assert_same_rows(warehouse.read("numbers"), [(0, 0), (11, 1)])
 
 
+def test_merging_partitions_disturbs_no_reader_and_no_other_partition(spark, tmp_path):
+    warehouse = Warehouse(spark, "merging", f"{tmp_path}/a folder, 100%41")
+    rename, opened, files = Warehouse._rename, [], []
+
+    def rename_then_read(self, table: str, new_name: str) -> None:
+        rename(self, table, new_name)
+        opened.append(self.read("numbers").select("id").collect())
+
+    for part in (0, 1, 2, 3):
+        warehouse.put_partition("numbers", spark.range(9 * part, 9 * part + 9), "part", part)
+        files.append(data_files(warehouse, "numbers"))
+    running = spark.newSession().table(warehouse.full_name("numbers")).select("id").rdd
+    with patch.object(Warehouse, "_rename", rename_then_read):
+        warehouse.merge_partitions("numbers", "part", 1, 3)
+    for rows in (*opened, running.collect()):
+        assert_same_rows(rows, spark.range(36))
+    assert len(opened) == 2 and warehouse.partitions("numbers") == ["0", "3"]
+    assert len(data_files(warehouse, "numbers") ^ files[0]) == 1
+
+
 def test_only_content_of_the_same_run_is_removed(spark, warehouse):
     def files_of(rows) -> list[Path]:
         return [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
