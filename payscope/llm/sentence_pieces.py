@@ -6,7 +6,7 @@ ids come from `viterbi.Segmenter`, and equal the package's own for unigram and b
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from payscope.llm.documents import whole_text
 from payscope.llm.tasks import with_results
 from payscope.llm.tokenizer import SPACE_MARK, CachedEncoder, cuts_outside, share_model
 from payscope.llm.viterbi import Segmenter
+from payscope.llm.worker_memory import kept_while_used
 
 # Field numbers and values in a model file, which is a protocol buffer.
 _PIECE_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
@@ -135,7 +136,7 @@ class PieceCodec:
             after_unknown = piece not in self._ids
 
 
-@lru_cache(maxsize=2)
+@kept_while_used
 def _worker_codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 import payscope
 from payscope.llm.arrays import run_borders
+from payscope.llm.worker_memory import then_release_memory
 from payscope.session import session_setting
 from payscope.sources.folders import NewFolder
 from payscope.sources.scratch import materialize, shared_folder
@@ -79,7 +80,6 @@ def with_results(
     schema = StructType.fromDDL(results)
     fields = list(to_arrow_type(schema))
 
-    @F.arrow_udf(schema)
     def chunk_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for chunk in chunk_slices(batch.field(0)):
@@ -87,10 +87,14 @@ def with_results(
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
+    @F.arrow_udf(schema)
+    def task_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release_memory(chunk_results(batches))
+
     arguments = F.struct(*[column.alias(f"input_{i}") for i, column in enumerate(inputs)])
     work = unused_name(rows)
     # Behind a generator the function runs once, however many filters later use its results.
-    computed = rows.select("*", F.explode(F.array(chunk_results(arguments))).alias(work))
+    computed = rows.select("*", F.explode(F.array(task_results(arguments))).alias(work))
     return computed.drop(*schema.names).select("*", f"{work}.*").drop(work)
 
 
@@ -107,7 +111,7 @@ def map_batches(
             arrays = [pa.array(*column) for column in zip(columns, arrow_schema.types, strict=True)]
             yield pa.record_batch(arrays, schema=arrow_schema)
 
-    return rows.mapInArrow(result_batches, schema)
+    return rows.mapInArrow(lambda batches: then_release_memory(result_batches(batches)), schema)
 
 
 def map_groups(

@@ -10,7 +10,7 @@ import re
 import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import islice
 from pathlib import Path
 
@@ -24,6 +24,7 @@ from pyspark.sql import SparkSession
 
 from payscope.llm.arrays import joined_bytes, python_values, split_bytes
 from payscope.llm.words import Words
+from payscope.llm.worker_memory import kept_while_used
 
 ID_TYPE = np.dtype("<u4")
 SPACE_MARK = "▁"
@@ -127,7 +128,7 @@ def library_encoder(model: bytes) -> CachedEncoder:
     return next((way for way in in_parts if np.array_equal(way.ids(texts)[0], expected)), whole)
 
 
-@lru_cache(maxsize=2)
+@kept_while_used
 def worker_encoder(model: bytes) -> CachedEncoder:
     """The encoder that this worker keeps for a model, with its cache, from task to task."""
     return library_encoder(model)
