@@ -20,7 +20,7 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 
 def known_forms_by_hand(text: str) -> tuple:
     found = {
-        "assign": [m.span(2) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6],
+        "assign": [m.span() for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
@@ -42,6 +42,15 @@ def test_known_forms_equal_those_by_hand_and_prose_adds_nothing(spark, texts, tm
     assert_same_rows(jobs.secret_scan(spark, str(tmp_path)), expected)
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_hidden(spark):
+    docs = frame(spark, {1: f'é Token = "{HEX}"', 2: "passwd:12345 api_key=token=abc"})
+    found = redact_secrets(docs).orderBy("doc_id").select("secrets", "redacted").collect()
+    assert found == [
+        ([("assign", 2, 43), ("hex", 11, 43)], 'é Token = "[SECRET]"'),
+        ([("assign", 13, 30)], "passwd:12345 api_key=[SECRET]"),
+    ]
+
+
 def test_incremental_entropies_equal_those_counted_afresh():
     text = "".join(random.Random(0).choices("aaabbcdefg", k=500))
     windows = (Counter(text[i : i + 20]).values() for i in range(len(text) - 19))
