@@ -5,6 +5,8 @@ unseen titles. The model is a table of counts and is applied by a join, so it ho
 tokens and categories. Training and scoring work on the different titles.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from payscope.models.learning import title_words
 from payscope.operators.frames import join_on, record, union_all
 from payscope.sources.scratch import materialize
 
+BROADCAST_BYTES = 16 * 2**20
+
 _WORD_END_LENGTH = 4
+_ROW_OVERHEAD_BYTES = 64
 
 # Every title has this token. It offers the commonest category, for when nothing else is known.
 _ANY_TITLE = ""
@@ -35,9 +40,11 @@ def train_category_model(raw: DataFrame) -> DataFrame:
     )
     is_word = F.col("token") != _ANY_TITLE
     n_tokens = max(counts.where(is_word).select("token").distinct().count(), 1)
-    categories = counts.groupBy("job_category").agg(
-        F.log(F.sum(F.when(~is_word, F.col("n")))).alias("prior"),
-        F.log(F.sum(F.when(is_word, F.col("n")).otherwise(0)) + n_tokens).alias("cost"),
+    categories = materialize(
+        counts.groupBy("job_category").agg(
+            F.log(F.sum(F.when(~is_word, F.col("n")))).alias("prior"),
+            F.log(F.sum(F.when(is_word, F.col("n")).otherwise(0)) + n_tokens).alias("cost"),
+        )
     )
     commonest = categories.orderBy(F.desc("prior"), "job_category").limit(1)
     offers = union_all(
@@ -47,23 +54,71 @@ def train_category_model(raw: DataFrame) -> DataFrame:
     return offers.select("token", "job_category", "prior", "cost", F.log1p("n").alias("gain"))
 
 
-def predict_categories(raw: DataFrame, model: DataFrame) -> DataFrame:
-    """The raw rows with `predicted_category`, which is null only if the model is empty."""
-    titles = raw.select("job_title").distinct()
-    tokens = titles.select("job_title", _tokens(cleaned_field(F.col("job_title"))))
-    n_known = F.count("*").over(Window.partitionBy("job_title")) - 1
-    score = F.col("prior") - F.col("n_known") * F.col("cost") + F.sum("gain")
+def predict_categories(
+    raw: DataFrame, model: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The raw rows with `predicted_category`, which is null only if the model is empty.
+
+    The commonest tokens and titles are broadcast, about `broadcast_bytes` of each at most, and
+    all others are joined by a shuffle. The limit changes no prediction.
+    """
+    # Tokens carry their title's number. With its text, a title would cost the square of its length.
+    counted = raw.groupBy("job_title").agg(F.count("*").alias("n_uses"))
+    titles = materialize(counted.withColumn("title_id", F.monotonically_increasing_id()))
+    tokens = titles.select("title_id", _tokens(cleaned_field(F.col("job_title"))))
+    known = _look_up(tokens, _offers_by_token(model), "token", "inner", broadcast_bytes)
+    predicted = titles.join(_best_categories(known), "title_id").drop("title_id")
+    sized = predicted.withColumn("n_bytes", _row_bytes("job_title", "predicted_category"))
+    return _look_up(raw, sized, "job_title", "left", broadcast_bytes)
+
+
+def _offers_by_token(model: DataFrame) -> DataFrame:
+    """One row for each token, with what it offers to its categories."""
+    n_posts = F.when(F.col("token") == _ANY_TITLE, F.exp("prior")).otherwise(F.expm1("gain"))
+    return model.groupBy("token").agg(
+        F.collect_list(F.struct("job_category", "prior", "cost", "gain")).alias("offers"),
+        F.sum(F.rint(n_posts)).alias("n_uses"),
+        F.sum(_row_bytes("token", "job_category")).alias("n_bytes"),
+    )
+
+
+def _best_categories(known: DataFrame) -> DataFrame:
+    """The `predicted_category` of each `title_id`, from the `offers` of its known tokens."""
+    # Each token is counted once, with the first of its offers.
+    n_known = F.sum("n_first").over(Window.partitionBy("title_id")) - 1
+    score = F.col("prior") - n_known * F.col("cost") + F.col("gain")
     best = F.min(record(loss=F.col("loss"), category=F.col("job_category")))["category"]
-    known = (
-        tokens.join(model, "token", "semi")
-        .withColumn("n_known", n_known)
-        .join(model, "token")
-        .groupBy("job_title", "job_category", "n_known", "prior", "cost")
-        .agg(F.round(-score, 9).alias("loss"))
-        .groupBy("job_title")
+    return (
+        known.select("title_id", F.posexplode("offers").alias("place", "offer"))
+        .select("title_id", "place", "offer.*")
+        .groupBy("title_id", "job_category", "prior", "cost")
+        .agg(F.sum("gain").alias("gain"), F.count_if(F.col("place") == 0).alias("n_first"))
+        .withColumn("loss", F.round(-score, 9))
+        .groupBy("title_id")
         .agg(best.alias("predicted_category"))
     )
-    return join_on(raw, materialize(known), ["job_title"], "left")
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str, how: str, max_bytes: int) -> DataFrame:
+    """An inner or left join that shuffles only the rows with a rare key.
+
+    `table` has one row for each key, with the key's `n_uses` and its own `n_bytes`. Keys are
+    ranked by the power of two of their uses, and as many ranks as fit `max_bytes` are broadcast.
+    """
+    table, rank = materialize(table), F.floor(F.log2("n_uses"))
+    sizes = dict(sorted(table.groupBy(rank).agg(F.sum("n_bytes")).collect(), reverse=True))
+    fitting = [r for r, total in zip(sizes, accumulate(sizes.values())) if total <= max_bytes]
+    frequent = F.broadcast(table.where(rank.isin(fitting)).drop("n_uses", "n_bytes"))
+    # The rest did not fit, however small its compressed files make it look to Spark.
+    rare = table.where(~rank.isin(fitting)).drop("n_uses", "n_bytes").hint("merge")
+    if len(fitting) == len(sizes):
+        return join_on(rows, frequent, [key], how)
+    others = join_on(rows, frequent, [key], "left_anti")
+    return join_on(rows, frequent, [key], "inner").union(join_on(others, rare, [key], how))
+
+
+def _row_bytes(*texts: str) -> Column:
+    return F.octet_length(F.concat_ws("", *texts)) + _ROW_OVERHEAD_BYTES
 
 
 def _tokens(title: Column) -> Column:

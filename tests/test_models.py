@@ -2,9 +2,12 @@
 
 import math
 import random
+import re
 import statistics
+from collections import Counter
 from decimal import Decimal
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -17,7 +20,9 @@ from payscope.models.salary import predict_salaries, train_salary_model
 from payscope.models.tiers import best_division, cluster_titles
 from payscope.plans import models
 from payscope.schemas import LEVELS, WORK_SETTINGS
+from payscope.session import session_setting
 from payscope.sources.inputs import read_input
+from payscope.sources.scratch import materialize
 from tests import by_hand
 from tests.helpers import assert_same_rows, frame, grouped_by, input_rows
 from tests.made_up import write_tables
@@ -171,6 +176,56 @@ def test_every_category_is_learned_however_many_there_are(spark):
     assert predicted.where("predicted_category = job_category").count() == 120
 
 
+def test_scoring_shuffles_neither_a_title_per_token_nor_the_posts_of_common_titles(spark, capsys):
+    posts = [{"row_id": i, "job_title": "data engineer", "job_category": "data"} for i in range(4)]
+    raw = frame(spark, "salary_rows", posts)
+    model = train_category_model(raw)
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        patch("payscope.models.category.materialize", wraps=materialize) as written,
+    ):
+        predict_categories(raw, model).explain("formatted")
+        for call in written.call_args_list:
+            call.args[0].explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled
+    assert not [columns for columns in shuffled if "token#" in columns and "job_title#" in columns]
+    assert not [columns for columns in shuffled if "row_id#" in columns]
+
+
+def category_by_hand(title: str | None, examples: list[tuple[str, str]]) -> str:
+    def tokens(text: str) -> list[str]:
+        return [form for w in set(text.split()) for form in (w, f"{w[:4]}-", f"-{w[-4:]}")]
+
+    sizes = Counter(kind for _, kind in examples)
+    seen = {k: Counter(t for text, of in examples if of == k for t in tokens(text)) for k in sizes}
+    vocabulary = set().union(*seen.values())
+    known = [token for token in tokens(title or "") if token in vocabulary]
+    commonest = min(sizes, key=lambda kind: (-sizes[kind], kind))
+
+    def loss(kind: str) -> float:
+        chances = [(seen[kind][t] + 1) / (seen[kind].total() + len(vocabulary)) for t in known]
+        return round(-math.log(sizes[kind] * math.prod(chances)), 9)
+
+    return min(sorted(k for k in sizes if k == commonest or seen[k].keys() & known), key=loss)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 3_000, 10**6], ids=["none", "some", "all"])
+def test_categories_equal_those_by_hand_however_much_is_broadcast(spark, broadcast_bytes):
+    rng = random.Random(0)
+    words = ["data", "database", "analyst", "catalyst", *(f"w{i}rd" for i in range(20))]
+    titles = ["data analyst"] * 20 + [" ".join(rng.choices(words, k=3)) for _ in range(120)]
+    examples = [(title, rng.choice("abc")) for title in titles[:80]]
+    posts = [{"job_title": title, "job_category": kind} for title, kind in examples]
+    model = train_category_model(frame(spark, "salary_rows", posts))
+    titles += [None, " ", "unseen"]
+    raw = frame(spark, "salary_rows", [{"job_title": title} for title in titles])
+    found = predict_categories(raw, model, broadcast_bytes)
+    assert found.columns == [*raw.columns, "predicted_category"]
+    expected = [(title, category_by_hand(title, examples)) for title in titles]
+    assert_same_rows(found.select("job_title", "predicted_category"), expected)
+
+
 def test_every_title_word_moves_the_pay_however_many_there_are(spark):
     pay = {f"job{i}x": 60_000 * (1 + i % 2) for i in range(1000)}
     posts = [{"job_title": title, "salary_in_usd": str(usd)} for title, usd in pay.items()]
